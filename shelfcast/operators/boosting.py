@@ -1,0 +1,75 @@
+"""Gradient boosting for squared error, several trees per pass over the rows.
+
+MLlib's ``GBTRegressor`` runs one cluster-wide job for every level of every tree: 1,600 jobs in a row
+for 400 trees of depth 4. At a small learning rate the residuals barely move from one tree to the
+next, so here a group of trees is fitted to the same residuals, each on its own sample of rows and
+features. MLlib's forest learner grows such a group in the jobs that one tree would take. The result
+is an ordinary MLlib model; with ``trees_per_step=1`` the method is classical stochastic boosting.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterator, Sequence
+
+from pyspark.ml.regression import GBTRegressionModel, RandomForestRegressionModel, RandomForestRegressor
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from shelfcast.settings import TreeSettings
+from shelfcast.sources.scratch import checkpoint
+
+
+# PySpark's ensemble models wrap every tree in a Python object as soon as they are created, which takes
+# longer than growing the trees. These subclasses do so only when ``trees`` is asked for.
+class BoostedTrees(GBTRegressionModel):
+    trees = property(GBTRegressionModel.trees.__get__)
+
+
+class _Forest(RandomForestRegressionModel):
+    trees = property(RandomForestRegressionModel.trees.__get__)
+
+
+class _ForestLearner(RandomForestRegressor):
+    def _create_model(self, java_model) -> _Forest:
+        return _Forest(java_model)
+
+
+def boost(training: DataFrame, settings: TreeSettings) -> BoostedTrees:
+    """Fit ``label`` from the vector column ``features``."""
+    residuals, forests = training, []
+    for learner, tree_weight in _steps(settings):
+        residuals = checkpoint(residuals)
+        forest = learner.fit(residuals)
+        forests.append((forest, tree_weight))
+        explained = tree_weight * learner.getNumTrees() * F.col("prediction")
+        residuals = forest.transform(residuals).select("features", (F.col("label") - explained).alias("label"))
+    return _weighted_sum(training.sparkSession, forests)
+
+
+def _steps(settings: TreeSettings) -> Iterator[tuple[_ForestLearner, float]]:
+    """Each step's learner and the weight of its trees. The first is a single leaf: the mean."""
+    yield _ForestLearner(numTrees=1, maxDepth=0, bootstrap=False, seed=settings.seed), 1.0
+    for grown in range(0, settings.n_trees, settings.trees_per_step):
+        learner = _ForestLearner(
+            numTrees=min(settings.trees_per_step, settings.n_trees - grown),
+            maxDepth=settings.max_depth,
+            maxBins=settings.max_bins,
+            minInstancesPerNode=settings.min_leaf_rows,
+            bootstrap=False,
+            subsamplingRate=settings.row_fraction,
+            featureSubsetStrategy=str(float(settings.feature_fraction)),
+            seed=settings.seed + grown,
+        )
+        yield learner, settings.learning_rate
+
+
+def _weighted_sum(spark: SparkSession, forests: Sequence[tuple[_Forest, float]]) -> BoostedTrees:
+    """One model of all trees, by a constructor that MLlib offers only on the JVM."""
+    members = [(tree, weight) for forest, weight in forests for tree in forest._java_obj.trees()]
+    gateway = spark.sparkContext._gateway
+    regression = gateway.jvm.org.apache.spark.ml.regression
+    trees = gateway.new_array(regression.DecisionTreeRegressionModel, len(members))
+    weights = gateway.new_array(gateway.jvm.double, len(members))
+    for position, (tree, weight) in enumerate(members):
+        trees[position], weights[position] = tree, float(weight)
+    return BoostedTrees(regression.GBTRegressionModel("boosted_trees", trees, weights))

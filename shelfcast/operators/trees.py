@@ -9,7 +9,6 @@ from functools import cached_property
 
 from pyspark.ml import Estimator, PipelineModel
 from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.regression import GBTRegressor
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -17,6 +16,7 @@ from shelfcast.functions.accuracy import denoised, error_metrics
 from shelfcast.functions.numbers import not_below_zero, or_zero, percent
 from shelfcast.functions.shapley import Condition, Leaf, shapley_values
 from shelfcast.functions.times import shift_month
+from shelfcast.operators.boosting import boost
 from shelfcast.operators.features import FEATURE_KEY, FEATURES
 from shelfcast.operators.rows import ranked, stack
 from shelfcast.session import in_parallel, small_frame
@@ -50,8 +50,8 @@ class TreeModel:
         # A fixed layout of the rows makes the fit repeatable.
         arranged = rows.repartition(math.ceil(n_rows / ROWS_PER_TASK), *FEATURE_KEY).sortWithinPartitions(*FEATURE_KEY)
         assembler = VectorAssembler(inputCols=list(features), outputCol="features")
-        training = checkpoint(assembler.transform(arranged).select("features", F.col("demand").alias("label")))
-        fitted = (estimator.copy() if estimator else _boosted_trees(settings)).fit(training)
+        training = assembler.transform(arranged).select("features", F.col("demand").cast("double").alias("label"))
+        fitted = estimator.copy().fit(checkpoint(training)) if estimator else boost(training, settings)
         return cls(rows.sparkSession, PipelineModel([assembler, fitted]))
 
     @classmethod
@@ -72,7 +72,7 @@ class TreeModel:
 
     def leaves(self) -> list[Leaf]:
         """All leaves of the ensemble. Their number is bounded by the settings, not by the data."""
-        weights = dict(self._structure("treesMetadata").select("treeID", "weights").collect())
+        weights = {tree: weight for tree, _, weight in self._structure("treesMetadata").collect()}
         nodes = {(tree, node.id): node for tree, node in self._structure("data").select("treeID", "nodeData").collect()}
 
         def descend(tree: int, node_id: int, path: dict[int, Condition]) -> Iterator[Leaf]:
@@ -100,21 +100,6 @@ class TreeModel:
         return path
 
 
-def _boosted_trees(settings: TreeSettings) -> GBTRegressor:
-    return GBTRegressor(
-        lossType="squared",
-        maxIter=settings.n_trees,
-        # MLlib fits each tree to twice the residual, so half the step shrinks the residual by the learning rate.
-        stepSize=settings.learning_rate / 2,
-        maxDepth=settings.max_depth,
-        minInstancesPerNode=settings.min_leaf_rows,
-        featureSubsetStrategy=str(float(settings.feature_fraction)),
-        maxBins=settings.max_bins,
-        seed=settings.seed,
-        checkpointInterval=5,
-    )
-
-
 def up_to(features: DataFrame, month: date) -> DataFrame:
     return features.where(F.col("year_month") <= month)
 

@@ -94,7 +94,9 @@ class TreeSettings:
     learning_rate: float = 0.03
     max_depth: int = 4
     min_leaf_rows: int = 3
+    row_fraction: float = 0.8
     feature_fraction: float = 0.8
+    trees_per_step: int = 16
     max_bins: int = 255
     seed: int = 42
     train_end: date = date(2018, 2, 1)
