@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -27,8 +29,7 @@ def label(text: Column | str) -> Column:
 
 def strip_to_null(text: Column | str) -> Column:
     """Strip the text, and make it null if what remains stands for a missing value."""
-    stripped = strip(text)
-    return F.when(~stripped.isin(*MISSING_TEXTS), stripped)
+    return reduce(F.nullif, map(F.lit, MISSING_TEXTS), strip(text))
 
 
 def title_case(text: Column | str) -> Column:

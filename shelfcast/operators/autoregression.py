@@ -10,13 +10,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.operators.series import from_model_scale, history_steps, over_time, so_far
-from shelfcast.settings import ARIMA, Order, Refit
+from shelfcast.settings import Order, Refit
 
+ORDERS = tuple(Order(p, 1, 0) for p in range(3))
 
-def rolling_forecasts(series: DataFrame, refit: Refit = Refit()) -> DataFrame:
-    """A prediction log for p = 0, 1 and 2, with ``n_history`` and the first ``coefficient``.
 
-    A fit without a unique solution predicts null.
+def with_forecasts(series: DataFrame, refit: Refit = Refit()) -> DataFrame:
+    """The scored rows with ``n_history``, and for each p its ``prediction_p`` and first ``coefficient_p``.
+
+    A prediction is null if the history is too short or the fit has no unique solution.
     """
     # change_0 is the latest change of the history; change_1 and change_2 are the two before it.
     earlier = [F.lag("latest", back).over(over_time("scored_on")) for back in range(4)]
@@ -34,7 +36,7 @@ def rolling_forecasts(series: DataFrame, refit: Refit = Refit()) -> DataFrame:
             "slope": F.try_divide(running_sum(0, 1, p=1), running_sum(1, 1, p=1)),
             **{f"s{i}{j}": running_sum(i, j, p=2) for i, j in ((0, 1), (0, 2), (1, 1), (1, 2), (2, 2))},
         }
-    ).where("is_origin")
+    ).where("dataset = scored_on")
 
     first = F.expr("try_divide(s01 * s22 - s02 * s12, s11 * s22 - s12 * s12)")
     second = F.expr("try_divide(s02 * s11 - s01 * s12, s11 * s22 - s12 * s12)")
@@ -43,14 +45,17 @@ def rolling_forecasts(series: DataFrame, refit: Refit = Refit()) -> DataFrame:
         (F.col("slope"), F.col("slope") * change[0]),
         (first, first * change[0] + second * change[1]),
     ]
-    models = [
-        F.struct(
-            F.lit(Order(p, 1, 0).label).alias("model"),
-            F.lit(p).alias("p"),
-            coefficient.alias("coefficient"),
-            from_model_scale(F.col("latest") + next_change, F.lit(refit.log_scale)).alias("prediction"),
-        )
-        for p, (coefficient, next_change) in enumerate(fits)
-    ]
-    log = rows.select("category", "year_month", "dataset", "n_history", "actual", F.inline(F.array(*models)))
-    return log.withColumns({"model_family": F.lit(ARIMA), "d": F.lit(1), "q": F.lit(0)})
+    columns = {}
+    for p, (coefficient, next_change) in enumerate(fits):
+        prediction = from_model_scale(F.col("latest") + next_change, F.lit(refit.log_scale))
+        columns |= {f"coefficient_{p}": coefficient, f"prediction_{p}": F.when(F.col("is_origin"), prediction)}
+    return rows.withColumns(columns)
+
+
+def rolling_forecasts(series: DataFrame, refit: Refit = Refit()) -> DataFrame:
+    """One row per forecast month with enough history and p."""
+    models = ", ".join(
+        f"struct({p} AS p, coefficient_{p} AS coefficient, prediction_{p} AS prediction)" for p, _, _ in ORDERS
+    )
+    origins = with_forecasts(series, refit).where("is_origin")
+    return origins.selectExpr("category", "year_month", "dataset", "n_history", "actual", f"inline(array({models}))")

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from functools import cached_property
 
 from pyspark.sql import DataFrame
@@ -10,36 +11,48 @@ from pyspark.sql import functions as F
 from shelfcast.functions.accuracy import METRICS
 from shelfcast.functions.numbers import not_below_zero
 from shelfcast.operators import arima, autoregression, naive
-from shelfcast.operators.rows import first_per_key, stack
-from shelfcast.operators.scoring import LOG_COLUMNS, MODEL, ORDER, SCORE_KEY, lowest, score, score_orders, standings
-from shelfcast.operators.series import MonthlySeries, from_model_scale, so_far, split, to_model_scale
-from shelfcast.settings import ARIMA, BASE_ORDER, NAIVE, TOLERANCE, VALIDATION, ExperimentSettings
+from shelfcast.operators.rows import stack
+from shelfcast.operators.scoring import LOG_COLUMNS, MODEL, ORDER, SCORE_KEY, champion, finalist, score, score_orders
+from shelfcast.operators.series import MonthlySeries, from_model_scale, has_validation, so_far, split, to_model_scale
+from shelfcast.settings import ARIMA, BACKTEST, BASE_ORDER, NAIVE, TOLERANCE, VALIDATION, ExperimentSettings, Order
 from shelfcast.sources.scratch import checkpoint
 
 
-def decide(rules: DataFrame, orders: DataFrame) -> DataFrame:
-    """One row per series with both finalists and the winner. The naive rule wins unless it is clearly beaten."""
-    outcome = ("model", "selection_score", "consistency_penalty")
-    rules = rules.select("category", F.struct(F.lit(NAIVE).alias("model_family"), *outcome).alias("naive"))
-    orders = orders.select("category", F.struct(F.lit(ARIMA).alias("model_family"), *outcome).alias("arima"), *ORDER)
+def decide(finals: DataFrame) -> DataFrame:
+    """From each series' ``naive`` and ``arima`` finalists to its winner: the rule, unless it is clearly beaten."""
     arima_wins = F.col("arima.selection_score") < F.col("naive.selection_score") - TOLERANCE
-    finals = rules.join(orders, "category", "left")
-    return finals.withColumn("winner", F.when(arima_wins, F.col("arima")).otherwise(F.col("naive"))).select(
+    winner = F.when(arima_wins, F.col("arima")).otherwise(F.col("naive"))
+    return finals.select(
         "category",
-        "winner.*",
-        F.col("naive.model").alias("naive_model"),
-        F.col("naive.selection_score").alias("naive_score"),
-        F.col("arima.selection_score").alias("arima_score"),
-        *ORDER,
+        F.when(arima_wins, ARIMA).otherwise(NAIVE).alias("model_family"),
+        *[winner[name].alias(name) for name in ("model", "selection_score", "consistency_penalty")],
+        *[F.col(f"{family}.model").alias(f"{family}_model") for family in (NAIVE, ARIMA)],
+        *[F.col(f"{family}.selection_score").alias(f"{family}_score") for family in (NAIVE, ARIMA)],
     )
 
 
+def order_of(label: Column, orders: Sequence[Order]) -> dict[str, Column]:
+    """p, d and q of the order with this label; null for any other model."""
+    entries = [F.lit(part) for order in dict.fromkeys(orders) for part in (order.label, list(order))]
+    order = F.try_element_at(F.create_map(*entries), label)
+    return {name: order[position] for position, name in enumerate(ORDER)}
+
+
 def autoregression_contest(series: DataFrame, settings: ExperimentSettings = ExperimentSettings()) -> DataFrame:
-    """The winners when only the orders (p, 1, 0) compete: the contest for very many series, without Python."""
-    series = split(series, settings.cuts, settings.categories)
-    rules = naive.best_rules(score(naive.prediction_log(series)), settings.weights)
-    scores = score_orders(autoregression.rolling_forecasts(series, settings.refit), settings.refit, settings.weights)
-    return decide(rules, lowest(standings(scores, settings.weights), "objective_value", ["p"]))
+    """The winners when only the orders (p, 1, 0) compete, with the best p as ``ar_p``.
+
+    This is the contest for very many series: one pass of windows and one aggregate, without Python.
+    """
+    rows = naive.with_forecasts(split(series, settings.cuts, settings.categories), naive.COMPETING_RULES)
+    orders = {order.label: F.col(f"prediction_{order.p}") for order in autoregression.ORDERS}
+    finals = autoregression.with_forecasts(rows, settings.refit).groupBy("category")
+    finals = finals.agg(
+        naive.best_rule(settings.weights).alias(NAIVE),
+        champion(orders, settings.weights, refitted=True).alias(ARIMA),
+        has_validation().alias("validated"),
+    )
+    ar_p = order_of(F.col("arima_model"), autoregression.ORDERS)["p"]
+    return decide(finals.where("validated")).withColumn("ar_p", ar_p)
 
 
 class Contest:
@@ -90,13 +103,19 @@ class Contest:
         return stack([rules, self.searched_scores.where(F.col("dataset") == VALIDATION).drop(*ORDER)])
 
     @cached_property
-    def best_orders(self) -> DataFrame:
-        candidates = standings(self.searched_scores, self.settings.weights)
-        return first_per_key(candidates, ["category"], arima.SEARCH_PRECEDENCE)
+    def ranking(self) -> DataFrame:
+        return arima.rank_orders(self.searched_scores)
 
     @cached_property
     def winners(self) -> DataFrame:
-        return checkpoint(decide(naive.best_rules(self.rule_scores, self.settings.weights), self.best_orders))
+        weights = self.settings.weights
+        backtests = self.order_scores.where(F.col("dataset") == BACKTEST)
+        backtests = backtests.select("category", "model", F.col("mae").alias("backtest_mae"))
+        orders = self.ranking.where("rank = 1").join(backtests, ["category", "model"], "left")
+        orders = orders.select("category", finalist(*map(F.col, ["model", "mae", "backtest_mae"]), weights).alias(ARIMA))
+        rules = naive.best_rules(self.series, weights)
+        rules = rules.select("category", F.struct(rules.drop("category").columns).alias(NAIVE))
+        return checkpoint(decide(rules.join(orders, "category", "left")))
 
     @cached_property
     def selection(self) -> DataFrame:
@@ -112,7 +131,8 @@ class Contest:
     @cached_property
     def coefficients(self) -> DataFrame:
         """The terms of each series' best order on its whole history, whether or not that order won."""
-        return checkpoint(arima.coefficients(self.series, self.best_orders, self.settings.refit.log_scale))
+        best_orders = self.ranking.where("rank = 1")
+        return checkpoint(arima.coefficients(self.series, best_orders, self.settings.refit.log_scale))
 
     @cached_property
     def registry(self) -> DataFrame:
@@ -124,7 +144,7 @@ class Contest:
             "category",
             "model_family",
             F.when(~arima_won, F.col("model")).alias("rule"),
-            *[F.when(arima_won, F.col(name)).alias(name) for name in ORDER],
+            *[part.alias(name) for name, part in order_of(F.col("model"), self.settings.orders).items()],
             "selection_score",
             "naive_score",
             F.lit(self.settings.cuts.train_end).alias("train_end"),
@@ -138,7 +158,7 @@ class Contest:
 
 def forecast_next_month(registry: DataFrame, series: MonthlySeries) -> DataFrame:
     """Apply each registered model to its series' whole history. A failed fit falls back on the last value."""
-    rows = naive.with_forecasts(series.filled(), naive.COMPETING_RULES)
+    rows = naive.with_forecasts(series.with_target(keep_last=True), naive.COMPETING_RULES)
     rows = rows.withColumn("history", F.collect_list(F.col("demand").cast("double")).over(so_far()))
     rows = rows.where(F.col("year_month") == F.lit(series.last_month)).join(registry, "category")
 

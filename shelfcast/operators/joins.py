@@ -43,7 +43,7 @@ def broadcast_if_small(lookup: DataFrame, bounded_by: DataFrame | None = None) -
 
 
 def measured(lookup: DataFrame) -> DataFrame:
-    """Prepare a few rows selected from a large table for joining: store them, then go by their true size."""
+    """Prepare a few rows derived from a large table for joining: store them, then go by their true size."""
     return broadcast_if_small(lookup if is_small(lookup) else stage(lookup))
 
 

@@ -12,8 +12,8 @@ from shelfcast.functions.accuracy import difference, percentage_error
 from shelfcast.functions.numbers import add_up, not_below_zero, or_zero, percent
 from shelfcast.functions.times import shift_month
 from shelfcast.operators.rows import ranked
-from shelfcast.operators.scoring import LOG_COLUMNS, SCORE_KEY, lowest, score, standings
-from shelfcast.operators.series import MonthlySeries, is_scored, over_time, so_far, split
+from shelfcast.operators.scoring import LOG_COLUMNS, champion
+from shelfcast.operators.series import MonthlySeries, has_validation, is_scored, over_time, so_far, split
 from shelfcast.settings import NAIVE, TOLERANCE, Cuts, ScoreWeights
 
 # Each rule as the weights that it gives to the demand so many months before the forecast is made.
@@ -54,10 +54,16 @@ def prediction_log(series: DataFrame) -> DataFrame:
     return log.withColumn("model_family", F.lit(NAIVE)).select(*LOG_COLUMNS)
 
 
-def best_rules(metrics: DataFrame, weights: ScoreWeights = ScoreWeights()) -> DataFrame:
-    """Each series' rule with the lowest validation MAE, the first by name among equals."""
-    best = lowest(standings(metrics.select(*SCORE_KEY, "mae"), weights), "mae", ["model"])
-    return best.select("category", "model", "validation_mae", "backtest_mae", "selection_score", "consistency_penalty")
+def best_rule(weights: ScoreWeights = ScoreWeights()) -> Column:
+    """Aggregate: the competing rule with the lowest validation MAE, the first by name among equals."""
+    return champion({rule: F.col(rule) for rule in sorted(COMPETING_RULES)}, weights)
+
+
+def best_rules(series: DataFrame, weights: ScoreWeights = ScoreWeights()) -> DataFrame:
+    """The best rule of each series that has validation months, with its errors and scores."""
+    forecasts = with_forecasts(series, COMPETING_RULES).where(is_scored())
+    best = forecasts.groupBy("category").agg(best_rule(weights).alias("best"), has_validation().alias("validated"))
+    return best.where("validated").select("category", "best.*")
 
 
 def contributions(metrics: DataFrame) -> DataFrame:
@@ -96,19 +102,17 @@ def choose_and_forecast(series: MonthlySeries, cuts: Cuts = Cuts()) -> DataFrame
     """
     reach = max(back for rule in COMPETING_RULES for back in RULES[rule])
     rows = split(series.since(shift_month(cuts.train_end, 1 - reach)).with_target(keep_last=True), cuts)
-    last_rows = with_forecasts(rows, COMPETING_RULES).where(F.col("demand_next_month").isNull())
-    return (
-        best_rules(score(prediction_log(rows)))
-        .join(last_rows, "category")
-        .select(
-            "category",
-            "model",
-            "validation_mae",
-            "backtest_mae",
-            F.add_months("year_month", 1).alias("forecast_month"),
-            forecast_of(F.col("model")).alias("prediction"),
-        )
+    at_end = F.col("demand_next_month").isNull()
+    chosen = with_forecasts(rows, COMPETING_RULES).groupBy("category")
+    chosen = chosen.agg(
+        best_rule().alias("best"),
+        has_validation().alias("validated"),
+        F.add_months(F.max("year_month"), 1).alias("forecast_month"),
+        *[F.max(F.when(at_end, F.col(rule))).alias(rule) for rule in COMPETING_RULES],
     )
+    chosen = chosen.where("validated").withColumn("prediction", forecast_of(F.col("best.model")))
+    errors = "best.validation_mae", "best.backtest_mae"
+    return chosen.select("category", "best.model", *errors, "forecast_month", "prediction")
 
 
 def track(chosen: DataFrame, series: MonthlySeries, chosen_at: date | None) -> DataFrame:

@@ -1,18 +1,17 @@
-"""From prediction logs to metrics, and from metrics to each series' best model.
+"""From prediction logs to metrics, and each series' best model.
 
 A prediction log has one row per series, forecast month and model, with ``actual`` and ``prediction``.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from shelfcast.functions.accuracy import METRICS, consistency_penalty, denoised, error_metrics, selection_score
-from shelfcast.operators.rows import first_per_key
-from shelfcast.settings import BACKTEST, TOLERANCE, VALIDATION, Refit, ScoreWeights
+from shelfcast.settings import SCORED_DATASETS, TOLERANCE, VALIDATION, Refit, ScoreWeights
 
 MODEL = ("model_family", "model")
 ORDER = ("p", "d", "q")
@@ -51,21 +50,41 @@ def score_orders(log: DataFrame, refit: Refit = Refit(), weights: ScoreWeights =
     return scores.where("valid").drop("valid")
 
 
-def standings(scores: DataFrame, weights: ScoreWeights) -> DataFrame:
-    """The validation row of each series and model, with the backtest error and the selection score beside it."""
-    backtest = F.max(F.when(F.col("dataset") == BACKTEST, F.col("mae"))).over(Window.partitionBy("category", *MODEL))
-    rows = scores.withColumns({"validation_mae": F.col("mae"), "backtest_mae": backtest})
-    errors = F.col("validation_mae"), F.col("backtest_mae")
-    return rows.where(F.col("dataset") == VALIDATION).withColumns(
-        {"selection_score": selection_score(*errors, weights), "consistency_penalty": consistency_penalty(*errors)}
+def finalist(model: Column, validation_mae: Column, backtest_mae: Column, weights: ScoreWeights) -> Column:
+    """A model as it enters the final choice: a struct of its name, errors and scores."""
+    return F.struct(
+        model.alias("model"),
+        validation_mae.alias("validation_mae"),
+        backtest_mae.alias("backtest_mae"),
+        selection_score(validation_mae, backtest_mae, weights).alias("selection_score"),
+        consistency_penalty(validation_mae, backtest_mae).alias("consistency_penalty"),
     )
 
 
-def lowest(rows: DataFrame, value: str, ties: Sequence[str]) -> DataFrame:
-    """Each series' row with the lowest ``value``. Rows within the tolerance of it tie, and go by ``ties``."""
-    near_best = F.col(value) <= F.min(value).over(Window.partitionBy("category")) + TOLERANCE
-    contenders = rows.withColumn("near_best", near_best).where("near_best").drop("near_best")
-    return first_per_key(contenders, ["category"], ties)
+def champion(forecasts: Mapping[str, Column], weights: ScoreWeights, refitted: bool = False) -> Column:
+    """Aggregate over a series' rows: the ``finalist`` among models whose forecasts are columns.
+
+    The lowest validation MAE wins, and within the tolerance the model listed first. Refitted models
+    also pay for unsteady predictions, and have no error in a dataset where a fit failed. Null if no
+    model has a validation error.
+    """
+
+    def entry(model: str, forecast: Column) -> Column:
+        errors = []
+        for dataset in SCORED_DATASETS:
+            inside = F.col("dataset") == dataset
+            mae = F.avg(F.when(inside, F.abs(F.col("demand_next_month") - forecast)))
+            errors.append(F.when(~F.bool_or(inside & forecast.isNull()), mae) if refitted else mae)
+        spread = F.stddev_pop(F.when(F.col("dataset") == VALIDATION, forecast))
+        objective = errors[0] + weights.stability * spread if refitted else errors[0]
+        return F.struct(objective.alias("objective"), finalist(F.lit(model), *errors, weights).alias("finalist"))
+
+    def first_near_best(entries: Column) -> Column:
+        near_best = F.filter(entries, lambda one: one["objective"] <= F.array_min(entries["objective"]) + TOLERANCE)
+        return F.get(near_best, 0)["finalist"]
+
+    # Wrapping the entries in a one-element array lets the choice refer to them twice without repeating them.
+    return F.transform(F.array(F.array(*[entry(*model) for model in forecasts.items()])), first_near_best)[0]
 
 
 def mean_metrics(scores: DataFrame, by: Sequence[str] = ("dataset", *MODEL)) -> DataFrame:

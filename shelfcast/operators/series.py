@@ -69,28 +69,34 @@ class MonthlySeries:
         spark = self.observed.sparkSession
         return replace(self, observed=self.observed.repartition(spark.sparkContext.defaultParallelism, "category"))
 
-    def filled(self) -> DataFrame:
-        """Every series in every month of the calendar, with all measures 0 where it has no row.
+    def with_target(self, keep_last: bool = False) -> DataFrame:
+        """Every series in every month, 0 where it has no row, with ``demand_next_month``.
 
-        Each row generates the months up to the next row of its series, so no grid has to be joined.
+        The calendar's last month has no target, and is left out unless kept. Each row generates the
+        months up to the next row of its series, so no grid has to be joined.
         """
         first, last = (F.lit(month).cast("date") for month in (self.first_month, self.last_month))
-        month = F.col("year_month")
-        start = F.when(F.lag(month).over(over_time()).isNull(), first).otherwise(F.greatest(month, first))
-        end = F.coalesce(F.add_months(F.lead(month).over(over_time()), -1), last)
-        spans = self.observed.withColumns({"start": start, "end": end}).where("start <= end")
-        rows = spans.withColumn("month", F.explode(months_from_to(F.col("start"), F.col("end"))))
+        own, month, window = F.col("year_month"), F.col("month"), over_time()
+        spans = self.observed.withColumns(
+            {
+                "start": F.when(F.lag(own).over(window).isNull(), first).otherwise(F.greatest(own, first)),
+                "end": F.coalesce(F.add_months(F.lead(own).over(window), -1), last),
+                "next_demand": F.lead("demand").over(window),
+            }
+        )
+        rows = spans.where("start <= end").withColumn("month", F.explode(months_from_to(F.col("start"), F.col("end"))))
         measures = [
-            F.when(month == F.col("month"), F.col(name)).otherwise(0).alias(name)
+            F.when(month == own, F.col(name)).otherwise(0).alias(name)
             for name in self.observed.columns
             if name not in ("category", "year_month")
         ]
-        return rows.select("category", F.col("month").alias("year_month"), *measures)
-
-    def with_target(self, keep_last: bool = False) -> DataFrame:
-        """The filled series with ``demand_next_month``. The last month has none, and is dropped unless kept."""
-        rows = self.filled().withColumn("demand_next_month", F.lead("demand").over(over_time()))
-        return rows if keep_last else rows.where(F.col("demand_next_month").isNotNull())
+        target = (
+            F.when(month == F.col("end"), F.col("next_demand"))
+            .when(F.add_months(month, 1) == own, F.col("demand"))
+            .otherwise(0)
+        )
+        rows = rows if keep_last else rows.where(month < last)
+        return rows.select("category", month.alias("year_month"), *measures, target.alias("demand_next_month"))
 
 
 def split(series: DataFrame, cuts: Cuts = Cuts(), categories: Sequence[str] | None = None) -> DataFrame:
@@ -107,6 +113,11 @@ def is_scored() -> Column:
     return F.col("dataset").isin(*SCORED_DATASETS)
 
 
+def has_validation() -> Column:
+    """Aggregate: whether a series has months on which models can be chosen."""
+    return F.bool_or(F.col("dataset") == VALIDATION)
+
+
 def history_steps(series: DataFrame, refit: Refit) -> DataFrame:
     """Lay out what a refitted model knows, once for each dataset that it is scored on.
 
@@ -114,21 +125,22 @@ def history_steps(series: DataFrame, refit: Refit) -> DataFrame:
     ``latest`` values up to and including its own, on the model's scale. ``is_origin`` marks the rows
     to forecast: those of the dataset itself, if enough months precede it.
     """
-    ahead = F.when(F.col("dataset") == BACKTEST, F.lit([BACKTEST])).otherwise(F.lit(list(SCORED_DATASETS)))
-    rows = series.where(F.col("dataset").isNotNull()).withColumn("scored_on", F.explode(ahead))
-    inside = F.col("dataset") == F.col("scored_on")
     latest = F.col("demand").cast("double")
+    rows = series.where(F.col("dataset").isNotNull())
     if refit.skip_first_month:
-        window = over_time("scored_on")
-        latest = F.when(F.lag(inside).over(window), latest).otherwise(F.lag(latest).over(window))
-    rows = rows.withColumns(
+        rows = rows.withColumn("before", F.lag(F.struct("dataset", "demand")).over(over_time()))
+        latest = F.when(F.col("before.dataset") == F.col("scored_on"), latest).otherwise(F.col("before.demand"))
+    ahead = F.when(F.col("dataset") == BACKTEST, F.lit([BACKTEST])).otherwise(F.lit(list(SCORED_DATASETS)))
+    inside = F.col("dataset") == F.col("scored_on")
+    steps = rows.withColumn("scored_on", F.explode(ahead)).withColumns(
         {
             "actual": F.col("demand_next_month").cast("double"),
             "last_demand": latest,
-            "is_origin": inside & (F.count_if(~inside).over(so_far("scored_on")) >= refit.min_history),
+            "latest": to_model_scale(latest, F.lit(refit.log_scale)),
         }
     )
-    return rows.withColumn("latest", to_model_scale(F.col("last_demand"), F.lit(refit.log_scale)))
+    enough = F.count_if(~inside).over(so_far("scored_on")) >= refit.min_history
+    return steps.withColumn("is_origin", inside & enough).drop("before")
 
 
 def to_model_scale(demand: Column, log_scale: Column) -> Column:

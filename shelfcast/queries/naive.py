@@ -38,7 +38,7 @@ def naive_metric_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def best_naive_rule(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each category's rule with the lowest validation error, and its selection score."""
-    return naive.best_rules(naive_metrics(spark, data_dir))
+    return naive.best_rules(demand.demand_series(spark, data_dir))
 
 
 def naive_contribution(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -68,5 +68,5 @@ def forecast_tracking(spark: SparkSession, data_dir: str) -> DataFrame:
     refreshed = MonthlySeries.of(loading.demand_incremental_refresh(spark, data_dir))
     at_first = refreshed.observed.withColumn("demand", F.col("initial_demand")).where(F.col("demand") > 0)
     initial = MonthlySeries.of(at_first, "category")
-    chosen = naive.best_rules(score(naive.prediction_log(split(initial.with_target()))))
+    chosen = naive.best_rules(split(initial.with_target()))
     return naive.track(chosen, refreshed, chosen_at=initial.last_month)

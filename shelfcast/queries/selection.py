@@ -82,7 +82,7 @@ def seller_model_selection(spark: SparkSession, data_dir: str) -> DataFrame:
         F.col("category").alias("seller_id"),
         "naive_model",
         "naive_score",
-        F.col("p").alias("ar_p"),
+        "ar_p",
         F.col("arima_score").alias("ar_score"),
         "model_family",
         "selection_score",
