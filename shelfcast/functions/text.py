@@ -16,23 +16,30 @@ WHITE_SPACE = (
 MISSING_TEXTS = ("nan", "None", "")
 
 _WORD_CHARACTERS = r"\p{L}\p{N}"
+# Words of Latin letters and digits between spaces, for which ``initcap`` is right.
+_PLAIN_WORDS = r"\A[A-Za-z0-9À-ÖØ-Þà-öø-þ ]*\z"
 
+# Nearly all texts start and end with a visible ASCII character. Testing that costs a tenth of trimming.
+_IS_STRIPPED = "`{0}` BETWEEN '!' AND '~' AND substring(binary(`{0}`), -1) BETWEEN X'21' AND X'7E'"
+_STRIPPED = f"btrim(`{{0}}`, '{WHITE_SPACE}')"
 
-def strip(text: Column | str) -> Column:
-    return F.btrim(text, F.lit(WHITE_SPACE))
 
+def strip(column: str) -> Column:
+    """The text without white space at its ends."""
+    return F.expr(f"IF({_IS_STRIPPED.format(column)}, `{column}`, {_STRIPPED.format(column)})")
 
-def label(text: Column | str) -> Column:
+
+def label(column: str) -> Column:
     """A status or type in its canonical form: stripped and in lower case."""
-    return F.lower(strip(text))
+    return F.lower(strip(column))
 
 
-def strip_to_null(text: Column | str) -> Column:
+def strip_to_null(column: str) -> Column:
     """Strip the text, and make it null if what remains stands for a missing value."""
-    return reduce(F.nullif, map(F.lit, MISSING_TEXTS), strip(text))
+    return reduce(F.nullif, map(F.lit, MISSING_TEXTS), strip(column))
 
 
-def title_case(text: Column | str) -> Column:
+def title_case(text: Column) -> Column:
     """Capitalise every run of letters and digits. Unlike ``initcap``, this gives "D'Ouro-Sul"."""
 
     def capitalise(run: Column) -> Column:
@@ -40,7 +47,7 @@ def title_case(text: Column | str) -> Column:
         return F.when(run.rlike(f"^[{_WORD_CHARACTERS}]"), word).otherwise(run)
 
     runs = F.regexp_extract_all(text, F.lit(f"[{_WORD_CHARACTERS}]+|[^{_WORD_CHARACTERS}]+"), 0)
-    return F.array_join(F.transform(runs, capitalise), "")
+    return F.when(text.rlike(_PLAIN_WORDS), F.initcap(text)).otherwise(F.array_join(F.transform(runs, capitalise), ""))
 
 
 def zero_fill(text: Column | str, width: int) -> Column:

@@ -37,4 +37,4 @@ def since_epoch(time: Column) -> Column:
 
 
 def epoch_micros(time: Column) -> Column:
-    return (since_epoch(time).cast("decimal(18,6)") * MICROS_PER_SECOND).cast("long")
+    return F.call_function("div", since_epoch(time), F.expr("INTERVAL 1 MICROSECOND"))

@@ -95,7 +95,9 @@ def mark_orphans(name: str, received: Tables, cleaned: Tables, stored: Tables) -
 
 
 def _known_keys(relation: Relation, cleaned: Tables, stored: Tables) -> DataFrame:
-    known = stored[relation.parent].select(relation.column, F.col("drop_month").alias("known_since"))
+    parents = stored[relation.parent]
+    arrival = F.col("drop_month") if "drop_month" in parents.columns else F.lit(None).cast("date")
+    known = parents.select(relation.column, arrival.alias("known_since"))
     if relation.parent not in cleaned:
         return known
     remaining = cleaned[relation.parent].where(~F.col("removed"))

@@ -5,29 +5,39 @@ from __future__ import annotations
 from collections.abc import Sequence
 from functools import cached_property
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfcast.functions.accuracy import METRICS
 from shelfcast.functions.numbers import not_below_zero
-from shelfcast.operators import arima, autoregression, naive
+from shelfcast.operators import arima, autoregression, naive, scoring
 from shelfcast.operators.rows import stack
-from shelfcast.operators.scoring import LOG_COLUMNS, MODEL, ORDER, SCORE_KEY, champion, finalist, score, score_orders
-from shelfcast.operators.series import MonthlySeries, from_model_scale, has_validation, so_far, split, to_model_scale
+from shelfcast.operators.scoring import MODEL, ORDER, SCORE_KEY
+from shelfcast.operators.series import (
+    MonthlySeries,
+    from_model_scale,
+    per_validated_series,
+    so_far,
+    split,
+    to_model_scale,
+)
 from shelfcast.settings import ARIMA, BACKTEST, BASE_ORDER, NAIVE, TOLERANCE, VALIDATION, ExperimentSettings, Order
 from shelfcast.sources.scratch import checkpoint
 
 
-def decide(finals: DataFrame) -> DataFrame:
-    """From each series' ``naive`` and ``arima`` finalists to its winner: the rule, unless it is clearly beaten."""
-    arima_wins = F.col("arima.selection_score") < F.col("naive.selection_score") - TOLERANCE
-    winner = F.when(arima_wins, F.col("arima")).otherwise(F.col("naive"))
+def decide(finals: DataFrame, settings: ExperimentSettings) -> DataFrame:
+    """From each series' ``naive`` and ``arima`` candidates to its winner: the rule, unless it is clearly beaten."""
+    rule, order = (scoring.final_scores(F.col(family), settings.weights) for family in (NAIVE, ARIMA))
+    arima_wins = order["selection_score"] < rule["selection_score"] - TOLERANCE
     return finals.select(
         "category",
         F.when(arima_wins, ARIMA).otherwise(NAIVE).alias("model_family"),
-        *[winner[name].alias(name) for name in ("model", "selection_score", "consistency_penalty")],
-        *[F.col(f"{family}.model").alias(f"{family}_model") for family in (NAIVE, ARIMA)],
-        *[F.col(f"{family}.selection_score").alias(f"{family}_score") for family in (NAIVE, ARIMA)],
+        F.when(arima_wins, F.col("arima.model")).otherwise(F.col("naive.model")).alias("model"),
+        *[F.when(arima_wins, order[name]).otherwise(rule[name]).alias(name) for name in rule],
+        F.col("naive.model").alias("naive_model"),
+        F.col("arima.model").alias("arima_model"),
+        rule["selection_score"].alias("naive_score"),
+        order["selection_score"].alias("arima_score"),
     )
 
 
@@ -44,15 +54,17 @@ def autoregression_contest(series: DataFrame, settings: ExperimentSettings = Exp
     This is the contest for very many series: one pass of windows and one aggregate, without Python.
     """
     rows = naive.with_forecasts(split(series, settings.cuts, settings.categories), naive.COMPETING_RULES)
-    orders = {order.label: F.col(f"prediction_{order.p}") for order in autoregression.ORDERS}
-    finals = autoregression.with_forecasts(rows, settings.refit).groupBy("category")
-    finals = finals.agg(
-        naive.best_rule(settings.weights).alias(NAIVE),
-        champion(orders, settings.weights, refitted=True).alias(ARIMA),
-        has_validation().alias("validated"),
+    orders = {
+        f"order_{order.p}_errors": scoring.candidate(order.label, f"prediction_{order.p}", settings.weights.stability)
+        for order in autoregression.ORDERS
+    }
+    errors = per_validated_series(
+        autoregression.with_forecasts(rows, settings.refit),
+        *naive.rule_candidates(),
+        *[column.alias(name) for name, column in orders.items()],
     )
-    ar_p = order_of(F.col("arima_model"), autoregression.ORDERS)["p"]
-    return decide(finals.where("validated")).withColumn("ar_p", ar_p)
+    finals = errors.select("category", naive.best_rule().alias(NAIVE), scoring.champion(list(orders)).alias(ARIMA))
+    return decide(finals, settings).withColumn("ar_p", order_of(F.col("arima_model"), autoregression.ORDERS)["p"])
 
 
 class Contest:
@@ -63,59 +75,62 @@ class Contest:
         self.series = split(series, settings.cuts, settings.categories)
 
     @cached_property
-    def log(self) -> DataFrame:
-        """The predictions of all models.
+    def _runs(self) -> DataFrame:
+        """The scores, each with the few ``predictions`` that it stems from.
 
         Backtest fits are made in the same stage as the search, although only the validation months
         choose the order: a second stage for the chosen orders would cost more than these fits do.
         """
-        fits = arima.rolling_forecasts(self.series, [*self.settings.orders, BASE_ORDER], self.settings.refit)
-        return checkpoint(stack([fits.select(*LOG_COLUMNS, *ORDER), naive.prediction_log(self.series)]))
+        refit, weights = self.settings.refit, self.settings.weights
+        predictions = F.collect_list(F.struct("year_month", "actual", "prediction")).alias("predictions")
+        fits = arima.rolling_forecasts(self.series, [*self.settings.orders, BASE_ORDER], refit)
+        orders = scoring.score_orders(fits, predictions, refit=refit, weights=weights)
+        return checkpoint(stack([orders, scoring.score(naive.prediction_log(self.series), predictions)]))
 
     @cached_property
     def scores(self) -> DataFrame:
         """The metrics of all naive rules and all valid runs of orders, per series and dataset."""
-        rules, orders = (self.log.where(F.col("model_family") == family) for family in (NAIVE, ARIMA))
-        return checkpoint(stack([score(rules), score_orders(orders, self.settings.refit, self.settings.weights)]))
+        return self._runs.drop("predictions", "n_months")
 
     @property
     def rule_scores(self) -> DataFrame:
         return self.scores.where(F.col("model_family") == NAIVE).select(*SCORE_KEY, *METRICS)
 
-    @property
-    def order_scores(self) -> DataFrame:
-        return self.scores.where(F.col("model_family") == ARIMA).drop("n_months")
-
     @property
     def base_scores(self) -> DataFrame:
         """The two untuned models."""
         return self.scores.where(F.col("model").isin(naive.BASELINE, BASE_ORDER.label)).select(*SCORE_KEY, *METRICS)
 
     @property
-    def searched_scores(self) -> DataFrame:
-        """The orders that compete, which need not include the base order."""
-        return self.order_scores.where(F.col("model").isin([order.label for order in self.settings.orders]))
+    def _is_searched(self) -> Column:
+        """The base order is always scored, but competes only if the settings list it."""
+        return F.col("model").isin([order.label for order in self.settings.orders])
 
     @property
     def tuned_scores(self) -> DataFrame:
         """The other rules, and the searched orders on the validation months."""
         rules = self.rule_scores.where(F.col("model") != naive.BASELINE)
-        return stack([rules, self.searched_scores.where(F.col("dataset") == VALIDATION).drop(*ORDER)])
+        return stack([rules, self.scores.where(self._is_searched & (F.col("dataset") == VALIDATION)).drop(*ORDER)])
 
     @cached_property
     def ranking(self) -> DataFrame:
-        return arima.rank_orders(self.searched_scores)
+        return arima.rank_orders(self.scores.where(self._is_searched))
 
     @cached_property
     def winners(self) -> DataFrame:
-        weights = self.settings.weights
-        backtests = self.order_scores.where(F.col("dataset") == BACKTEST)
-        backtests = backtests.select("category", "model", F.col("mae").alias("backtest_mae"))
-        orders = self.ranking.where("rank = 1").join(backtests, ["category", "model"], "left")
-        orders = orders.select("category", finalist(*map(F.col, ["model", "mae", "backtest_mae"]), weights).alias(ARIMA))
-        rules = naive.best_rules(self.series, weights)
-        rules = rules.select("category", F.struct(rules.drop("category").columns).alias(NAIVE))
-        return checkpoint(decide(rules.join(orders, "category", "left")))
+        """One row per series with validation months: its best rule, its best order and which of them wins."""
+        mae, is_rule = F.col("mae"), F.col("model_family") == NAIVE
+        in_backtest = F.max(F.when(F.col("dataset") == BACKTEST, mae)).over(Window.partitionBy("category", "model"))
+        entries = self.scores.repartition("category").withColumn("backtest_mae", in_backtest)
+        entries = entries.where(F.col("dataset") == VALIDATION)
+        entries = entries.withColumn("lowest", F.min(F.when(is_rule, mae)).over(Window.partitionBy("category")))
+
+        entry = F.struct("model", mae.alias("validation_mae"), "backtest_mae")
+        finals = entries.groupBy("category").agg(
+            F.min_by(entry, F.when(is_rule & (mae <= F.col("lowest") + TOLERANCE), F.col("model"))).alias(NAIVE),
+            F.min_by(entry, F.when(self._is_searched, F.struct(*arima.SEARCH_PRECEDENCE))).alias(ARIMA),
+        )
+        return checkpoint(decide(finals, self.settings))
 
     @cached_property
     def selection(self) -> DataFrame:
@@ -125,7 +140,8 @@ class Contest:
 
     @cached_property
     def selected_predictions(self) -> DataFrame:
-        chosen = self.log.join(self.selection, list(SCORE_KEY), "left_semi")
+        runs = self._runs.join(self.winners, ["category", *MODEL], "left_semi")
+        chosen = runs.select(*SCORE_KEY, F.inline("predictions"))
         return chosen.select("category", "year_month", "dataset", *MODEL, "actual", "prediction")
 
     @cached_property

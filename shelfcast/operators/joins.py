@@ -12,12 +12,10 @@ from functools import cached_property
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shelfcast.operators.sizes import input_bytes, is_small
+from shelfcast.session import shuffle_partitions
 from shelfcast.sources.scratch import stage
 
-# Inputs up to this many bytes may be broadcast, and cannot overload a task.
-SMALL_INPUT_SETTING = "spark.shelfcast.smallInputBytes"
-SMALL_INPUT_BYTES = 10 * 1024 * 1024
-
 # Hot keys are looked for in about this much of a table, and must hold this share of it.
 SAMPLE_BYTES = 4 * 1024 * 1024
 MIN_HOT_SHARE = 0.001
@@ -26,17 +24,6 @@ MAX_SALTS = 2048
 _SALT = "_salt"
 
 
-def input_bytes(frame: DataFrame) -> int:
-    """The size of the files and tables that a frame is computed from. Unknown sizes count as huge."""
-    inputs = frame._jdf.queryExecution().analyzed().collectLeaves()
-    return sum(int(str(inputs.apply(i).computeStats().sizeInBytes())) for i in range(inputs.size()))
-
-
-def is_small(frame: DataFrame) -> bool:
-    """Whether the frame's inputs are small, which bounds the frame unless it multiplies their rows."""
-    return input_bytes(frame) <= int(frame.sparkSession.conf.get(SMALL_INPUT_SETTING, str(SMALL_INPUT_BYTES)))
-
-
 def broadcast_if_small(lookup: DataFrame, bounded_by: DataFrame | None = None) -> DataFrame:
     """Mark a lookup for broadcast if it is small, or has a few rows for each row of a small table."""
     return F.broadcast(lookup) if is_small(lookup if bounded_by is None else bounded_by) else lookup
@@ -69,7 +56,7 @@ class HotKeys:
 
     def __init__(self, table: DataFrame, columns: Sequence[str], row_id: Sequence[str]):
         self._table, self._columns, self._row_id = table, list(columns), list(row_id)
-        self._partitions = int(table.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        self._partitions = shuffle_partitions(table.sparkSession)
 
     @cached_property
     def values(self) -> dict[str, list[str | None]]:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -9,6 +11,8 @@ from shelfcast.functions.derived import item_value_columns, order_time_columns,
 from shelfcast.functions.text import strip_to_null
 from shelfcast.operators import cleaning
 from shelfcast.operators.joins import HotKeys
+from shelfcast.operators.sizes import is_small, spread_if_small
+from shelfcast.session import shuffle_partitions
 from shelfcast.sources.schemas import (
     CUSTOMERS,
     ITEM_KEY,
@@ -27,6 +31,11 @@ from shelfcast.sources.schemas import (
 )
 
 COPIES = "copies"
+# No task writes more copies of one row than this in one go.
+COPIES_PER_BLOCK = 100_000
+
+TEXT_COLUMNS = tuple(name for name, kind in MASTER.types.items() if kind == TEXT)
+_LOOKUP_IDS = ("customer_id", "product_id", "seller_id", "review_id")
 
 
 def master_inputs(raw: Tables) -> dict[str, DataFrame]:
@@ -56,48 +65,72 @@ def first_payments(payments: DataFrame) -> DataFrame:
 
 def one_review_per_order(reviews: DataFrame) -> DataFrame:
     """Each order's review with the greatest id."""
-    review = F.struct([column for column in TABLES[REVIEWS].columns if column != "order_id"])
-    return reviews.groupBy("order_id").agg(F.max_by(review, "review_id").alias("review")).select("order_id", "review.*")
+    review = F.max_by(F.struct(reviews.drop("order_id").columns), "review_id")
+    return reviews.groupBy("order_id").agg(review.alias("review")).select("order_id", "review.*")
 
 
-def join_master(tables: Tables) -> DataFrame:
+def join_master(tables: Tables, finish_side: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
     """Join cleaned tables into distinct item rows. Leave out sellers or reviews to do without their columns.
 
+    Orders and items first meet their own lookups, so that the wide rows come into being only in the
+    last join. ``finish_side`` is applied to both just before it.
+
     Keys are unique in all tables but the payments, so only repeated payments could repeat an item's
     row. They are collapsed before the join, which spares a shuffle of the wide result; ``copies`` says
     how often the row would have come.
     """
     orders, items = tables[ORDERS], tables[ITEMS]
     orders = HotKeys(orders, ["customer_id"], ["order_id"]).join(orders, tables[CUSTOMERS], "customer_id")
-    orders = orders.join(first_payments(tables[PAYMENTS]), "order_id", "left")
+    orders = orders.join(first_payments(tables[PAYMENTS]), "order_id", "left").fillna(1, COPIES)
     if REVIEWS in tables:
         orders = orders.join(one_review_per_order(tables[REVIEWS]), "order_id", "left")
 
-    # The narrow lookups come first, so that the wide order columns meet the items in the last shuffle.
     hot = HotKeys(items, ["order_id", "product_id", "seller_id"], ITEM_KEY)
+    items = spread_if_small(items, *ITEM_KEY)
     if SELLERS in tables:
         items = hot.join(items, tables[SELLERS], "seller_id", "left")
     products = tables[PRODUCTS].withColumns({size: F.col(size).cast("int") for size in PRODUCT_SIZES})
-    rows = hot.join(hot.join(items, products, "product_id"), orders, "order_id")
-    joined = set(rows.columns)
-    return rows.select(*filter(joined.__contains__, MASTER.columns), F.coalesce(COPIES, F.lit(1)).alias(COPIES))
+    items = hot.join(items, products, "product_id")
+
+    if finish_side:
+        orders, items = finish_side(orders), finish_side(items)
+    return hot.join(items, orders, "order_id")
 
 
-def with_repeats(rows: DataFrame) -> DataFrame:
-    """Give each row as often as its ``copies`` say."""
-    return rows.withColumn(COPIES, F.explode(F.sequence(F.lit(1), COPIES))).drop(COPIES)
+def master_rows(tables: Tables) -> DataFrame:
+    """The plain join, in which a repeated payment repeats the rows of its order.
+
+    If any payment has very many copies, they are dealt out to the tasks in blocks before they are made.
+    """
+    rows = join_master(tables)
+    flooded = first_payments(tables[PAYMENTS]).where(F.col(COPIES) > COPIES_PER_BLOCK)
+    if not is_small(tables[PAYMENTS]) and not flooded.isEmpty():
+        left = F.explode(F.sequence(F.col(COPIES), F.lit(1), F.lit(-COPIES_PER_BLOCK)))
+        blocks = rows.withColumn(COPIES, left)
+        blocks = blocks.repartition(shuffle_partitions(rows.sparkSession), *ITEM_KEY, COPIES)
+        rows = blocks.withColumn(COPIES, F.least(COPIES, F.lit(COPIES_PER_BLOCK)))
+    return rows.withColumn(COPIES, F.explode(F.sequence(F.lit(1), COPIES))).select(MASTER.columns)
 
 
-def standardise_text(rows: DataFrame) -> DataFrame:
-    """Strip every text column, and make the texts that stand for a missing value null."""
-    return rows.withColumns({field.name: strip_to_null(field.name) for field in rows.schema if field.dataType == TEXT})
+def standardise_text(rows: DataFrame, columns: Iterable[str] = TEXT_COLUMNS) -> DataFrame:
+    """Strip those of the columns that the rows have, and make the texts that stand for a missing value null."""
+    present = set(rows.columns)
+    return rows.withColumns({name: strip_to_null(name) for name in columns if name in present})
 
 
 def master_table(tables: Tables) -> DataFrame:
-    """The joined rows with their derived columns, standardised text and ``copies``."""
-    derived = {**order_time_columns(), **item_value_columns(), **review_columns()}
-    rows = join_master(tables).withColumns(derived)
-    return rows.withColumns({name: strip_to_null(name) for name, kind in MASTER.types.items() if kind == TEXT})
+    """The joined rows with their derived columns, standardised text and ``copies``.
+
+    What needs only one table is computed before the join: once per order, customer or review, not per item.
+    """
+    of_orders, of_items, of_reviews = order_time_columns(), item_value_columns(), review_columns()
+    tables = {**tables, ORDERS: tables[ORDERS].withColumns(of_orders), REVIEWS: tables[REVIEWS].withColumns(of_reviews)}
+    descriptive = [name for name in TEXT_COLUMNS if name not in ("order_id", *_LOOKUP_IDS)]
+    tables = {name: standardise_text(table, descriptive) for name, table in tables.items()}
+    # Ids match exactly as they are written, so each is standardised only once it has been joined on.
+    rows = join_master(tables, finish_side=lambda side: standardise_text(side, _LOOKUP_IDS))
+    rows = standardise_text(rows.withColumns(of_items), ["order_id"])
+    return rows.select(*MASTER.columns, *of_orders, *of_items, *of_reviews, COPIES)
 
 
 def item_values(items: DataFrame, products: DataFrame, payments: DataFrame) -> DataFrame:

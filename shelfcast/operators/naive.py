@@ -12,8 +12,8 @@ from shelfcast.functions.accuracy import difference, percentage_error
 from shelfcast.functions.numbers import add_up, not_below_zero, or_zero, percent
 from shelfcast.functions.times import shift_month
 from shelfcast.operators.rows import ranked
-from shelfcast.operators.scoring import LOG_COLUMNS, champion
-from shelfcast.operators.series import MonthlySeries, has_validation, is_scored, over_time, so_far, split
+from shelfcast.operators.scoring import LOG_COLUMNS, candidate, champion, final_scores
+from shelfcast.operators.series import MonthlySeries, is_scored, over_time, per_validated_series, so_far, split
 from shelfcast.settings import NAIVE, TOLERANCE, Cuts, ScoreWeights
 
 # Each rule as the weights that it gives to the demand so many months before the forecast is made.
@@ -33,10 +33,11 @@ BASELINE = "naive_lag_1"
 
 def with_forecasts(series: DataFrame, rules: Sequence[str] = tuple(RULES)) -> DataFrame:
     """Add one column per rule to gap-free series. A rule is null where it would reach before the start."""
+    in_order = over_time()
+    earlier = {back: F.lag("demand", back).over(in_order) for back in {back for rule in rules for back in RULES[rule]}}
 
     def forecast(weights: dict[int, int]) -> Column:
-        terms = (weight * F.lag("demand", back).over(over_time()) for back, weight in weights.items())
-        return add_up(terms) / sum(weights.values())
+        return add_up(weight * earlier[back] for back, weight in weights.items()) / sum(weights.values())
 
     return series.withColumns({rule: forecast(RULES[rule]) for rule in rules})
 
@@ -54,16 +55,22 @@ def prediction_log(series: DataFrame) -> DataFrame:
     return log.withColumn("model_family", F.lit(NAIVE)).select(*LOG_COLUMNS)
 
 
-def best_rule(weights: ScoreWeights = ScoreWeights()) -> Column:
-    """Aggregate: the competing rule with the lowest validation MAE, the first by name among equals."""
-    return champion({rule: F.col(rule) for rule in sorted(COMPETING_RULES)}, weights)
+def rule_candidates() -> list[Column]:
+    """Aggregates over a series' forecasts: the errors of each competing rule, for ``best_rule`` to choose from."""
+    return [candidate(rule, rule).alias(f"{rule}_errors") for rule in COMPETING_RULES]
+
+
+def best_rule() -> Column:
+    """The candidate with the lowest validation MAE, the first by name among equals."""
+    return champion([f"{rule}_errors" for rule in sorted(COMPETING_RULES)])
 
 
 def best_rules(series: DataFrame, weights: ScoreWeights = ScoreWeights()) -> DataFrame:
     """The best rule of each series that has validation months, with its errors and scores."""
-    forecasts = with_forecasts(series, COMPETING_RULES).where(is_scored())
-    best = forecasts.groupBy("category").agg(best_rule(weights).alias("best"), has_validation().alias("validated"))
-    return best.where("validated").select("category", "best.*")
+    errors = per_validated_series(with_forecasts(series, COMPETING_RULES).where(is_scored()), *rule_candidates())
+    best = errors.select("category", best_rule().alias("best"))
+    scores = [column.alias(name) for name, column in final_scores(F.col("best"), weights).items()]
+    return best.select("category", "best.*", *scores).drop("objective")
 
 
 def contributions(metrics: DataFrame) -> DataFrame:
@@ -103,16 +110,14 @@ def choose_and_forecast(series: MonthlySeries, cuts: Cuts = Cuts()) -> DataFrame
     reach = max(back for rule in COMPETING_RULES for back in RULES[rule])
     rows = split(series.since(shift_month(cuts.train_end, 1 - reach)).with_target(keep_last=True), cuts)
     at_end = F.col("demand_next_month").isNull()
-    chosen = with_forecasts(rows, COMPETING_RULES).groupBy("category")
-    chosen = chosen.agg(
-        best_rule().alias("best"),
-        has_validation().alias("validated"),
+    errors = per_validated_series(
+        with_forecasts(rows, COMPETING_RULES),
+        *rule_candidates(),
         F.add_months(F.max("year_month"), 1).alias("forecast_month"),
         *[F.max(F.when(at_end, F.col(rule))).alias(rule) for rule in COMPETING_RULES],
     )
-    chosen = chosen.where("validated").withColumn("prediction", forecast_of(F.col("best.model")))
-    errors = "best.validation_mae", "best.backtest_mae"
-    return chosen.select("category", "best.model", *errors, "forecast_month", "prediction")
+    chosen = errors.withColumn("best", best_rule()).withColumn("prediction", forecast_of(F.col("best.model")))
+    return chosen.select("category", "best.*", "forecast_month", "prediction").drop("objective")
 
 
 def track(chosen: DataFrame, series: MonthlySeries, chosen_at: date | None) -> DataFrame:

@@ -5,13 +5,13 @@ A prediction log has one row per series, forecast month and model, with ``actual
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from shelfcast.functions.accuracy import METRICS, consistency_penalty, denoised, error_metrics, selection_score
-from shelfcast.settings import SCORED_DATASETS, TOLERANCE, VALIDATION, Refit, ScoreWeights
+from shelfcast.settings import BACKTEST, TOLERANCE, VALIDATION, Refit, ScoreWeights
 
 MODEL = ("model_family", "model")
 ORDER = ("p", "d", "q")
@@ -19,10 +19,10 @@ SCORE_KEY = ("category", "dataset", *MODEL)
 LOG_COLUMNS = ("year_month", "dataset", *MODEL, "category", "actual", "prediction")
 
 
-def score(log: DataFrame) -> DataFrame:
-    """MAE, RMSE and MAPE per series, dataset and model."""
-    metrics = error_metrics(F.col("actual"), F.col("prediction"))
-    return log.groupBy(*SCORE_KEY).agg(F.count("*").alias("n_months"), *[metrics[name].alias(name) for name in METRICS])
+def score(log: DataFrame, *further: Column) -> DataFrame:
+    """MAE, RMSE and MAPE per series, dataset and model, with any ``further`` aggregates."""
+    metrics = [metric.alias(name) for name, metric in error_metrics(F.col("actual"), F.col("prediction")).items()]
+    return log.groupBy(*SCORE_KEY).agg(F.count("*").alias("n_months"), *metrics, *further)
 
 
 def _is_valid(refit: Refit, over: WindowSpec | None = None) -> Column:
@@ -40,51 +40,53 @@ def with_validity(log: DataFrame, refit: Refit = Refit()) -> DataFrame:
     return log.withColumn("valid", _is_valid(refit, over=Window.partitionBy(*SCORE_KEY)))
 
 
-def score_orders(log: DataFrame, refit: Refit = Refit(), weights: ScoreWeights = ScoreWeights()) -> DataFrame:
+def score_orders(
+    log: DataFrame, *further: Column, refit: Refit = Refit(), weights: ScoreWeights = ScoreWeights()
+) -> DataFrame:
     """The metrics of the valid runs of ARIMA orders, with an objective that also penalises unsteady predictions."""
     metrics = {**error_metrics(F.col("actual"), F.col("prediction")), "stability_penalty": F.stddev_pop("prediction")}
     metrics["objective_value"] = metrics["mae"] + weights.stability * metrics["stability_penalty"]
     scores = log.groupBy(*SCORE_KEY, *ORDER).agg(
-        _is_valid(refit).alias("valid"), *[denoised(metric).alias(name) for name, metric in metrics.items()]
+        _is_valid(refit).alias("valid"), *[denoised(metric).alias(name) for name, metric in metrics.items()], *further
     )
     return scores.where("valid").drop("valid")
 
 
-def finalist(model: Column, validation_mae: Column, backtest_mae: Column, weights: ScoreWeights) -> Column:
-    """A model as it enters the final choice: a struct of its name, errors and scores."""
-    return F.struct(
-        model.alias("model"),
-        validation_mae.alias("validation_mae"),
-        backtest_mae.alias("backtest_mae"),
-        selection_score(validation_mae, backtest_mae, weights).alias("selection_score"),
-        consistency_penalty(validation_mae, backtest_mae).alias("consistency_penalty"),
+def candidate(model: str, forecast: str, stability_weight: float | None = None) -> Column:
+    """Aggregate over a series' rows: a struct with the errors of the model whose forecasts a column holds.
+
+    The ``objective`` by which it is chosen is its validation MAE. Refitted models have a
+    ``stability_weight``: they also pay for unsteady predictions, and have no MAE where a fit failed.
+    """
+
+    def mae(dataset: str) -> str:
+        mean = f"avg(IF(dataset = '{dataset}', abs(demand_next_month - {forecast}), NULL))"
+        failed = f"bool_or(dataset = '{dataset}' AND {forecast} IS NULL)"
+        return mean if stability_weight is None else f"IF({failed}, NULL, {mean})"
+
+    objective = mae(VALIDATION)
+    if stability_weight is not None:
+        objective += f" + {stability_weight}D * stddev_pop(IF(dataset = '{VALIDATION}', {forecast}, NULL))"
+    return F.expr(
+        f"""struct(
+            '{model}' AS model,
+            {mae(VALIDATION)} AS validation_mae,
+            {mae(BACKTEST)} AS backtest_mae,
+            {objective} AS objective)"""
     )
 
 
-def champion(forecasts: Mapping[str, Column], weights: ScoreWeights, refitted: bool = False) -> Column:
-    """Aggregate over a series' rows: the ``finalist`` among models whose forecasts are columns.
+def champion(candidates: Sequence[str]) -> Column:
+    """Of the candidates in these columns, the first with the lowest objective, give or take the tolerance."""
+    lowest = f"least({', '.join(f'{name}.objective' for name in candidates)})"
+    choices = [f"WHEN {name}.objective <= {lowest} + {TOLERANCE} THEN {name}" for name in candidates]
+    return F.expr(f"CASE {' '.join(choices)} END")
 
-    The lowest validation MAE wins, and within the tolerance the model listed first. Refitted models
-    also pay for unsteady predictions, and have no error in a dataset where a fit failed. Null if no
-    model has a validation error.
-    """
 
-    def entry(model: str, forecast: Column) -> Column:
-        errors = []
-        for dataset in SCORED_DATASETS:
-            inside = F.col("dataset") == dataset
-            mae = F.avg(F.when(inside, F.abs(F.col("demand_next_month") - forecast)))
-            errors.append(F.when(~F.bool_or(inside & forecast.isNull()), mae) if refitted else mae)
-        spread = F.stddev_pop(F.when(F.col("dataset") == VALIDATION, forecast))
-        objective = errors[0] + weights.stability * spread if refitted else errors[0]
-        return F.struct(objective.alias("objective"), finalist(F.lit(model), *errors, weights).alias("finalist"))
-
-    def first_near_best(entries: Column) -> Column:
-        near_best = F.filter(entries, lambda one: one["objective"] <= F.array_min(entries["objective"]) + TOLERANCE)
-        return F.get(near_best, 0)["finalist"]
-
-    # Wrapping the entries in a one-element array lets the choice refer to them twice without repeating them.
-    return F.transform(F.array(F.array(*[entry(*model) for model in forecasts.items()])), first_near_best)[0]
+def final_scores(chosen: Column, weights: ScoreWeights) -> dict[str, Column]:
+    """The scores with which a chosen candidate enters the final choice."""
+    errors = chosen["validation_mae"], chosen["backtest_mae"]
+    return {"selection_score": selection_score(*errors, weights), "consistency_penalty": consistency_penalty(*errors)}
 
 
 def mean_metrics(scores: DataFrame, by: Sequence[str] = ("dataset", *MODEL)) -> DataFrame:

@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from shelfcast.functions.times import months_from_to
+from shelfcast.operators.rows import stack
 from shelfcast.settings import BACKTEST, SCORED_DATASETS, TRAIN, VALIDATION, Cuts, Refit
 from shelfcast.sources.schemas import CATEGORY
 from shelfcast.sources.scratch import checkpoint
@@ -58,6 +59,12 @@ class MonthlySeries:
         observed = checkpoint(name_series(monthly, key))
         return cls(observed, *observed.agg(F.min("year_month"), F.max("year_month")).collect()[0])
 
+    def plus(self, gains: DataFrame, key: str = CATEGORY) -> MonthlySeries:
+        """Add demand to past or new months, which may bring new series and lengthen the calendar."""
+        parts = [rows.select("category", "year_month", "demand") for rows in (self.observed, name_series(gains, key))]
+        totals = stack(parts).groupBy("category", "year_month").agg(F.sum("demand").alias("demand"))
+        return MonthlySeries.of(totals, "category")
+
     def since(self, month: date) -> MonthlySeries:
         """Start the calendar no earlier than ``month``, for models that look back no further."""
         if self.first_month is None or month <= self.first_month:
@@ -113,9 +120,10 @@ def is_scored() -> Column:
     return F.col("dataset").isin(*SCORED_DATASETS)
 
 
-def has_validation() -> Column:
-    """Aggregate: whether a series has months on which models can be chosen."""
-    return F.bool_or(F.col("dataset") == VALIDATION)
+def per_validated_series(rows: DataFrame, *aggregates: Column) -> DataFrame:
+    """One row of aggregates for each series that has validation months, on which models can be chosen."""
+    validated = F.bool_or(F.col("dataset") == VALIDATION).alias("validated")
+    return rows.groupBy("category").agg(*aggregates, validated).where("validated").drop("validated")
 
 
 def history_steps(series: DataFrame, refit: Refit) -> DataFrame:

@@ -1,0 +1,31 @@
+"""How large a frame's inputs are. Sizes choose between plans; they never change a result."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+
+# Inputs up to this many bytes may be broadcast, and cannot overload a task.
+SMALL_INPUT_SETTING = "spark.shelfcast.smallInputBytes"
+SMALL_INPUT_BYTES = 10 * 1024 * 1024
+
+# This much Parquet keeps a core busy for about a second once its rows are joined to all their columns.
+BYTES_PER_BUSY_TASK = 256 * 1024
+
+
+def input_bytes(frame: DataFrame) -> int:
+    """The size of the files and tables that a frame is computed from. Unknown sizes count as huge."""
+    inputs = frame._jdf.queryExecution().analyzed().collectLeaves()
+    return sum(int(str(inputs.apply(i).computeStats().sizeInBytes())) for i in range(inputs.size()))
+
+
+def is_small(frame: DataFrame) -> bool:
+    """Whether the frame's inputs are small, which bounds the frame unless it multiplies their rows."""
+    return input_bytes(frame) <= int(frame.sparkSession.conf.get(SMALL_INPUT_SETTING, str(SMALL_INPUT_BYTES)))
+
+
+def spread_if_small(frame: DataFrame, *row_id: str) -> DataFrame:
+    """Share a small table among the cores before costly work on each row; Spark would read it in one task."""
+    if not is_small(frame):
+        return frame
+    tasks = min(input_bytes(frame) // BYTES_PER_BUSY_TASK, frame.sparkSession.sparkContext.defaultParallelism)
+    return frame.repartition(tasks, *row_id) if tasks > 1 else frame

@@ -2,19 +2,19 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 from typing import TypeVar
 
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfcast.operators import cleaning
 from shelfcast.operators.demand import category_demand
-from shelfcast.operators.master import join_master, master_inputs, standardise_text
+from shelfcast.operators.master import join_master, standardise_text
 from shelfcast.operators.series import MonthlySeries
 from shelfcast.sources.csv import write_csv_folder
 from shelfcast.sources.drops import DropFolder
 from shelfcast.sources.parquet import read_drop_tables, read_table, read_tables
-from shelfcast.sources.schemas import CUSTOMERS, ITEMS, ORDERS, PAYMENTS, PRODUCTS, TRANSLATION, Tables
+from shelfcast.sources.schemas import CATEGORY, CUSTOMERS, ITEMS, ORDERS, PAYMENTS, PRODUCTS, SELLERS, TRANSLATION
 from shelfcast.sources.scratch import scratch_folder
 from shelfcast.sources.warehouse import Warehouse
 
@@ -43,9 +43,25 @@ def category_series(spark: SparkSession, data_dir: str) -> MonthlySeries:
 
 
 def sold_items(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The master table's rows, without the seller, review and derived columns."""
-    raw = read_tables(spark, data_dir, TRANSLATION, CUSTOMERS, PRODUCTS, ORDERS, ITEMS, PAYMENTS)
-    return standardise_text(join_master(master_inputs(raw)))
+    """The master table's rows as far as sales figures need them: no sellers, reviews or filled measures."""
+    tables = {
+        **read_tables(spark, data_dir, CUSTOMERS, ITEMS, PAYMENTS),
+        ORDERS: cleaned_orders(spark, data_dir),
+        PRODUCTS: standardise_text(categorised_products(spark, data_dir), [CATEGORY]),
+    }
+    return standardise_text(join_master(tables), ["order_id"])
+
+
+def stored_before_drops(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
+    """The tables of the first export that drops add to or refer to."""
+    raw, removed = read_tables(spark, data_dir, CUSTOMERS, SELLERS, ITEMS, PAYMENTS), removed_orders(spark, data_dir)
+    return {
+        **raw,
+        PRODUCTS: categorised_products(spark, data_dir),
+        ORDERS: cleaned_orders(spark, data_dir),
+        ITEMS: cleaning.clean_items(raw[ITEMS], removed),
+        PAYMENTS: cleaning.clean_payments(raw[PAYMENTS], removed),
+    }
 
 
 def landing_folder(spark: SparkSession, data_dir: str) -> str:
@@ -55,23 +71,25 @@ def landing_folder(spark: SparkSession, data_dir: str) -> str:
     return folder
 
 
-def drop_folder(spark: SparkSession, data_dir: str, *names: str) -> DropFolder:
+def drop_folder(spark: SparkSession, data_dir: str) -> DropFolder:
     """The monthly drops laid out as one CSV folder each."""
-    return DropFolder.lay_out(spark, read_drop_tables(spark, data_dir, *names), scratch_folder(spark, "drops"))
+    drops = DropFolder(spark, scratch_folder(spark, "drops"))
+    drops.deliver(read_drop_tables(spark, data_dir))
+    return drops
 
 
-def warehouse_of(spark: SparkSession, tables: Tables) -> Warehouse:
+def warehouse_of(spark: SparkSession, tables: Mapping[str, DataFrame]) -> Warehouse:
     warehouse = Warehouse(spark, scratch_folder(spark, "warehouse"))
     warehouse.load(tables)
     return warehouse
 
 
-def replay(sender: DropFolder, follow: Callable[[DropFolder], Result]) -> Result:
+def replay(spark: SparkSession, data_dir: str, tables: list[str], follow: Callable[[DropFolder], Result]) -> Result:
     """Deliver the drops in order to a stream, which catches up on the backlog and resumes for the newest."""
-    inbox = DropFolder(sender.spark, scratch_folder(sender.spark, "inbox"))
-    months = list(sender.contents())
-    for month in months:
-        if month == months[-1] and len(months) > 1:
-            follow(inbox)
-        inbox.receive(sender, month)
-    return follow(inbox)
+    drops = DropFolder(spark, scratch_folder(spark, "drops"))
+    months = drops.prepare(read_drop_tables(spark, data_dir, *tables))
+    if backlog := months[:-1]:
+        drops.release(backlog)
+        follow(drops)
+    drops.release(months[-1:])
+    return follow(drops)

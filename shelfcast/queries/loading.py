@@ -9,12 +9,12 @@ from pyspark.sql import DataFrame, SparkSession
 from shelfcast.operators import arrivals, cleaning
 from shelfcast.plans import first_export, monthly_drops
 from shelfcast.plans.demand_refresh import refresh_demand
-from shelfcast.queries.inputs import categorised_products, cleaned_orders, drop_folder, removed_orders, warehouse_of
+from shelfcast.queries.inputs import cleaned_orders, drop_folder, removed_orders, stored_before_drops, warehouse_of
 from shelfcast.session import all_of
 from shelfcast.sources.csv import read_csv, write_csv, write_csv_folder
 from shelfcast.sources.drops import DropFolder
 from shelfcast.sources.parquet import read_drop_table, read_drop_tables, read_table, read_tables
-from shelfcast.sources.schemas import CUSTOMERS, ITEMS, ORDERS, PAYMENTS, PRODUCTS, REVIEWS, SELLERS, TABLES
+from shelfcast.sources.schemas import ITEMS, ORDERS, PAYMENTS, PRODUCTS, REVIEWS, SELLERS, TABLES
 from shelfcast.sources.scratch import scratch_folder
 from shelfcast.sources.warehouse import Warehouse
 
@@ -91,12 +91,5 @@ def _merged(spark: SparkSession, data_dir: str, name: str, stored: DataFrame) ->
 
 
 def _before_the_drops(spark: SparkSession, data_dir: str) -> tuple[Warehouse, DropFolder]:
-    raw, removed = read_tables(spark, data_dir, CUSTOMERS, SELLERS, ITEMS, PAYMENTS), removed_orders(spark, data_dir)
-    stored = {
-        **raw,
-        PRODUCTS: categorised_products(spark, data_dir),
-        ORDERS: cleaned_orders(spark, data_dir),
-        ITEMS: cleaning.clean_items(raw[ITEMS], removed),
-        PAYMENTS: cleaning.clean_payments(raw[PAYMENTS], removed),
-    }
+    stored = stored_before_drops(spark, data_dir)
     return tuple(all_of(spark, lambda: warehouse_of(spark, stored), lambda: drop_folder(spark, data_dir)))

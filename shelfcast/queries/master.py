@@ -16,7 +16,7 @@ from shelfcast.sources.scratch import scratch_folder
 
 def master_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each item with its order, customer, product, seller, first payment and one review."""
-    return master.with_repeats(master.join_master(master.master_inputs(read_tables(spark, data_dir))))
+    return master.master_rows(master.master_inputs(read_tables(spark, data_dir)))
 
 
 def master_table_build(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,16 +3,18 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from shelfcast.operators import naive
-from shelfcast.operators.demand import item_demand, overall_demand
+from shelfcast.operators.arrivals import unseen
+from shelfcast.operators.demand import demand_gains, item_demand, overall_demand
 from shelfcast.operators.scoring import mean_metrics, score
 from shelfcast.operators.series import MonthlySeries, split
-from shelfcast.queries import demand, loading
-from shelfcast.queries.inputs import cleaned_orders
-from shelfcast.sources.parquet import read_table
-from shelfcast.sources.schemas import ITEMS
+from shelfcast.plans.monthly_drops import review_drops
+from shelfcast.queries import demand
+from shelfcast.queries.inputs import category_series, cleaned_orders, stored_before_drops
+from shelfcast.session import all_of
+from shelfcast.sources.parquet import read_drop_tables, read_table
+from shelfcast.sources.schemas import ITEMS, ORDERS, PRODUCTS, TABLES
 
 
 def naive_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -65,8 +67,8 @@ def product_naive_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def forecast_tracking(spark: SparkSession, data_dir: str) -> DataFrame:
     """How the rules chosen on the first export do in the months that the drops add."""
-    refreshed = MonthlySeries.of(loading.demand_incremental_refresh(spark, data_dir))
-    at_first = refreshed.observed.withColumn("demand", F.col("initial_demand")).where(F.col("demand") > 0)
-    initial = MonthlySeries.of(at_first, "category")
-    chosen = naive.best_rules(split(initial.with_target()))
-    return naive.track(chosen, refreshed, chosen_at=initial.last_month)
+    stored, received = stored_before_drops(spark, data_dir), read_drop_tables(spark, data_dir)
+    initial, review = all_of(spark, lambda: category_series(spark, data_dir), lambda: review_drops(received, stored))
+    added = {name: unseen(review.accepted_rows[name], stored[name], TABLES[name]) for name in (ORDERS, ITEMS)}
+    refreshed = initial.plus(demand_gains(stored, added, stored[PRODUCTS]))
+    return naive.track(naive.best_rules(split(initial.with_target())), refreshed, chosen_at=initial.last_month)

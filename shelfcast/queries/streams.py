@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfcast.queries.inputs import categorised_products, cleaned_orders, drop_folder, replay, warehouse_of
+from shelfcast.queries.inputs import categorised_products, cleaned_orders, replay, warehouse_of
 from shelfcast.sources.schemas import ARRIVAL, ITEMS, ORDERS, TABLES
 from shelfcast.sources.scratch import scratch_folder
 from shelfcast.streaming.demand import follow_demand
@@ -14,18 +14,19 @@ from shelfcast.streaming.quality import follow_missing_values
 
 def stream_order_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The orders that a stream of order files adds to the warehouse."""
-    warehouse, state_dir = warehouse_of(spark, {ORDERS: cleaned_orders(spark, data_dir)}), scratch_folder(spark, "state")
-    replay(drop_folder(spark, data_dir, ORDERS), lambda drops: ingest_orders(drops, warehouse, state_dir))
+    warehouse = warehouse_of(spark, {ORDERS: cleaned_orders(spark, data_dir)})
+    state_dir = scratch_folder(spark, "state")
+    replay(spark, data_dir, [ORDERS], lambda drops: ingest_orders(drops, warehouse, state_dir))
     return warehouse.read(ORDERS, warehouse.parts()[1:], arrival=True).select(*TABLES[ORDERS].columns, *ARRIVAL)
 
 
 def stream_monthly_demand(spark: SparkSession, data_dir: str) -> DataFrame:
     """Category demand kept current from streams of order and item files."""
     products, state_dir = categorised_products(spark, data_dir), scratch_folder(spark, "state")
-    return replay(drop_folder(spark, data_dir, ORDERS, ITEMS), lambda drops: follow_demand(drops, products, state_dir))
+    return replay(spark, data_dir, [ORDERS, ITEMS], lambda drops: follow_demand(drops, products, state_dir))
 
 
 def stream_drop_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Missing and unreadable values per drop, kept current from a stream of item files."""
     state_dir = scratch_folder(spark, "state")
-    return replay(drop_folder(spark, data_dir, ITEMS), lambda drops: follow_missing_values(drops, ITEMS, state_dir))
+    return replay(spark, data_dir, [ITEMS], lambda drops: follow_missing_values(drops, ITEMS, state_dir))

@@ -35,6 +35,10 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def in_parallel(spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]) -> dict[Item, Result]:
     """Run one Spark action per item side by side, so that small tables fill the gaps that large ones leave."""
     with ThreadPoolExecutor(MAX_CONCURRENT_ACTIONS) as pool:
@@ -47,6 +51,10 @@ def all_of(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     return list(in_parallel(spark, lambda position: actions[position](), range(len(actions))).values())
 
 
+def count_rows(spark: SparkSession, tables: Mapping[str, DataFrame]) -> dict[str, int]:
+    return in_parallel(spark, lambda name: tables[name].count(), tables)
+
+
 def small_frame(spark: SparkSession, rows: Iterable[Sequence[Any]], schema: str | StructType) -> DataFrame:
     """A few rows, such as a job's counts, as a DataFrame that needs no Python worker to be read."""
     schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema

@@ -2,7 +2,7 @@ import os
 
 import pytest
 
-from shelfcast.operators.joins import SMALL_INPUT_SETTING
+from shelfcast.operators.sizes import SMALL_INPUT_SETTING
 from shelfcast.session import build_session
 from tests.support import configured
 
