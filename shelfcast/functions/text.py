@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -19,14 +17,10 @@ _WORD_CHARACTERS = r"\p{L}\p{N}"
 # Words of Latin letters and digits between spaces, for which ``initcap`` is right.
 _PLAIN_WORDS = r"\A[A-Za-z0-9À-ÖØ-Þà-öø-þ ]*\z"
 
-# Nearly all texts start and end with a visible ASCII character. Testing that costs a tenth of trimming.
-_IS_STRIPPED = "`{0}` BETWEEN '!' AND '~' AND substring(binary(`{0}`), -1) BETWEEN X'21' AND X'7E'"
-_STRIPPED = f"btrim(`{{0}}`, '{WHITE_SPACE}')"
-
 
 def strip(column: str) -> Column:
     """The text without white space at its ends."""
-    return F.expr(f"IF({_IS_STRIPPED.format(column)}, `{column}`, {_STRIPPED.format(column)})")
+    return F.expr(f"IF({_is_stripped(column)}, `{column}`, {_stripped(column)})")
 
 
 def label(column: str) -> Column:
@@ -36,7 +30,21 @@ def label(column: str) -> Column:
 
 def strip_to_null(column: str) -> Column:
     """Strip the text, and make it null if what remains stands for a missing value."""
-    return reduce(F.nullif, map(F.lit, MISSING_TEXTS), strip(column))
+    return F.expr(
+        f"""CASE
+            WHEN {_is_stripped(column)} AND `{column}` NOT IN {MISSING_TEXTS} THEN `{column}`
+            WHEN {_stripped(column)} NOT IN {MISSING_TEXTS} THEN {_stripped(column)}
+        END"""
+    )
+
+
+def _is_stripped(column: str) -> str:
+    """Nearly all texts start and end with a visible ASCII character. Testing that is far cheaper than trimming."""
+    return f"`{column}` BETWEEN '!' AND '~' AND substring(binary(`{column}`), -1) BETWEEN X'21' AND X'7E'"
+
+
+def _stripped(column: str) -> str:
+    return f"btrim(`{column}`, '{WHITE_SPACE}')"
 
 
 def title_case(text: Column) -> Column:

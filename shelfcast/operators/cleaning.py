@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from shelfcast.functions import text
 from shelfcast.functions.times import since_epoch
-from shelfcast.operators.joins import HotKeys, broadcast_if_small, has_match, measured
+from shelfcast.operators.joins import HotKeys, broadcast_if_small, measured
 from shelfcast.operators.quantiles import exact_quantiles, passes_for
 from shelfcast.operators.rows import first_per_key, nulls_last
 from shelfcast.sources.schemas import (
@@ -135,14 +135,15 @@ def clean_translation(translation: DataFrame) -> DataFrame:
 
 
 def repair_categories(products: DataFrame, translation: DataFrame) -> DataFrame:
-    """Move products whose category is null or not exactly a known name to the default category."""
-    is_known = has_match(broadcast_if_small(translation.select(CATEGORY)), [CATEGORY])
-    return products.withColumn(CATEGORY, F.when(is_known, F.col(CATEGORY)).otherwise(DEFAULT_CATEGORY))
+    """Move products whose category is not exactly one of the translation's distinct names to the default one."""
+    known = broadcast_if_small(translation.select(F.col(CATEGORY).alias("known_category")))
+    matched = products.join(known, F.col(CATEGORY) == F.col("known_category"), "left")
+    return matched.withColumn(CATEGORY, F.coalesce("known_category", F.lit(DEFAULT_CATEGORY))).drop("known_category")
 
 
 def clean_products(products: DataFrame, translation: DataFrame) -> DataFrame:
     """Repair categories, then fill missing measures with the category's median, the overall one, or 0."""
-    repaired = repair_categories(products, translation)
+    repaired = repair_categories(products, translation.select(CATEGORY).distinct())
     medians = broadcast_if_small(_category_medians(repaired, translation), bounded_by=translation)
 
     def filled(measure: str) -> Column:

@@ -34,18 +34,6 @@ def measured(lookup: DataFrame) -> DataFrame:
     return broadcast_if_small(lookup if is_small(lookup) else stage(lookup))
 
 
-def has_match(lookup: DataFrame, on: Sequence[str], where: Column | None = None) -> Column:
-    """Whether the lookup has a row that equals this one in the ``on`` columns; it may have several.
-
-    ``where`` narrows the lookup, and may use this row's columns through ``Column.outer``.
-    """
-    # Without the alias, Spark would resolve the outer names to the lookup's own columns before renaming.
-    matches = lookup.withColumnsRenamed({column: f"known_{column}" for column in on}).alias("lookup")
-    for column in on:
-        matches = matches.where(F.col(f"known_{column}") == F.col(column).outer())
-    return (matches if where is None else matches.where(where)).exists()
-
-
 class HotKeys:
     """The heavy values in some columns of a table, and joins that spread them.
 
@@ -81,10 +69,17 @@ class HotKeys:
         rows, lookup, on = self._spread(rows, lookup, key)
         return rows.join(lookup, on, how).drop(_SALT)
 
-    def flag(self, rows: DataFrame, lookup: DataFrame, key: str, name: str, where: Column | None = None) -> DataFrame:
-        """Add a column that says whether the lookup has the row's key, as in ``has_match``."""
+    def flag(self, rows: DataFrame, lookup: DataFrame, key: str, name: str, where: Column) -> DataFrame:
+        """Add a column that says whether the lookup has the row's key, once or more often.
+
+        ``where`` narrows the lookup, and may use the row's own columns through ``Column.outer``.
+        """
         rows, lookup, on = self._spread(rows, lookup, key)
-        return rows.withColumn(name, has_match(lookup, on, where)).drop(_SALT)
+        # Without the alias, Spark would resolve the outer names to the lookup's own columns before renaming.
+        matches = lookup.withColumnsRenamed({column: f"known_{column}" for column in on}).alias("lookup")
+        for column in on:
+            matches = matches.where(F.col(f"known_{column}") == F.col(column).outer())
+        return rows.withColumn(name, matches.where(where).exists()).drop(_SALT)
 
     def _spread(self, rows: DataFrame, lookup: DataFrame, key: str) -> tuple[DataFrame, DataFrame, list[str]]:
         if is_small(lookup):
