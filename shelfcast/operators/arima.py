@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from shelfcast.functions.accuracy import METRICS, error_metrics
 from shelfcast.functions.arima_fit import fit_arima
 from shelfcast.functions.numbers import not_below_zero, percent
+from shelfcast.operators.naive import BASELINE
 from shelfcast.operators.rows import ranked
 from shelfcast.operators.scoring import ORDER
 from shelfcast.operators.series import (
@@ -21,7 +22,7 @@ from shelfcast.operators.series import (
     so_far,
     to_model_scale,
 )
-from shelfcast.settings import ARIMA, BASE_ORDER, TRAIN, VALIDATION, Order, Refit
+from shelfcast.settings import ARIMA, BASE_ORDER, NAIVE, TRAIN, VALIDATION, Order, Refit
 
 MIN_TRAIN_MONTHS = 6
 # The order search prefers the lowest objective, and settles ties by these columns in turn.
@@ -110,6 +111,15 @@ def against_baseline(forecasts: DataFrame) -> DataFrame:
     )
 
 
+def scores_by_model(comparison: DataFrame, order: Order = BASE_ORDER) -> DataFrame:
+    """The result of ``against_baseline`` with one row for each model that has errors."""
+    models = [
+        F.struct(F.lit(model).alias("model"), *[F.col(f"{family}_{name}").alias(name) for name in METRICS])
+        for family, model in ((NAIVE, BASELINE), (ARIMA, order.label))
+    ]
+    return comparison.select("dataset", "category", F.inline(F.array(*models))).where(F.col("mae").isNotNull())
+
+
 def rank_orders(scores: DataFrame) -> DataFrame:
     """The valid orders of each series, ranked on the validation months."""
     return ranked(scores.where(F.col("dataset") == VALIDATION), SEARCH_PRECEDENCE, ["category"])

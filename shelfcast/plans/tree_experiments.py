@@ -74,8 +74,8 @@ class FeatureSelection:
             "feature string, importance double, outcome string, n_categories bigint, n_rows bigint",
         )
         attribution = self.attribution().select("feature", F.col("mean_abs_shapley").alias("attribution"))
-        verdicts = verdicts.join(attribution, "feature", "left")
-        verdicts = checkpoint(verdicts.select("feature", "importance", "outcome", "attribution", "n_categories", "n_rows"))
+        columns = ["feature", "importance", "outcome", "attribution", "n_categories", "n_rows"]
+        verdicts = checkpoint(verdicts.join(attribution, "feature", "left").select(columns))
         Reports(spark, report_dir).replace(
             {
                 "features": verdicts,

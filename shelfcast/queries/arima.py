@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfcast.operators import arima, autoregression, summaries
-from shelfcast.operators.scoring import score_orders, with_validity
+from shelfcast.operators.scoring import mean_metrics, score_orders, with_validity
 from shelfcast.operators.series import split
 from shelfcast.plans.forecasting import fixed_order_experiment
 from shelfcast.queries import demand
@@ -47,6 +47,12 @@ def fixed_arima_experiment(spark: SparkSession, data_dir: str) -> DataFrame:
     return fixed_order_experiment(category_series(spark, data_dir).with_target(), scratch_folder(spark, "reports"))
 
 
+def fixed_arima_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The mean errors over all categories of multi-step ARIMA(1, 1, 1) and of the last value."""
+    comparison = arima.against_baseline(arima.multi_step_forecasts(demand.demand_series(spark, data_dir)))
+    return mean_metrics(arima.scores_by_model(comparison), ["dataset", "model"])
+
+
 def arima_order_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """All eighteen orders per category, ranked by validation error plus instability."""
     return arima.search_table(*_search(spark, data_dir), SEARCH_ORDERS)

@@ -18,6 +18,11 @@ def clean_raw_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     return first_export.clean(spark, raw, scratch_folder(spark, "cleaned")).log
 
 
+def clean_category_translation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The known categories, with the default one for products that have no other."""
+    return cleaning.clean_translation(read_table(spark, data_dir, TRANSLATION))
+
+
 def clean_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """Products with a known category, and medians for their missing measures."""
     return cleaning.clean_products(read_table(spark, data_dir, PRODUCTS), read_table(spark, data_dir, TRANSLATION))

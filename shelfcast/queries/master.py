@@ -47,6 +47,11 @@ def monthly_base_build(spark: SparkSession, data_dir: str) -> DataFrame:
     return marts.build_monthly_base(sold_items(spark, data_dir), scratch_folder(spark, "monthly-base")).table
 
 
+def monthly_base_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many rows, categories and months the monthly base has, and its date range."""
+    return marts.coverage(monthly_base(sold_items(spark, data_dir)))
+
+
 def inventory_impact_detail(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each month's last-value forecast error as overstock or stockout, in orders and revenue."""
     return _inventory_impact(spark, data_dir)["detail"]

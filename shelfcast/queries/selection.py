@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from shelfcast.operators import inventory, summaries
 from shelfcast.operators.contest import Contest, autoregression_contest
 from shelfcast.operators.demand import item_demand
+from shelfcast.operators.scoring import mean_metrics
 from shelfcast.operators.series import MonthlySeries
 from shelfcast.plans import forecasting
 from shelfcast.queries.inputs import category_series, cleaned_orders
@@ -57,6 +58,11 @@ def base_vs_selected(spark: SparkSession, data_dir: str) -> DataFrame:
     return summaries.base_vs_selected(_contest(category_series(spark, data_dir)))
 
 
+def tuned_model_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The mean errors of every rule and order that was tried against the base models."""
+    return mean_metrics(_contest(category_series(spark, data_dir)).tuned_scores)
+
+
 def model_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
     """The twelve models with the lowest mean error in each dataset."""
     return summaries.leaderboard(_contest(category_series(spark, data_dir)).scores)

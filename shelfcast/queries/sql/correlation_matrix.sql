@@ -3,6 +3,8 @@ WITH numbered AS (
     SELECT DISTINCT order_id, order_item_id,
         COLUMNS('^(price|freight_value|payment_installments|payment_value|review_score|product_.*_(lenght|qty|g|cm))$')::DOUBLE
     FROM master_join
+    -- A row without values keeps every pair in the result.
+    UNION ALL BY NAME SELECT '' AS order_id, 0 AS order_item_id
 ), cells AS (
     FROM numbered UNPIVOT INCLUDE NULLS (value FOR name IN (COLUMNS(* EXCLUDE (order_id, order_item_id))))
 )

@@ -20,7 +20,7 @@ WITH shapes(table_name, n_columns, n_rows, distinct_rows, distinct_keys) AS (
     FROM order_reviews AS t
 )
 SELECT table_name, n_rows, n_columns,
-    (SELECT count(*) FROM raw_cells WHERE raw_cells.table_name = shapes.table_name AND value IS NULL) AS null_cells,
+    (SELECT count(*) FROM raw_cells WHERE table_name = shapes.table_name AND is_real AND value IS NULL) AS null_cells,
     n_rows - distinct_rows AS exact_duplicates,
     n_rows - distinct_keys AS key_duplicates,
     n_rows > least(distinct_rows, distinct_keys) AS needs_review,

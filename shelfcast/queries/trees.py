@@ -6,45 +6,49 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfcast.operators import trees
+from shelfcast.operators.trees import TreeModel
 from shelfcast.plans import tree_experiments
 from shelfcast.queries import demand
 from shelfcast.settings import TreeSettings
 from shelfcast.sources.scratch import checkpoint, scratch_folder
 
+DEFAULTS = TreeSettings()
 
-def tree_walk_forward_experiment(spark: SparkSession, data_dir: str, settings: TreeSettings = TreeSettings()) -> DataFrame:
+
+def tree_walk_forward_experiment(spark: SparkSession, data_dir: str, settings: TreeSettings = DEFAULTS) -> DataFrame:
     """Predict each test month from the months before it, publish the results and store the final model."""
     folders = scratch_folder(spark, "reports"), scratch_folder(spark, "model")
     return tree_experiments.walk_forward_experiment(demand.feature_table_build(spark, data_dir), *folders, settings)
 
 
-def tree_metrics_by_category(spark: SparkSession, data_dir: str, settings: TreeSettings = TreeSettings()) -> DataFrame:
+def tree_metrics_by_category(spark: SparkSession, data_dir: str, settings: TreeSettings = DEFAULTS) -> DataFrame:
     """Whether the walk-forward model beats the last value in each category."""
     return trees.metrics_by_category(trees.walk_forward(demand.feature_table_build(spark, data_dir), settings))
 
 
-def tree_feature_importance(spark: SparkSession, data_dir: str, settings: TreeSettings = TreeSettings()) -> DataFrame:
+def tree_feature_importance(spark: SparkSession, data_dir: str, settings: TreeSettings = DEFAULTS) -> DataFrame:
     """The features by how often the final model splits on them."""
     model, rows = _final_model(spark, data_dir, settings)
     return trees.split_importance(spark, model).withColumn("n_train_rows", F.lit(rows.count()).cast("long"))
 
 
-def tree_permutation_importance(spark: SparkSession, data_dir: str, settings: TreeSettings = TreeSettings()) -> DataFrame:
+def tree_permutation_importance(spark: SparkSession, data_dir: str, settings: TreeSettings = DEFAULTS) -> DataFrame:
     """The features by how much the final model's error rises when their values are shuffled."""
     return trees.permutation_importance(*_final_model(spark, data_dir, settings), settings.seed)
 
 
-def feature_selection_run(spark: SparkSession, data_dir: str, settings: TreeSettings = TreeSettings()) -> DataFrame:
+def feature_selection_run(spark: SparkSession, data_dir: str, settings: TreeSettings = DEFAULTS) -> DataFrame:
     """Select categories and features, refit the model and give the verdict on each feature."""
     selection = tree_experiments.select_features(demand.feature_table_build(spark, data_dir), settings=settings)
     return selection.publish(scratch_folder(spark, "reports"))
 
 
-def tree_shapley_attribution(spark: SparkSession, data_dir: str, settings: TreeSettings = TreeSettings()) -> DataFrame:
-    """The features by their mean absolute Shapley contribution to the model refitted on all training months."""
-    return trees.shapley_importance(*_final_model(spark, data_dir, settings))
+def tree_shapley_attribution(spark: SparkSession, data_dir: str, settings: TreeSettings = DEFAULTS) -> DataFrame:
+    """The selected features by their mean absolute Shapley contribution to the model that was refitted on them."""
+    features = demand.feature_table_build(spark, data_dir)
+    return tree_experiments.select_features(features, settings=settings).attribution()
 
 
-def _final_model(spark: SparkSession, data_dir: str, settings: TreeSettings) -> tuple[trees.TreeModel | None, DataFrame]:
+def _final_model(spark: SparkSession, data_dir: str, settings: TreeSettings) -> tuple[TreeModel | None, DataFrame]:
     rows = checkpoint(trees.up_to(demand.feature_table_build(spark, data_dir), settings.train_end))
-    return trees.TreeModel.fit(rows, settings=settings), rows
+    return TreeModel.fit(rows, settings=settings), rows
