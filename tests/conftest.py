@@ -2,15 +2,17 @@ import os
 
 import pytest
 
-from shelfcast.operators.sizes import SMALL_INPUT_SETTING
 from shelfcast.session import build_session
-from tests.support import configured
+from tests import odd_shop
+from tests.support import LARGE_TABLE_PLANS, configured
 
 
 @pytest.fixture(scope="session")
 def spark():
     settings = {
         "spark.driver.memory": "6g",
+        # Tests run thousands of tiny plans once each, for which the JVM's optimising compiler only costs time.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
         "spark.sql.shuffle.partitions": "8",
         # A zone with daylight saving shows up any dependence on the session's time zone.
         "spark.sql.session.timeZone": "America/Sao_Paulo",
@@ -26,8 +28,23 @@ def data_root():
     return os.environ["TEST_DATA_DIR"]
 
 
+@pytest.fixture(scope="session")
+def shop(tmp_path_factory):
+    """A data folder of odd rows whose first export has no broken reference."""
+    return odd_shop.write(odd_shop.tables(), tmp_path_factory.mktemp("shop"))
+
+
+@pytest.fixture(scope="session")
+def broken_shop(tmp_path_factory):
+    return odd_shop.write(odd_shop.with_broken_references(odd_shop.tables()), tmp_path_factory.mktemp("broken"))
+
+
+@pytest.fixture(scope="session")
+def empty_shop(tmp_path_factory):
+    return odd_shop.write({}, tmp_path_factory.mktemp("empty"))
+
+
 @pytest.fixture
 def nothing_is_small(spark):
-    """Take the paths meant for large tables: no broadcasts, salted joins, quantiles in several passes."""
-    with configured(spark, {SMALL_INPUT_SETTING: "-1", "spark.sql.autoBroadcastJoinThreshold": "-1"}):
+    with configured(spark, LARGE_TABLE_PLANS):
         yield

@@ -1,11 +1,89 @@
 """Comparing results, and running SQL beside Spark."""
 
+import csv
 import math
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from datetime import date
 from pathlib import Path
 
 import duckdb
 
+from shelfcast.functions.times import shift_month
+from shelfcast.operators.series import MonthlySeries
+from shelfcast.operators.sizes import SMALL_INPUT_SETTING
+from shelfcast.queries.catalogue import QUERIES
+from shelfcast.session import small_frame
+from shelfcast.sources.files import Folder
+
+# Take the paths meant for large tables: no broadcasts, salted joins, quantiles in several passes.
+LARGE_TABLE_PLANS = {SMALL_INPUT_SETTING: "-1", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+
+
+class Stop(Exception):
+    """Stands for the end of a job's process."""
+
+
+@contextmanager
+def stop_before_sealing(monkeypatch, part_of_path):
+    """Stop a job when it has written an output whose path has this part, but has not yet made it visible."""
+    touch = Folder.touch
+
+    def touch_or_stop(folder, name):
+        if part_of_path in folder / name:
+            raise Stop(folder / name)
+        touch(folder, name)
+
+    with monkeypatch.context() as patch:
+        patch.setattr(Folder, "touch", touch_or_stop)
+        yield
+
+
+def run_queries(spark, data_dir, names, **arguments):
+    """Run queries side by side. Each future gives a query's column names and rows, or raises its error."""
+
+    def run(name):
+        result = QUERIES[name](spark, data_dir, **arguments)
+        return result.columns, result.collect()
+
+    with ThreadPoolExecutor(6) as pool:
+        return {name: pool.submit(run, name) for name in reversed(list(names))}
+
+
+def query_rows(spark, data_dir, names, **arguments):
+    return {name: run.result()[1] for name, run in run_queries(spark, data_dir, names, **arguments).items()}
+
+
+def series_of(spark, demand, first_month=date(2017, 1, 1)):
+    """Monthly series from lists of demand; None stands for a month without a row."""
+    rows = [
+        (name, shift_month(first_month, offset), value)
+        for name, values in demand.items()
+        for offset, value in enumerate(values)
+        if value is not None
+    ]
+    return MonthlySeries.of(small_frame(spark, rows, "category string, year_month date, demand bigint"), "category")
+
+
+def grouped(rows, *key):
+    groups = {}
+    for row in rows:
+        groups.setdefault(row[key[0]] if len(key) == 1 else tuple(row[name] for name in key), []).append(row)
+    return groups
+
+
+def report(folder, name):
+    """The records of a published CSV table, read without Spark."""
+    records = []
+    for part in sorted(Path(folder, f"{name}.csv").glob("part-*")):
+        with part.open(newline="", encoding="utf-8") as lines:
+            records += csv.DictReader(lines)
+    return records
+
+
+def physical_plan(frame):
+    return frame._jdf.queryExecution().executedPlan().toString()
+
 
 @contextmanager
 def configured(spark, settings):
@@ -35,12 +113,11 @@ def rows_of(frame):
     return [tuple(row) for row in frame.collect()]
 
 
-def by_key(frame, *key):
+def by_key(rows, *key):
     """The rows by their key, which must be unique."""
-    rows = frame.collect()
-    keyed = {(row[key[0]] if len(key) == 1 else tuple(row[name] for name in key)): row for row in rows}
-    assert len(keyed) == len(rows), f"{key} is not unique"
-    return keyed
+    groups = grouped(rows, *key)
+    assert len(groups) == len(rows), f"{key} is not unique"
+    return {value: row for value, (row,) in groups.items()}
 
 
 def assert_same_rows(actual, expected):

@@ -1,0 +1,68 @@
+"""Every query that has plain SQL beside it gives that SQL's rows."""
+
+import pytest
+
+from shelfcast.queries.catalogue import QUERIES, equivalent_sql, has_sql
+from tests.support import LARGE_TABLE_PLANS, assert_same_rows, configured, run_queries, run_sql
+
+WITH_SQL = [name for name in QUERIES if has_sql(name)]
+
+
+def selected(request, test):
+    """The queries for which pytest will run the test, so that ``-k`` spares the others."""
+    return [item.callspec.params["name"] for item in request.session.items if item.function is test]
+
+
+def assert_matches_sql(name, run, data_dir):
+    columns, rows = run.result()
+    expected_columns, expected_rows = run_sql(data_dir, equivalent_sql(name))
+    assert columns == expected_columns
+    assert_same_rows(rows, expected_rows)
+
+
+@pytest.fixture(scope="module")
+def on_sample(request, spark, data_root):
+    return run_queries(spark, f"{data_root}/sf0.001", selected(request, test_sample_tables))
+
+
+@pytest.fixture(scope="module")
+def on_odd_rows(request, spark, broken_shop):
+    with configured(spark, LARGE_TABLE_PLANS):
+        return run_queries(spark, broken_shop, selected(request, test_odd_and_skewed_rows_with_large_table_plans))
+
+
+@pytest.fixture(scope="module")
+def on_nothing(request, spark, empty_shop):
+    return run_queries(spark, empty_shop, selected(request, test_empty_tables))
+
+
+@pytest.mark.parametrize("name", WITH_SQL)
+def test_sample_tables(name, on_sample, data_root):
+    assert_matches_sql(name, on_sample[name], f"{data_root}/sf0.001")
+
+
+@pytest.mark.parametrize("name", WITH_SQL)
+def test_odd_and_skewed_rows_with_large_table_plans(name, on_odd_rows, broken_shop):
+    assert_matches_sql(name, on_odd_rows[name], broken_shop)
+
+
+# The queries without SQL that have a row per column, feature or run even if there are no sales.
+ROWS_WITHOUT_DATA = {
+    "approx_column_cardinality": 52,
+    "master_eda_report": 39,
+    "correlated_feature_filter": 12,
+    "tree_feature_importance": 12,
+    "feature_selection_run": 12,
+    "run_summary_report": 1,
+    "full_initial_run": 1,
+    "full_monthly_run": 1,
+}
+
+
+@pytest.mark.parametrize("name", QUERIES)
+def test_empty_tables(name, on_nothing, empty_shop):
+    if has_sql(name):
+        assert_matches_sql(name, on_nothing[name], empty_shop)
+    else:
+        _, rows = on_nothing[name].result()
+        assert len(rows) == ROWS_WITHOUT_DATA.get(name, 0)
