@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from shelfcast.functions.numbers import add_up, any_of
 from shelfcast.functions.parsing import parse_amount, parse_count, parse_time
 from shelfcast.operators import cleaning
-from shelfcast.operators.joins import HotKeys, broadcast_if_small, measured
+from shelfcast.operators.joins import HotKeys, broadcast_if_small, measured, narrowed
 from shelfcast.operators.rows import first_per_key, stack
 from shelfcast.sources.schemas import (
     ARRIVAL,
@@ -106,7 +106,7 @@ def _known_keys(relation: Relation, cleaned: Tables, stored: Tables) -> DataFram
 
 def unseen(rows: DataFrame, stored: DataFrame, table: Table) -> DataFrame:
     """For each key that is not stored, the row that arrived first. Only the stored keys are read."""
-    keys = stored.select(table.identity)
+    keys = (narrowed(stored, rows, table.key) if table.key else stored).select(table.identity)
     order = ["drop_month", *(cleaning.review_precedence() if table is TABLES[REVIEWS] else []), "line_id"]
     firsts = first_per_key(rows.select(*ARRIVAL, *table.columns), table.identity, order)
     known = (keys.distinct() if table.keeps_copies else keys).toDF(*[f"known_{key}" for key in table.identity])

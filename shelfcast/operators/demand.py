@@ -10,6 +10,7 @@ from shelfcast.functions.sketches import distinct_estimate, distinct_sketch
 from shelfcast.functions.times import month_start
 from shelfcast.operators.cleaning import DELIVERED
 from shelfcast.operators.joins import HotKeys
+from shelfcast.operators.rows import stack
 from shelfcast.operators.series import MonthlySeries
 from shelfcast.sources.schemas import CATEGORY, ITEM_KEY, ITEMS, ORDERS, Tables
 
@@ -31,9 +32,13 @@ def counted(rows: DataFrame) -> DataFrame:
     return rows.where(is_delivered() & purchase.isNotNull()).withColumn("year_month", month_start(purchase))
 
 
-def _order_lines(orders: DataFrame, items: DataFrame, products: DataFrame) -> DataFrame:
+def _hot_keys(items: DataFrame) -> HotKeys:
+    return HotKeys(items, ["order_id", "product_id"], ITEM_KEY)
+
+
+def _order_lines(orders: DataFrame, items: DataFrame, products: DataFrame, hot: HotKeys | None = None) -> DataFrame:
     """Each item with its category and its order. Orders join last, so grouping by them needs no new shuffle."""
-    hot = HotKeys(items, ["order_id", "product_id"], ITEM_KEY)
+    hot = hot or _hot_keys(items)
     return hot.join(hot.join(items, products.select("product_id", CATEGORY), "product_id"), orders, "order_id")
 
 
@@ -97,17 +102,18 @@ def demand_gains(before: Tables, added: Tables, products: DataFrame) -> DataFram
     Of the earlier rows, only those of orders that the new rows touch go past the first join.
     """
     touched = added[ORDERS].select("order_id").union(added[ITEMS].select("order_id")).distinct()
+    hot = _hot_keys(stack([before[ITEMS], added[ITEMS]]))
 
     def with_arrival(earlier: DataFrame, new: DataFrame, *columns: str, arrival: str) -> DataFrame:
         new = new.select(*columns, F.col("drop_month").alias(arrival))
         return earlier.select(*columns).unionByName(new, allowMissingColumns=True)
 
     earlier_orders = counted(before[ORDERS]).join(touched, "order_id", "left_semi")
-    earlier_items = HotKeys(before[ITEMS], ["order_id"], ITEM_KEY).join(before[ITEMS], touched, "order_id", "left_semi")
+    earlier_items = hot.join(before[ITEMS], touched, "order_id", "left_semi")
     orders = with_arrival(earlier_orders, counted(added[ORDERS]), "order_id", "year_month", arrival="order_drop")
     items = with_arrival(earlier_items, added[ITEMS], *ITEM_KEY, "product_id", arrival="item_drop")
 
-    lines = _order_lines(orders, items, products).withColumn("drop_month", F.greatest("order_drop", "item_drop"))
+    lines = _order_lines(orders, items, products, hot).withColumn("drop_month", F.greatest("order_drop", "item_drop"))
     steps = lines.groupBy("order_id", CATEGORY, "year_month", "drop_month").agg(F.count("*").alias("n_items"))
     arrival_order = Window.partitionBy("order_id", CATEGORY).orderBy(F.asc_nulls_first("drop_month"))
     steps = steps.withColumn("is_first", F.row_number().over(arrival_order) == 1).where("drop_month IS NOT NULL")

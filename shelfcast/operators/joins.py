@@ -6,20 +6,22 @@ the rows of hot keys are salted over many tasks, each of which gets a copy of th
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfcast.operators.sizes import input_bytes, is_small
 from shelfcast.session import shuffle_partitions
 from shelfcast.sources.scratch import stage
+from shelfcast.sources.sizes import input_bytes, is_small
 
 # Hot keys are looked for in about this much of a table, and must hold this share of it.
 SAMPLE_BYTES = 4 * 1024 * 1024
 MIN_HOT_SHARE = 0.001
-MAX_SALTS = 2048
+# A hot key is cut into this many pieces for each shuffle partition that it would fill.
+SALTS_PER_PARTITION = 32
 
 _SALT = "_salt"
 
@@ -34,6 +36,13 @@ def measured(lookup: DataFrame) -> DataFrame:
     return broadcast_if_small(lookup if is_small(lookup) else stage(lookup))
 
 
+def narrowed(lookup: DataFrame, rows: DataFrame, key: Sequence[str]) -> DataFrame:
+    """If a few rows are to meet a large lookup, pick their partners while scanning it instead of shuffling it all."""
+    if is_small(lookup) or not is_small(rows):
+        return lookup
+    return lookup.join(F.broadcast(rows.select(*key).distinct()), list(key), "left_semi")
+
+
 class HotKeys:
     """The heavy values in some columns of a table, and joins that spread them.
 
@@ -47,8 +56,8 @@ class HotKeys:
         self._partitions = shuffle_partitions(table.sparkSession)
 
     @cached_property
-    def values(self) -> dict[str, list[str | None]]:
-        """For each column that has any, the values that would fill half a shuffle partition on their own."""
+    def shares(self) -> dict[str, dict[str | None, float]]:
+        """By column, the values that would fill half a shuffle partition on their own, with their share of the rows."""
         if is_small(self._table):
             return {}
         share = max(0.5 / self._partitions, MIN_HOT_SHARE)
@@ -61,7 +70,7 @@ class HotKeys:
         hot = {}
         for row in heaviest:
             if not row.is_total and row.n > max(1, share * heaviest[0].n):
-                hot.setdefault(row.name, []).append(row.value)
+                hot.setdefault(row.name, {})[row.value] = row.n / heaviest[0].n
         return hot
 
     def join(self, rows: DataFrame, lookup: DataFrame, key: str, how: str = "inner") -> DataFrame:
@@ -84,10 +93,23 @@ class HotKeys:
     def _spread(self, rows: DataFrame, lookup: DataFrame, key: str) -> tuple[DataFrame, DataFrame, list[str]]:
         if is_small(lookup):
             return rows, F.broadcast(lookup), [key]
-        if key not in self.values:
-            return rows, lookup, [key]
-        salts = min(16 * self._partitions, MAX_SALTS)
-        is_hot = F.col(key).isin([value for value in self.values[key] if value is not None])
-        own_salt = F.when(is_hot | F.col(key).isNull(), F.pmod(F.xxhash64(*self._row_id), F.lit(salts))).otherwise(0)
-        every_salt = F.explode(F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0)))
-        return rows.withColumn(_SALT, own_salt.cast("int")), lookup.withColumn(_SALT, every_salt), [key, _SALT]
+        if key not in self.shares:
+            return rows, narrowed(lookup, self._table, [key]), [key]
+        n_salts = self._n_salts(key)
+        own_salt = F.when(n_salts > 1, F.pmod(F.hash(*self._row_id), n_salts)).otherwise(0)
+        # A null key matches nothing, so the lookup's rows with one need no copies.
+        every_salt = F.explode(F.sequence(F.lit(0), n_salts - 1))
+        copies = lookup.where(F.col(key).isNotNull()).withColumn(_SALT, every_salt)
+        return rows.withColumn(_SALT, own_salt), copies, [key, _SALT]
+
+    def _n_salts(self, key: str) -> Column:
+        """Into how many pieces a row's key is cut: 1, or a power of two that grows with the key's share."""
+        by_count = {}
+        for value, share in self.shares[key].items():
+            count = 2 ** math.ceil(math.log2(share * self._partitions * SALTS_PER_PARTITION))
+            by_count.setdefault(count, []).append(value)
+
+        def is_among(values: Sequence[str | None]) -> Column:
+            return F.coalesce(F.col(key).isin(values), F.col(key).isNull() & F.lit(None in values))
+
+        return F.coalesce(*[F.when(is_among(values), count) for count, values in by_count.items()], F.lit(1))

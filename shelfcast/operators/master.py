@@ -11,7 +11,6 @@ from shelfcast.functions.derived import item_value_columns, order_time_columns,
 from shelfcast.functions.text import strip_to_null
 from shelfcast.operators import cleaning
 from shelfcast.operators.joins import HotKeys
-from shelfcast.operators.sizes import is_small, spread_if_small
 from shelfcast.session import shuffle_partitions
 from shelfcast.sources.schemas import (
     CUSTOMERS,
@@ -29,6 +28,7 @@ from shelfcast.sources.schemas import (
     TRANSLATION,
     Tables,
 )
+from shelfcast.sources.sizes import is_small, spread_if_small
 
 COPIES = "copies"
 # No task writes more copies of one row than this in one go.

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfcast.functions.numbers import any_of
-from shelfcast.operators.sizes import is_small
+from shelfcast.sources.sizes import is_small
 
 QUARTILES = {"q1": 0.25, "median": 0.5, "q3": 0.75}
 BITS_PER_PASS = 20

@@ -23,6 +23,9 @@ from shelfcast.sources.scratch import checkpoint
 # The name of the only series in a table without categories.
 OVERALL = "overall"
 
+# Fitting models to this many monthly rows is worth a task; beyond the larger number, Spark's own sizing is right.
+MIN_ROWS_PER_TASK, MAX_ROWS_PER_TASK = 100, 1_000_000
+
 
 def over_time(*within: str) -> WindowSpec:
     """A series in month order."""
@@ -40,6 +43,14 @@ def name_series(monthly: DataFrame, key: str = CATEGORY) -> DataFrame:
     return monthly.withColumn("category", F.lit(OVERALL))
 
 
+def spread(series: DataFrame, n_rows: int) -> DataFrame:
+    """Share the series among the cores. Spark sizes tasks by bytes, and model fits are much work on few bytes."""
+    cores = series.sparkSession.sparkContext.defaultParallelism
+    if n_rows > cores * MAX_ROWS_PER_TASK:
+        return series
+    return series.repartition(min(cores, n_rows // MIN_ROWS_PER_TASK + 1), "category")
+
+
 @dataclass(frozen=True)
 class MonthlySeries:
     """The months in which series sold something, and the calendar that they all share."""
@@ -47,6 +58,7 @@ class MonthlySeries:
     observed: DataFrame
     first_month: date | None
     last_month: date | None
+    n_observed: int
 
     @classmethod
     def of(cls, monthly: DataFrame, key: str = CATEGORY, last_month: date | None = None) -> MonthlySeries:
@@ -57,7 +69,7 @@ class MonthlySeries:
         if last_month is not None:
             monthly = monthly.where(F.col("year_month") <= last_month)
         observed = checkpoint(name_series(monthly, key))
-        return cls(observed, *observed.agg(F.min("year_month"), F.max("year_month")).collect()[0])
+        return cls(observed, *observed.agg(F.min("year_month"), F.max("year_month"), F.count("*")).collect()[0])
 
     def plus(self, gains: DataFrame, key: str = CATEGORY) -> MonthlySeries:
         """Add demand to past or new months, which may bring new series and lengthen the calendar."""
@@ -72,9 +84,8 @@ class MonthlySeries:
         return replace(self, first_month=min(month, self.last_month))
 
     def spread(self) -> MonthlySeries:
-        """Use all cores for the steps that follow. Spark sizes tasks by bytes, and model fits have few."""
-        spark = self.observed.sparkSession
-        return replace(self, observed=self.observed.repartition(spark.sparkContext.defaultParallelism, "category"))
+        """Prepare for costly work on each series."""
+        return replace(self, observed=spread(self.observed, self.n_observed))
 
     def with_target(self, keep_last: bool = False) -> DataFrame:
         """Every series in every month, 0 where it has no row, with ``demand_next_month``.
@@ -136,6 +147,7 @@ def history_steps(series: DataFrame, refit: Refit) -> DataFrame:
     latest = F.col("demand").cast("double")
     rows = series.where(F.col("dataset").isNotNull())
     if refit.skip_first_month:
+        # Up to the dataset's first month each row brings the month before it, and from then on its own.
         rows = rows.withColumn("before", F.lag(F.struct("dataset", "demand")).over(over_time()))
         latest = F.when(F.col("before.dataset") == F.col("scored_on"), latest).otherwise(F.col("before.demand"))
     ahead = F.when(F.col("dataset") == BACKTEST, F.lit([BACKTEST])).otherwise(F.lit(list(SCORED_DATASETS)))

@@ -12,9 +12,10 @@ from shelfcast.operators.series import MonthlySeries, split
 from shelfcast.plans.monthly_drops import review_drops
 from shelfcast.queries import demand
 from shelfcast.queries.inputs import category_series, cleaned_orders, stored_before_drops
-from shelfcast.session import all_of
+from shelfcast.session import all_of, in_parallel
 from shelfcast.sources.parquet import read_drop_tables, read_table
 from shelfcast.sources.schemas import ITEMS, ORDERS, PRODUCTS, TABLES
+from shelfcast.sources.scratch import stage
 
 
 def naive_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -69,6 +70,7 @@ def forecast_tracking(spark: SparkSession, data_dir: str) -> DataFrame:
     """How the rules chosen on the first export do in the months that the drops add."""
     stored, received = stored_before_drops(spark, data_dir), read_drop_tables(spark, data_dir)
     initial, review = all_of(spark, lambda: category_series(spark, data_dir), lambda: review_drops(received, stored))
-    added = {name: unseen(review.accepted_rows[name], stored[name], TABLES[name]) for name in (ORDERS, ITEMS)}
+    new = {name: unseen(review.accepted_rows[name], stored[name], TABLES[name]) for name in (ORDERS, ITEMS)}
+    added = in_parallel(spark, lambda name: stage(new[name]), new)
     refreshed = initial.plus(demand_gains(stored, added, stored[PRODUCTS]))
     return naive.track(naive.best_rules(split(initial.with_target())), refreshed, chosen_at=initial.last_month)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Iterable, Mapping
 from uuid import uuid4
 
@@ -12,9 +13,14 @@ from pyspark.sql.types import StructType
 from shelfcast.session import in_parallel, small_frame
 from shelfcast.sources.files import Folder
 from shelfcast.sources.schemas import TABLES, Table, Tables
+from shelfcast.sources.sizes import input_bytes
+
+logger = logging.getLogger(__name__)
 
 # A file whose records may span lines is read by a single task, so large tables are written in many parts.
 ROWS_PER_FILE = 1_000_000
+# For a file beyond this size it pays to find out whether it can be split.
+HUGE_FILE_BYTES = 1024**3
 
 _DIALECT = {"header": True, "escape": '"', "encoding": "UTF-8"}
 WRITE_OPTIONS = {
@@ -44,7 +50,21 @@ def file_name(table: str) -> str:
 
 def read_csv(spark: SparkSession, paths: str | list[str], schema: StructType) -> DataFrame:
     """Read with declared types. Unreadable values become null; a header with other columns is an error."""
-    return spark.read.schema(schema).options(**READ_OPTIONS).csv(paths)
+    reader = spark.read.schema(schema).options(**READ_OPTIONS)
+    whole_files = reader.csv(paths)
+    if input_bytes(whole_files) > HUGE_FILE_BYTES and _should_split(spark, paths):
+        return reader.option("multiLine", False).csv(paths)
+    return whole_files
+
+
+def _should_split(spark: SparkSession, paths: str | list[str]) -> bool:
+    """Whether some file is huge and every record is one line, which shows in each line's quotes being paired."""
+    if spark.read.format("binaryFile").load(paths).where(F.col("length") > HUGE_FILE_BYTES).isEmpty():
+        return False
+    if spark.read.text(paths).where(F.regexp_count("value", F.lit('"')) % 2 == 1).isEmpty():
+        return True
+    logger.warning("%s has line breaks inside texts, so one task reads each file; send it in smaller parts", paths)
+    return False
 
 
 def read_header(spark: SparkSession, path: str) -> list[str]:

@@ -11,10 +11,10 @@ import duckdb
 
 from shelfcast.functions.times import shift_month
 from shelfcast.operators.series import MonthlySeries
-from shelfcast.operators.sizes import SMALL_INPUT_SETTING
 from shelfcast.queries.catalogue import QUERIES
 from shelfcast.session import small_frame
 from shelfcast.sources.files import Folder
+from shelfcast.sources.sizes import SMALL_INPUT_SETTING
 
 # Take the paths meant for large tables: no broadcasts, salted joins, quantiles in several passes.
 LARGE_TABLE_PLANS = {SMALL_INPUT_SETTING: "-1", "spark.sql.autoBroadcastJoinThreshold": "-1"}

@@ -5,13 +5,15 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from shelfcast.operators import master
+from shelfcast.operators import arrivals, master
 from shelfcast.operators.demand import counted
 from shelfcast.operators.joins import HotKeys
-from shelfcast.operators.sizes import SMALL_INPUT_SETTING, is_small
 from shelfcast.queries.catalogue import QUERIES, equivalent_sql
 from shelfcast.queries.inputs import sold_items
-from tests.support import assert_same_rows, configured, physical_plan, rows_of, run_sql
+from shelfcast.sources.parquet import read_drop_table, read_table
+from shelfcast.sources.schemas import ITEMS, ORDERS, TABLES
+from shelfcast.sources.sizes import SMALL_INPUT_SETTING, input_bytes, is_small
+from tests.support import LARGE_TABLE_PLANS, assert_same_rows, configured, physical_plan, rows_of, run_sql
 
 N_ROWS = 24_000
 
@@ -39,7 +41,7 @@ def test_hot_and_null_keys_are_spread_over_all_tasks(skewed):
         return max(count for _, count in joined.groupBy(F.spark_partition_id()).agg(F.count("*")).collect())
 
     hot = HotKeys(rows, ["key"], ["id"])
-    assert set(hot.values["key"]) == {"1", None}
+    assert hot.shares["key"] == pytest.approx({"1": 1 / 3, None: 1 / 6}, abs=0.01)
     assert largest_task(rows.join(lookup, "key", "left")) > N_ROWS / 3
     assert largest_task(hot.join(rows, lookup, "key", "left")) < 1.5 * N_ROWS / 8
 
@@ -51,8 +53,17 @@ def test_copies_of_a_flooding_payment_are_all_made(spark, nothing_is_small, shop
     assert_same_rows(rows_of(joined), run_sql(shop, equivalent_sql("master_join"))[1])
 
 
+def test_a_small_batch_does_not_shuffle_the_stored_history(spark, shop):
+    stored, batch = read_table(spark, shop, ORDERS), arrivals.typed(read_drop_table(spark, shop, ORDERS), ORDERS)
+    expected = rows_of(arrivals.unseen(batch, stored, TABLES[ORDERS]))
+    with configured(spark, {**LARGE_TABLE_PLANS, SMALL_INPUT_SETTING: str(input_bytes(batch))}):
+        new = arrivals.unseen(batch, stored, TABLES[ORDERS])
+        assert re.search(r"BroadcastHashJoin.*LeftSemi", physical_plan(new))
+        assert_same_rows(rows_of(new), expected)
+
+
 def test_size_is_judged_by_inputs_not_by_estimates_of_filters(spark, shop):
-    items = spark.read.parquet(f"{shop}/order_items.parquet")
+    items = read_table(spark, shop, ITEMS)
     assert is_small(items)
     with configured(spark, {SMALL_INPUT_SETTING: "1000"}):
         assert not is_small(items.where("price = 0").select("order_item_id"))

@@ -13,7 +13,7 @@ from shelfcast.sources.csv import MissingFilesError, read_csv, read_csv_folder,
 from shelfcast.sources.outputs import CountTable, Output, StoredTable
 from shelfcast.sources.schemas import ORDERS, SELLERS, TABLES
 from shelfcast.sources.scratch import SHARED_FOLDER_SETTING, shared_folder
-from tests.support import assert_same_rows, rows_of
+from tests.support import assert_same_rows, configured, rows_of
 
 
 def test_any_text_and_time_survives_csv(spark, tmp_path):
@@ -35,6 +35,18 @@ def test_a_plain_file_is_read_and_its_unreadable_times_become_null(spark, tmp_pa
     assert tables[SELLERS].isEmpty()
 
 
+@pytest.mark.parametrize("last_text, is_split", [("one line", True), ("two\nlines", False)])
+def test_a_huge_file_is_split_unless_records_span_lines(spark, tmp_path, monkeypatch, last_text, is_split):
+    monkeypatch.setattr("shelfcast.sources.csv.HUGE_FILE_BYTES", 1000)
+    rows = list(enumerate(['say "a, b"', "", None, " x\\"] * 200 + [last_text]))
+    frame = small_frame(spark, rows, "number int, text string").coalesce(1)
+    write_csv(frame, f"{tmp_path}/texts")
+    with configured(spark, {"spark.sql.files.maxPartitionBytes": "2000"}):
+        read = read_csv(spark, f"{tmp_path}/texts", frame.schema)
+        assert (read.rdd.getNumPartitions() > 1) == is_split
+        assert_same_rows(rows_of(read), rows)
+
+
 def test_missing_files_are_named(spark, tmp_path):
     for name in TABLES.keys() - {SELLERS, ORDERS}:
         (tmp_path / f"{name}.csv").touch()
