@@ -20,24 +20,26 @@ def with_forecasts(series: DataFrame, refit: Refit = Refit()) -> DataFrame:
 
     A prediction is null if the history is too short or the fit has no unique solution.
     """
+    in_order, history = over_time("scored_on"), so_far("scored_on")
     # change_0 is the latest change of the history; change_1 and change_2 are the two before it.
-    earlier = [F.lag("latest", back).over(over_time("scored_on")) for back in range(4)]
+    earlier = [F.lag("latest", back).over(in_order) for back in range(4)]
     rows = history_steps(series, refit)
     rows = rows.withColumns({f"change_{back}": earlier[back] - earlier[back + 1] for back in range(3)})
     change = [F.col(f"change_{back}") for back in range(3)]
 
     def running_sum(first: int, second: int, p: int) -> Column:
         """Over all changes so far that have p predecessors."""
-        return F.sum(F.when(change[p].isNotNull(), change[first] * change[second])).over(so_far("scored_on"))
+        return F.sum(F.when(change[p].isNotNull(), change[first] * change[second])).over(history)
 
     rows = rows.withColumns(
         {
-            "n_history": F.count("latest").over(so_far("scored_on")).cast("int"),
+            "n_history": F.count("latest").over(history).cast("int"),
             "slope": F.try_divide(running_sum(0, 1, p=1), running_sum(1, 1, p=1)),
             **{f"s{i}{j}": running_sum(i, j, p=2) for i, j in ((0, 1), (0, 2), (1, 1), (1, 2), (2, 2))},
         }
     ).where("dataset = scored_on")
 
+    # The two coefficients for p = 2 by Cramer's rule, where sij is the sum of change_i times change_j.
     first = F.expr("try_divide(s01 * s22 - s02 * s12, s11 * s22 - s12 * s12)")
     second = F.expr("try_divide(s02 * s11 - s01 * s12, s11 * s22 - s12 * s12)")
     fits = [

@@ -85,14 +85,13 @@ def clean_orders(orders: DataFrame) -> DataFrame:
     return standardise_orders(orders.where(~is_contradictory()))
 
 
-def _without_orders(children: DataFrame, table: str, removed: DataFrame) -> DataFrame:
+def _without_orders(children: DataFrame, removed: DataFrame) -> DataFrame:
     """Drop the rows of removed orders. Rows of unknown orders stay, for the reference check to find."""
-    hot = HotKeys(children, ["order_id"], TABLES[table].key)
-    return hot.join(children, removed, "order_id", "left_anti").select(children.columns)
+    return HotKeys(children, ["order_id"]).join(children, removed, "order_id", "left_anti").select(children.columns)
 
 
 def clean_items(items: DataFrame, removed_orders: DataFrame) -> DataFrame:
-    return _without_orders(items, ITEMS, removed_orders)
+    return _without_orders(items, removed_orders)
 
 
 def standardise_payments(payments: DataFrame) -> DataFrame:
@@ -100,7 +99,7 @@ def standardise_payments(payments: DataFrame) -> DataFrame:
 
 
 def clean_payments(payments: DataFrame, removed_orders: DataFrame) -> DataFrame:
-    return standardise_payments(_without_orders(payments, PAYMENTS, removed_orders))
+    return standardise_payments(_without_orders(payments, removed_orders))
 
 
 def review_precedence() -> list[Column]:
@@ -109,7 +108,7 @@ def review_precedence() -> list[Column]:
 
 
 def clean_reviews(reviews: DataFrame, removed_orders: DataFrame) -> DataFrame:
-    return first_per_key(_without_orders(reviews, REVIEWS, removed_orders), ["review_id"], review_precedence())
+    return first_per_key(_without_orders(reviews, removed_orders), ["review_id"], review_precedence())
 
 
 def clean_geolocation(points: DataFrame) -> DataFrame:

@@ -121,9 +121,9 @@ def correlation_filter(
 ) -> DataFrame:
     """One row per feature that says whether it is kept, and if not, which feature makes it redundant."""
     dropped = redundant_features(rows, by_priority, max_correlation)
-    verdicts = [
+    decisions = [
         (feature, priority, feature not in dropped, *dropped.get(feature, Redundancy()))
         for priority, feature in enumerate(by_priority, start=1)
     ]
     schema = "feature string, priority int, kept boolean, dropped_by string, abs_correlation double"
-    return small_frame(rows.sparkSession, verdicts, schema)
+    return small_frame(rows.sparkSession, decisions, schema)

@@ -15,10 +15,9 @@ from pyspark.sql import functions as F
 
 from shelfcast.session import shuffle_partitions
 from shelfcast.sources.scratch import stage
-from shelfcast.sources.sizes import input_bytes, is_small
+from shelfcast.sources.sizes import is_small, sample_of
 
-# Hot keys are looked for in about this much of a table, and must hold this share of it.
-SAMPLE_BYTES = 4 * 1024 * 1024
+# A hot key holds at least this share of a table's rows.
 MIN_HOT_SHARE = 0.001
 # A hot key is cut into this many pieces for each shuffle partition that it would fill.
 SALTS_PER_PARTITION = 32
@@ -47,11 +46,12 @@ class HotKeys:
     """The heavy values in some columns of a table, and joins that spread them.
 
     The table is sampled at most once, and only if a join has to shuffle it. The sample decides where
-    rows are joined, never which. Salts are a hash of ``row_id``, so a retried task routes its rows as
-    the lost one did.
+    rows are joined, never which. Salts are a hash of ``row_id``. Rows that may be exact copies have no
+    such columns, and are salted by the partition that they are read in. Either way a retried task
+    routes its rows as the lost one did.
     """
 
-    def __init__(self, table: DataFrame, columns: Sequence[str], row_id: Sequence[str]):
+    def __init__(self, table: DataFrame, columns: Sequence[str], row_id: Sequence[str] = ()):
         self._table, self._columns, self._row_id = table, list(columns), list(row_id)
         self._partitions = shuffle_partitions(table.sparkSession)
 
@@ -61,8 +61,7 @@ class HotKeys:
         if is_small(self._table):
             return {}
         share = max(0.5 / self._partitions, MIN_HOT_SHARE)
-        fraction = min(1.0, max(SAMPLE_BYTES / max(input_bytes(self._table), 1), 1e-6))
-        sample = self._table.select(self._columns).sample(fraction, seed=0)
+        sample = sample_of(self._table, self._columns)
         counts = sample.unpivot([], self._columns, "name", "value").rollup("name", "value")
         counts = counts.agg(F.count("*").alias("n"), F.grouping("value").alias("is_total")).where("name IS NOT NULL")
         # No more than 1 / share values of a column can each hold that share of it.
@@ -96,9 +95,10 @@ class HotKeys:
         if key not in self.shares:
             return rows, narrowed(lookup, self._table, [key]), [key]
         n_salts = self._n_salts(key)
-        own_salt = F.when(n_salts > 1, F.pmod(F.hash(*self._row_id), n_salts)).otherwise(0)
-        # A null key matches nothing, so the lookup's rows with one need no copies.
+        lot = F.hash(*self._row_id) if self._row_id else F.spark_partition_id()
+        own_salt = F.when(n_salts > 1, F.pmod(lot, n_salts)).otherwise(0)
         every_salt = F.explode(F.sequence(F.lit(0), n_salts - 1))
+        # A null key matches nothing, so the lookup's rows with one need no copies.
         copies = lookup.where(F.col(key).isNotNull()).withColumn(_SALT, every_salt)
         return rows.withColumn(_SALT, own_salt), copies, [key, _SALT]
 

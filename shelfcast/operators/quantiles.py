@@ -7,7 +7,6 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelfcast.functions.numbers import any_of
 from shelfcast.sources.sizes import is_small
 
 QUARTILES = {"q1": 0.25, "median": 0.5, "q3": 0.75}
@@ -28,31 +27,38 @@ def exact_quantiles(
 ) -> DataFrame:
     """Per group, ``n_values`` and the linearly interpolated quantiles of whole numbers.
 
-    ``values`` has the group columns, ``units`` and the number of ``copies``. Spark's ``percentile``
-    would gather a group's distinct values in one task. This selects by leading bits instead: a pass
-    counts the values per block, and the next looks only inside the blocks that hold a wanted rank. No
-    task sorts more than 2**BITS_PER_PASS rows per wanted rank. ``hint`` is applied to the chosen
-    blocks, a few rows per group, before they are joined to the values.
+    ``values`` has the group columns, ``units`` and the number of ``copies``. One pass is Spark's
+    ``percentile``, which gathers a group's distinct values in one task and so suits small tables only.
+    Several passes select by leading bits instead: a pass counts the values per block, and the next
+    looks only inside the blocks that hold a wanted rank. No task then sorts more than 2**BITS_PER_PASS
+    rows per wanted rank. ``hint`` is applied to the chosen blocks, a few rows per group, before they
+    are joined to the values.
     """
-    positions = {name: (F.col("n_values") - 1) * fraction for name, fraction in fractions.items()}
+    if passes == 1:
+        found = F.percentile("units", list(fractions.values()), F.col("copies"))
+        quantiles = [found[position].alias(name) for position, name in enumerate(fractions)]
+        return values.groupBy(*group).agg(F.sum("copies").alias("n_values"), *quantiles)
 
-    def holds(rank: Column) -> Column:
-        return (F.col("below") <= rank) & (rank < F.col("below") + F.col("copies"))
-
-    wanted = any_of(holds(edge(position)) for position in positions.values() for edge in (F.floor, F.ceil))
+    positions = {name: f"(n_values - 1) * {fraction}D" for name, fraction in fractions.items()}
+    wanted = [_holds(f"{edge}({position})") for position in positions.values() for edge in ("floor", "ceil")]
     blocks = None
     for shift in range((passes - 1) * BITS_PER_PASS, -1, -BITS_PER_PASS):
         blocks = _count_blocks(values, group, shift, None if blocks is None else hint(blocks))
-        blocks = blocks.where(wanted | (F.col("n_values") == 0))
+        blocks = blocks.where(" OR ".join([*wanted, "n_values = 0"]))
 
-    def interpolated(position: Column) -> Column:
-        low, high = (F.max(F.when(holds(edge(position)), F.col("block"))) for edge in (F.floor, F.ceil))
-        return low + (high - low) * F.max(position - F.floor(position))
+    def interpolated(position: str) -> Column:
+        low, high = (f"max(IF({_holds(f'{edge}({position})')}, block, NULL))" for edge in ("floor", "ceil"))
+        return F.expr(f"{low} + ({high} - {low}) * max({position} - floor({position}))")
 
     quantiles = [interpolated(position).alias(name) for name, position in positions.items()]
     return blocks.groupBy(*group).agg(F.max("n_values").alias("n_values"), *quantiles)
 
 
+def _holds(rank: str) -> str:
+    """Whether a block holds the value of this rank, counted from 0."""
+    return f"(below <= {rank} AND {rank} < below + copies)"
+
+
 def _count_blocks(values: DataFrame, group: Sequence[str], shift: int, within: DataFrame | None) -> DataFrame:
     """Count the values in, and below, each block of 2**shift numbers that lies within the given wider blocks."""
     block, copies = F.shiftright("units", shift).alias("block"), F.sum("copies")

@@ -65,26 +65,26 @@ class FeatureSelection:
         return trees.shapley_importance(self.model, self.training_rows)
 
     def publish(self, report_dir: str) -> DataFrame:
-        """Publish the kept rows, the category lists and the verdict on each feature, which is returned."""
+        """Publish the kept rows, the category lists and the decision on each feature, which is returned."""
         spark = self.rows.sparkSession
         sizes = self.rows.agg(F.count_distinct(CATEGORY), F.count("*")).collect()[0]
-        verdicts = small_frame(
+        decisions = small_frame(
             spark,
             [(feature, self.importance[feature], outcome, *sizes) for feature, outcome in self.outcomes.items()],
             "feature string, importance double, outcome string, n_categories bigint, n_rows bigint",
         )
         attribution = self.attribution().select("feature", F.col("mean_abs_shapley").alias("attribution"))
         columns = ["feature", "importance", "outcome", "attribution", "n_categories", "n_rows"]
-        verdicts = checkpoint(verdicts.join(attribution, "feature", "left").select(columns))
+        decisions = checkpoint(decisions.join(attribution, "feature", "left").select(columns))
         Reports(spark, report_dir).replace(
             {
-                "features": verdicts,
+                "features": decisions,
                 "kept_rows": self.rows,
                 "included_categories": self.categories.where("included"),
                 "excluded_categories": self.categories.where("NOT included"),
             }
         )
-        return verdicts
+        return decisions
 
 
 def select_features(

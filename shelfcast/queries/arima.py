@@ -15,7 +15,11 @@ from shelfcast.sources.scratch import scratch_folder
 
 
 def ar_rolling_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One-step forecasts from autoregressions on monthly changes, refitted every month."""
+    """One-step forecasts from autoregressions on monthly changes, refitted every month.
+
+    There is a row for each scored month and each number ``p`` of earlier changes, 0 to 2. A fit without a
+    unique solution predicts null.
+    """
     forecasts = autoregression.rolling_forecasts(demand.demand_series(spark, data_dir))
     return forecasts.select("category", "year_month", "p", "dataset", "n_history", "actual", "prediction")
 
@@ -29,7 +33,11 @@ def ar_log_scale_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
 def arima_rolling_forecast(
     spark: SparkSession, data_dir: str, order: Order = BASE_ORDER, log_scale: bool = False
 ) -> DataFrame:
-    """One-step forecasts of one order, refitted every month, with a mark on runs that did not explode."""
+    """One-step forecasts of one order, refitted every month, with a mark on runs that did not explode.
+
+    A dataset needs eight earlier months. It is ``valid`` for a category if every prediction exists and is
+    at most a million in size, and the MAE is at most 10,000.
+    """
     refit = Refit(log_scale=log_scale)
     forecasts = with_validity(arima.rolling_forecasts(demand.demand_series(spark, data_dir), [order], refit), refit)
     return forecasts.select(
@@ -38,12 +46,20 @@ def arima_rolling_forecast(
 
 
 def arima_multi_step_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All validation months, then all backtest months, from one ARIMA(1, 1, 1) fit each."""
+    """All validation months, then all backtest months, from one ARIMA(1, 1, 1) fit each.
+
+    This is what a planner gets who forecasts once and does not update. A category needs six training
+    months, and a negative ``raw_forecast`` predicts 0.
+    """
     return arima.multi_step_forecasts(demand.demand_series(spark, data_dir)).where("fitted").drop("demand", "fitted")
 
 
 def fixed_arima_experiment(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The errors of multi-step ARIMA(1, 1, 1) forecasts beside those of the last value."""
+    """The errors of multi-step ARIMA(1, 1, 1) forecasts beside those of the last value.
+
+    Categories too short for a fit keep their baseline errors. The metrics, their means and the parameters
+    are published.
+    """
     return fixed_order_experiment(category_series(spark, data_dir).with_target(), scratch_folder(spark, "reports"))
 
 
@@ -54,18 +70,28 @@ def fixed_arima_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def arima_order_search(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All eighteen orders per category, ranked by validation error plus instability."""
+    """All eighteen orders per category, ranked by validation error plus instability.
+
+    The objective is the MAE of rolling one-step forecasts plus a tenth of their standard deviation. An
+    order that fails or explodes keeps its row, without metrics.
+    """
     return arima.search_table(*_search(spark, data_dir), SEARCH_ORDERS)
 
 
 def arima_best_order(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each category's most accurate order, and its rank in the search."""
+    """Each category's most accurate order, and its rank in the search.
+
+    A ``search_rank`` above 1 shows that the penalty for unsteady predictions chose another order.
+    """
     _, ranking = _search(spark, data_dir)
     return summaries.most_accurate_orders(ranking)
 
 
 def arima_order_effects(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How each of p, d and q affects a category's validation error."""
+    """How each of p, d and q affects a category's validation error.
+
+    Each row averages the valid orders that have that value.
+    """
     _, ranking = _search(spark, data_dir)
     return summaries.order_effects(ranking)
 
@@ -76,7 +102,11 @@ def arima_effect_curve(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def arima_coefficients(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The terms of each category's best order, fitted to its whole history."""
+    """The terms of each category's best order, fitted to its whole history.
+
+    The terms are the mean level, the AR and MA coefficients and the residual variance. Their shares compare
+    sizes on different scales, and are only a rough guide.
+    """
     series, ranking = _search(spark, data_dir)
     return arima.coefficients(series, ranking.where("rank = 1"))
 

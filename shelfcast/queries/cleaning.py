@@ -13,7 +13,11 @@ from shelfcast.sources.scratch import scratch_folder
 
 
 def clean_raw_tables(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Clean a landing folder, export it if its references hold, and log the rows before and after."""
+    """Clean a landing folder, export it if its references hold, and log the rows before and after.
+
+    A single orphan among the cleaned tables stops the whole export, so that no warehouse is built on it.
+    The log is returned either way.
+    """
     raw = first_export.read_landing(spark, landing_folder(spark, data_dir))
     return first_export.clean(spark, raw, scratch_folder(spark, "cleaned")).log
 
@@ -24,7 +28,11 @@ def clean_category_translation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def clean_products(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Products with a known category, and medians for their missing measures."""
+    """Products with a known category, and medians for their missing measures.
+
+    Unknown and null categories become 'outros'. A missing measure takes its category's median, else that of
+    all products, else 0; medians of counts are rounded half to even.
+    """
     return cleaning.clean_products(read_table(spark, data_dir, PRODUCTS), read_table(spark, data_dir, TRANSLATION))
 
 
@@ -44,7 +52,11 @@ def clean_sellers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def clean_orders(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Orders without the contradictory ones, with approval times filled and a standard status."""
+    """Orders without the contradictory ones, with approval times filled and a standard status.
+
+    An order is contradictory if it has no delivery time although its raw status is 'delivered' or null. Its
+    items, payments and reviews are removed with it.
+    """
     return cleaned_orders(spark, data_dir)
 
 

@@ -18,17 +18,28 @@ def delivered_orders_extract(spark: SparkSession, data_dir: str, categories: lis
 
 
 def monthly_demand(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Distinct delivered orders per category and month: what all forecasts predict."""
+    """Distinct delivered orders per category and month: what all forecasts predict.
+
+    An order counts once in each category that it has items of. Months without an order have no row.
+    """
     return demand.category_demand(*demand_inputs(spark, data_dir))
 
 
 def approx_monthly_demand(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimated demand per category and month, and each month's orders over all categories."""
+    """Estimated demand per category and month, and each month's orders over all categories.
+
+    Sketches replace the shuffle that an exact distinct count needs; their standard error is below one
+    percent.
+    """
     return demand.estimated_demand(*demand_inputs(spark, data_dir))
 
 
 def demand_series(spark: SparkSession, data_dir: str, cuts: Cuts = Cuts(), last_month: date | None = None) -> DataFrame:
-    """Gap-free demand series with a next-month target, split into train, validation and backtest."""
+    """Gap-free demand series with a next-month target, split into train, validation and backtest.
+
+    All categories share one calendar and are 0 where they sold nothing. Both cuts are inclusive, and
+    ``last_month`` leaves out an incomplete end.
+    """
     return split(MonthlySeries.of(monthly_demand(spark, data_dir), last_month=last_month).with_target(), cuts)
 
 
@@ -38,12 +49,20 @@ def lag_rolling_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def feature_table_build(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The tree model's input: complete lag, rolling and calendar features per category and month."""
+    """The tree model's input: complete lag, rolling and calendar features per category and month.
+
+    No feature knows its own month's demand. Lags count a category's rows, so months without sales are
+    skipped.
+    """
     return features.feature_table(monthly_demand(spark, data_dir))
 
 
 def category_volume_filter(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each category's volume and volatility in training, and whether it is worth modelling."""
+    """Each category's volume and volatility in training, and whether it is worth modelling.
+
+    Percentage errors mean little for tiny or short series, so a category needs a mean demand of 50 and ten
+    months.
+    """
     return features.category_volumes(feature_table_build(spark, data_dir))
 
 
@@ -54,5 +73,9 @@ def included_category_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def correlated_feature_filter(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Which features only repeat a feature of higher priority."""
+    """Which features only repeat a feature of higher priority.
+
+    A feature is dropped if its absolute correlation with a kept one exceeds 0.95. A dropped feature drops
+    no other.
+    """
     return features.correlation_filter(feature_table_build(spark, data_dir))

@@ -22,7 +22,11 @@ logger = logging.getLogger(__name__)
 
 
 def reviews_csv_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Free-text reviews, exported as CSV and read back unchanged."""
+    """Free-text reviews, exported as CSV and read back unchanged.
+
+    Reviews hold quotes, line breaks and padding, so they show that the CSV hand-over between jobs loses
+    nothing.
+    """
     path = scratch_folder(spark, "reviews")
     exported = write_csv(read_table(spark, data_dir, REVIEWS), path)
     logger.info("exported %d reviews to %s", exported, path)
@@ -30,14 +34,21 @@ def reviews_csv_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def warehouse_full_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load the cleaned CSV files into an empty warehouse and verify the row counts."""
+    """Load the cleaned CSV files into an empty warehouse and verify the row counts.
+
+    The nine tables become visible together, and only if each holds the expected number of rows. A warehouse
+    that already has orders is skipped unless the load is forced.
+    """
     cleaned_dir = scratch_folder(spark, "cleaned")
     exported = write_csv_folder(spark, cleaning.clean_tables(read_tables(spark, data_dir)), cleaned_dir)
     return first_export.load(Warehouse(spark, scratch_folder(spark, "warehouse")), cleaned_dir, exported)
 
 
 def landing_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Which files each monthly drop has, and their shapes."""
+    """Which files each monthly drop has, and their shapes.
+
+    There are nine rows per drop. Only the orders file is required; a drop without it is never loaded.
+    """
     return drop_folder(spark, data_dir).manifest()
 
 
@@ -52,18 +63,29 @@ def typed_monthly_items(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def append_new_orders(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stored orders after unseen ids have been merged in, with the drop that each came from."""
+    """The stored orders after unseen ids have been merged in, with the drop that each came from.
+
+    The first version of an order to arrive wins, and a stored order never changes. References are not
+    checked.
+    """
     return _merged(spark, data_dir, ORDERS, cleaned_orders(spark, data_dir))
 
 
 def append_new_payments(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stored payments after unseen keys have been merged in, with the drop that each came from."""
+    """The stored payments after unseen keys have been merged in, with the drop that each came from.
+
+    The key is the order and the payment's number in it, so a file that is sent twice doubles no payment.
+    """
     stored = cleaning.clean_payments(read_table(spark, data_dir, PAYMENTS), removed_orders(spark, data_dir))
     return _merged(spark, data_dir, PAYMENTS, stored.distinct())
 
 
 def append_new_items(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Append arriving items line by line, each inserted, a duplicate, an orphan or removed."""
+    """Append arriving items line by line, each inserted, a duplicate, an orphan or removed.
+
+    Unlike the monthly load, this rejects no drop as a whole. Orphans go to a side table, where they can be
+    repaired.
+    """
     stored = {
         **read_tables(spark, data_dir, SELLERS, PRODUCTS),
         ORDERS: cleaned_orders(spark, data_dir),
@@ -73,12 +95,20 @@ def append_new_items(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def monthly_increment_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load each drop whole, or reject it for a broken reference, and log what became of its rows."""
+    """Load each drop whole, or reject it for a broken reference, and log what became of its rows.
+
+    References may point to stored rows or to the same drop. A drop without orders is rejected too, and
+    later drops are still loaded. Only unseen keys are appended.
+    """
     return monthly_drops.load_drops(*_before_the_drops(spark, data_dir))
 
 
 def demand_incremental_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stored category demand after an upsert for each accepted drop, beside what it was at first."""
+    """The stored category demand after an upsert for each accepted drop, beside what it was at first.
+
+    Late orders and items raise the month of their purchase. Only the changed category-months are written,
+    and the result equals a full recount.
+    """
     warehouse, drops = _before_the_drops(spark, data_dir)
     monthly_drops.load_drops(warehouse, drops)
     return refresh_demand(warehouse)

@@ -15,12 +15,20 @@ from shelfcast.sources.scratch import scratch_folder
 
 
 def master_join(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each item with its order, customer, product, seller, first payment and one review."""
+    """Each item with its order, customer, product, seller, first payment and one review.
+
+    Items without an order, customer or product are left out. The review is the one with the greatest id. A
+    repeated payment row repeats the rows of its order.
+    """
     return master.master_rows(master.master_inputs(read_tables(spark, data_dir)))
 
 
 def master_table_build(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the master table: joined and derived columns, standard text, no repeated rows."""
+    """Store the master table: joined and derived columns, standard text, no repeated rows.
+
+    It has one row per order item, whatever the order's status, and is the starting point for any analysis
+    of sales.
+    """
     tables = master.master_inputs(read_tables(spark, data_dir))
     return marts.build_master(tables, scratch_folder(spark, "master")).table
 
@@ -43,7 +51,11 @@ def review_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def monthly_base_build(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the gap-free sales per category and month, with next month's demand as target."""
+    """Store the gap-free sales per category and month, with next month's demand as target.
+
+    Only delivered orders count. Months without sales are rows of zeros, so that a lag of one row is a lag
+    of one month. The last month has no target and is left out.
+    """
     return marts.build_monthly_base(sold_items(spark, data_dir), scratch_folder(spark, "monthly-base")).table
 
 
@@ -53,7 +65,11 @@ def monthly_base_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def inventory_impact_detail(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each month's last-value forecast error as overstock or stockout, in orders and revenue."""
+    """Each month's last-value forecast error as overstock or stockout, in orders and revenue.
+
+    An error is priced at that month's revenue per order. Stockouts are negative, and a month without orders
+    has no price.
+    """
     return _inventory_impact(spark, data_dir)["detail"]
 
 

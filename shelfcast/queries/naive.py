@@ -9,7 +9,7 @@ from shelfcast.operators.arrivals import unseen
 from shelfcast.operators.demand import demand_gains, item_demand, overall_demand
 from shelfcast.operators.scoring import mean_metrics, score
 from shelfcast.operators.series import MonthlySeries, split
-from shelfcast.plans.monthly_drops import review_drops
+from shelfcast.plans.monthly_drops import admit_drops
 from shelfcast.queries import demand
 from shelfcast.queries.inputs import category_series, cleaned_orders, stored_before_drops
 from shelfcast.session import all_of, in_parallel
@@ -19,7 +19,11 @@ from shelfcast.sources.scratch import stage
 
 
 def naive_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Eight simple next-month forecasts for every category and month."""
+    """Eight simple next-month forecasts for every category and month.
+
+    They are lags, moving averages and the same month a year before: the bar that any fitted model has to
+    clear.
+    """
     forecasts = naive.with_forecasts(demand.demand_series(spark, data_dir))
     return forecasts.select("category", "year_month", "dataset", "demand_next_month", *naive.RULES)
 
@@ -30,7 +34,10 @@ def naive_prediction_log(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def naive_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """MAE, RMSE and MAPE of each rule per category and dataset."""
+    """MAE, RMSE and MAPE of each rule per category and dataset.
+
+    MAPE leaves out months without demand, and is null if there are no others.
+    """
     return score(naive_prediction_log(spark, data_dir))
 
 
@@ -40,7 +47,11 @@ def naive_metric_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def best_naive_rule(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each category's rule with the lowest validation error, and its selection score."""
+    """Each category's rule with the lowest validation error, and its selection score.
+
+    The backtest plays no part in the choice, but enters the score with which the rule then meets the ARIMA
+    orders.
+    """
     return naive.best_rules(demand.demand_series(spark, data_dir))
 
 
@@ -61,16 +72,23 @@ def overall_series_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def product_naive_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The best rule and next month's forecast for every single product."""
+    """The best rule and next month's forecast for every single product.
+
+    Most products sell in few months, so only the months that the rules look at are filled with zeros.
+    """
     sold = item_demand(cleaned_orders(spark, data_dir), read_table(spark, data_dir, ITEMS), "product_id")
     return naive.choose_and_forecast(MonthlySeries.of(sold, "product_id")).withColumnRenamed("category", "product_id")
 
 
 def forecast_tracking(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How the rules chosen on the first export do in the months that the drops add."""
+    """How the rules chosen on the first export do in the months that the drops add.
+
+    These months were unknown when the rules were chosen, so ``running_mape`` shows whether a choice holds
+    up. Only accepted drops count.
+    """
     stored, received = stored_before_drops(spark, data_dir), read_drop_tables(spark, data_dir)
-    initial, review = all_of(spark, lambda: category_series(spark, data_dir), lambda: review_drops(received, stored))
-    new = {name: unseen(review.accepted_rows[name], stored[name], TABLES[name]) for name in (ORDERS, ITEMS)}
+    initial, (_, rows) = all_of(spark, lambda: category_series(spark, data_dir), lambda: admit_drops(received, stored))
+    new = {name: unseen(rows[name], stored[name], TABLES[name]) for name in (ORDERS, ITEMS)}
     added = in_parallel(spark, lambda name: stage(new[name]), new)
     refreshed = initial.plus(demand_gains(stored, added, stored[PRODUCTS]))
     return naive.track(naive.best_rules(split(initial.with_target())), refreshed, chosen_at=initial.last_month)

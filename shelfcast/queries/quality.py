@@ -12,18 +12,30 @@ from shelfcast.sources.scratch import scratch_folder
 
 
 def raw_folder_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Shape, nulls, repeats and broken references of each file in a landing folder."""
+    """Shape, nulls, repeats and broken references of each file in a landing folder.
+
+    This is the first look at an export, so findings never stop it; only a missing file does. The nulls per
+    column and the orphans per relation are published beside it.
+    """
     raw = first_export.read_landing(spark, landing_folder(spark, data_dir))
     return first_export.profile(spark, raw, scratch_folder(spark, "profile"))
 
 
 def null_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Missing values in every raw column."""
+    """Missing values in every raw column.
+
+    Only true nulls count; empty text and words like 'nan' are values. ``null_rank`` 1 is a table's worst
+    column.
+    """
     return profiling.null_report(read_tables(spark, data_dir))
 
 
 def orphan_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Broken references per relation, in the first export and together with the drops."""
+    """Broken references per relation, in the first export and together with the drops.
+
+    An orphan is a row whose reference is null or unknown to the parent table, and would silently vanish in
+    a join. A product may have no category.
+    """
     return profiling.orphan_counts(read_tables(spark, data_dir), later=read_drop_tables(spark, data_dir))
 
 
@@ -33,5 +45,8 @@ def text_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_column_cardinality(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimated distinct values of every raw column, without shuffling any of them."""
+    """Estimated distinct values of every raw column, without shuffling any of them.
+
+    The estimate is repeatable, and has a standard error below one percent.
+    """
     return profiling.column_cardinality(read_tables(spark, data_dir))

@@ -21,14 +21,22 @@ from shelfcast.sources.scratch import scratch_folder
 def forecast_experiment(
     spark: SparkSession, data_dir: str, settings: ExperimentSettings = ExperimentSettings()
 ) -> DataFrame:
-    """Choose between the best naive rule and the best order per category; publish reports and registry."""
+    """Choose between the best naive rule and the best order per category; publish reports and registry.
+
+    Both candidates are picked on the validation months. The lower selection score then wins, and the
+    simpler naive rule wins a tie. The rows are the winner's errors per dataset.
+    """
     contest = _contest(category_series(spark, data_dir), settings)
     forecasting.publish_contest(contest, scratch_folder(spark, "reports"), scratch_folder(spark, "registry"))
     return contest.selection
 
 
 def run_summary_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One record that says whether the selected models reach a backtest MAPE below 25."""
+    """One record that says whether the selected models reach a backtest MAPE below 25.
+
+    The winners' errors are averaged per model first, so that each winning model counts once. The record is
+    also published as JSON, for monitoring.
+    """
     return forecasting.publish_summary(_contest(category_series(spark, data_dir)), scratch_folder(spark, "summary"))
 
 
@@ -38,7 +46,10 @@ def selected_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def selected_monthly_totals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Total actual and predicted demand of the winners, month by month."""
+    """Total actual and predicted demand of the winners, month by month.
+
+    ``year_month`` is the month in which the forecasts are made, so the totals belong to the following one.
+    """
     return summaries.monthly_totals(selected_predictions(spark, data_dir))
 
 
@@ -54,7 +65,11 @@ def winners_by_family(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def base_vs_selected(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The mean errors of the untuned models beside those of the winners."""
+    """The mean errors of the untuned models beside those of the winners.
+
+    The untuned models are the last value and ARIMA(1, 1, 1). ``shown`` is false for errors that would dwarf
+    a chart.
+    """
     return summaries.base_vs_selected(_contest(category_series(spark, data_dir)))
 
 
@@ -64,25 +79,39 @@ def tuned_model_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def model_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The twelve models with the lowest mean error in each dataset."""
+    """The twelve models with the lowest mean error in each dataset.
+
+    All rules and orders enter on the validation months; in the backtest, the rules and ARIMA(1, 1, 1).
+    """
     return summaries.leaderboard(_contest(category_series(spark, data_dir)).scores)
 
 
 def model_registry(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store each category's winner with its settings, for later jobs to forecast with."""
+    """Store each category's winner with its settings, for later jobs to forecast with.
+
+    The stored table also holds the fitted coefficients of ARIMA winners, and is replaced as a whole.
+    """
     registry = forecasting.store_registry(_contest(category_series(spark, data_dir)), scratch_folder(spark, "registry"))
     return registry.drop("model", "naive_model", "coefficients")
 
 
 def next_month_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each category's demand in the first unobserved month, by its registered model."""
+    """Each category's demand in the first unobserved month, by its registered model.
+
+    An order is fitted to the whole history, and falls back on the last value if that fails. No forecast is
+    negative. ``naive_prediction`` is the best rule's second opinion.
+    """
     series, registry_dir = category_series(spark, data_dir), scratch_folder(spark, "registry")
     forecasting.store_registry(_contest(series), registry_dir)
     return forecasting.publish_forecasts(series, registry_dir, scratch_folder(spark, "forecasts"))
 
 
 def seller_model_selection(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Naive rules against refitted autoregressions, for every seller's demand."""
+    """Naive rules against refitted autoregressions, for every seller's demand.
+
+    Sellers are far more numerous than categories, so only the orders (p, 1, 0) compete, which need no
+    search.
+    """
     sold = item_demand(cleaned_orders(spark, data_dir), read_table(spark, data_dir, ITEMS), "seller_id")
     return autoregression_contest(MonthlySeries.of(sold, "seller_id").spread().with_target()).select(
         F.col("category").alias("seller_id"),

@@ -13,7 +13,10 @@ from shelfcast.streaming.quality import follow_missing_values
 
 
 def stream_order_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The orders that a stream of order files adds to the warehouse."""
+    """The orders that a stream of order files adds to the warehouse.
+
+    Each file is picked up once, no order is too late, and a restart doubles nothing.
+    """
     warehouse = warehouse_of(spark, {ORDERS: cleaned_orders(spark, data_dir)})
     state_dir = scratch_folder(spark, "state")
     replay(spark, data_dir, [ORDERS], lambda drops: ingest_orders(drops, warehouse, state_dir))
@@ -21,12 +24,19 @@ def stream_order_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_monthly_demand(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Category demand kept current from streams of order and item files."""
+    """Category demand kept current from streams of order and item files.
+
+    An item counts as soon as both it and its order have arrived, whichever came first. The first export's
+    orders play no part.
+    """
     products, state_dir = categorised_products(spark, data_dir), scratch_folder(spark, "state")
     return replay(spark, data_dir, [ORDERS, ITEMS], lambda drops: follow_demand(drops, products, state_dir))
 
 
 def stream_drop_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Missing and unreadable values per drop, kept current from a stream of item files."""
+    """Missing and unreadable values per drop, kept current from a stream of item files.
+
+    A rising ``missing_percent`` shows that a sender has changed its format.
+    """
     state_dir = scratch_folder(spark, "state")
     return replay(spark, data_dir, [ITEMS], lambda drops: follow_missing_values(drops, ITEMS, state_dir))

@@ -16,7 +16,11 @@ DEFAULTS = TreeSettings()
 
 
 def tree_walk_forward_experiment(spark: SparkSession, data_dir: str, settings: TreeSettings = DEFAULTS) -> DataFrame:
-    """Predict each test month from the months before it, publish the results and store the final model."""
+    """Predict each test month from the months before it, publish the results and store the final model.
+
+    One boosted-tree model serves all categories, so small ones can learn from large ones. It is trained
+    anew for every month.
+    """
     folders = scratch_folder(spark, "reports"), scratch_folder(spark, "model")
     return tree_experiments.walk_forward_experiment(demand.feature_table_build(spark, data_dir), *folders, settings)
 
@@ -27,24 +31,40 @@ def tree_metrics_by_category(spark: SparkSession, data_dir: str, settings: TreeS
 
 
 def tree_feature_importance(spark: SparkSession, data_dir: str, settings: TreeSettings = DEFAULTS) -> DataFrame:
-    """The features by how often the final model splits on them."""
+    """The features by how often the final model splits on them.
+
+    ``kept`` marks those with at least three percent of all splits.
+    """
     model, rows = _final_model(spark, data_dir, settings)
     return trees.split_importance(spark, model).withColumn("n_train_rows", F.lit(rows.count()).cast("long"))
 
 
 def tree_permutation_importance(spark: SparkSession, data_dir: str, settings: TreeSettings = DEFAULTS) -> DataFrame:
-    """The features by how much the final model's error rises when their values are shuffled."""
+    """The features by how much the final model's error rises when their values are shuffled.
+
+    Unlike split counts, this does not favour features with many distinct values. It is measured on the
+    training rows.
+    """
     return trees.permutation_importance(*_final_model(spark, data_dir, settings), settings.seed)
 
 
 def feature_selection_run(spark: SparkSession, data_dir: str, settings: TreeSettings = DEFAULTS) -> DataFrame:
-    """Select categories and features, refit the model and give the verdict on each feature."""
+    """Select categories and features, refit the model and give the decision on each feature.
+
+    A feature is 'correlated' if it repeats a more important one, 'weak' if it has under three percent of
+    the remaining importance, and otherwise 'selected'. ``attribution`` is a selected feature's mean
+    absolute Shapley contribution.
+    """
     selection = tree_experiments.select_features(demand.feature_table_build(spark, data_dir), settings=settings)
     return selection.publish(scratch_folder(spark, "reports"))
 
 
 def tree_shapley_attribution(spark: SparkSession, data_dir: str, settings: TreeSettings = DEFAULTS) -> DataFrame:
-    """The selected features by their mean absolute Shapley contribution to the model that was refitted on them."""
+    """The selected features by their mean absolute Shapley contribution to the model that was refitted on them.
+
+    Contributions are exact, in orders per month, and taken over all training rows of the kept categories.
+    Without such a category there is no model and no row.
+    """
     features = demand.feature_table_build(spark, data_dir)
     return tree_experiments.select_features(features, settings=settings).attribution()
 

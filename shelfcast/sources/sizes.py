@@ -2,7 +2,11 @@
 
 from __future__ import annotations
 
+from contextlib import suppress
+
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 # Inputs up to this many bytes may be broadcast, and cannot overload a task.
 SMALL_INPUT_SETTING = "spark.shelfcast.smallInputBytes"
@@ -11,6 +15,12 @@ SMALL_INPUT_BYTES = 10 * 1024 * 1024
 # This much Parquet keeps a core busy for about a second once its rows are joined to all their columns.
 BYTES_PER_BUSY_TASK = 256 * 1024
 
+# A sample stands for about this much of a table. It is drawn from files of at least SAMPLED_FILES_BYTES in
+# all, and from at least one file in MAX_FILE_STRIDE, so that it also notices a key whose rows lie together.
+SAMPLE_BYTES = 4 * 1024 * 1024
+SAMPLED_FILES_BYTES = 64 * 1024**3
+MAX_FILE_STRIDE = 32
+
 
 def input_bytes(frame: DataFrame) -> int:
     """The size of the files and tables that a frame is computed from. Unknown sizes count as huge."""
@@ -29,3 +39,14 @@ def spread_if_small(frame: DataFrame, *row_id: str) -> DataFrame:
         return frame
     tasks = min(input_bytes(frame) // BYTES_PER_BUSY_TASK, frame.sparkSession.sparkContext.defaultParallelism)
     return frame.repartition(tasks, *row_id) if tasks > 1 else frame
+
+
+def sample_of(table: DataFrame, columns: list[str]) -> DataFrame:
+    """Enough rows to tell how a table's keys are distributed. Of a huge table, most files are not even opened."""
+    size = max(input_bytes(table), 1)
+    if (stride := min(size // SAMPLED_FILES_BYTES, MAX_FILE_STRIDE)) > 1:
+        # Only rows that come straight from files know their file.
+        with suppress(AnalysisException):
+            file = table.metadataColumn("_metadata")["file_path"]
+            table, size = table.where(F.pmod(F.xxhash64(file), F.lit(stride)) == 0), size // stride
+    return table.select(columns).sample(min(1.0, max(SAMPLE_BYTES / size, 1e-6)), seed=0)

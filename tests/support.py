@@ -40,11 +40,11 @@ def stop_before_sealing(monkeypatch, part_of_path):
 
 
 def run_queries(spark, data_dir, names, **arguments):
-    """Run queries side by side. Each future gives a query's column names and rows, or raises its error."""
+    """Run queries side by side. Each future gives a query's column types and rows, or raises its error."""
 
     def run(name):
         result = QUERIES[name](spark, data_dir, **arguments)
-        return result.columns, result.collect()
+        return result.dtypes, result.collect()
 
     with ThreadPoolExecutor(6) as pool:
         return {name: pool.submit(run, name) for name in reversed(list(names))}

@@ -1,4 +1,7 @@
-"""Every query that has plain SQL beside it gives that SQL's rows."""
+"""Every query returns its documented columns, and the rows of the plain SQL beside it if there is any."""
+
+import re
+from pathlib import Path
 
 import pytest
 
@@ -8,15 +11,16 @@ from tests.support import LARGE_TABLE_PLANS, assert_same_rows, configured, run_q
 WITH_SQL = [name for name in QUERIES if has_sql(name)]
 
 
-def selected(request, test):
-    """The queries for which pytest will run the test, so that ``-k`` spares the others."""
-    return [item.callspec.params["name"] for item in request.session.items if item.function is test]
+def selected(request, *tests):
+    """The queries for which pytest will run these tests, so that ``-k`` spares the others."""
+    names = {item.callspec.params["name"] for item in request.session.items if item.function in tests}
+    return [name for name in QUERIES if name in names]
 
 
 def assert_matches_sql(name, run, data_dir):
-    columns, rows = run.result()
+    types, rows = run.result()
     expected_columns, expected_rows = run_sql(data_dir, equivalent_sql(name))
-    assert columns == expected_columns
+    assert [column for column, _ in types] == expected_columns
     assert_same_rows(rows, expected_rows)
 
 
@@ -33,7 +37,7 @@ def on_odd_rows(request, spark, broken_shop):
 
 @pytest.fixture(scope="module")
 def on_nothing(request, spark, empty_shop):
-    return run_queries(spark, empty_shop, selected(request, test_empty_tables))
+    return run_queries(spark, empty_shop, selected(request, test_empty_tables, test_documented_columns))
 
 
 @pytest.mark.parametrize("name", WITH_SQL)
@@ -66,3 +70,11 @@ def test_empty_tables(name, on_nothing, empty_shop):
     else:
         _, rows = on_nothing[name].result()
         assert len(rows) == ROWS_WITHOUT_DATA.get(name, 0)
+
+
+@pytest.mark.parametrize("name", QUERIES)
+def test_documented_columns(name, on_nothing):
+    manual = (Path(__file__).parents[1] / "docs" / "queries.md").read_text(encoding="utf-8")
+    listed = re.search(rf"### {name}\n(?:.*\n)*?((?:    .*\n)+)", manual)[1]
+    types, _ = on_nothing[name].result()
+    assert ", ".join(map(" ".join, types)) == " ".join(listed.split())

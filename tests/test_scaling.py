@@ -12,7 +12,7 @@ from shelfcast.queries.catalogue import QUERIES, equivalent_sql
 from shelfcast.queries.inputs import sold_items
 from shelfcast.sources.parquet import read_drop_table, read_table
 from shelfcast.sources.schemas import ITEMS, ORDERS, TABLES
-from shelfcast.sources.sizes import SMALL_INPUT_SETTING, input_bytes, is_small
+from shelfcast.sources.sizes import SMALL_INPUT_SETTING, input_bytes, is_small, sample_of
 from tests.support import LARGE_TABLE_PLANS, assert_same_rows, configured, physical_plan, rows_of, run_sql
 
 N_ROWS = 24_000
@@ -24,7 +24,11 @@ def skewed(spark, nothing_is_small):
     key = "CASE WHEN id % 3 = 0 THEN '1' WHEN id % 6 = 1 THEN NULL ELSE string(id % 2000) END AS key"
     lookup = spark.range(1500).selectExpr("string(id) AS key", "id * 2 AS found")
     with configured(spark, {"spark.sql.adaptive.enabled": "false"}):
-        yield spark.range(N_ROWS).selectExpr("id", key), lookup
+        yield spark.range(N_ROWS, numPartitions=64).selectExpr("id", key), lookup
+
+
+def largest_task(joined):
+    return max(count for _, count in joined.groupBy(F.spark_partition_id()).agg(F.count("*")).collect())
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
@@ -36,16 +40,30 @@ def test_salting_changes_no_row(skewed, how):
 
 def test_hot_and_null_keys_are_spread_over_all_tasks(skewed):
     rows, lookup = skewed
-
-    def largest_task(joined):
-        return max(count for _, count in joined.groupBy(F.spark_partition_id()).agg(F.count("*")).collect())
-
     hot = HotKeys(rows, ["key"], ["id"])
     assert hot.shares["key"] == pytest.approx({"1": 1 / 3, None: 1 / 6}, abs=0.01)
     assert largest_task(rows.join(lookup, "key", "left")) > N_ROWS / 3
     assert largest_task(hot.join(rows, lookup, "key", "left")) < 1.5 * N_ROWS / 8
 
 
+def test_exact_copies_are_spread_too(skewed):
+    rows, lookup = skewed
+    copies = rows.drop("id")
+    joined = HotKeys(copies, ["key"]).join(copies, lookup, "key", "left")
+    assert largest_task(joined) < 1.5 * N_ROWS / 8
+    assert_same_rows(rows_of(joined), rows_of(copies.join(lookup, "key", "left")))
+
+
+def test_hot_keys_of_a_huge_table_are_found_in_some_of_its_files(spark, skewed, tmp_path, monkeypatch):
+    rows, _ = skewed
+    rows.write.parquet(f"{tmp_path}/rows")
+    stored = spark.read.parquet(f"{tmp_path}/rows").where("id >= 0").withColumn("more", F.lit(1))
+    monkeypatch.setattr("shelfcast.sources.sizes.SAMPLED_FILES_BYTES", input_bytes(stored) // 4)
+    assert 0 < sample_of(stored, ["key"]).count() < 0.6 * N_ROWS
+    for table in (stored, stored.union(stored)):
+        assert HotKeys(table, ["key"]).shares["key"] == pytest.approx({"1": 1 / 3, None: 1 / 6}, abs=0.01)
+
+
 def test_copies_of_a_flooding_payment_are_all_made(spark, nothing_is_small, shop, monkeypatch):
     monkeypatch.setattr(master, "COPIES_PER_BLOCK", 7)
     joined = QUERIES["master_join"](spark, shop)
