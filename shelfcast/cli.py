@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import inspect
 import logging
-from argparse import ArgumentParser, Namespace
+from argparse import ArgumentParser, ArgumentTypeError, Namespace
 from collections.abc import Callable, Sequence
 from datetime import date
 
@@ -14,17 +14,21 @@ from shelfcast.plans import end_to_end, follow_ups
 from shelfcast.plans.exploration import explore_extract
 from shelfcast.queries.catalogue import QUERIES
 from shelfcast.session import build_session
-from shelfcast.settings import Cuts, ExperimentSettings, Refit, TreeSettings
+from shelfcast.settings import Cuts, ExperimentSettings, Refit, SettingsError, TreeSettings
 
 SHOWN_ROWS = 20
 
 
 def main(arguments: Sequence[str] | None = None) -> int:
     """Run a command and return the exit status."""
-    options = _parser().parse_args(arguments)
+    parser = _parser()
+    options = parser.parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger(__package__).setLevel(logging.INFO)
-    return options.command(options) or 0
+    try:
+        return options.command(options) or 0
+    except (FileNotFoundError, SettingsError) as mistake:
+        parser.exit(2, f"{parser.prog}: error: {mistake}\n")
 
 
 def _run(options: Namespace) -> int:
@@ -87,7 +91,14 @@ def _list(_: Namespace) -> None:
 
 
 def _session(options: Namespace) -> SparkSession:
-    return build_session(options.master, dict(setting.split("=", 1) for setting in options.conf))
+    return build_session(options.master, dict(options.conf))
+
+
+def _setting(text: str) -> tuple[str, str]:
+    name, equals, value = text.partition("=")
+    if not equals:
+        raise ArgumentTypeError(f"{text!r} is not of the form NAME=VALUE")
+    return name, value
 
 
 def _show(result: DataFrame) -> None:
@@ -97,7 +108,9 @@ def _show(result: DataFrame) -> None:
 def _parser() -> ArgumentParser:
     parser = ArgumentParser(prog="shelfcast", description="Monthly demand analytics for marketplaces.")
     parser.add_argument("--master", help="the Spark master, unless spark-submit sets it")
-    parser.add_argument("--conf", action="append", default=[], metavar="NAME=VALUE", help="a Spark setting")
+    parser.add_argument(
+        "--conf", type=_setting, action="append", default=[], metavar="NAME=VALUE", help="overrides any Spark setting"
+    )
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
 
     def command(name: str, job: Callable[[Namespace], int | None], **folders: str) -> ArgumentParser:

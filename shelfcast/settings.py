@@ -16,6 +16,10 @@ NAIVE, ARIMA = "naive", "arima"
 TOLERANCE = 1e-9
 
 
+class SettingsError(ValueError):
+    """Parameters that contradict each other."""
+
+
 class Order(NamedTuple):
     """An ARIMA order: autoregressive terms, differences and moving-average terms."""
 
@@ -41,7 +45,7 @@ class Cuts:
 
     def __post_init__(self) -> None:
         if self.val_end < self.train_end:
-            raise ValueError(f"val_end {self.val_end} lies before train_end {self.train_end}")
+            raise SettingsError(f"val_end {self.val_end} lies before train_end {self.train_end}")
 
 
 @dataclass(frozen=True)

@@ -6,10 +6,10 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
+from shelfcast.sources.drops import numbered
 
-def drain(
-    stream: DataFrame, handle: Callable[[DataFrame, int], None], checkpoint_dir: str, output_mode: str = "append"
-) -> None:
+
+def drain(stream: DataFrame, handle: Callable[[DataFrame, int], None], checkpoint_dir: str) -> None:
     """Hand every new batch and its number to ``handle``, then stop. A batch that failed is handed over again."""
-    writer = stream.writeStream.outputMode(output_mode).option("checkpointLocation", checkpoint_dir)
-    writer.foreachBatch(handle).trigger(availableNow=True).start().awaitTermination()
+    writer = stream.writeStream.foreachBatch(lambda batch, number: handle(numbered(batch), number))
+    writer.option("checkpointLocation", checkpoint_dir).trigger(availableNow=True).start().awaitTermination()

@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from shelfcast.operators import arrivals
 from shelfcast.operators.cleaning import clean_orders
-from shelfcast.operators.rows import stack
 from shelfcast.plans.demand_refresh import DEMAND_KEY_SCHEMA, pending_gains
 from shelfcast.plans.monthly_drops import append_unseen
 from shelfcast.sources.drops import DropFolder
@@ -37,6 +36,5 @@ def follow_demand(drops: DropFolder, products: DataFrame, state_dir: str) -> Dat
         for label, gains in pending_gains(seen, demand, products):
             demand.add(gains.drop("drop_month"), label)
 
-    both = stack(drops.stream(name).withColumn("table_name", F.lit(name)) for name in (ORDERS, ITEMS))
-    drain(both, update, f"{state_dir}/checkpoint")
+    drain(drops.stream(ORDERS, ITEMS), update, f"{state_dir}/checkpoint")
     return demand.read()

@@ -142,3 +142,18 @@ def test_queries_can_be_listed_and_stored(spark, shop, tmp_path, capsys):
     assert [line.split()[0] for line in capsys.readouterr().out.splitlines()] == list(QUERIES)
     assert main(["query", "order_totals", "--input", shop, "--output", f"{tmp_path}/totals"]) == 0
     assert_same_rows(rows_of(spark.read.parquet(f"{tmp_path}/totals")), expected(shop, "order_totals"))
+
+
+@pytest.mark.parametrize(
+    "options, message",
+    [
+        ([], "lacks category_translation.csv"),
+        (["--mode", "monthly"], "there is no drop folder"),
+        (["--val-end", "2017-01-01"], "lies before train_end"),
+    ],
+)
+def test_mistakes_end_with_one_line_that_names_them(spark, tmp_path, capsys, options, message):
+    with pytest.raises(SystemExit, match="2"):
+        main(["run", "--input", f"{tmp_path}/misspelt", "--output", str(tmp_path), *options])
+    (line,) = capsys.readouterr().err.splitlines()
+    assert message in line
