@@ -86,7 +86,7 @@ def clean_orders(orders: DataFrame) -> DataFrame:
 
 
 def _without_orders(children: DataFrame, removed: DataFrame) -> DataFrame:
-    """Drop the rows of removed orders. Rows of unknown orders stay, for the reference check to find."""
+    """Drop the rows of removed orders. Rows of unknown orders stay, to be found as orphans."""
     return HotKeys(children, ["order_id"]).join(children, removed, "order_id", "left_anti").select(children.columns)
 
 

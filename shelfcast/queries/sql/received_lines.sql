@@ -32,12 +32,12 @@ WITH RECURSIVE children AS (
     SELECT 'shop_orders' AS table_name, order_id, 0 AS position FROM clean_orders
     UNION SELECT 'order_items', order_id, order_item_id FROM clean_order_items
     UNION SELECT 'order_payments', order_id, payment_sequential FROM clean_payments
-), judged AS (
+), checked AS (
     SELECT table_name, drop_month, line_id, order_id, position, product_id, removed,
         NOT (removed OR sound IS TRUE AND (has_order OR list_has_any(order_drops, loaded))) AS orphan,
         drop_month IN (SELECT unnest(loaded) FROM progress) AS accepted
     FROM supplied JOIN progress USING (turn)
 )
-SELECT judged.*, accepted AND NOT removed AND stored.order_id IS NULL AND row_number() OVER arrival = 1 AS appended
-FROM judged LEFT JOIN stored USING (table_name, order_id, position)
+SELECT checked.*, accepted AND NOT removed AND stored.order_id IS NULL AND row_number() OVER arrival = 1 AS appended
+FROM checked LEFT JOIN stored USING (table_name, order_id, position)
 WINDOW arrival AS (PARTITION BY table_name, order_id, position, accepted, removed ORDER BY drop_month, line_id)

@@ -125,6 +125,12 @@ def with_broken_references(rows):
     return {name: table + broken.get(name, []) for name, table in rows.items()}
 
 
+def with_purchases_between(rows, first_month, last_month):
+    """Shorten the first export's calendar; months are written like '2018-01'."""
+    orders = [order for order in rows["shop_orders"] if order[3] and first_month <= f"{order[3]:%Y-%m}" <= last_month]
+    return {**rows, "shop_orders": orders}
+
+
 def write(rows, folder):
     """Write a data folder; tables that ``rows`` lacks are empty."""
     schemas = {name: table.schema for name, table in TABLES.items()}

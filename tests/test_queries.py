@@ -6,6 +6,7 @@ from pathlib import Path
 import pytest
 
 from shelfcast.queries.catalogue import QUERIES, equivalent_sql, has_sql
+from tests import odd_shop
 from tests.support import LARGE_TABLE_PLANS, assert_same_rows, configured, run_queries, run_sql
 
 WITH_SQL = [name for name in QUERIES if has_sql(name)]
@@ -50,6 +51,33 @@ def test_odd_and_skewed_rows_with_large_table_plans(name, on_odd_rows, broken_sh
     assert_matches_sql(name, on_odd_rows[name], broken_shop)
 
 
+@pytest.mark.parametrize(
+    "first_month, last_month",
+    [
+        pytest.param("2018-05", "2018-08", id="rules reach before the start"),
+        pytest.param("2017-08", "2018-08", id="history only for the backtest"),
+        pytest.param("2017-03", "2018-03", id="no backtest"),
+        pytest.param("2018-06", "2018-08", id="no validation"),
+    ],
+)
+def test_short_calendars(spark, tmp_path, first_month, last_month):
+    data_dir = odd_shop.write(odd_shop.with_purchases_between(odd_shop.tables(), first_month, last_month), tmp_path)
+    names = ["naive_contribution", "best_naive_rule", "product_naive_forecast", "ar_rolling_forecast"]
+    runs = run_queries(spark, data_dir, [*names, "seller_model_selection", "model_registry"])
+    _, registry = runs.pop("model_registry").result()
+    for name, run in runs.items():
+        assert_matches_sql(name, run, data_dir)
+    _, rules = runs["best_naive_rule"].result()
+    expected = {rule.category: rule.selection_score for rule in rules}
+    assert {model.category: model.naive_score for model in registry} == pytest.approx(expected)
+
+
+def test_the_extract_can_be_limited_to_some_categories(spark, shop):
+    _, lines = run_sql(shop, equivalent_sql("delivered_orders_extract"))
+    extract = QUERIES["delivered_orders_extract"](spark, shop, categories=["outros", "toys"])
+    assert_same_rows(extract.collect(), [line for line in lines if line[-1] in ("outros", "toys")])
+
+
 # The queries without SQL that have a row per column, feature or run even if there are no sales.
 ROWS_WITHOUT_DATA = {
     "approx_column_cardinality": 52,

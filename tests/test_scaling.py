@@ -80,7 +80,7 @@ def test_a_small_batch_does_not_shuffle_the_stored_history(spark, shop):
         assert_same_rows(rows_of(new), expected)
 
 
-def test_size_is_judged_by_inputs_not_by_estimates_of_filters(spark, shop):
+def test_size_goes_by_inputs_not_by_estimates_of_filters(spark, shop):
     items = read_table(spark, shop, ITEMS)
     assert is_small(items)
     with configured(spark, {SMALL_INPUT_SETTING: "1000"}):
