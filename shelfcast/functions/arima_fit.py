@@ -11,6 +11,8 @@ Arrays have time on the first axis and histories on the second; shorter historie
 
 from __future__ import annotations
 
+from math import isfinite
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column
@@ -45,8 +47,8 @@ def _fit_batch(history: pa.Array, p: pa.Array, d: pa.Array, q: pa.Array, steps:
     histories, horizons = history.to_pylist(), steps.to_pylist()
     rows_by_order = {}
     for row, order in enumerate(zip(p.to_pylist(), d.to_pylist(), q.to_pylist())):
-        values = np.array(histories[row] or [], dtype=float)
-        if None not in order and len(values) > order[0] + order[1] and np.isfinite(values).all():
+        values = histories[row] or []
+        if None not in order and None not in values and len(values) > order[0] + order[1] and isfinite(sum(values)):
             rows_by_order.setdefault(order, []).append(row)
 
     fits = [None] * len(histories)
@@ -55,9 +57,9 @@ def _fit_batch(history: pa.Array, p: pa.Array, d: pa.Array, q: pa.Array, steps:
         for position, row in enumerate(rows):
             padded[-len(histories[row]) :, position] = histories[row]
         fitted = fit_order(padded, *order, steps=max(horizons[row] for row in rows))
-        for row, level, ar, ma, sigma2, forecast in zip(rows, *fitted):
+        for row, level, ar, ma, sigma2, forecast in zip(rows, *[part.tolist() for part in fitted]):
             forecast = forecast[: horizons[row]]
-            if np.isfinite([level, sigma2, *forecast]).all():
+            if all(map(isfinite, [level, sigma2, *forecast])):
                 fits[row] = (None if order[1] else level, ar, ma, sigma2, forecast)
     return pa.array(fits, _FIT_TYPE)
 
@@ -87,16 +89,17 @@ def fit_order(values: np.ndarray, p: int, d: int, q: int, steps: int) -> tuple[n
     # A fit with a unit root has no level of its own; the history's mean stands in.
     pull = 1 - ar.sum(axis=1)
     level = centre + scale * np.divide(intercept, pull, out=np.zeros_like(pull), where=np.abs(pull) > 1e-9)
-    return level, ar, ma, _total(shocks**2) / usable.sum(axis=0) * scale**2, forecast.T.copy()
+    return level, ar, ma, _total(shocks**2) / usable.sum(axis=0) * scale**2, forecast.T
 
 
 def _total(terms):
     """Sum over time strictly in order, so that a fit does not depend on the other rows of its batch."""
-    return np.cumsum(terms, axis=0)[-1]
+    return sum(terms)
 
 
 def _normal_equations(design, target):
-    return _total(design[..., :, None] * design[..., None, :]), _total(design * target[..., None])
+    """X'X and X'y of every history."""
+    return _total(month[:, :, None] * month[:, None, :] for month in design), _total(design * target[..., None])
 
 
 def _regress(design, target):

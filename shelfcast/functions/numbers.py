@@ -36,6 +36,7 @@ def percent(part: Column, whole: Column) -> Column:
 
 
 def cents(amount: Column) -> Column:
+    """An amount as a whole number of cents."""
     return F.rint(amount.cast("double") * CENTS).cast("long")
 
 

@@ -37,4 +37,5 @@ def since_epoch(time: Column) -> Column:
 
 
 def epoch_micros(time: Column) -> Column:
+    """Microseconds since 1970-01-01 00:00:00."""
     return F.call_function("div", since_epoch(time), F.expr("INTERVAL 1 MICROSECOND"))

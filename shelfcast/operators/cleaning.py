@@ -82,6 +82,7 @@ def standardise_orders(orders: DataFrame) -> DataFrame:
 
 
 def clean_orders(orders: DataFrame) -> DataFrame:
+    """Remove contradictory orders first, since that rule looks at the raw status; then standardise the rest."""
     return standardise_orders(orders.where(~is_contradictory()))
 
 
@@ -108,6 +109,7 @@ def review_precedence() -> list[Column]:
 
 
 def clean_reviews(reviews: DataFrame, removed_orders: DataFrame) -> DataFrame:
+    """One row per review id, chosen only after the reviews of removed orders are gone."""
     return first_per_key(_without_orders(reviews, removed_orders), ["review_id"], review_precedence())
 
 

@@ -114,6 +114,7 @@ class Contest:
 
     @cached_property
     def ranking(self) -> DataFrame:
+        """The searched orders that are valid, ranked within each series."""
         return arima.rank_orders(self.scores.where(self._is_searched))
 
     @cached_property
@@ -140,6 +141,7 @@ class Contest:
 
     @cached_property
     def selected_predictions(self) -> DataFrame:
+        """The predictions behind ``selection``."""
         runs = self._runs.join(self.winners, ["category", *MODEL], "left_semi")
         chosen = runs.select(*SCORE_KEY, F.inline("predictions"))
         return chosen.select("category", "year_month", "dataset", *MODEL, "actual", "prediction")

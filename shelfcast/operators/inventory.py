@@ -26,6 +26,7 @@ def impact_detail(base: DataFrame) -> DataFrame:
 
 
 def impact_summary(detail: DataFrame) -> DataFrame:
+    """Each category's overstock, stockout and revenue impact over all months of ``impact_detail``."""
     error = F.col("error_units")
     return detail.groupBy(CATEGORY).agg(
         F.avg(error).alias("avg_error_units"),

@@ -33,6 +33,7 @@ def over_time(*within: str) -> WindowSpec:
 
 
 def so_far(*within: str) -> WindowSpec:
+    """A series from its start up to the row's own month."""
     return over_time(*within).rowsBetween(Window.unboundedPreceding, Window.currentRow)
 
 
@@ -164,6 +165,7 @@ def history_steps(series: DataFrame, refit: Refit) -> DataFrame:
 
 
 def to_model_scale(demand: Column, log_scale: Column) -> Column:
+    """Demand as models see it: unchanged, or ln(1 + demand) with negative values as 0."""
     return F.when(~log_scale, demand).when(demand < 0, 0.0).otherwise(F.log1p(demand))
 
 

@@ -62,6 +62,7 @@ class TreeModel:
         self.pipeline.save(path)
 
     def predict(self, rows: DataFrame) -> DataFrame:
+        """Add the unclipped ``prediction`` to rows that have the model's features."""
         return self.pipeline.transform(rows).drop("features")
 
     def split_counts(self) -> dict[str, int]:
@@ -143,6 +144,7 @@ def walk_forward(
 
 
 def overall_metrics(predictions: DataFrame) -> DataFrame:
+    """MAE, RMSE and MAPE of the model and of the baseline, over all predicted rows together."""
     log = predictions.unpivot("actual", ["predicted", "predicted_naive"], "model", "prediction")
     metrics = error_metrics(F.col("actual"), F.col("prediction"))
     log = log.replace({"predicted": "boosted_trees", "predicted_naive": "naive_lag_1"}, subset="model")

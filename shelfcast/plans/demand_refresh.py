@@ -18,6 +18,7 @@ FULL_LOAD = "full-load"
 
 
 def demand_table(warehouse: Warehouse) -> CountTable:
+    """The stored demand of the warehouse's current load."""
     return CountTable(warehouse.spark, warehouse.side_folder("demand"), DEMAND_KEY_SCHEMA, ["demand"])
 
 

@@ -62,6 +62,7 @@ class FeatureSelection:
     model: TreeModel | None
 
     def attribution(self) -> DataFrame:
+        """The selected features by their Shapley contributions to the refitted model."""
         return trees.shapley_importance(self.model, self.training_rows)
 
     def publish(self, report_dir: str) -> DataFrame:

@@ -30,6 +30,7 @@ def removed_orders(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def categorised_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Products with repaired categories; their measures stay as they are."""
     return cleaning.repair_categories(read_table(spark, data_dir, PRODUCTS), read_table(spark, data_dir, TRANSLATION))
 
 
@@ -79,6 +80,7 @@ def drop_folder(spark: SparkSession, data_dir: str) -> DropFolder:
 
 
 def warehouse_of(spark: SparkSession, tables: Mapping[str, DataFrame]) -> Warehouse:
+    """A new warehouse in the scratch folder that holds these tables."""
     warehouse = Warehouse(spark, scratch_folder(spark, "warehouse"))
     warehouse.load(tables)
     return warehouse

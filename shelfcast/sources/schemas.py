@@ -75,6 +75,7 @@ class Table:
 
     @property
     def drop_schema(self) -> T.StructType:
+        """The arrival columns, then the table's own as monthly drops deliver them."""
         sent = [T.StructField(name, TEXT if name in self.sent_as_text else kind) for name, kind in self.types.items()]
         return T.StructType(_ARRIVAL_FIELDS + sent)
 
