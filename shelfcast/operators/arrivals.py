@@ -84,7 +84,9 @@ def mark_orphans(name: str, received: Tables, cleaned: Tables, stored: Tables) -
     than the row's own. Checking a drop again after later drops have been loaded gives the same answer.
     """
     relations = relations_of(name)
-    hot = HotKeys(received[name], [relation.column for relation in relations], ARRIVAL)
+    # The received rows are cheaper to look at, and cleaning changes no reference but a product's category.
+    references = cleaned[name] if name == PRODUCTS else received[name]
+    hot = HotKeys(references, [relation.column for relation in relations], ARRIVAL)
     in_time = F.coalesce(F.col("known_since") <= F.col("drop_month").outer(), F.lit(True))
     rows, broken = cleaned[name], []
     for relation in relations:

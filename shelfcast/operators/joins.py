@@ -73,7 +73,7 @@ class HotKeys:
         return hot
 
     def join(self, rows: DataFrame, lookup: DataFrame, key: str, how: str = "inner") -> DataFrame:
-        """Join rows that stem from the table to a lookup: inner, left, left_semi or left_anti."""
+        """Join rows whose keys stem unchanged from the table to a lookup: inner, left, left_semi or left_anti."""
         rows, lookup, on = self._spread(rows, lookup, key)
         return rows.join(lookup, on, how).drop(_SALT)
 

@@ -1,17 +1,20 @@
 """What keeps the jobs fast on large, skewed tables: balanced joins, checked broadcasts and narrow scans."""
 
 import re
+from datetime import date
 
 import pytest
 from pyspark.sql import functions as F
 
 from shelfcast.operators import arrivals, master
+from shelfcast.operators.cleaning import clean_translation
 from shelfcast.operators.demand import counted
 from shelfcast.operators.joins import HotKeys
 from shelfcast.queries.catalogue import QUERIES, equivalent_sql
 from shelfcast.queries.inputs import sold_items
+from shelfcast.session import small_frame
 from shelfcast.sources.parquet import read_drop_table, read_table
-from shelfcast.sources.schemas import ITEMS, ORDERS, TABLES
+from shelfcast.sources.schemas import ITEMS, ORDERS, PRODUCTS, TABLES, TRANSLATION
 from shelfcast.sources.sizes import SMALL_INPUT_SETTING, input_bytes, is_small, sample_of
 from tests.support import LARGE_TABLE_PLANS, assert_same_rows, configured, physical_plan, rows_of, run_sql
 
@@ -80,6 +83,23 @@ def test_a_small_batch_does_not_shuffle_the_stored_history(spark, shop):
         assert_same_rows(rows_of(new), expected)
 
 
+def test_a_small_batch_finds_the_parent_of_a_repaired_key_in_a_large_table(spark, shop):
+    stored = {TRANSLATION: clean_translation(read_table(spark, shop, TRANSLATION))}
+    product = (1, date(2018, 9, 1), "new", "not translated", *[None] * 7)
+    received = {
+        ORDERS: small_frame(spark, [], TABLES[ORDERS].drop_schema),
+        PRODUCTS: small_frame(spark, [product], TABLES[PRODUCTS].drop_schema),
+    }
+    with configured(spark, {SMALL_INPUT_SETTING: str(input_bytes(received[PRODUCTS]))}):
+        (marked,) = arrivals.mark_orphans(PRODUCTS, received, arrivals.clean_drops(received, stored), stored).collect()
+    assert (marked.product_category_name, marked.orphan) == ("outros", False)
+
+
+def test_salting_copies_keeps_the_scan_narrow(spark, nothing_is_small, shop):
+    plan = physical_plan(QUERIES["clean_payments"](spark, shop).select("order_id"))
+    assert "SPARK_PARTITION_ID" in plan and "payment_value" not in plan
+
+
 def test_size_goes_by_inputs_not_by_estimates_of_filters(spark, shop):
     items = read_table(spark, shop, ITEMS)
     assert is_small(items)
