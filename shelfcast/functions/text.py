@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -10,8 +12,8 @@ WHITE_SPACE = (
     "\t\n\v\f\r \x85\xa0\u1680\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a"
     "\u2028\u2029\u202f\u205f\u3000"
 )
-# What upstream exports write for a missing value.
-MISSING_TEXTS = ("nan", "None", "")
+# What upstream exports write for a missing value, besides empty text.
+MISSING_TEXTS = ("nan", "None")
 
 _WORD_CHARACTERS = r"\p{L}\p{N}"
 # Words of Latin letters and digits between spaces, for which ``initcap`` is right.
@@ -30,12 +32,20 @@ def label(column: str) -> Column:
 
 def strip_to_null(column: str) -> Column:
     """Strip the text, and make it null if what remains stands for a missing value."""
-    return F.expr(
-        f"""CASE
-            WHEN {_is_stripped(column)} AND `{column}` NOT IN {MISSING_TEXTS} THEN `{column}`
-            WHEN {_stripped(column)} NOT IN {MISSING_TEXTS} THEN {_stripped(column)}
-        END"""
-    )
+    return F.expr(_stripped_or_null(column))
+
+
+def strip_all_to_null(columns: Sequence[str]) -> Column:
+    """``strip_to_null`` of many columns, as an array. One expression each would be more code than the JVM compiles."""
+    texts = ", ".join(f"`{column}`" for column in columns)
+    return F.expr(f"transform(array({texts}), text -> {_stripped_or_null('text')})")
+
+
+def _stripped_or_null(column: str) -> str:
+    return f"""CASE
+        WHEN {_is_stripped(column)} AND `{column}` NOT IN {MISSING_TEXTS} THEN `{column}`
+        WHEN {_stripped(column)} NOT IN {(*MISSING_TEXTS, "")} THEN {_stripped(column)}
+    END"""
 
 
 def _is_stripped(column: str) -> str:

@@ -112,7 +112,7 @@ def master_rows(tables: Tables) -> DataFrame:
     return rows.withColumn(COPIES, F.explode(F.sequence(F.lit(1), COPIES))).select(MASTER.columns)
 
 
-def standardise_text(rows: DataFrame, columns: Iterable[str] = TEXT_COLUMNS) -> DataFrame:
+def standardise_text(rows: DataFrame, columns: Iterable[str]) -> DataFrame:
     """Strip those of the columns that the rows have, and make the texts that stand for a missing value null."""
     present = set(rows.columns)
     return rows.withColumns({name: strip_to_null(name) for name in columns if name in present})

@@ -35,7 +35,8 @@ def test_strip_removes_all_unicode_white_space_and_nothing_else(check):
 
 def test_only_the_exact_words_for_missing_become_null(check):
     cases = {" nan\n": None, "None": None, "\xa0": None, None: None, "NaN": "NaN", "none ": "none", "NULL": "NULL"}
-    check(text.strip_to_null("x"), "x string", cases)
+    check(text.strip_to_null("x"), "x string", {**cases, "": None})
+    check(text.strip_all_to_null(["x"])[0], "x string", {**cases, "": None})
 
 
 def test_title_case_starts_a_word_after_any_other_character(check):
