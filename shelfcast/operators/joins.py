@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Sequence
-from functools import cached_property
+from functools import cached_property, reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -22,7 +22,10 @@ MIN_HOT_SHARE = 0.001
 # A hot key is cut into this many pieces for each shuffle partition that it would fill.
 SALTS_PER_PARTITION = 32
 
-_SALT = "_salt"
+# A Bloom filter has at most this many 64-bit words. With five million keys, it lets 1 to 2 % of the others pass.
+BLOOM_WORDS = 1 << 20
+
+_SALT, _WORD, _BITS = "_salt", "_bloom_word", "_bloom_bits"
 
 
 def broadcast_if_small(lookup: DataFrame, bounded_by: DataFrame | None = None) -> DataFrame:
@@ -36,10 +39,29 @@ def measured(lookup: DataFrame) -> DataFrame:
 
 
 def narrowed(lookup: DataFrame, rows: DataFrame, key: Sequence[str]) -> DataFrame:
-    """If a few rows are to meet a large lookup, pick their partners while scanning it instead of shuffling it all."""
-    if is_small(lookup) or not is_small(rows):
+    """Pick the partners of some rows while scanning a large lookup, so that the rest of it is not shuffled.
+
+    Every partner is kept, and some other rows may be: the real join has to follow.
+    """
+    if is_small(lookup):
         return lookup
-    return lookup.join(F.broadcast(rows.select(*key).distinct()), list(key), "left_semi")
+    if is_small(rows):
+        return lookup.join(F.broadcast(rows.select(*key).distinct()), list(key), "left_semi")
+    return bloom_filtered(lookup, rows, key)
+
+
+def bloom_filtered(lookup: DataFrame, rows: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The lookup's rows whose key may occur among the rows. The key must have the same types in both.
+
+    Each key sets three bits in one of ``BLOOM_WORDS`` words, which bounds the broadcast for any number of keys.
+    """
+    code = F.xxhash64(*key)
+    word = F.shiftrightunsigned(code, 18) % BLOOM_WORDS
+    one = F.lit(1).cast("bigint")
+    bits = [F.call_function("shiftleft", one, F.shiftright(code, at).bitwiseAND(63).cast("int")) for at in (0, 6, 12)]
+    mask = reduce(lambda left, right: left.bitwiseOR(right), bits)
+    words = rows.groupBy(word.alias(_WORD)).agg(F.bit_or(mask).alias(_BITS))
+    return lookup.join(F.broadcast(words), (word == F.col(_WORD)) & (mask.bitwiseAND(F.col(_BITS)) == mask), "left_semi")
 
 
 class HotKeys:

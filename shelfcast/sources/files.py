@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+from uuid import uuid4
+
 from pyspark.sql import SparkSession
 
 
@@ -31,6 +35,15 @@ class Folder:
         self._system.mkdirs(self._as_path(self / name))
         return self / name
 
+    @contextmanager
+    def temporary(self) -> Iterator[str]:
+        """Make a new folder in this one, and remove it with all that it holds when the block ends."""
+        path = self.make(f"temporary-{uuid4().hex}")
+        try:
+            yield path
+        finally:
+            self._system.delete(self._as_path(path), True)
+
     def touch(self, name: str) -> None:
         """Create an empty file; it is an error if it exists."""
         self._system.create(self._as_path(self / name), False).close()

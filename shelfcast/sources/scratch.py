@@ -23,9 +23,14 @@ def shared_folder(spark: SparkSession) -> str:
     return folder.rstrip("/")
 
 
+def application_folder(spark: SparkSession) -> str:
+    """This application's part of the shared folder."""
+    return f"{shared_folder(spark)}/shelfcast-{spark.sparkContext.applicationId}"
+
+
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """A path in the shared folder that nothing has used yet."""
-    return f"{shared_folder(spark)}/shelfcast-{spark.sparkContext.applicationId}/{purpose}-{uuid4().hex}"
+    return f"{application_folder(spark)}/{purpose}-{uuid4().hex}"
 
 
 def checkpoint(frame: DataFrame) -> DataFrame:
@@ -34,9 +39,9 @@ def checkpoint(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
-def stage(frame: DataFrame) -> DataFrame:
+def stage(frame: DataFrame, folder: str | None = None) -> DataFrame:
     """Compute a large result once, as Parquet: readers can prune its columns and joins know its true size."""
     spark = frame.sparkSession
-    path = scratch_folder(spark, "stage")
+    path = f"{folder or application_folder(spark)}/stage-{uuid4().hex}"
     frame.write.parquet(path)
     return spark.read.schema(frame.schema).parquet(path)
