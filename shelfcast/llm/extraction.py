@@ -43,10 +43,10 @@ def extract_main_text(pages: DataFrame, n_seed_pages: int = 8, constant_share: f
     hosted, hosts = pages.where("host <> ''"), HotKeys(pages, ["host"])
     with workspace(pages.sparkSession) as store:
         wrappers = store(_induce_wrappers(hosted, n_seed_pages))
-        aligned = hosts.join(hosted, wrappers.hint("shuffle_hash"), "host").select("host", "html", "wrapper")
+        aligned = hosts.join(hosted, wrappers, "host").select("host", "html", "wrapper")
         contents = store(aligned.mapInArrow(_slot_contents, "host string, contents array<bigint>").distinct())
         sites = stage(wrappers.join(_constants(contents, constant_share), "host"))
-    rows = hosts.join(pages, sites.hint("shuffle_hash"), "host", "left")
+    rows = hosts.join(pages, sites, "host", "left")
     text = F.arrow_udf(_main_texts, "string")("html", "wrapper", "constants")
     return rows.select("page_id", "url", text.alias("text")).withColumn("n_chars", F.length("text").cast("bigint"))
 

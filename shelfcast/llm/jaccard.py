@@ -74,8 +74,7 @@ def drop_near_copies(docs: DataFrame, similarity: Similarity = Similarity()) ->
     Of rows that share an id, one stays: one with the greatest text, by which the document was judged.
     """
     copies = jaccard_components(docs, similarity).where("component_id <> doc_id").select("doc_id")
-    copies = broadcast_if_small(copies.hint("shuffle_hash"))
-    kept = docs.join(copies, docs["doc_id"] == copies["doc_id"], "left_anti")
+    kept = docs.join(broadcast_if_small(copies), docs["doc_id"] == copies["doc_id"], "left_anti")
     return kept if has_unique_ids(docs) else one_row_per_id(kept)
 
 

@@ -85,11 +85,12 @@ class Ragged:
         return cls(offsets_of(pc.list_value_length(lists).fill_null(0).to_numpy()), lists.flatten().to_numpy())
 
     @classmethod
-    def of_bytes(cls, strings: pa.Array) -> Ragged:
-        """The bytes of Arrow strings or binaries; null is empty."""
+    def of_bytes(cls, strings: pa.Array, kind: type = np.uint8) -> Ragged:
+        """The bytes of Arrow strings or binaries, read as numbers of some kind; null is empty."""
         strings = strings.cast(pa.large_binary()).fill_null(b"")
         offsets = np.frombuffer(strings.buffers()[1], np.int64)[strings.offset :][: len(strings) + 1]
-        return cls(offsets - offsets[0], np.frombuffer(strings.buffers()[2], np.uint8)[offsets[0] : offsets[-1]])
+        values = np.frombuffer(strings.buffers()[2], np.uint8)[offsets[0] : offsets[-1]].view(kind)
+        return cls((offsets - offsets[0]) // values.itemsize, values)
 
     def to_lists(self, nulls: pa.Array | None = None) -> pa.Array:
         return pa.ListArray.from_arrays(pa.array(self.offsets, pa.int32()), self.values, mask=nulls)

@@ -9,16 +9,19 @@ import numpy as np
 from shelfcast.llm.kernels.arrays import Ragged
 
 BATCH_ROWS = 256
+# Even a feature that says nothing by itself keeps this scale, since it may say something in a pair.
+MIN_SCALE = 0.25
 
 
 @dataclass(frozen=True)
 class Training:
-    """``sparsity`` is a lasso penalty on each term's weight and on its factors, per square root of the examples."""
+    """Both penalties are divided by the square root of the number of examples, as chance patterns shrink with it."""
 
     n_factors: int = 4
-    steps: int = 2000
+    steps: int = 1000
     learning_rate: float = 0.05
-    sparsity: float = 0.05
+    weight_lasso: float = 0.04
+    factor_ridge: float = 0.05
     seed: int = 0
 
 
@@ -32,27 +35,32 @@ class FactorizationMachine:
 
     @classmethod
     def fit(cls, present: np.ndarray, labels: np.ndarray, training: Training) -> FactorizationMachine:
-        """Minimise the penalised log loss by Adam with proximal steps. ``present`` has a row of flags per example."""
-        random = np.random.default_rng(training.seed)
-        bias = np.log([(labels.sum() + 0.5) / (len(labels) - labels.sum() + 1.0)])
+        """Minimise the penalised log loss over examples that are rows of 0 and 1, with true or false labels.
+
+        A feature enters scaled by its log odds ratio (Wang and Manning, "Baselines and Bigrams", 2012). That makes
+        rare, telling terms cheap to use, and chance patterns among common ones costly.
+        """
+        random, n_positive, n_negative = np.random.default_rng(training.seed), labels.sum(), (~labels).sum()
+        bias = np.log([[(n_positive + 0.5) / (n_negative + 1.0)]])
         weights = np.zeros((present.shape[1], 1), np.float32)
         factors = random.normal(0, 0.02, (present.shape[1], training.n_factors)).astype(np.float32)
         if not present.size:
             return cls(bias.item(), weights[:, 0], factors)
-        penalty = training.sparsity / np.sqrt(len(labels))
-        optimisers = [_Adam(bias.reshape(1, 1), 0.0), _Adam(weights, penalty), _Adam(factors, 0.0)]
+        scales = np.abs(_log_odds(present[labels], present) - _log_odds(present[~labels], present))
+        scales = np.maximum(scales, MIN_SCALE).astype(np.float32)
+        lasso, ridge = (penalty / len(labels) ** 0.5 for penalty in (training.weight_lasso, training.factor_ridge))
+        optimisers = [_Adam(bias), _Adam(weights, lasso), _Adam(factors)]
         for step in range(training.steps):
             rows = random.integers(len(labels), size=BATCH_ROWS)
-            batch = present[rows].astype(np.float32)
-            pooled = batch @ factors
-            pairs = (np.square(pooled) - batch @ np.square(factors)).sum(axis=1, keepdims=True) / 2
+            batch = present[rows] * scales
+            pooled, own = batch @ factors, scales[:, None] * factors
+            pairs = (np.square(pooled) - batch @ (own * factors)).sum(axis=1, keepdims=True) / 2
             errors = ((_sigmoid(bias + batch @ weights + pairs) - labels[rows, None]) / BATCH_ROWS).astype(np.float32)
-            by_feature = batch.T @ errors
-            gradients = [errors.sum(keepdims=True), by_feature, batch.T @ (errors * pooled) - by_feature * factors]
-            gradients[2] += RIDGE * penalty * factors
-            for optimiser, gradient in zip(optimisers, gradients):
+            by_weight = batch.T @ errors
+            by_factor = batch.T @ (errors * pooled) - by_weight * own + ridge * factors
+            for optimiser, gradient in zip(optimisers, (errors.sum(keepdims=True), by_weight, by_factor)):
                 optimiser.descend(gradient, training.learning_rate * (1 - step / training.steps))
-        return cls(bias.item(), weights[:, 0], factors)
+        return cls(bias.item(), scales * weights[:, 0], scales[:, None] * factors)
 
     def probabilities(self, features: Ragged) -> np.ndarray:
         """For rows of distinct feature numbers. Squaring a sum gives all pairs in linear time."""
@@ -61,14 +69,11 @@ class FactorizationMachine:
         return _sigmoid(self.bias + singles + np.square(features.holding(factors).sums()).sum(axis=1) / 2)
 
 
-RIDGE = 10
-
-
 class _Adam:
-    """Updates parameters in place, and shrinks them towards zero by a lasso penalty."""
+    """Updates parameters in place by Adam, followed by the proximal step of a lasso penalty."""
 
-    def __init__(self, parameters: np.ndarray, penalty: float):
-        self.parameters, self.penalty, self.steps = parameters, penalty, 0
+    def __init__(self, parameters: np.ndarray, lasso: float = 0.0):
+        self.parameters, self.lasso, self.steps = parameters, lasso, 0
         self.mean, self.square = np.zeros_like(parameters), np.zeros_like(parameters)
 
     def descend(self, gradient: np.ndarray, rate: float) -> None:
@@ -77,7 +82,13 @@ class _Adam:
         self.square += (np.square(gradient) - self.square) / min(self.steps, 200)
         rates = rate / (np.sqrt(self.square) + 1e-6)
         moved = self.parameters - rates * self.mean
-        self.parameters[:] = np.sign(moved) * np.maximum(np.abs(moved) - rates * self.penalty, 0)
+        self.parameters[:] = np.sign(moved) * np.maximum(np.abs(moved) - rates * self.lasso, 0)
+
+
+def _log_odds(group: np.ndarray, everyone: np.ndarray) -> np.ndarray:
+    """Of each feature in a group of examples, smoothed by the group's share of one example with it and one without."""
+    count, prior = group.sum(axis=0), len(group) / len(everyone)
+    return np.log((count + prior) / (len(group) - count + prior))
 
 
 def _sigmoid(log_odds: np.ndarray) -> np.ndarray:

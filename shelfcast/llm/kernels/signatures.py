@@ -37,8 +37,8 @@ class Signer:
         return Ragged.of_matrix(mix(signatures).astype("<u2")).to_binaries()
 
     def sketches(self, texts: pa.Array) -> pa.Array:
-        """The ``size`` and ``digest`` of each text's set, and a hash of each of its signature's ``bands``."""
+        """The ``size`` and ``digest`` of each text's set, and as ``keys`` a hash of each band of its signature."""
         sets = shingle_sets(texts, self.shingle_words)
         bands = mix(self.signatures(sets)).reshape(len(sets), *self.band_shape).sum(axis=2)
-        fields = {"size": sets.sizes, "digest": set_digests(sets), "bands": Ragged.of_matrix(bands).to_lists()}
+        fields = {"size": sets.sizes, "digest": set_digests(sets), "keys": Ragged.of_matrix(bands).to_binaries()}
         return pa.record_batch(fields).to_struct_array()

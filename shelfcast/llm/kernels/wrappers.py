@@ -102,7 +102,7 @@ def article_of(element: Element) -> Element:
         # Headlines and paragraphs beside the child show that the article is larger.
         rest = [block for child in element.elements() if child is not best for block in child.blocks()]
         headline_beside = any(block.tag == "h1" for block in [*rest, *element.own_blocks()])
-        prose_beside = any(child.tag in PROSE for child in element.children)
+        prose_beside = any(child.tag in PROSE for child in element.children) or bool(element.tag and element.own_blocks())
         if marked:
             rivals = sum(map(_length, marked))
             is_article = _has_headline(best) and not any(_has_headline(child) for child in marked if child is not best)

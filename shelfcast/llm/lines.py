@@ -21,15 +21,13 @@ from shelfcast.llm.frames import as_text, attach, let, texts_by_id, workspace
 from shelfcast.llm.kernels.arrays import Ragged, changes, mix, ranges, slices
 from shelfcast.llm.kernels.edits import EditThreshold, segment_keys, within_threshold
 from shelfcast.llm.kernels.texts import LARGE_CHUNK_BYTES, chunked, code_points
-from shelfcast.llm.packets import Packets, buckets_for, lots
+from shelfcast.llm.packets import shared_keys
 from shelfcast.operators.joins import bloom_filtered
 from shelfcast.sources.scratch import stage
 
 # A task verifies about this many pairs at a time.
 PAIRS_AT_ONCE = 1 << 15
 
-KEYS = Packets(key=np.int64, item=np.int64, is_shared=np.bool_)
-
 
 def drop_repeated_lines(docs: DataFrame, threshold: EditThreshold = EditThreshold()) -> DataFrame:
     """All rows and columns, with ``text`` rid of its ``repeated_lines``, and their numbers ``n_exact`` and ``n_near``.
@@ -64,7 +62,7 @@ def repeated_lines(docs: DataFrame, threshold: EditThreshold = EditThreshold())
         texts = texts_by_id(docs).withColumn("text_hash", F.xxhash64("text"))
         lines = store(_marked_copies(texts.mapInArrow(partial(_describe_lines, threshold), _LINES_SCHEMA)))
         originals = lines.where("NOT is_copy")
-        postings = store(_shared_keys(originals).join(originals.select("item", "size", *place), "item"))
+        postings = store(shared_keys(originals).join(originals.select("item", "size", *place), "item"))
         suspects = _with_text(postings.select("item", *place).distinct(), bloom_filtered(texts, postings, ["doc_id"]))
         members = assign_cells(postings.select("key", "item", "size"), store).join(suspects, "item")
         near = map_cells(members, partial(_later_matches, threshold), "doc_id bigint, text_hash bigint, position int")
@@ -119,29 +117,6 @@ def _marked_copies(lines: DataFrame) -> DataFrame:
     return marked.withColumns({"keys": F.when(~F.col("is_copy"), F.col("keys")), "item": F.monotonically_increasing_id()})
 
 
-def _shared_keys(lines: DataFrame) -> DataFrame:
-    """The pairs of ``key`` and ``item`` whose key more than one line has."""
-    n_buckets = buckets_for(lines.agg(F.sum(F.shiftright(F.length("keys"), 3))).first()[0])
-
-    def post(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            packed = Ragged.of_bytes(batch["keys"])
-            keys, items = packed.values.view(np.int64), np.repeat(batch["item"].to_numpy(), packed.sizes // 8)
-            distinct, first, which, counts = np.unique(keys, return_index=True, return_inverse=True, return_counts=True)
-            # One holder in the batch takes a key to its bucket. The others know that it is shared, and go anywhere.
-            routes = items.copy()
-            routes[first] = distinct
-            yield KEYS.pack(lots(routes) % n_buckets, keys, items, counts[which] > 1)
-
-    def sift(packets: pa.Table) -> pa.Table:
-        keys, items, is_shared = KEYS.unpack(packets)
-        _, which, counts = np.unique(keys, return_inverse=True, return_counts=True)
-        return pa.table({"key": keys, "item": items}).filter(is_shared | (counts[which] > 1))
-
-    packets = lines.select("item", "keys").mapInArrow(post, KEYS.schema)
-    return packets.groupBy("bucket").applyInArrow(sift, "key bigint, item bigint")
-
-
 def _with_text(places: DataFrame, texts: DataFrame) -> DataFrame:
     """Add the ``line`` that stands at each place. A text is split once for all its places."""
     wanted = places.groupBy("doc_id").agg(F.collect_list(F.struct("item", "position")).alias("wanted"))

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -11,6 +12,7 @@ from shelfcast.llm.cells import Cells, assign_cells
 from shelfcast.llm.frames import as_text, let, text_function, texts_by_id, workspace
 from shelfcast.llm.kernels.arrays import Ragged
 from shelfcast.llm.kernels.signatures import Signer
+from shelfcast.llm.packets import shared_keys
 from shelfcast.llm.similarity import Similarity, equal_sets, linked_classes
 from shelfcast.operators.joins import bloom_filtered
 from shelfcast.sources.scratch import stage
@@ -41,17 +43,17 @@ class MinHash:
         one document with the greatest of their texts, rows without an id are left out, and other columns are ignored.
         An empty table gives an empty result.
         """
-        sketch = text_function(self._signer().sketches, "size bigint, digest binary, bands array<bigint>")
+        sketch = text_function(self._signer().sketches, "size bigint, digest binary, keys binary")
         shingles = text_function(self._signer().shingles, "array<bigint>")
         with workspace(docs.sparkSession) as store:
             texts = texts_by_id(docs)
             sketches = store(texts.select("doc_id", sketch("text").alias("sketch")).select("doc_id", "sketch.*"))
             members = store(equal_sets(sketches.where("size > 0")))
-            originals = members.where("item = doc_id").join(sketches.drop("digest"), "doc_id")
-            cells = store(assign_cells(originals.select("item", "size", F.explode("bands").alias("key")), store))
-            wanted = cells.select(F.col("item").alias("doc_id"))
-            sets = bloom_filtered(texts, wanted, ["doc_id"]).select("doc_id", shingles("text").alias("shingles"))
-            candidates = sets.join(cells.join(originals, "item"), "doc_id")
+            originals = store(members.where("item = doc_id").join(sketches.drop("digest"), "doc_id"))
+            postings = store(shared_keys(originals).join(originals.select("item", "size"), "item"))
+            suspects = bloom_filtered(texts, postings.select(F.col("item").alias("doc_id")), ["doc_id"])
+            sets = suspects.select(F.col("doc_id").alias("item"), shingles("text").alias("shingles"))
+            candidates = assign_cells(postings, store).join(originals, "item").join(sets, "item")
             classes = linked_classes(candidates, members, _bands, self.similarity, store)
             return stage(
                 sketches.join(classes, "doc_id", "left").select(
@@ -77,4 +79,4 @@ def likeness(first: Column, second: Column) -> Column:
 
 
 def _bands(cells: Cells) -> list[Ragged]:
-    return [Ragged.of_lists(cells.rows["bands"])]
+    return [Ragged.of_bytes(cells.rows["keys"], np.int64)]

@@ -7,8 +7,12 @@ number of records, which keeps each bucket small enough for one task.
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Iterator
+
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from shelfcast.llm.kernels.arrays import Ragged, changes, mix, run_offsets, stable_order
 
@@ -41,4 +45,30 @@ class Packets:
         return pa.record_batch({"bucket": buckets[order[offsets[:-1]]], **packed})
 
     def unpack(self, packets: pa.Table) -> list[np.ndarray]:
-        return [Ragged.of_bytes(packets[name].combine_chunks()).values.view(kind) for name, kind in self.fields.items()]
+        return [Ragged.of_bytes(packets[name].combine_chunks(), kind).values for name, kind in self.fields.items()]
+
+
+KEYS = Packets(key=np.int64, item=np.int64, is_shared=np.bool_)
+
+
+def shared_keys(holders: DataFrame) -> DataFrame:
+    """From each ``item`` and the bytes of its 64-bit ``keys``, the pairs of ``key`` and ``item`` whose key recurs."""
+    n_buckets = buckets_for(holders.agg(F.sum(F.shiftright(F.length("keys"), 3))).first()[0])
+
+    def post(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            packed = Ragged.of_bytes(batch["keys"], np.int64)
+            keys, items = packed.values, np.repeat(batch["item"].to_numpy(), packed.sizes)
+            distinct, first, which, counts = np.unique(keys, return_index=True, return_inverse=True, return_counts=True)
+            # One holder in the batch takes a key to its bucket. The others know that it is shared, and go anywhere.
+            routes = items.copy()
+            routes[first] = distinct
+            yield KEYS.pack(lots(routes) % n_buckets, keys, items, counts[which] > 1)
+
+    def sift(packets: pa.Table) -> pa.Table:
+        keys, items, is_shared = KEYS.unpack(packets)
+        _, which, counts = np.unique(keys, return_inverse=True, return_counts=True)
+        return pa.table({"key": keys, "item": items}).filter(is_shared | (counts[which] > 1))
+
+    packets = holders.select("item", "keys").mapInArrow(post, KEYS.schema)
+    return packets.groupBy("bucket").applyInArrow(sift, "key bigint, item bigint")

@@ -73,8 +73,7 @@ class PieceCodec:
         begins_word[normal.starts[normal.sizes > 0]] = True
         word_offsets = run_offsets(begins_word)
         words = Ragged(word_offsets, normal.values).to_binaries().dictionary_encode()
-        distinct = Ragged.of_bytes(words.dictionary)
-        distinct = Ragged(distinct.offsets // 4, distinct.values.view(np.uint32))
+        distinct = Ragged.of_bytes(words.dictionary, np.uint32)
         found = [self._word_ids(distinct.take(rows), search) for rows in slices(distinct.sizes, LATTICE_CHARACTERS)]
         by_word = Ragged.of_lists(pa.chunked_array(found, pa.list_(pa.int32())).combine_chunks().take(words.indices))
         offsets = by_word.offsets[np.searchsorted(word_offsets, normal.offsets)]
