@@ -52,7 +52,7 @@ def extract_main_text(pages: DataFrame, n_seed_pages: int = 8, constant_share: f
 
 
 def _induce_wrappers(pages: DataFrame, n_seed_pages: int) -> DataFrame:
-    """Each task keeps only its first few pages of a host before the shuffle, so a hot host sends no more than others."""
+    """Each task sends on only its first few pages of a host, so a hot host weighs no more than others."""
     rank = F.row_number().over(Window.partitionBy("host").orderBy("lot"))
     seeds = pages.select("host", "html", F.xxhash64("html").alias("lot")).withColumn("rank", rank)
     seeds = seeds.where(F.col("rank") <= n_seed_pages).sortWithinPartitions("host", "lot")

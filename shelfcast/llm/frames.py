@@ -47,10 +47,9 @@ def has_unique_ids(docs: DataFrame) -> bool:
 
 def one_row_per_id(docs: DataFrame) -> DataFrame:
     """Of the rows that share a non-null ``doc_id``, keep one with the greatest text; a hash of the row breaks ties."""
-    row = F.struct(*[docs[position] for position in range(len(docs.columns))])
-    best = F.max_by(row, F.struct(as_text("text"), F.xxhash64(F.to_json(row))))
-    named = docs.where("doc_id IS NOT NULL").groupBy("doc_id").agg(best.alias("best")).select("best.*")
-    return named.union(docs.where("doc_id IS NULL"))
+    rows = docs.where("doc_id IS NOT NULL").select("doc_id", as_text("text").alias("text"), F.struct("*").alias("row"))
+    best = rows.groupBy("doc_id").agg(F.max_by("row", F.struct("text", F.xxhash64(F.to_json("row")))).alias("row"))
+    return best.select("row.*").union(docs.where("doc_id IS NULL"))
 
 
 def texts_by_id(docs: DataFrame) -> DataFrame:

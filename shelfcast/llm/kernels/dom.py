@@ -29,7 +29,9 @@ ENDED_BY = {
 }
 
 # Elements, and words in a class, id or role, by which markup says that it is not the article.
-FURNITURE_TAGS = set("aside audio button canvas dialog footer form header menu nav object select svg template video".split())
+FURNITURE_TAGS = set(
+    "aside audio button canvas dialog footer form header menu nav object select svg template video".split()
+)
 FURNITURE_WORDS = set(
     "ad ads advert adverts advertisement advertising alert alertdialog banner breadcrumb breadcrumbs comment comments "
     "complementary consent contentinfo cookie cookies copyright dialog footer header masthead menu modal nav navbar "
@@ -167,7 +169,7 @@ def _describe(tag: str, attributes: str) -> tuple[Element, bool]:
     words = [[word.lower() for word in _WORD.findall(name)] for name in names]
     # The id of a heading often repeats its words, whatever they are.
     telling = words if tag not in PROSE or "class" in values or tag == "p" else []
-    is_furniture = any(FURNITURE_WORDS.intersection(name) for name in telling if name and name[0] not in DESCRIBING_WORDS)
+    is_furniture = any(FURNITURE_WORDS.intersection(name) and name[0] not in DESCRIBING_WORDS for name in telling)
     is_hidden = "hidden" in values or "style" in values and bool(_INVISIBLE.search(values["style"]))
     label = ".".join([tag, *sorted("-".join(name) for name in words if name)])
     return Element("main" if values.get("role") == "main" else tag, label, is_furniture), is_hidden

@@ -51,8 +51,8 @@ def segment_keys(lines: Ragged, threshold: EditThreshold) -> tuple[Ragged, np.nd
                     step = floors[rows] // (edits + 1)
                     start = segment * step + shift
                     size = step if after else lengths[rows] - start
-                    is_own = np.full(len(rows), classes_down == shift == 0)
-                    found.append(np.stack([rows, lines.starts[rows] + start, size, 32 * floors[rows] + segment, is_own]))
+                    name, is_own = 32 * floors[rows] + segment, np.full(len(rows), classes_down == shift == 0)
+                    found.append(np.stack([rows, lines.starts[rows] + start, size, name, is_own]))
     spans = np.concatenate(found, axis=1)
     rows, starts, sizes, names, is_own = spans[:, stable_order(spans[0])]
     keys = mix(span_hashes(_narrow(lines.values), starts, sizes) + names)

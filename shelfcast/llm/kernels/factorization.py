@@ -15,13 +15,13 @@ MIN_SCALE = 0.25
 
 @dataclass(frozen=True)
 class Training:
-    """Both penalties are divided by the square root of the number of examples, as chance patterns shrink with it."""
+    """The lasso is divided by the number of examples. Pairs overfit more easily, so the ridge only by its root."""
 
     n_factors: int = 4
     steps: int = 1000
     learning_rate: float = 0.05
-    weight_lasso: float = 0.04
-    factor_ridge: float = 0.05
+    weight_lasso: float = 1.0
+    factor_ridge: float = 0.1
     seed: int = 0
 
 
@@ -48,7 +48,7 @@ class FactorizationMachine:
             return cls(bias.item(), weights[:, 0], factors)
         scales = np.abs(_log_odds(present[labels], present) - _log_odds(present[~labels], present))
         scales = np.maximum(scales, MIN_SCALE).astype(np.float32)
-        lasso, ridge = (penalty / len(labels) ** 0.5 for penalty in (training.weight_lasso, training.factor_ridge))
+        lasso, ridge = training.weight_lasso / len(labels), training.factor_ridge / len(labels) ** 0.5
         optimisers = [_Adam(bias), _Adam(weights, lasso), _Adam(factors)]
         for step in range(training.steps):
             rows = random.integers(len(labels), size=BATCH_ROWS)

@@ -118,7 +118,8 @@ class MergeGrammar:
             spans_both = (across < in_left) & (across <= in_right)
             weights[rows[spans_both]] = np.inf
             going = ~spans_both & (np.minimum(in_left, in_right) < NEVER)
-            rows, left, right = rows[going], (left + (in_left <= in_right))[going], (right + (in_right < in_left))[going]
+            left, right = left + (in_left <= in_right), right + (in_right < in_left)
+            rows, left, right = rows[going], left[going], right[going]
         return weights
 
 
@@ -181,8 +182,8 @@ class Search:
 
         Every path passes the points that no arc spans. They cut the lattice into parts, which are relaxed side by side.
         """
-        spanning = np.bincount(lattice.firsts, minlength=n_characters) - np.bincount(lattice.lasts, minlength=n_characters)
-        part_lasts = np.flatnonzero(np.cumsum(spanning) == 0)
+        begun, ended = (np.bincount(ends, minlength=n_characters) for ends in (lattice.firsts, lattice.lasts))
+        part_lasts = np.flatnonzero(np.cumsum(begun - ended) == 0)
         depths = ranges(0, np.diff(part_lasts, prepend=-1))[lattice.firsts]
         order = stable_order(depths)
         lasts, pieces = lattice.lasts[order], lattice.pieces[order]

@@ -96,21 +96,30 @@ def _length(element: Element) -> int:
 
 def article_of(element: Element) -> Element:
     """The smallest element that holds the article: where the markup says so, or else the bulk of the text."""
-    while element.tag != "article" and (children := [child for child in element.elements() if child.tag not in PROSE]):
-        marked = [child for child in children if any(below.tag in ("article", "main") for below in child.descendants())]
-        best = max(marked or children, key=lambda child: (bool(marked) and _has_headline(child), _length(child)))
-        # Headlines and paragraphs beside the child show that the article is larger.
-        rest = [block for child in element.elements() if child is not best for block in child.blocks()]
-        headline_beside = any(block.tag == "h1" for block in [*rest, *element.own_blocks()])
-        prose_beside = any(child.tag in PROSE for child in element.children) or bool(element.tag and element.own_blocks())
-        if marked:
-            rivals = sum(map(_length, marked))
-            is_article = _has_headline(best) and not any(_has_headline(child) for child in marked if child is not best)
-            is_article |= _length(best) >= max(MIN_ARTICLE_SHARE * rivals, (1 - MIN_ARTICLE_SHARE) * _length(element))
-            is_article &= not (element.tag == "main" and headline_beside and not _has_headline(best))
-        else:
-            is_article = _length(best) >= MIN_ARTICLE_SHARE * _length(element) and not headline_beside and not prose_beside
-        if not is_article:
-            break
-        element = best
-    return element
+    containers = [child for child in element.elements() if child.tag not in PROSE]
+    if element.tag == "article" or not containers:
+        return element
+    marked = [child for child in containers if any(below.tag in ("article", "main") for below in child.descendants())]
+    child = _marked_article(element, marked) if marked else _bulk(element, containers)
+    return element if child is None else article_of(child)
+
+
+def _marked_article(element: Element, marked: list[Element]) -> Element | None:
+    """The only marked child with a headline, or else one that dwarfs the other marked ones and is no mere teaser."""
+    titled, longest = list(filter(_has_headline, marked)), max(marked, key=_length)
+    if len(titled) == 1:
+        return titled[0]
+    if element.tag == "main" and not titled and _has_headline(element):
+        return None
+    least = max(MIN_ARTICLE_SHARE * sum(map(_length, marked)), (1 - MIN_ARTICLE_SHARE) * _length(element))
+    return longest if _length(longest) >= least else None
+
+
+def _bulk(element: Element, containers: list[Element]) -> Element | None:
+    """The child with nearly all the text, unless a headline or prose beside it shows that the article is larger."""
+    longest = max(containers, key=_length)
+    beside = [child for child in element.elements() if child is not longest]
+    has_prose = any(child.tag in PROSE for child in element.children) or element.tag and element.own_blocks()
+    if has_prose or any(map(_has_headline, beside)):
+        return None
+    return longest if _length(longest) >= MIN_ARTICLE_SHARE * _length(element) else None

@@ -27,7 +27,10 @@ MAX_LANGUAGES = 500
 
 @dataclass(frozen=True)
 class LanguageProfiles:
-    """``ranks[l, g]`` is the place of the hashed n-gram ``grams[g]`` in language ``l``, or -1. So is ``ranks[l, -1]``."""
+    """``ranks[l, g]`` is the place of the hashed n-gram ``grams[g]`` in the profile of language ``l``, or -1.
+
+    One more column, all -1, stands for every other n-gram.
+    """
 
     languages: list[str]
     grams: np.ndarray

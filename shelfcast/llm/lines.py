@@ -110,11 +110,12 @@ def _describe_lines(threshold: EditThreshold, batches: Iterable[pa.RecordBatch])
 
 
 def _marked_copies(lines: DataFrame) -> DataFrame:
-    """Mark all but the first of equal lines, and number the lines. Of a hot line, one row per chunk meets the others."""
+    """Number the lines, and mark all but the first of equal ones. Only one copy per chunk meets the others."""
     apart = F.when(F.col("is_copy"), F.col("doc_id"))
     rank = F.row_number().over(Window.partitionBy("digest", apart).orderBy("doc_id", "position"))
     marked = lines.withColumn("is_copy", F.col("is_copy") | (rank > 1)).drop("digest")
-    return marked.withColumns({"keys": F.when(~F.col("is_copy"), F.col("keys")), "item": F.monotonically_increasing_id()})
+    keys = F.when(~F.col("is_copy"), F.col("keys"))
+    return marked.withColumns({"keys": keys, "item": F.monotonically_increasing_id()})
 
 
 def _with_text(places: DataFrame, texts: DataFrame) -> DataFrame:
@@ -145,7 +146,7 @@ def _later_matches(threshold: EditThreshold, cells: Cells) -> pa.RecordBatch:
 
 
 def _candidate_pairs(lines: Ragged, cells: Cells, threshold: EditThreshold) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Pairs of a line and one on the other side of its cell, a segment of which it holds; a bounded number at a time."""
+    """Pairs of a line and one across its cell, a segment of which it holds; a bounded number at a time."""
     keys, is_own = segment_keys(lines, threshold)
     holders = keys.owners()
     own_side = 2 * np.repeat(cells.offsets[:-1], np.diff(cells.offsets)) + cells["opposite"]

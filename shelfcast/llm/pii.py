@@ -120,7 +120,10 @@ def _in_band(value: Column, *bounds: int) -> Column:
 
 
 def _digits_after(digits: Column, n_kept: int) -> Column:
-    return F.transform(digits, lambda digit, at: F.when(at < n_kept, ranged(digit, digit, 1)).otherwise(ranged(digit, 0, 10)))
+    def read(digit: Column, at: Column) -> Column:
+        return F.when(at < n_kept, ranged(digit, digit, 1)).otherwise(ranged(digit, 0, 10))
+
+    return F.transform(digits, read)
 
 
 def _card_payload(value: Column) -> Column:
@@ -129,15 +132,21 @@ def _card_payload(value: Column) -> Column:
 
 def _with_check_digit(value: Column, payload: Column) -> Column:
     """Luhn's rule: from the right, every other digit counts as the digit sum of its double."""
-    terms = F.transform(F.reverse(payload), lambda digit, at: F.when((at % 2 == 0) & (digit < 9), 2 * digit % 9).otherwise(digit))
-    total = F.aggregate(terms, F.lit(0), lambda total, term: total + term)
+
+    def weighted(digit: Column, at: Column) -> Column:
+        return F.when((at % 2 == 0) & (digit < 9), 2 * digit % 9).otherwise(digit)
+
+    total = F.aggregate(F.transform(F.reverse(payload), weighted), F.lit(0), lambda total, term: total + term)
     return _with_digits(value, F.concat(payload, F.array(F.pmod(-total, F.lit(10)))))
 
 
 def _read_north_american(value: Column) -> Column:
     """Area code and exchange keep a first digit from 2 to 9."""
-    digits = F.slice(_numbers(value), -10, 10)
-    return F.transform(digits, lambda digit, at: F.when(at.isin(0, 3), _in_band(digit, 0, 2, 10)).otherwise(ranged(digit, 0, 10)))
+
+    def read(digit: Column, at: Column) -> Column:
+        return F.when(at.isin(0, 3), _in_band(digit, 0, 2, 10)).otherwise(ranged(digit, 0, 10))
+
+    return F.transform(F.slice(_numbers(value), -10, 10), read)
 
 
 def _write_north_american(value: Column, digits: Column) -> Column:
@@ -162,8 +171,8 @@ def _read_mailbox(value: Column) -> Column:
     """Letters stay letters, digits stay digits, and other signs stay as they are."""
 
     def in_class(code: Column) -> Column:
-        letter = F.when(code >= ord("a"), ranged(code, ord("a"), 26))
-        return letter.when(code.between(ord("0"), ord("9")), ranged(code, ord("0"), 10)).otherwise(ranged(code, code, 1))
+        letter, digit, sign = ranged(code, ord("a"), 26), ranged(code, ord("0"), 10), ranged(code, code, 1)
+        return F.when(code >= ord("a"), letter).when(code.between(ord("0"), ord("9")), digit).otherwise(sign)
 
     return F.transform(_mailbox(F.lower(value)), lambda character: in_class(F.ascii(character)))
 

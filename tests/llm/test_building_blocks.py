@@ -56,7 +56,7 @@ def test_a_key_with_a_third_of_the_rows_is_spread_over_the_tasks(spark, nothing_
 
 def test_items_with_a_common_key_meet_in_exactly_one_small_cell(spark, as_if_huge):
     pick = random.Random(0)
-    keys = {item: {pick.randrange(400), pick.randrange(400), -1 if item % 3 == 0 else 500 + item} for item in range(300)}
+    keys = {item: {*pick.sample(range(400), 2), -1 if item % 3 == 0 else 500 + item} for item in range(300)}
     postings = [(key, item, 1) for item in keys for key in keys[item]]
     with workspace(spark) as store:
         rows = assign_cells(small_frame(spark, postings, "key bigint, item bigint, size bigint"), store).collect()

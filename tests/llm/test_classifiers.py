@@ -44,7 +44,8 @@ def labels(spark, rows):
 
 
 def test_the_longest_rule_decides_and_otherwise_the_model(spark):
-    places = {"{}-casino.invalid/a": 1, "{}.invalid/jackpot": 1, "{}-library.invalid/a": 0, "{}.invalid/news": 0, "{}.invalid": 0}
+    places = {"{}-casino.invalid/a": 1, "{}.invalid/jackpot": 1}
+    places |= {"{}-library.invalid/a": 0, "{}.invalid/news": 0, "{}.invalid": 0}
     examples = [(f"http://{place.format(name)}", places[place]) for place in places for name in nonsense(8, 0).split()]
     url_filter = UrlFilter.fit(labelled_urls(spark, [*examples, (None, 0), ("http://x", None)]).coalesce(1))
     pages = with_clashes(small_frame(spark, zip([*URLS] * 2), "url string"), "host", "rule", "probability", "page")
@@ -92,7 +93,8 @@ def test_languages_of_odd_rows(spark):
     assert [row.lang_pred for row in rows] == ["und"] * 3 + ["el"] * 2 + ["en"] * 2 and rows[0].score == 0
     assert profiles.identify(docs.limit(0)).isEmpty()
     assert profiles.identify(spark.sql("SELECT string(X'746865FF') AS text")).first().lang_pred == "en"
-    assert set(LanguageProfiles.fit(examples.limit(0)).identify(docs).select("lang_pred", "score").collect()) == {("und", 0)}
+    untrained = LanguageProfiles.fit(examples.limit(0))
+    assert set(untrained.identify(docs).select("lang_pred", "score").collect()) == {("und", 0)}
 
 
 def test_held_out_toxicity(spark, data_root):
@@ -108,14 +110,15 @@ def test_pairs_of_terms_are_learned_that_no_sum_of_weights_can_tell(spark):
     pick, filler = random.Random(0), nonsense(40, "filler").split()
     examples = [(" ".join([pair, *pick.sample(filler, 6)]), toxic) for pair, toxic in [*pairs.items()] * 150]
     docs = documents(spark, [text for text, _ in examples])
-    model = ToxicityModel.fit(docs, labels(spark, [(doc_id, toxic) for doc_id, (_, toxic) in enumerate(examples[:500])]))
+    model = ToxicityModel.fit(docs, labels(spark, enumerate(toxic for _, toxic in examples[:500])))
     assert [row.predicted for row in model.score(docs).collect()[500:]] == [toxic for _, toxic in examples[500:]]
 
 
 def test_toxicity_of_odd_rows(spark):
     texts = [nonsense(9, seed) + " nincompoop" * (seed % 3 == 0) for seed in range(90)]
     known = [*((seed, int(seed % 3 == 0)) for seed in range(90)), (0, 0), (1, None), (None, 1), (999, 1), (90, 0)]
-    model = ToxicityModel.fit(with_clashes(documents(spark, [*texts, None, (1, texts[1])]), "toxic"), labels(spark, known), 25)
+    examples = with_clashes(documents(spark, [*texts, None, (1, texts[1])]), "toxic")
+    model = ToxicityModel.fit(examples, labels(spark, known), max_examples_per_class=25)
     docs = with_clashes(documents(spark, [None, "", "Nincompoop!", "Nincompoop!", "zzz " * 200_000 + "nincompoop"]))
     rows = model.score(docs).collect()
     assert [row.predicted for row in rows] == [0, 0, 1, 1, 1] and 0 < rows[0].score == rows[1].score

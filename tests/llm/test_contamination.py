@@ -17,13 +17,14 @@ TEMPLATE = (
 QUESTION = TEMPLATE.format("Anna", 3, "km", 12, "Anna", "Ben", 5, 12, "Anna")
 SHORT = "what colour has the evening sky"
 NUMBERS = "Continue 2 4 8 16 32 64 128 256 512 1024 2048 4096 8192"
-BENCHMARK = [(1, QUESTION), (1, QUESTION), (2, SHORT), (3, SHORT), (4, NUMBERS), (5, None), (6, ""), (7, "the old market")]
+BENCHMARK = [(1, QUESTION), (1, QUESTION), (2, SHORT), (3, SHORT), (4, NUMBERS)]
+BENCHMARK += [(5, None), (6, ""), (7, "the old market")]
 FILLER = nonsense(30, "filler")
 
 # Each case with its text, the items in it, and whether they have other values.
 CASES = {
     "as it is": (f"{FILLER} {QUESTION} {FILLER}", [1], False),
-    "other values": (TEMPLATE.format("Émile", "two", "miles", "1,200", "Émile", "Zoe", 7.5, "1,200", "Émile"), [1], True),
+    "other values": (TEMPLATE.format("Éva", "two", "miles", "1,200", "Éva", "Zoe", 7.5, "1,200", "Éva"), [1], True),
     "upper case": (QUESTION.upper(), [1], False),
     "other punctuation": (re.sub(r"\W+", ",\n", QUESTION.lower()), [1], False),
     "with an insertion": (QUESTION.replace("at the gate", "at the big green gate"), [1], False),
@@ -59,7 +60,8 @@ def test_case(verdicts, case):
 
 
 def test_coverage_is_the_share_of_the_item_s_tokens(verdicts):
-    assert [verdicts[list(CASES).index(case)][0].coverage for case in ("other values", "a long part")] == [1, 15 / len(QUESTION.split())]
+    coverages = [verdicts[list(CASES).index(case)][0].coverage for case in ("other values", "a long part")]
+    assert coverages == [1, 15 / len(QUESTION.split())]
 
 
 def test_repeated_rows_without_an_id_are_judged_each(verdicts):

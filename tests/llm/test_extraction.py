@@ -29,10 +29,19 @@ SINGLE_PAGES = {
         f"<div><a href=/>Home</a> | <a href=/a>About</a></div><div><h1>Title</h1><div>{STORY}</div></div><div>Hi</div>",
         f"Title {STORY}",
     ),
-    "a form around all": (f"<body class=sidebar><form><h1>Title</h1><p>{STORY}<button>Go</button></form>", f"Title {STORY}"),
-    "references and spaces": ("<p> a&amp;b&#x20AC;\n\t&lt;p&gt;&nbsp;c<b>d</b>e<br>f </p><p></p><p>1 < 2", "a&b€ <p> cde f 1 < 2"),
+    "a form around all": (
+        f"<body class=sidebar><form><h1>Title</h1><p>{STORY}<button>Go</button></form>",
+        f"Title {STORY}",
+    ),
+    "references and spaces": (
+        "<p> a&amp;b&#x20AC;\n\t&lt;p&gt;&nbsp;c<b>d</b>e<br>f </p><p></p><p>1 < 2",
+        "a&b€ <p> cde f 1 < 2",
+    ),
     "scripts and comments": ('<title>T</title><script>a="</p>"</script><!-- <p>x --><p title="a>b">y<style>p{}', "y"),
-    "lists and tables": ("<article><ul><li>a<li><a href=/>b</a></ul><table><tr><td>c<td>d<tr><td>e</table>f", "a b c d e f"),
+    "lists and tables": (
+        "<article><ul><li>a<li><a href=/>b</a></ul><table><tr><td>c<td>d<tr><td>e</table>f",
+        "a b c d e f",
+    ),
     "only a menu": ("<nav>Home</nav>", ""),
     "deep": ("<div>a" * 5000 + "<nav>b</nav>", " ".join("a" * 5000)),
     "wide": ("<article>" + "<div>a</div>" * 5000, " ".join("a" * 5000)),
@@ -87,7 +96,8 @@ def test_sample_pages_give_their_article_elements(spark, data_root):
     def article(page):
         return " ".join(html.unescape(re.sub("<[^>]*>", " ", re.search("(?s)<article>.*</article>", page)[0])).split())
 
-    expected = {row.page_id: article(row.html) for row in read_corpus_table(spark, f"{data_root}/sf0.01", "pages").collect()}
+    sample = read_corpus_table(spark, f"{data_root}/sf0.01", "pages").collect()
+    expected = {row.page_id: article(row.html) for row in sample}
     assert {row.page_id: row.text for row in page_texts(spark, f"{data_root}/sf0.01").collect()} == expected
 
 

@@ -61,7 +61,8 @@ def test_a_line_goes_if_any_earlier_line_matches_it(spark, as_if_huge):
 
 def test_odd_rows(spark):
     long, other = nonsense(20_000, "long"), nonsense(20_000, "other")
-    rows = [(1, long), (2, long[:-9] + "X" + long[-9:]), (3, long[:-9] + other[:9]), (4, None), (5, ""), (6, "\n \n \n")]
+    rows = [(1, long), (2, long[:-9] + "X" + long[-9:]), (3, long[:-9] + other[:9])]
+    rows += [(4, None), (5, ""), (6, "\n \n \n")]
     rows += [(7, "b\nb\nc"), (7, "b\nb\nc"), (7, "a\na"), (None, "c"), (8, "c\nd\r\nd")]
     docs = with_clashes(documents(spark, rows), "n_near", "text_hash")
     found = drop_repeated_lines(docs)

@@ -14,7 +14,15 @@ from shelfcast.llm.kernels.overlap import similar_pairs
 from shelfcast.llm.minhash import MinHash, likeness
 from shelfcast.llm.similarity import Similarity
 from shelfcast.session import small_frame
-from tests.llm.support import all_links, corpus_with_copies, documents, nonsense, shingles, smallest_reachable, with_clashes
+from tests.llm.support import (
+    all_links,
+    corpus_with_copies,
+    documents,
+    nonsense,
+    shingles,
+    smallest_reachable,
+    with_clashes,
+)
 from tests.support import rows_of
 
 CORPUS = corpus_with_copies()

@@ -32,14 +32,17 @@ def model_file(path, model_type, adds_prefix=True, squeezes_spaces=False, byte_f
     def field(number, value):
         if isinstance(value, bytes):
             return varint(8 * number + 2) + varint(len(value)) + value
-        return varint(8 * number + 5) + struct.pack("<f", value) if isinstance(value, float) else varint(8 * number) + varint(value)
+        if isinstance(value, float):
+            return varint(8 * number + 5) + struct.pack("<f", value)
+        return varint(8 * number) + varint(value)
 
     pick = random.Random(0)
-    texts = {*"▁abc", "▁▁", *(pick.choice(["", "▁"]) + "".join(pick.choices("abc", k=pick.randint(1, 4))) for _ in range(90))}
+    texts = {pick.choice(["", "▁"]) + "".join(pick.choices("abc", k=pick.randint(1, 4))) for _ in range(90)}
+    texts |= {*"▁abc", "▁▁"}
     scores = {text: float(-pick.randint(1, 9)) if model_type == BPE else -pick.uniform(1, 9) for text in sorted(texts)}
     pieces = [("<unk>", 0.0, UNKNOWN), ("<s>", 0.0, CONTROL), *((f"<0x{byte:02X}>", 0.0, BYTE) for byte in range(256))]
     pieces += [(text, score, NORMAL) for text, score in scores.items()]
-    model = b"".join(field(1, field(1, text.encode()) + field(2, score) + field(3, kind)) for text, score, kind in pieces)
+    model = b"".join(field(1, field(1, text.encode()) + field(2, own) + field(3, kind)) for text, own, kind in pieces)
     model += field(2, field(3, model_type) + field(35, byte_fallback))
     path.write_bytes(model + field(3, field(3, adds_prefix) + field(4, squeezes_spaces)))
     return path
@@ -58,7 +61,8 @@ def test_any_text_gets_the_library_s_ids_and_comes_back(library, texts):
 def test_other_models(tmp_path, model_type, adds_prefix, squeezes_spaces):
     path, pick = model_file(tmp_path / "model", model_type, adds_prefix, squeezes_spaces), random.Random(1)
     texts = ["".join(pick.choices("aaabbbccc  é", k=pick.randint(0, 25))) for _ in range(500)]
-    library, found = SentencePieceProcessor(model_file=str(path)), PieceCodec.read(path).ids_of(pa.array(texts)).to_pylist()
+    library = SentencePieceProcessor(model_file=str(path))
+    found = PieceCodec.read(path).ids_of(pa.array(texts)).to_pylist()
     # The same pieces in another order have the same unigram score, and then rounding decides.
     in_order = list if model_type == BPE else sorted
     assert list(map(in_order, found)) == list(map(in_order, library.encode(texts)))
@@ -82,7 +86,8 @@ def test_odd_rows(spark, library):
     encoded = piece_codec().encode(with_clashes(documents(spark, [*texts, (None, None)]), "token_ids", "n_tokens"))
     *rows, null = piece_codec().decode(encoded).collect()
     assert [row.token_ids for row in rows] == library.encode(texts)
-    assert [(row.text, row.round_trips) for row in rows] == [(text.replace("▁", " "), "▁" not in text) for text in texts]
+    assert [row.text for row in rows] == [text.replace("▁", " ") for text in texts]
+    assert [row.round_trips for row in rows] == ["▁" not in text for text in texts]
     assert (null.text, null.token_ids, null.n_tokens, null.round_trips, null.salt) == (None, None, None, None, "mine")
     assert piece_codec().decode(piece_codec().encode(documents(spark, []))).isEmpty()
 

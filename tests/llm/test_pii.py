@@ -24,7 +24,7 @@ VALUES = {
     "date": ["2000-02-29", "29.02.2000", "02/29/2000", "29/02/2000", "February 29, 2000", "29 February 2000"],
 }
 DATE_NOTATIONS = ["%Y-%m-%d", "%d.%m.%Y", "%m/%d/%Y", "%d/%m/%Y", "%B %d, %Y", "%d %B %Y"]
-NOT_PERSONAL = ["4111111111111112", "666-01-0001", "256.1.1.1", "1.2.3.4.5", "1900-02-29", "x4111111111111111", "v 4.0."]
+NOT_PERSONAL = ["4111111111111112", "666-01-0001", "256.1.1.1", "1.2.3.4.5", "1900-02-29", "x4111111111111111", "4.0"]
 
 
 def has_valid_check_digit(number):
@@ -39,7 +39,8 @@ def shape(value):
 @pytest.fixture(scope="module")
 def pseudonyms(spark):
     values = [value for notations in VALUES.values() for value in notations] + NOT_PERSONAL
-    values += ["+44 20 7946 0958", "3782 822463 10005", *(f"1.2.{third}.{last}" for third in (3, 4) for last in range(256))]
+    values += ["+44 20 7946 0958", "3782 822463 10005"]
+    values += [f"1.2.{third}.{last}" for third in (3, 4) for last in range(256)]
     rows = pseudonymise(documents(spark, [f"«{value}», or {value}." for value in values]), KEY).collect()
     return {value: (re.fullmatch(r"«(.*)», or \1\.", row.text)[1], row.pseudonyms) for value, row in zip(values, rows)}
 
