@@ -47,7 +47,8 @@ def shapley_values(leaves: Sequence[Leaf], features: Sequence[str]) -> Column:
                     for bit, (feature, (low, high, _)) in enumerate(leaf.conditions.items())
                 )
                 contributions[list(leaf.conditions)] += table[:, pattern]
-            yield pa.array(contributions.T.tolist(), pa.list_(pa.float64()))
+            offsets = pa.array(np.arange(len(batch) + 1) * len(features), pa.int32())
+            yield pa.ListArray.from_arrays(offsets, contributions.T.ravel())
 
     return F.arrow_udf(explain, "array<double>")(F.array(*features).cast("array<double>"))
 

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from shelfcast.functions.accuracy import percentage_error
 from shelfcast.functions.numbers import percent
 from shelfcast.operators.correlation import correlation_matrix
-from shelfcast.operators.rows import ranked
+from shelfcast.operators.rows import ranked, stack
 from shelfcast.session import small_frame
 from shelfcast.settings import SelectionSettings, TreeSettings
 from shelfcast.sources.schemas import CATEGORY
@@ -52,24 +52,33 @@ def lag_features(demand: DataFrame) -> DataFrame:
     )
 
 
+def category_codes(demand: DataFrame) -> DataFrame:
+    """Each category's number, ``category_enc``, from 0 in the order of the names."""
+    return ranked(demand.select(CATEGORY).distinct(), [CATEGORY]).selectExpr(CATEGORY, "rank - 1 AS category_enc")
+
+
 def feature_table(demand: DataFrame, first_month: date = FIRST_USEFUL_MONTH) -> DataFrame:
     """The category-months from ``first_month`` on that have all twelve features."""
     demand = checkpoint(demand)
-    codes = ranked(demand.select(CATEGORY).distinct(), [CATEGORY])
     month = F.month("year_month")
     rows = lag_features(demand).where(F.col("lag_6").isNotNull() & (F.col("year_month") >= first_month))
-    rows = rows.join(codes, CATEGORY).withColumns(
+    rows = rows.join(category_codes(demand), CATEGORY).withColumns(
         {
             "month_num": month,
             "quarter": F.quarter("year_month"),
             "is_november": (month == 11).cast("int"),
             "month_index": (F.year("year_month") - MONTH_INDEX_YEAR) * 12 + month,
-            "category_enc": F.col("rank") - 1,
         }
     )
     return rows.select(*FEATURE_KEY, "demand", *FEATURES)
 
 
+def features_with_next_month(demand: DataFrame, month: date) -> DataFrame:
+    """The feature table, with a row of null demand in this unobserved month for each category that has all features."""
+    coming = demand.select(CATEGORY).distinct().withColumn("year_month", F.lit(month))
+    return feature_table(stack([demand, coming]))
+
+
 def category_volumes(
     features: DataFrame,
     train_end: date = TreeSettings.train_end,

@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-import math
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from datetime import date
 from functools import cached_property
 
 from pyspark.ml import Estimator, PipelineModel
 from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.regression import GBTRegressor
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -16,16 +16,30 @@ from shelfcast.functions.accuracy import denoised, error_metrics
 from shelfcast.functions.numbers import not_below_zero, or_zero, percent
 from shelfcast.functions.shapley import Condition, Leaf, shapley_values
 from shelfcast.functions.times import shift_month
-from shelfcast.operators.boosting import boost
 from shelfcast.operators.features import FEATURE_KEY, FEATURES
 from shelfcast.operators.rows import ranked, stack
 from shelfcast.session import in_parallel, small_frame
-from shelfcast.settings import SelectionSettings, TreeSettings
+from shelfcast.settings import SelectionSettings, SettingsError, TreeSettings
 from shelfcast.sources.schemas import CATEGORY
 from shelfcast.sources.scratch import checkpoint, scratch_folder
 
-# Boosting runs a job per tree level, so tasks with fewer rows than this would be all overhead.
-ROWS_PER_TASK = 50_000
+# The ring along which values are shuffled is cut into 2**RING_BITS arcs, which are sorted apart.
+RING_BITS = 12
+
+
+def boosted_trees(settings: TreeSettings) -> GBTRegressor:
+    """Gradient boosting for squared error: each tree is fitted to what all trees before it leave unexplained."""
+    return GBTRegressor(
+        maxIter=settings.n_trees,
+        # MLlib fits each tree to the gradient of the squared error, which is twice the residual.
+        stepSize=settings.learning_rate / 2,
+        maxDepth=settings.max_depth,
+        maxBins=settings.max_bins,
+        minInstancesPerNode=settings.min_leaf_rows,
+        subsamplingRate=settings.row_fraction,
+        featureSubsetStrategy=str(float(settings.feature_fraction)),
+        seed=settings.seed,
+    )
 
 
 class TreeModel:
@@ -43,15 +57,16 @@ class TreeModel:
         settings: TreeSettings = TreeSettings(),
         estimator: Estimator | None = None,
     ) -> TreeModel | None:
-        """Train on all given rows; there is no model without rows. ``estimator`` replaces the boosted trees."""
-        n_rows = rows.count()
-        if not n_rows:
+        """Train on all given rows; without rows or features there is no model. ``estimator`` replaces the trees."""
+        if unknown := [feature for feature in features if feature not in rows.columns]:
+            raise SettingsError(f"there is no feature {', '.join(unknown)}")
+        if not features or rows.isEmpty():
             return None
         # A fixed layout of the rows makes the fit repeatable.
-        arranged = rows.repartition(math.ceil(n_rows / ROWS_PER_TASK), *FEATURE_KEY).sortWithinPartitions(*FEATURE_KEY)
+        arranged = rows.repartition(settings.n_partitions, *FEATURE_KEY).sortWithinPartitions(*FEATURE_KEY)
         assembler = VectorAssembler(inputCols=list(features), outputCol="features")
         training = assembler.transform(arranged).select("features", F.col("demand").cast("double").alias("label"))
-        fitted = estimator.copy().fit(checkpoint(training)) if estimator else boost(training, settings)
+        fitted = (estimator.copy() if estimator else boosted_trees(settings)).fit(checkpoint(training))
         return cls(rows.sparkSession, PipelineModel([assembler, fitted]))
 
     @classmethod
@@ -101,17 +116,26 @@ class TreeModel:
         return path
 
 
+def as_orders(prediction: Column) -> Column:
+    """A prediction as it is reported: not negative, and to one decimal."""
+    return F.round(not_below_zero(prediction), 1)
+
+
 def up_to(features: DataFrame, month: date) -> DataFrame:
     return features.where(F.col("year_month") <= month)
 
 
 def fit_up_to_each(
-    features: DataFrame, months: Iterable[date], settings: TreeSettings, estimator: Estimator | None = None
+    features: DataFrame,
+    months: Iterable[date],
+    settings: TreeSettings,
+    estimator: Estimator | None = None,
+    inputs: Sequence[str] = FEATURES,
 ) -> dict[date, TreeModel | None]:
     """For each month, a model of all rows up to it. The fits run side by side."""
 
     def fit(month: date) -> TreeModel | None:
-        return TreeModel.fit(up_to(features, month), FEATURES, settings, estimator)
+        return TreeModel.fit(up_to(features, month), inputs, settings, estimator)
 
     return in_parallel(features.sparkSession, fit, sorted(set(months)))
 
@@ -129,17 +153,20 @@ def predict_months(features: DataFrame, models: Mapping[date, TreeModel | None])
     return stack([nothing, *months]).select(
         *FEATURE_KEY,
         F.col("demand").alias("actual"),
-        F.round(not_below_zero(F.col("prediction")), 1).alias("predicted"),
+        as_orders(F.col("prediction")).alias("predicted"),
         F.col("lag_1").alias("predicted_naive"),
     )
 
 
 def walk_forward(
-    features: DataFrame, settings: TreeSettings = TreeSettings(), estimator: Estimator | None = None
+    features: DataFrame,
+    settings: TreeSettings = TreeSettings(),
+    estimator: Estimator | None = None,
+    inputs: Sequence[str] = FEATURES,
 ) -> DataFrame:
-    """Predict every test month with a model trained anew on the months before it."""
+    """Predict every test month from the ``inputs``, with a model trained anew on the months before it."""
     ends = training_ends(features, settings)
-    models = fit_up_to_each(features, ends.values(), settings, estimator)
+    models = fit_up_to_each(features, ends.values(), settings, estimator, inputs)
     return predict_months(features, {month: models[end] for month, end in ends.items()})
 
 
@@ -156,11 +183,11 @@ def metrics_by_category(predictions: DataFrame) -> DataFrame:
     model, naive = (error_metrics(F.col("actual"), F.col(name))["mape"] for name in ("predicted", "predicted_naive"))
     categories = predictions.groupBy(F.col(CATEGORY).alias("category")).agg(
         F.count("*").alias("n_months"),
-        denoised(model).alias("mape_model"),
+        model.alias("mape_model"),
         naive.alias("mape_naive"),
         (naive - model).alias("improvement_pp"),
     )
-    return ranked(categories, ["mape_model", "category"])
+    return ranked(categories, [denoised("mape_model"), "category"])
 
 
 def split_importance(
@@ -177,8 +204,8 @@ def split_importance(
 def permutation_importance(model: TreeModel | None, rows: DataFrame, seed: int = TreeSettings.seed) -> DataFrame:
     """How much the model's MAE rises when one feature's values are shuffled among the rows.
 
-    For each feature the rows are hashed into rings of bounded size, and every row takes the value of
-    its neighbour in the ring. That is a permutation of all rows without a global sort.
+    For each feature a hash puts all rows on a ring, and every row takes the value of the next one. The
+    last row of an arc takes it from the first of the next arc, so no task has to sort the whole ring.
     """
     if model is None:
         schema = "feature string, n_rows bigint, base_mae double, permuted_mae double, mae_increase double, rank int"
@@ -188,8 +215,12 @@ def permutation_importance(model: TreeModel | None, rows: DataFrame, seed: int =
     trials = trials.select("*", F.posexplode(F.array(*model.features)).alias("position", "value"))
 
     lot = F.xxhash64(F.lit(seed), "position", *FEATURE_KEY)
-    ring = Window.partitionBy("position", F.pmod(lot, F.lit(rows.count() // ROWS_PER_TASK + 1))).orderBy(lot)
-    trials = trials.withColumn("value", F.coalesce(F.lead("value").over(ring), F.first("value").over(ring)))
+    trials = trials.withColumn("arc", F.shiftright(lot, 64 - RING_BITS))
+    ring, in_arc = Window.partitionBy("position").orderBy("arc"), Window.partitionBy("position", "arc").orderBy(lot)
+    arcs = trials.groupBy("position", "arc").agg(F.min_by("value", lot).alias("first"))
+    arcs = arcs.withColumn("following", F.coalesce(F.lead("first").over(ring), F.first("first").over(ring)))
+    trials = trials.join(F.broadcast(arcs), ["position", "arc"])
+    trials = trials.withColumn("value", F.coalesce(F.lead("value").over(in_arc), "following"))
     shuffled = {
         feature: F.when(F.col("position") == position, F.col("value")).otherwise(F.col(feature))
         for position, feature in enumerate(model.features)
@@ -213,7 +244,7 @@ def shapley_importance(model: TreeModel | None, rows: DataFrame) -> DataFrame:
     means = values.groupBy(_feature_at(model, "position"))
     means = means.agg(F.count("*").alias("n_rows"), _exact_mean(F.abs("value")).alias("mean_abs_shapley"))
     share = percent(F.col("mean_abs_shapley"), F.sum("mean_abs_shapley").over(Window.partitionBy()))
-    return ranked(means.withColumn("share_pct", or_zero(denoised(share))), [F.desc("mean_abs_shapley"), "feature"])
+    return ranked(means.withColumn("share_pct", or_zero(share)), [F.desc("mean_abs_shapley"), "feature"])
 
 
 def _feature_at(model: TreeModel, position: str) -> Column:

@@ -1,19 +1,30 @@
-"""The experiments with the boosted-tree model: walk-forward evaluation and feature selection."""
+"""The experiments with the boosted-tree model: walk-forward evaluation, feature selection and forecasts."""
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
+from datetime import date
+from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from shelfcast.functions.times import shift_month
 from shelfcast.operators import trees
-from shelfcast.operators.features import FEATURES, category_volumes, included_rows, redundant_features
+from shelfcast.operators.features import (
+    FEATURES,
+    category_codes,
+    category_volumes,
+    features_with_next_month,
+    included_rows,
+    redundant_features,
+)
 from shelfcast.operators.trees import TreeModel
 from shelfcast.plans.forecasting import parameter_table
 from shelfcast.session import small_frame
 from shelfcast.settings import SelectionSettings, TreeSettings
-from shelfcast.sources.outputs import Output, Reports
+from shelfcast.sources.outputs import Output, Reports, StoredTable
 from shelfcast.sources.schemas import CATEGORY
 from shelfcast.sources.scratch import checkpoint
 
@@ -21,21 +32,30 @@ SELECTED, WEAK, CORRELATED = "selected", "weak", "correlated"
 
 
 def walk_forward_experiment(
-    features: DataFrame, report_dir: str, model_dir: str, settings: TreeSettings = TreeSettings()
+    features: DataFrame,
+    report_dir: str,
+    model_dir: str,
+    settings: TreeSettings = TreeSettings(),
+    inputs: Sequence[str] = FEATURES,
 ) -> DataFrame:
-    """Evaluate month by month, publish the results, and store the final model. Returns the predictions."""
+    """Evaluate month by month, publish the results, and store the final model with its list of ``inputs``.
+
+    Returns the predictions.
+    """
     spark, features = features.sparkSession, checkpoint(features)
     ends = trees.training_ends(features, settings)
-    models = trees.fit_up_to_each(features, [*ends.values(), settings.train_end], settings)
+    models = trees.fit_up_to_each(features, [*ends.values(), settings.train_end], settings, inputs=inputs)
     predictions = checkpoint(trees.predict_months(features, {month: models[end] for month, end in ends.items()}))
 
     final = models[settings.train_end]
     if final:
         with Output(spark, model_dir).publish() as version:
             final.save(f"{version.path}/model")
+    n_categories = features.select(CATEGORY).distinct().count()
+    scope = {"features": ",".join(inputs), "n_features": len(inputs), "n_categories": n_categories}
     Reports(spark, report_dir).replace(
         {
-            "parameters": parameter_table(spark, vars(settings)),
+            "parameters": parameter_table(spark, vars(settings) | scope),
             "metrics": trees.overall_metrics(predictions),
             "metrics_by_category": trees.metrics_by_category(predictions),
             "predictions": predictions,
@@ -46,20 +66,64 @@ def walk_forward_experiment(
 
 
 def load_final_model(spark: SparkSession, model_dir: str) -> TreeModel:
-    """The model that the last finished experiment stored."""
+    """The model that the last finished job stored."""
     return TreeModel.load(spark, f"{Output(spark, model_dir).latest().path}/model")
 
 
+def forecast_next_month(
+    demand: DataFrame, model_dir: str, forecast_dir: str, settings: TreeSettings = TreeSettings()
+) -> DataFrame:
+    """Train on all months, store the model with its category codes, and forecast from the stored model.
+
+    The forecasts, with their features, replace earlier ones for the same month. Without training rows there are none.
+    """
+    spark, demand = demand.sparkSession, checkpoint(demand)
+    month = shift_month(demand.agg(F.max("year_month")).first()[0] or date.min, 1)
+    features = checkpoint(features_with_next_month(demand, month))
+    known, coming = features.where(F.col("year_month") < month), features.where(F.col("year_month") == month)
+    columns = [CATEGORY, F.col("year_month").alias("forecast_month"), *FEATURES]
+    columns.append(F.lit(known.count()).cast("long").alias("n_train_rows"))
+    model = TreeModel.fit(known, FEATURES, settings)
+    if model is None:
+        return coming.limit(0).select(*columns, F.lit(0.0).alias("prediction"))
+    with Output(spark, model_dir).publish() as version:
+        model.save(f"{version.path}/model")
+        category_codes(demand).write.parquet(f"{version.path}/category_codes")
+    forecasts = load_final_model(spark, model_dir).predict(coming)
+    forecasts = forecasts.select(*columns, trees.as_orders(F.col("prediction")).alias("prediction"))
+    return StoredTable(spark, f"{forecast_dir}/{month}").replace(forecasts)
+
+
 @dataclass(frozen=True)
 class FeatureSelection:
     """The categories and features that were kept, and the model refitted on them."""
 
     categories: DataFrame
     rows: DataFrame
-    training_rows: DataFrame
     importance: dict[str, int]
     outcomes: dict[str, str]
-    model: TreeModel | None
+    settings: TreeSettings
+
+    @property
+    def selected(self) -> list[str]:
+        return [feature for feature in FEATURES if self.outcomes[feature] == SELECTED]
+
+    @property
+    def training_rows(self) -> DataFrame:
+        return trees.up_to(self.rows, self.settings.train_end)
+
+    @cached_property
+    def model(self) -> TreeModel | None:
+        return TreeModel.fit(self.training_rows, self.selected, self.settings)
+
+    def evaluate(self, report_dir: str, model_dir: str) -> DataFrame:
+        """The walk-forward experiment on the kept rows and features, with the number and mean of the rows learned."""
+        predictions = walk_forward_experiment(self.rows, report_dir, model_dir, self.settings, self.selected)
+        months = self.rows.groupBy("year_month").agg(F.count("*").alias("n_rows"), F.sum("demand").alias("total"))
+        earlier = Window.orderBy("year_month").rowsBetween(Window.unboundedPreceding, -1)
+        n_rows, total = (F.sum(name).over(earlier) for name in ("n_rows", "total"))
+        learned = months.select("year_month", n_rows.alias("n_train_rows"), (total / n_rows).alias("train_mean"))
+        return predictions.join(learned, "year_month").withColumn("features", F.lit(",".join(sorted(self.selected))))
 
     def attribution(self) -> DataFrame:
         """The selected features by their Shapley contributions to the refitted model."""
@@ -109,7 +173,4 @@ def select_features(
         return WEAK if share < thresholds.min_importance_pct else SELECTED
 
     outcomes = {feature: outcome(feature) for feature in by_importance}
-    selected = [feature for feature in FEATURES if outcomes[feature] == SELECTED]
-    training_rows = trees.up_to(rows, settings.train_end)
-    model = TreeModel.fit(training_rows, selected, settings) if selected else None
-    return FeatureSelection(categories, rows, training_rows, importance, outcomes, model)
+    return FeatureSelection(categories, rows, importance, outcomes, settings)

@@ -69,6 +69,26 @@ def tree_shapley_attribution(spark: SparkSession, data_dir: str, settings: TreeS
     return tree_experiments.select_features(features, settings=settings).attribution()
 
 
+def selected_features_experiment(spark: SparkSession, data_dir: str, settings: TreeSettings = DEFAULTS) -> DataFrame:
+    """The walk-forward experiment on the selected categories and features alone.
+
+    It shows whether the selection was worth it. ``train_mean`` is the mean demand of the rows that a month's
+    model learned from, the forecast of a model without any feature.
+    """
+    selection = tree_experiments.select_features(demand.feature_table_build(spark, data_dir), settings=settings)
+    return selection.evaluate(scratch_folder(spark, "reports"), scratch_folder(spark, "model"))
+
+
+def tree_next_month_forecast(spark: SparkSession, data_dir: str, settings: TreeSettings = DEFAULTS) -> DataFrame:
+    """Each category's demand in the first unobserved month, by a stored tree model of all months.
+
+    A category needs six months with sales, however long ago. The features behind each forecast are returned
+    with it.
+    """
+    folders = scratch_folder(spark, "model"), scratch_folder(spark, "forecasts")
+    return tree_experiments.forecast_next_month(demand.monthly_demand(spark, data_dir), *folders, settings)
+
+
 def _final_model(spark: SparkSession, data_dir: str, settings: TreeSettings) -> tuple[TreeModel | None, DataFrame]:
     rows = checkpoint(trees.up_to(demand.feature_table_build(spark, data_dir), settings.train_end))
     return TreeModel.fit(rows, settings=settings), rows

@@ -92,7 +92,11 @@ class ExperimentSettings:
 
 @dataclass(frozen=True)
 class TreeSettings:
-    """The boosted-tree model and the months on which it is trained and evaluated."""
+    """The boosted-tree model and the months on which it is trained and evaluated.
+
+    Training rows are dealt into ``n_partitions`` by their key. Rows are sampled within each, so like the
+    seed this number is part of the model. Raise it for millions of rows; each tree level is one Spark job.
+    """
 
     n_trees: int = 400
     learning_rate: float = 0.03
@@ -100,7 +104,7 @@ class TreeSettings:
     min_leaf_rows: int = 3
     row_fraction: float = 0.8
     feature_fraction: float = 0.8
-    trees_per_step: int = 16
+    n_partitions: int = 2
     max_bins: int = 255
     seed: int = 42
     train_end: date = date(2018, 2, 1)

@@ -5,7 +5,7 @@ from collections import Counter
 from dataclasses import replace
 from datetime import date
 from itertools import permutations
-from statistics import fmean
+from statistics import fmean, stdev
 
 import numpy as np
 import pandas as pd
@@ -24,7 +24,7 @@ from shelfcast.sources.scratch import checkpoint
 from tests.support import assert_same_rows, by_key, grouped, query_rows
 
 # For laws that hold whatever the size of the ensemble. Accuracy is tested with the default settings.
-FEW_TREES = TreeSettings(n_trees=8, trees_per_step=4, learning_rate=0.2, test_end=date(2018, 4, 1))
+FEW_TREES = TreeSettings(n_trees=8, learning_rate=0.2, test_end=date(2018, 4, 1))
 TOY_FEATURES = ["strong", "weak", "noise", "constant"]
 
 
@@ -80,6 +80,15 @@ def test_held_out_error_with_the_default_settings(spark, data_root, table):
     assert model <= 1.5 * naive
 
 
+def test_training_error_falls_from_tree_to_tree_at_a_high_learning_rate(features, table):
+    model = TreeModel.fit(features, settings=TreeSettings(n_trees=32, learning_rate=0.15))
+    assembler, ensemble = model.pipeline.stages
+    labelled = assembler.transform(features.withColumn("label", F.col("demand")))
+    errors = ensemble.evaluateEachIteration(labelled, "squared")
+    assert len(errors) == 32 and errors[::8] == sorted(errors[::8], reverse=True)
+    assert errors[-1] < errors[0] / 2 < table.demand.var() / 10
+
+
 def test_predictions_depend_neither_on_their_own_month_nor_on_partitioning(features, results):
     march = date(2018, 3, 1)
     altered = features.withColumn("demand", F.when(F.col("year_month") >= march, 10**6).otherwise(F.col("demand")))
@@ -142,13 +151,10 @@ def test_shapley_values_equal_the_mean_over_all_feature_orders(toy_model, toy_ro
         assert row.shapley == approx(gains / len(orders), abs=1e-9)
 
 
-@pytest.mark.parametrize("rows_per_task", [40, 1000])
-def test_shuffling_hurts_as_much_as_a_feature_matters(toy_model, toy_rows, monkeypatch, rows_per_task):
-    monkeypatch.setattr(trees, "ROWS_PER_TASK", rows_per_task)
-    first, second = (
-        by_key(trees.permutation_importance(toy_model, rows).collect(), "feature")
-        for rows in (toy_rows, toy_rows.repartition(3))
-    )
+def test_shuffling_hurts_as_much_as_a_feature_matters_however_the_ring_is_cut(toy_model, toy_rows, monkeypatch):
+    first = by_key(trees.permutation_importance(toy_model, toy_rows).collect(), "feature")
+    monkeypatch.setattr(trees, "RING_BITS", 1)
+    second = by_key(trees.permutation_importance(toy_model, toy_rows.repartition(3)).collect(), "feature")
     assert first == second
     assert first["strong"].mae_increase > first["weak"].mae_increase > first["constant"].mae_increase == 0
     errors = [abs(row.demand - row.prediction) for row in toy_model.predict(toy_rows).collect()]
@@ -190,3 +196,33 @@ def test_feature_selection_follows_volume_correlation_and_importance(results, ta
         expected.append((feature, count, outcome, attribution.get(feature), *sizes))
     assert max(attribution.values()) > 0
     assert_same_rows(results["feature_selection_run"], expected)
+
+
+def test_the_selection_is_evaluated_with_its_own_rows_and_features(results, features, table):
+    selected = [row.feature for row in results["feature_selection_run"] if row.outcome == "selected"]
+    rows = results["selected_features_experiment"]
+    categories = {row.product_category_name for row in rows}
+    assert len(categories) == results["feature_selection_run"][0].n_categories
+    for row in rows:
+        learned = table.demand[table.product_category_name.isin(categories) & (table.year_month < row.year_month)]
+        assert row[5:] == (len(learned), approx(learned.mean()), ",".join(sorted(selected)))
+    kept = features.where(F.col("product_category_name").isin(categories))
+    blinded = kept.withColumns({feature: F.lit(0) for feature in FEATURES if feature not in selected})
+    again = trees.walk_forward(blinded, FEW_TREES, inputs=[feature for feature in FEATURES if feature in selected])
+    assert {row[:2]: row.predicted for row in again.collect()} == {row[:2]: row.predicted for row in rows}
+
+
+def test_the_next_month_is_forecast_from_each_category_s_latest_rows(spark, data_root, results, table):
+    demand = sorted(QUERIES["monthly_demand"](spark, f"{data_root}/sf0.01").collect())
+    histories = {name: [row.demand for row in rows] for name, rows in grouped(demand, "product_category_name").items()}
+    assert demand[-1].year_month == date(2018, 8, 1)
+    september, calendar = date(2018, 9, 1), (9, 3, 0, 21)
+    expected = [
+        (name, september, *own[:-4:-1], own[-6], fmean(own[-3:]), fmean(own[-6:]), stdev(own[-3:]), *calendar, code)
+        for code, (name, own) in enumerate(sorted(histories.items()))
+        if len(own) >= 6
+    ]
+    rows = results["tree_next_month_forecast"]
+    assert_same_rows([row[:-2] for row in rows], expected)
+    assert all(row.n_train_rows == len(table) and 0 <= row.prediction == round(row.prediction, 1) for row in rows)
+    assert sum(abs(row.prediction - row.rolling_mean_3) - 0.4 * row.rolling_mean_3 for row in rows) <= 0
