@@ -26,8 +26,8 @@ def error_metrics(actual: Column, prediction: Column) -> dict[str, Column]:
     }
 
 
-def denoised(value: Column) -> Column:
-    """Remove the noise of floating-point sums, so that equally good models tie instead of winning by chance."""
+def denoised(value: Column | str) -> Column:
+    """A sort key without the noise of floating-point sums, so that equally good models tie and none wins by chance."""
     return F.round(value, 11)
 
 

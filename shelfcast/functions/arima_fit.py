@@ -11,10 +11,9 @@ Arrays have time on the first axis and histories on the second; shorter historie
 
 from __future__ import annotations
 
-from math import isfinite
-
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -44,24 +43,34 @@ def fit_arima(history: Column, p: Column, d: Column, q: Column, steps: Column) -
 
 
 def _fit_batch(history: pa.Array, p: pa.Array, d: pa.Array, q: pa.Array, steps: pa.Array) -> pa.Array:
-    histories, horizons = history.to_pylist(), steps.to_pylist()
-    rows_by_order = {}
-    for row, order in enumerate(zip(p.to_pylist(), d.to_pylist(), q.to_pylist())):
-        values = histories[row] or []
-        if None not in order and None not in values and len(values) > order[0] + order[1] and isfinite(sum(values)):
-            rows_by_order.setdefault(order, []).append(row)
-
-    fits = [None] * len(histories)
-    for order, rows in rows_by_order.items():
-        padded = np.full((max(len(histories[row]) for row in rows), len(rows)), np.nan)
-        for position, row in enumerate(rows):
-            padded[-len(histories[row]) :, position] = histories[row]
-        fitted = fit_order(padded, *order, steps=max(horizons[row] for row in rows))
-        for row, level, ar, ma, sigma2, forecast in zip(rows, *[part.tolist() for part in fitted]):
-            forecast = forecast[: horizons[row]]
-            if all(map(isfinite, [level, sigma2, *forecast])):
-                fits[row] = (None if order[1] else level, ar, ma, sigma2, forecast)
-    return pa.array(fits, _FIT_TYPE)
+    lengths = pc.list_value_length(history).fill_null(0).to_numpy()
+    values, ends = history.flatten().to_numpy(zero_copy_only=False), np.cumsum(lengths)
+    orders = np.column_stack([part.fill_null(-1).to_numpy() for part in (p, d, q)])
+    usable = (orders >= 0).all(axis=1) & (lengths > orders[:, 0] + orders[:, 1])
+    usable[np.searchsorted(ends, np.flatnonzero(~np.isfinite(values)), side="right")] = False
+
+    # A row that cannot be fitted keeps place 0, that of the null fit.
+    fits, places = [pa.nulls(1, _FIT_TYPE)], np.zeros(len(history), int)
+    for order in np.unique(orders[usable], axis=0).tolist():
+        rows = np.flatnonzero(usable & (orders == order).all(axis=1))
+        back = np.arange(lengths[rows].max(), 0, -1)[:, None]
+        padded = np.where(back <= lengths[rows], values.take(ends[rows] - back, mode="clip"), np.nan)
+        places[rows] = sum(map(len, fits)) + np.arange(len(rows))
+        fits.append(_fit_structs(padded, order, steps.take(rows).to_numpy()))
+    return pa.concat_arrays(fits).take(places)
+
+
+def _fit_structs(padded: np.ndarray, order: list[int], horizons: np.ndarray) -> pa.Array:
+    def lists(matrix: np.ndarray, wanted: np.ndarray | bool = True) -> pa.Array:
+        wanted = np.broadcast_to(wanted, matrix.shape)
+        return pa.ListArray.from_arrays(np.append(0, wanted.sum(axis=1).cumsum()).astype(np.int32), matrix[wanted])
+
+    level, ar, ma, sigma2, forecast = fit_order(padded, *order, steps=int(horizons.max()))
+    in_horizon = np.arange(forecast.shape[1]) < horizons[:, None]
+    finite = np.isfinite(level) & np.isfinite(sigma2) & (np.isfinite(forecast) | ~in_horizon).all(axis=1)
+    level = pa.nulls(len(level), pa.float64()) if order[1] else pa.array(level)
+    fields = [level, lists(ar), lists(ma), pa.array(sigma2), lists(forecast, in_horizon)]
+    return pa.StructArray.from_arrays(fields, fields=list(_FIT_TYPE), mask=pa.array(~finite))
 
 
 def fit_order(values: np.ndarray, p: int, d: int, q: int, steps: int) -> tuple[np.ndarray, ...]:

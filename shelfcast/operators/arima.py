@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelfcast.functions.accuracy import METRICS, error_metrics
+from shelfcast.functions.accuracy import METRICS, denoised, error_metrics
 from shelfcast.functions.arima_fit import fit_arima
 from shelfcast.functions.numbers import not_below_zero, percent
 from shelfcast.operators.naive import BASELINE
@@ -22,17 +22,24 @@ from shelfcast.operators.series import (
     so_far,
     to_model_scale,
 )
-from shelfcast.settings import ARIMA, BASE_ORDER, NAIVE, TRAIN, VALIDATION, Order, Refit
+from shelfcast.settings import ARIMA, BASE_ORDER, NAIVE, SCORED_DATASETS, TRAIN, VALIDATION, Order, Refit
 
 MIN_TRAIN_MONTHS = 6
-# The order search prefers the lowest objective, and settles ties by these columns in turn.
-SEARCH_PRECEDENCE = ("objective_value", "mae", "rmse", *ORDER)
+
+
+def search_precedence() -> list[Column]:
+    """The order search prefers the lowest objective, and settles ties by the further columns in turn."""
+    return [*map(denoised, ("objective_value", "mae", "rmse")), *map(F.col, ORDER)]
+
+
+def order_struct(order: Order) -> str:
+    """SQL for an order's ``model`` label, p, d and q."""
+    return f"struct('{order.label}' AS model, {order.p} AS p, {order.d} AS d, {order.q} AS q)"
 
 
 def each_order(orders: Sequence[Order]) -> Column:
-    """Generator: one row per order, with its ``model`` label, p, d and q."""
-    entries = [f"struct('{order.label}' AS model, {order.p} AS p, {order.d} AS d, {order.q} AS q)" for order in orders]
-    return F.inline(F.expr(f"array({', '.join(dict.fromkeys(entries))})"))
+    """Generator: one row per order, with the fields of ``order_struct``."""
+    return F.inline(F.expr(f"array({', '.join(map(order_struct, dict.fromkeys(orders)))})"))
 
 
 def fit_own_order(history: Column) -> Column:
@@ -45,12 +52,33 @@ def rolling_forecasts(series: DataFrame, orders: Sequence[Order], refit: Refit =
 
     A failed fit predicts null and affects no other row.
     """
-    rows = history_steps(series, refit).withColumn("history", F.collect_list("latest").over(so_far("scored_on")))
-    origins = rows.where("is_origin").select(
-        "category", "year_month", "dataset", "actual", "last_demand", "history", each_order(orders)
+    return fit_origins(forecast_origins(series, refit), each_order(orders), refit)
+
+
+def forecast_origins(series: DataFrame, refit: Refit, datasets: Sequence[str] = SCORED_DATASETS) -> DataFrame:
+    """One row for each month of the datasets in which a forecast is made, with the ``history`` known by then.
+
+    Histories are slices of one array per series and dataset.
+    """
+    steps = history_steps(series, refit).where(F.col("scored_on").isin(*datasets))
+    steps = steps.withColumn("n_known", F.count("latest").over(so_far("scored_on")))
+    origin = F.when(F.col("is_origin"), F.struct("year_month", "dataset", "actual", "last_demand", "n_known"))
+    whole = steps.groupBy("category", "scored_on").agg(
+        F.array_compact(as_history(F.col("latest"))).alias("history"), F.collect_list(origin).alias("origins")
     )
-    fit = F.col("fit")
-    forecasts = origins.withColumn("fit", fit_own_order(F.col("history"))).withColumns(
+    origins = whole.select("category", F.inline("origins"), "history")
+    return origins.withColumn("history", F.slice("history", 1, F.col("n_known"))).drop("n_known")
+
+
+def fit_origins(origins: DataFrame, orders: Column, refit: Refit) -> DataFrame:
+    """Fit the orders that a generator gives for each origin to its history.
+
+    Fits are much work on few bytes, so origins are dealt out to all cores, and a long series keeps no single task
+    busy. The log comes back by series and in month order, which makes its sums repeatable.
+    """
+    cores, fit = origins.sparkSession.sparkContext.defaultParallelism, F.col("fit")
+    trials = origins.repartition(cores, "category", "year_month").select("*", orders)
+    forecasts = trials.withColumn("fit", fit_own_order(F.col("history"))).withColumns(
         {
             "model_family": F.lit(ARIMA),
             "ar1": F.get(fit["ar"], 0),
@@ -58,7 +86,7 @@ def rolling_forecasts(series: DataFrame, orders: Sequence[Order], refit: Refit =
             "prediction": from_model_scale(fit["forecast"][0], F.lit(refit.log_scale)),
         }
     )
-    return forecasts.drop("history", "fit")
+    return forecasts.drop("history", "fit").repartition("category").sortWithinPartitions("category", "year_month")
 
 
 def multi_step_forecasts(
@@ -122,7 +150,7 @@ def scores_by_model(comparison: DataFrame, order: Order = BASE_ORDER) -> DataFra
 
 def rank_orders(scores: DataFrame) -> DataFrame:
     """The valid orders of each series, ranked on the validation months."""
-    return ranked(scores.where(F.col("dataset") == VALIDATION), SEARCH_PRECEDENCE, ["category"])
+    return ranked(scores.where(F.col("dataset") == VALIDATION), search_precedence(), ["category"])
 
 
 def search_table(series: DataFrame, ranking: DataFrame, orders: Sequence[Order]) -> DataFrame:

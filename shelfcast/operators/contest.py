@@ -67,6 +67,10 @@ def autoregression_contest(series: DataFrame, settings: ExperimentSettings = Exp
     return decide(finals, settings).withColumn("ar_p", order_of(F.col("arima_model"), autoregression.ORDERS)["p"])
 
 
+def _predictions() -> Column:
+    return F.collect_list(F.struct("year_month", "actual", "prediction")).alias("predictions")
+
+
 class Contest:
     """The tables of one contest over gap-free series with a target. Each is computed when first needed."""
 
@@ -75,22 +79,33 @@ class Contest:
         self.series = split(series, settings.cuts, settings.categories)
 
     @cached_property
-    def _runs(self) -> DataFrame:
+    def _search(self) -> DataFrame:
+        """The runs of all orders on the validation months."""
+        origins = arima.forecast_origins(self.series, self.settings.refit, [VALIDATION])
+        return checkpoint(self._run(origins, arima.each_order([*self.settings.orders, BASE_ORDER])))
+
+    @cached_property
+    def runs(self) -> DataFrame:
         """The scores, each with the few ``predictions`` that it stems from.
 
-        Backtest fits are made in the same stage as the search, although only the validation months
-        choose the order: a second stage for the chosen orders would cost more than these fits do.
+        Only a series' first-ranked order and the base order are run on its backtest, which grows every month.
         """
-        refit, weights = self.settings.refit, self.settings.weights
-        predictions = F.collect_list(F.struct("year_month", "actual", "prediction")).alias("predictions")
-        fits = arima.rolling_forecasts(self.series, [*self.settings.orders, BASE_ORDER], refit)
-        orders = scoring.score_orders(fits, predictions, refit=refit, weights=weights)
-        return checkpoint(stack([orders, scoring.score(naive.prediction_log(self.series), predictions)]))
+        best = self.ranking.where("rank = 1").select("category", F.struct("model", *ORDER).alias("best"))
+        base = F.expr(arima.order_struct(BASE_ORDER))
+        finalists = F.inline(F.array_distinct(F.array(F.coalesce("best", base), base)))
+        origins = arima.forecast_origins(self.series, self.settings.refit, [BACKTEST])
+        backtests = self._run(origins.join(best, "category", "left"), finalists)
+        rules = scoring.score(naive.prediction_log(self.series), _predictions())
+        return checkpoint(stack([self._search, backtests, rules]))
+
+    def _run(self, origins: DataFrame, orders: Column) -> DataFrame:
+        log = arima.fit_origins(origins, orders, self.settings.refit)
+        return scoring.score_orders(log, _predictions(), refit=self.settings.refit, weights=self.settings.weights)
 
     @cached_property
     def scores(self) -> DataFrame:
-        """The metrics of all naive rules and all valid runs of orders, per series and dataset."""
-        return self._runs.drop("predictions", "n_months")
+        """The metrics of all naive rules and of the valid runs of orders, per series and dataset."""
+        return self.runs.drop("predictions", "n_months")
 
     @property
     def rule_scores(self) -> DataFrame:
@@ -115,7 +130,7 @@ class Contest:
     @cached_property
     def ranking(self) -> DataFrame:
         """The searched orders that are valid, ranked within each series."""
-        return arima.rank_orders(self.scores.where(self._is_searched))
+        return arima.rank_orders(self._search.drop("predictions").where(self._is_searched))
 
     @cached_property
     def winners(self) -> DataFrame:
@@ -129,7 +144,7 @@ class Contest:
         entry = F.struct("model", mae.alias("validation_mae"), "backtest_mae")
         finals = entries.groupBy("category").agg(
             F.min_by(entry, F.when(is_rule & (mae <= F.col("lowest") + TOLERANCE), F.col("model"))).alias(NAIVE),
-            F.min_by(entry, F.when(self._is_searched, F.struct(*arima.SEARCH_PRECEDENCE))).alias(ARIMA),
+            F.min_by(entry, F.when(self._is_searched, F.struct(*arima.search_precedence()))).alias(ARIMA),
         )
         return checkpoint(decide(finals, self.settings))
 
@@ -142,7 +157,7 @@ class Contest:
     @cached_property
     def selected_predictions(self) -> DataFrame:
         """The predictions behind ``selection``."""
-        runs = self._runs.join(self.winners, ["category", *MODEL], "left_semi")
+        runs = self.runs.join(self.winners, ["category", *MODEL], "left_semi")
         chosen = runs.select(*SCORE_KEY, F.inline("predictions"))
         return chosen.select("category", "year_month", "dataset", *MODEL, "actual", "prediction")
 

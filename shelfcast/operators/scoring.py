@@ -10,7 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from shelfcast.functions.accuracy import METRICS, consistency_penalty, denoised, error_metrics, selection_score
+from shelfcast.functions.accuracy import METRICS, consistency_penalty, error_metrics, selection_score
 from shelfcast.settings import BACKTEST, TOLERANCE, VALIDATION, Refit, ScoreWeights
 
 MODEL = ("model_family", "model")
@@ -47,7 +47,7 @@ def score_orders(
     metrics = {**error_metrics(F.col("actual"), F.col("prediction")), "stability_penalty": F.stddev_pop("prediction")}
     metrics["objective_value"] = metrics["mae"] + weights.stability * metrics["stability_penalty"]
     scores = log.groupBy(*SCORE_KEY, *ORDER).agg(
-        _is_valid(refit).alias("valid"), *[denoised(metric).alias(name) for name, metric in metrics.items()], *further
+        _is_valid(refit).alias("valid"), *[metric.alias(name) for name, metric in metrics.items()], *further
     )
     return scores.where("valid").drop("valid")
 

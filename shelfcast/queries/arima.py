@@ -118,6 +118,6 @@ def arima_term_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _search(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     """The category series, and the ranking of their valid orders."""
-    series = split(category_series(spark, data_dir).spread().with_target())
+    series = split(category_series(spark, data_dir).with_target())
     forecasts = arima.rolling_forecasts(series.where(series.dataset != BACKTEST), SEARCH_ORDERS)
     return series, arima.rank_orders(score_orders(forecasts))

@@ -12,7 +12,7 @@ from shelfcast.operators.scoring import mean_metrics
 from shelfcast.operators.series import MonthlySeries
 from shelfcast.plans import forecasting
 from shelfcast.queries.inputs import category_series, cleaned_orders
-from shelfcast.settings import ExperimentSettings
+from shelfcast.settings import Cuts, ExperimentSettings, Refit, ScoreWeights
 from shelfcast.sources.parquet import read_table
 from shelfcast.sources.schemas import ITEMS
 from shelfcast.sources.scratch import scratch_folder
@@ -31,6 +31,21 @@ def forecast_experiment(
     return contest.selection
 
 
+def unbiased_forecast_experiment(
+    spark: SparkSession, data_dir: str, cuts: Cuts = Cuts(), categories: tuple[str, ...] | None = None
+) -> DataFrame:
+    """The contest decided on the validation months alone, so that the backtest error is an honest estimate.
+
+    Histories leave no month out, and a candidate's score is its plain validation MAE. A winner whose
+    backtest is invalid keeps its row there, without errors.
+    """
+    weights, refit = ScoreWeights(validation=1, backtest=0), Refit(skip_first_month=False)
+    settings = ExperimentSettings(cuts, weights, refit, categories=categories)
+    contest = _contest(category_series(spark, data_dir), settings)
+    forecasting.publish_contest(contest, scratch_folder(spark, "reports"), scratch_folder(spark, "registry"))
+    return summaries.winners_against_rules(contest)
+
+
 def run_summary_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """One record that says whether the selected models reach a backtest MAPE below 25.
 
@@ -125,4 +140,4 @@ def seller_model_selection(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _contest(series: MonthlySeries, settings: ExperimentSettings = ExperimentSettings()) -> Contest:
-    return Contest(series.spread().with_target(), settings)
+    return Contest(series.with_target(), settings)
