@@ -1,15 +1,25 @@
-"""Strict readers for the text of monthly files. Whatever they cannot read becomes null."""
+"""Readers for the text of CSV files. Whatever they cannot read becomes null."""
 
 from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType, IntegralType, StringType
 
 # A cast alone would also accept bare dates, zone offsets, year 0 and exponents.
 TIME_FORM = r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z"
 AMOUNT_FORM = r"\A[+-]?[0-9]+(\.[0-9]+)?\z"
 
 
+def parse_as(column: str, kind: DataType) -> Column:
+    """A text column in any form that Spark can cast. Whole numbers may also be written like ``225.0``."""
+    name, sql_type = f"`{column.replace('`', '``')}`", kind.simpleString()
+    if isinstance(kind, IntegralType):
+        whole = f"IF({name} RLIKE '[0-9][.]0* *$', regexp_replace({name}, '[.]0* *$', ''), NULL)"
+        return F.expr(f"coalesce(try_cast({name} AS {sql_type}), try_cast({whole} AS {sql_type}))")
+    return F.col(name) if isinstance(kind, StringType) else F.expr(f"try_cast({name} AS {sql_type})")
+
+
 def parse_time(text: Column | str) -> Column:
     """A real calendar time written as ``YYYY-MM-DD HH:MM:SS``."""
     return _in_form(text, TIME_FORM).try_cast("timestamp_ntz")

@@ -13,7 +13,7 @@ from shelfcast.functions.numbers import add_up, any_of
 from shelfcast.functions.parsing import parse_amount, parse_count, parse_time
 from shelfcast.operators import cleaning
 from shelfcast.operators.joins import HotKeys, broadcast_if_small, measured, narrowed
-from shelfcast.operators.rows import first_per_key, stack
+from shelfcast.operators.rows import first_per_key, has_key, stack
 from shelfcast.sources.schemas import (
     ARRIVAL,
     CUSTOMERS,
@@ -37,14 +37,14 @@ from shelfcast.sources.schemas import (
 _PARSERS = {TIME: parse_time, MONEY: parse_amount, INT: parse_count}
 
 
-def parsed_columns(table: str) -> dict[str, Column]:
+def strictly_parsed(table: Table) -> dict[str, Column]:
     """How to read each column that drops deliver as text."""
-    return {column: _PARSERS[TABLES[table].types[column]](column) for column in TABLES[table].sent_as_text}
+    return {column: _PARSERS[table.types[column]](column) for column in table.sent_as_text}
 
 
 def typed(received: DataFrame, table: str) -> DataFrame:
     """Give text columns their declared types; ``bad_values`` counts those that became null."""
-    parsed = parsed_columns(table)
+    parsed = strictly_parsed(TABLES[table])
     present = add_up(F.col(column).isNotNull().cast("int") for column in parsed)
     rows = received.withColumn("bad_values", present).withColumns(parsed)
     return rows.withColumn("bad_values", F.col("bad_values") - present)
@@ -53,9 +53,10 @@ def typed(received: DataFrame, table: str) -> DataFrame:
 def clean_drops(received: Tables, stored: Tables) -> dict[str, DataFrame]:
     """Type and clean the received tables like the stored ones, keeping every row.
 
-    ``removed`` marks contradictory orders and, within the same drop, their children.
+    Each drop is cleaned on its own, but with the categories of all the received tables. ``removed`` marks
+    contradictory orders, their children, and reviews that another answer replaces.
     """
-    rows = {name: table.withColumns(parsed_columns(name)) for name, table in received.items()}
+    rows = {name: table.withColumns(strictly_parsed(TABLES[name])) for name, table in received.items()}
     rows = {name: table.withColumn("removed", F.lit(False)) for name, table in rows.items()}
     rows[ORDERS] = cleaning.standardise_orders(rows[ORDERS].withColumn("removed", cleaning.is_contradictory()))
 
@@ -66,6 +67,8 @@ def clean_drops(received: Tables, stored: Tables) -> dict[str, DataFrame]:
             hot = HotKeys(received[name], ["order_id"], ARRIVAL)
             rows[name] = hot.flag(rows[name], removed, "order_id", "removed", where=same_drop)
 
+    if REVIEWS in rows:
+        rows[REVIEWS] = _mark_replaced(rows[REVIEWS])
     if PAYMENTS in rows:
         rows[PAYMENTS] = cleaning.standardise_payments(rows[PAYMENTS])
     for name, party in ((CUSTOMERS, "customer"), (SELLERS, "seller")):
@@ -73,44 +76,70 @@ def clean_drops(received: Tables, stored: Tables) -> dict[str, DataFrame]:
             rows[name] = cleaning.clean_addresses(rows[name], party)
     if PRODUCTS in rows:
         translation = stack(tables[TRANSLATION] for tables in (stored, rows) if TRANSLATION in tables)
-        rows[PRODUCTS] = cleaning.clean_products(rows[PRODUCTS], translation)
+        rows[PRODUCTS] = cleaning.clean_products(rows[PRODUCTS], translation, apart=["drop_month"])
     return rows
 
 
-def mark_orphans(name: str, received: Tables, cleaned: Tables, stored: Tables) -> DataFrame:
-    """Add ``orphan`` to a cleaned table: a remaining row that refers to something unknown in its drop's month.
+def _mark_replaced(reviews: DataFrame) -> DataFrame:
+    line = [*ARRIVAL, "review_id"]
+    order = [*cleaning.review_precedence(), "line_id"]
+    latest = first_per_key(reviews.where("NOT removed"), ["drop_month", "review_id"], order)
+    marked = reviews.join(latest.select(*line, F.lit(True).alias("is_latest")), line, "left")
+    is_replaced = F.col("is_latest").isNull() & has_key(line)
+    return marked.withColumn("removed", F.col("removed") | is_replaced).select(reviews.columns)
 
-    Known are the stored rows and the remaining received ones, from the first export or a drop no later
-    than the row's own. Checking a drop again after later drops have been loaded gives the same answer.
+
+def look_up_stored(name: str, received: Tables, cleaned: Tables, stored: Tables) -> DataFrame:
+    """Add to a cleaned table, for each of its references, whether the warehouse has it. Only this reads the history.
+
+    A stored row counts if it is from the first export or a drop no later than the row's own. So checking a
+    drop again after later drops have been loaded gives the same answer.
     """
-    relations = relations_of(name)
     # The received rows are cheaper to look at, and cleaning changes no reference but a product's category.
-    references = cleaned[name] if name == PRODUCTS else received[name]
-    hot = HotKeys(references, [relation.column for relation in relations], ARRIVAL)
-    in_time = F.coalesce(F.col("known_since") <= F.col("drop_month").outer(), F.lit(True))
-    rows, broken = cleaned[name], []
-    for relation in relations:
-        found = f"found_{relation.column}"
-        rows = hot.flag(rows, _known_keys(relation, cleaned, stored), relation.column, found, where=in_time)
-        broken.append(~F.col(found) & F.col(relation.column).isNotNull() if relation.optional else ~F.col(found))
-    return rows.select(*cleaned[name].columns, (~F.col("removed") & any_of(broken)).alias("orphan"))
-
-
-def _known_keys(relation: Relation, cleaned: Tables, stored: Tables) -> DataFrame:
-    parents = stored[relation.parent]
-    arrival = F.col("drop_month") if "drop_month" in parents.columns else F.lit(None).cast("date")
-    known = parents.select(relation.column, arrival.alias("known_since"))
-    if relation.parent not in cleaned:
-        return known
-    remaining = cleaned[relation.parent].where(~F.col("removed"))
-    return known.unionByName(remaining.groupBy(relation.column).agg(F.min("drop_month").alias("known_since")))
+    rows, hot = cleaned[name], _hot_references(name, cleaned[name] if name == PRODUCTS else received[name])
+    for relation in relations_of(name):
+        parents = stored[relation.parent]
+        arrival = F.col("drop_month") if "drop_month" in parents.columns else F.lit(None).cast("date")
+        known = parents.select(relation.column, arrival.alias("known_since"))
+        rows = hot.flag(rows, known, relation.column, _stored_mark(relation), where=_in_time())
+    return rows
+
+
+def mark_orphans(name: str, looked_up: Tables) -> DataFrame:
+    """Add ``orphan`` to a table from ``look_up_stored``: a remaining row without a key or with an unknown reference.
+
+    Besides the stored rows, the remaining ones of the given drops are known, from their own drop on.
+    """
+    rows, hot = looked_up[name], _hot_references(name, looked_up[name])
+    broken = [~has_key(TABLES[name].key)]
+    for relation in relations_of(name):
+        found = F.col(_stored_mark(relation))
+        if relation.parent in looked_up:
+            remaining = looked_up[relation.parent].where("NOT removed")
+            known = remaining.groupBy(relation.column).agg(F.min("drop_month").alias("known_since"))
+            rows = hot.flag(rows, known, relation.column, f"sent_{relation.column}", where=_in_time())
+            found |= F.col(f"sent_{relation.column}")
+        broken.append(~found & F.col(relation.column).isNotNull() if relation.optional else ~found)
+    return rows.select(*looked_up[name].columns, (~F.col("removed") & any_of(broken)).alias("orphan"))
+
+
+def _hot_references(name: str, rows: DataFrame) -> HotKeys:
+    return HotKeys(rows, [relation.column for relation in relations_of(name)], ARRIVAL)
+
+
+def _stored_mark(relation: Relation) -> str:
+    return f"stored_{relation.column}"
+
+
+def _in_time() -> Column:
+    return F.coalesce(F.col("known_since") <= F.col("drop_month").outer(), F.lit(True))
 
 
 def unseen(rows: DataFrame, stored: DataFrame, table: Table) -> DataFrame:
-    """For each key that is not stored, the row that arrived first. Only the stored keys are read."""
+    """For each whole key that is not stored, the row that arrived first. Only the stored keys are read."""
     keys = (narrowed(stored, rows, table.key) if table.key else stored).select(table.identity)
     order = ["drop_month", *(cleaning.review_precedence() if table is TABLES[REVIEWS] else []), "line_id"]
-    firsts = first_per_key(rows.select(*ARRIVAL, *table.columns), table.identity, order)
+    firsts = first_per_key(rows.where(has_key(table.key)).select(*ARRIVAL, *table.columns), table.identity, order)
     known = (keys.distinct() if table.keeps_copies else keys).toDF(*[f"known_{key}" for key in table.identity])
     same = Column.__eq__ if table.key else Column.eqNullSafe
     same_key = [same(F.col(key), F.col(f"known_{key}")) for key in table.identity]
@@ -119,7 +148,7 @@ def unseen(rows: DataFrame, stored: DataFrame, table: Table) -> DataFrame:
 
 def missing_values(received: DataFrame, table: str) -> DataFrame:
     """Per drop and column outside the key, the values that are null and those that cannot be read."""
-    parsed = parsed_columns(table)
+    parsed = strictly_parsed(TABLES[table])
 
     def counts(column: str) -> Column:
         return F.struct(

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, Window
@@ -142,34 +143,38 @@ def repair_categories(products: DataFrame, translation: DataFrame) -> DataFrame:
     return matched.withColumn(CATEGORY, F.coalesce("known_category", F.lit(DEFAULT_CATEGORY))).drop("known_category")
 
 
-def clean_products(products: DataFrame, translation: DataFrame) -> DataFrame:
-    """Repair categories, then fill missing measures with the category's median, the overall one, or 0."""
+def clean_products(products: DataFrame, translation: DataFrame, apart: Sequence[str] = ()) -> DataFrame:
+    """Repair categories, then fill missing measures with the category's median, the overall one, or 0.
+
+    Rows that differ in the columns ``apart``, which have few values, share no median.
+    """
     repaired = repair_categories(products, translation.select(CATEGORY).distinct())
-    medians = broadcast_if_small(_category_medians(repaired, translation), bounded_by=translation)
+    medians = broadcast_if_small(_category_medians(repaired, translation, apart), bounded_by=translation)
 
     def filled(measure: str) -> Column:
         median = F.col(f"median_{measure}")
         return F.coalesce(measure, F.rint(median).cast("int") if measure in PRODUCT_COUNTS else median)
 
-    joined = repaired.join(medians, CATEGORY, "left")
+    joined = repaired.join(medians, [*apart, CATEGORY], "left")
     return joined.withColumns({measure: filled(measure) for measure in PRODUCT_MEASURES}).select(products.columns)
 
 
-def _category_medians(products: DataFrame, translation: DataFrame) -> DataFrame:
+def _category_medians(products: DataFrame, translation: DataFrame, apart: Sequence[str]) -> DataFrame:
     """One row per repaired category, with the value that fills each measure."""
-    values = products.select(CATEGORY, F.posexplode(F.array(*PRODUCT_MEASURES)).alias("measure", "value"))
+    values = products.select(*apart, CATEGORY, F.posexplode(F.array(*PRODUCT_MEASURES)).alias("measure", "value"))
     # Nulls stay as zero copies of 0, so that a category without values still gets a row.
-    counts = values.groupBy(CATEGORY, "measure", F.coalesce("value", F.lit(0)).cast("long").alias("units"))
+    counts = values.groupBy(*apart, CATEGORY, "measure", F.coalesce("value", F.lit(0)).cast("long").alias("units"))
     counts = counts.agg(F.count("value").alias("copies"))
     # Each count enters twice: for its category, and for all products together.
     counts = counts.withColumn("overall", F.explode(F.lit([False, True])))
     counts = counts.withColumn(CATEGORY, F.when(F.col("overall"), "").otherwise(F.col(CATEGORY)))
 
     hint = partial(broadcast_if_small, bounded_by=translation)
-    medians = exact_quantiles(counts, ["measure", "overall", CATEGORY], {"own": 0.5}, passes_for(32, products), hint)
-    overall = F.max(F.when(F.col("overall"), F.col("own"))).over(Window.partitionBy("measure"))
+    group = [*apart, "measure", "overall", CATEGORY]
+    medians = exact_quantiles(counts, group, {"own": 0.5}, passes_for(32, products), hint)
+    overall = F.max(F.when(F.col("overall"), F.col("own"))).over(Window.partitionBy(*apart, "measure"))
     medians = medians.withColumn("median", F.coalesce("own", overall, F.lit(0.0))).where(~F.col("overall"))
-    return medians.groupBy(CATEGORY).agg(
+    return medians.groupBy(*apart, CATEGORY).agg(
         *[
             F.max(F.when(F.col("measure") == position, F.col("median"))).alias(f"median_{measure}")
             for position, measure in enumerate(PRODUCT_MEASURES)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -9,10 +11,12 @@ from shelfcast.functions.numbers import or_zero
 from shelfcast.functions.sketches import distinct_estimate, distinct_sketch
 from shelfcast.functions.times import month_start
 from shelfcast.operators.cleaning import DELIVERED
-from shelfcast.operators.joins import HotKeys
+from shelfcast.operators.joins import HotKeys, narrowed
 from shelfcast.operators.rows import stack
 from shelfcast.operators.series import MonthlySeries
 from shelfcast.sources.schemas import CATEGORY, ITEM_KEY, ITEMS, ORDERS, Tables
+from shelfcast.sources.scratch import stage
+from shelfcast.sources.sizes import is_small
 
 # For each amount of a master row, the names of its monthly total and mean.
 _SALES_MEASURES = {
@@ -99,17 +103,19 @@ def demand_gains(before: Tables, added: Tables, products: DataFrame) -> DataFram
 
     An item counts from the drop in which both it and its order are there, whichever came first. It
     raises ``demand`` only if its order did not count in that category before, and always ``n_items``.
-    Of the earlier rows, only those of orders that the new rows touch go past the first join.
+    The earlier rows are scanned once, and hardly any but those of the touched orders are shuffled.
     """
     touched = added[ORDERS].select("order_id").union(added[ITEMS].select("order_id")).distinct()
-    hot = _hot_keys(stack([before[ITEMS], added[ITEMS]]))
+    nearby_items = narrowed(before[ITEMS].select(*ITEM_KEY, "product_id"), touched, ["order_id"])
+    nearby_items = nearby_items if is_small(nearby_items) else stage(nearby_items)
+    hot = _hot_keys(stack([nearby_items, added[ITEMS]]))
 
     def with_arrival(earlier: DataFrame, new: DataFrame, *columns: str, arrival: str) -> DataFrame:
         new = new.select(*columns, F.col("drop_month").alias(arrival))
         return earlier.select(*columns).unionByName(new, allowMissingColumns=True)
 
-    earlier_orders = counted(before[ORDERS]).join(touched, "order_id", "left_semi")
-    earlier_items = hot.join(before[ITEMS], touched, "order_id", "left_semi")
+    earlier_orders = narrowed(counted(before[ORDERS]), touched, ["order_id"]).join(touched, "order_id", "left_semi")
+    earlier_items = hot.join(nearby_items, touched, "order_id", "left_semi")
     orders = with_arrival(earlier_orders, counted(added[ORDERS]), "order_id", "year_month", arrival="order_drop")
     items = with_arrival(earlier_items, added[ITEMS], *ITEM_KEY, "product_id", arrival="item_drop")
 
@@ -122,10 +128,11 @@ def demand_gains(before: Tables, added: Tables, products: DataFrame) -> DataFram
     )
 
 
-def monthly_base(master: DataFrame) -> DataFrame:
+def monthly_base(master: DataFrame, last_month: date | None = None) -> DataFrame:
     """Sales per category for every calendar month, 0 where nothing sold, with next month's demand.
 
-    Amounts are taken over item rows, so an order's payment counts once for each of its items.
+    Amounts are taken over item rows, so an order's payment counts once for each of its items. Months after
+    ``last_month`` are left out, also as a target.
     """
     measures = {"total_orders": F.count_distinct("order_id")}
     for amount, (total, mean) in _SALES_MEASURES.items():
@@ -133,5 +140,21 @@ def monthly_base(master: DataFrame) -> DataFrame:
         measures[mean] = or_zero(F.try_divide(measures[total], F.count(amount)))
     sales = counted(master).where(F.col(CATEGORY).isNotNull()).groupBy("year_month", CATEGORY)
     sales = sales.agg(*[measure.alias(name) for name, measure in measures.items()])
-    base = MonthlySeries.of(sales.withColumn("demand", F.col("total_orders"))).with_target()
+    base = MonthlySeries.of(sales.withColumn("demand", F.col("total_orders")), last_month=last_month).with_target()
     return base.select("year_month", F.col("category").alias(CATEGORY), *measures, "demand", "demand_next_month")
+
+
+def base_demand(base: DataFrame) -> DataFrame:
+    """The demand that a monthly base was built from. Its last month is there only as a target."""
+    following = base.select(F.add_months("year_month", 1), CATEGORY, "demand_next_month")
+    return base.select("year_month", CATEGORY, "demand").union(following).distinct()
+
+
+def master_demand(master: DataFrame) -> DataFrame:
+    """Demand per month and category, from the master rows that the monthly base takes."""
+    return _distinct_orders(counted(master).where(F.col(CATEGORY).isNotNull()), CATEGORY)
+
+
+def newest_month(master: DataFrame) -> date | None:
+    """The last month with demand, which is incomplete while orders are still on their way."""
+    return counted(master).where(F.col(CATEGORY).isNotNull()).agg(F.max("year_month")).first()[0]

@@ -15,13 +15,15 @@ from pyspark.sql import functions as F
 
 from shelfcast.session import shuffle_partitions
 from shelfcast.sources.scratch import stage
-from shelfcast.sources.sizes import is_small, sample_of
+from shelfcast.sources.sizes import input_bytes, is_small, sample_of
 
 # A hot key holds at least this share of a table's rows.
 MIN_HOT_SHARE = 0.001
 # A hot key is cut into this many pieces for each shuffle partition that it would fill.
 SALTS_PER_PARTITION = 32
 
+# Rows narrow a lookup only if they are at most this share of its size.
+MAX_NARROWING_SHARE = 0.25
 # A Bloom filter has at most this many 64-bit words. With five million keys, it lets 1 to 2 % of the others pass.
 BLOOM_WORDS = 1 << 20
 
@@ -47,7 +49,8 @@ def narrowed(lookup: DataFrame, rows: DataFrame, key: Sequence[str]) -> DataFram
         return lookup
     if is_small(rows):
         return lookup.join(F.broadcast(rows.select(*key).distinct()), list(key), "left_semi")
-    return bloom_filtered(lookup, rows, key)
+    is_worth_a_pass = input_bytes(rows) <= MAX_NARROWING_SHARE * input_bytes(lookup)
+    return bloom_filtered(lookup, rows, key) if is_worth_a_pass else lookup
 
 
 def bloom_filtered(lookup: DataFrame, rows: DataFrame, key: Sequence[str]) -> DataFrame:
@@ -61,7 +64,8 @@ def bloom_filtered(lookup: DataFrame, rows: DataFrame, key: Sequence[str]) -> Da
     bits = [F.call_function("shiftleft", one, F.shiftright(code, at).bitwiseAND(63).cast("int")) for at in (0, 6, 12)]
     mask = reduce(lambda left, right: left.bitwiseOR(right), bits)
     words = rows.groupBy(word.alias(_WORD)).agg(F.bit_or(mask).alias(_BITS))
-    return lookup.join(F.broadcast(words), (word == F.col(_WORD)) & (mask.bitwiseAND(F.col(_BITS)) == mask), "left_semi")
+    is_set = (word == F.col(_WORD)) & (mask.bitwiseAND(F.col(_BITS)) == mask)
+    return lookup.join(F.broadcast(words), is_set, "left_semi")
 
 
 class HotKeys:
@@ -114,8 +118,9 @@ class HotKeys:
     def _spread(self, rows: DataFrame, lookup: DataFrame, key: str) -> tuple[DataFrame, DataFrame, list[str]]:
         if is_small(lookup):
             return rows, F.broadcast(lookup), [key]
+        lookup = narrowed(lookup, self._table, [key])
         if key not in self.shares:
-            return rows, narrowed(lookup, self._table, [key]), [key]
+            return rows, lookup, [key]
         n_salts = self._n_salts(key)
         lot = F.hash(*self._row_id) if self._row_id else F.spark_partition_id()
         own_salt = F.when(n_salts > 1, F.pmod(lot, n_salts)).otherwise(0)

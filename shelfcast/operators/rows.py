@@ -14,6 +14,11 @@ def stack(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda above, below: above.unionByName(below, allowMissingColumns=True), frames)
 
 
+def has_key(key: Sequence[str]) -> Column:
+    """Whether no column of a key is null."""
+    return F.expr(" AND ".join(["true", *(f"`{column}` IS NOT NULL" for column in key)]))
+
+
 def first_per_key(frame: DataFrame, key: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
     """The whole row that sorts lowest for each key.
 

@@ -2,14 +2,20 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from shelfcast.operators.features import feature_table
-from shelfcast.operators.series import MonthlySeries
+from shelfcast.operators.demand import base_demand, master_demand, newest_month
+from shelfcast.operators.features import FEATURES, feature_table
+from shelfcast.operators.series import MonthlySeries, name_series
 from shelfcast.operators.trees import overall_metrics
 from shelfcast.plans import forecasting, marts, tree_experiments
 from shelfcast.plans.demand_refresh import refresh_demand
-from shelfcast.plans.end_to_end import MONTHLY_BASE, REGISTRY, warehouse_in
+from shelfcast.plans.end_to_end import MASTER_TABLE, MONTHLY_BASE, REGISTRY, warehouse_in
 from shelfcast.settings import TreeSettings
 from shelfcast.sources.drops import DropFolder
 from shelfcast.sources.outputs import StoredTable
@@ -17,13 +23,40 @@ from shelfcast.sources.schemas import ITEMS, PRODUCTS
 from shelfcast.streaming.demand import follow_demand
 from shelfcast.streaming.quality import follow_missing_values
 
+CLOSED_MONTH_SCHEMA = (
+    "category string, open_month date, last_month date, forecast_month date, base_months bigint, model_family string, "
+    "model string, naive_model string, naive_score double, selection_score double, last_demand bigint, "
+    "open_demand bigint, naive_prediction double, prediction double"
+)
+
 
-def forecast(spark: SparkSession, output_dir: str) -> DataFrame:
-    """Forecast the month after the warehouse's last with the registered models."""
-    series = MonthlySeries.of(_current_demand(spark, output_dir))
+def forecast(spark: SparkSession, output_dir: str, last_month: date | None = None) -> DataFrame:
+    """With the registered models, forecast the month after the last that the run used, or after an earlier one."""
+    demand = base_demand(StoredTable(spark, f"{output_dir}/{MONTHLY_BASE}").read())
+    series = MonthlySeries.of(demand, last_month=last_month)
     return forecasting.publish_forecasts(series, f"{output_dir}/{REGISTRY}", f"{output_dir}/forecasts")
 
 
+def closed_month_forecast(spark: SparkSession, output_dir: str) -> DataFrame:
+    """The ``forecast`` of a run that left the newest month out, beside its models' scores and that month's demand."""
+    master, base, registry = (
+        StoredTable(spark, f"{output_dir}/{name}").read() for name in (MASTER_TABLE, MONTHLY_BASE, REGISTRY)
+    )
+    open_month = F.lit(newest_month(master)).cast("date")
+    so_far = name_series(master_demand(master)).where(F.col("year_month") == open_month)
+    months = name_series(base).groupBy("category").agg(F.count("*").alias("base_months"))
+    scores = registry.select("category", "naive_model", "naive_score", "selection_score")
+    rows = forecast(spark, output_dir).join(scores, "category").join(months, "category")
+    rows = rows.join(so_far, "category", "left").withColumns(
+        {
+            "open_month": open_month,
+            "last_month": F.add_months("forecast_month", -1),
+            "open_demand": F.coalesce("demand", F.lit(0)),
+        }
+    )
+    return rows.select(StructType.fromDDL(CLOSED_MONTH_SCHEMA).names)
+
+
 def inventory_impact(spark: SparkSession, output_dir: str) -> DataFrame:
     """Publish what last-value forecasting costs, and return its summary per category."""
     base = StoredTable(spark, f"{output_dir}/{MONTHLY_BASE}").read()
@@ -31,15 +64,28 @@ def inventory_impact(spark: SparkSession, output_dir: str) -> DataFrame:
 
 
 def tree_study(
-    spark: SparkSession, output_dir: str, settings: TreeSettings = TreeSettings()
+    spark: SparkSession,
+    output_dir: str,
+    settings: TreeSettings = TreeSettings(),
+    inputs: Sequence[str] = FEATURES,
+    last_month: date | None = None,
 ) -> tuple[DataFrame, DataFrame]:
-    """Publish both tree experiments. Returns the walk-forward errors and the verdict on each feature."""
-    features, folder = feature_table(_current_demand(spark, output_dir)), f"{output_dir}/trees"
-    predictions = tree_experiments.walk_forward_experiment(features, f"{folder}/reports", f"{folder}/model", settings)
+    """Publish both tree experiments. Returns the walk-forward errors with ``inputs``, and each feature's verdict."""
+    features, folder = feature_table(_current_demand(spark, output_dir, last_month)), f"{output_dir}/trees"
+    folders = f"{folder}/reports", f"{folder}/model"
+    predictions = tree_experiments.walk_forward_experiment(features, *folders, settings, inputs)
     selection = tree_experiments.select_features(features, settings=settings)
     return overall_metrics(predictions), selection.publish(f"{folder}/selection")
 
 
+def tree_forecast(
+    spark: SparkSession, output_dir: str, settings: TreeSettings = TreeSettings(), last_month: date | None = None
+) -> DataFrame:
+    """Forecast the month after the warehouse's last, or after ``last_month``, with a tree model of all up to it."""
+    folders = f"{output_dir}/trees/forecast_model", f"{output_dir}/trees/forecasts"
+    return tree_experiments.forecast_next_month(_current_demand(spark, output_dir, last_month), *folders, settings)
+
+
 def watch_drops(spark: SparkSession, drop_dir: str, output_dir: str) -> tuple[DataFrame, DataFrame]:
     """An early look at all arriving drops, accepted or not: their demand and their unreadable item values."""
     drops, products = DropFolder(spark, drop_dir), warehouse_in(spark, output_dir).read(PRODUCTS)
@@ -49,5 +95,6 @@ def watch_drops(spark: SparkSession, drop_dir: str, output_dir: str) -> tuple[Da
     )
 
 
-def _current_demand(spark: SparkSession, output_dir: str) -> DataFrame:
-    return refresh_demand(warehouse_in(spark, output_dir)).drop("initial_demand")
+def _current_demand(spark: SparkSession, output_dir: str, last_month: date | None) -> DataFrame:
+    demand = refresh_demand(warehouse_in(spark, output_dir)).drop("initial_demand")
+    return demand.where(F.col("year_month") <= (last_month or date.max))

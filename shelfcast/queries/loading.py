@@ -41,7 +41,8 @@ def warehouse_full_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     cleaned_dir = scratch_folder(spark, "cleaned")
     exported = write_csv_folder(spark, cleaning.clean_tables(read_tables(spark, data_dir)), cleaned_dir)
-    return first_export.load(Warehouse(spark, scratch_folder(spark, "warehouse")), cleaned_dir, exported)
+    warehouse = Warehouse(spark, scratch_folder(spark, "warehouse"))
+    return first_export.load(warehouse, cleaned_dir, exported).drop("rejected_rows")
 
 
 def landing_manifest(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -14,11 +14,11 @@ from shelfcast.sources.scratch import scratch_folder
 def raw_folder_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Shape, nulls, repeats and broken references of each file in a landing folder.
 
-    This is the first look at an export, so findings never stop it; only a missing file does. The nulls per
-    column and the orphans per relation are published beside it.
+    This is the first look at an export, so findings never stop it; only a missing file does. The nulls and
+    unreadable values per column and the orphans per relation are published beside it.
     """
-    raw = first_export.read_landing(spark, landing_folder(spark, data_dir))
-    return first_export.profile(spark, raw, scratch_folder(spark, "profile"))
+    landing = first_export.read_landing(spark, landing_folder(spark, data_dir))
+    return first_export.profile(spark, landing.tables, scratch_folder(spark, "profile"), landing.unreadable)
 
 
 def null_report(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,25 +2,20 @@
 
 from __future__ import annotations
 
-import logging
-from collections.abc import Iterable, Mapping
+from collections.abc import Collection, Iterable, Mapping
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructField, StructType
 
+from shelfcast.functions.parsing import parse_as
 from shelfcast.session import in_parallel, small_frame
 from shelfcast.sources.files import Folder
-from shelfcast.sources.schemas import TABLES, Table, Tables
-from shelfcast.sources.sizes import input_bytes
-
-logger = logging.getLogger(__name__)
+from shelfcast.sources.schemas import TABLES, TEXT, Table, Tables
 
 # A file whose records may span lines is read by a single task, so large tables are written in many parts.
 ROWS_PER_FILE = 1_000_000
-# For a file beyond this size it pays to find out whether it can be split.
-HUGE_FILE_BYTES = 1024**3
 
 _DIALECT = {"header": True, "escape": '"', "encoding": "UTF-8"}
 WRITE_OPTIONS = {
@@ -48,33 +43,39 @@ def file_name(table: str) -> str:
     return f"{table}.csv"
 
 
-def read_csv(spark: SparkSession, paths: str | list[str], schema: StructType) -> DataFrame:
-    """Read with declared types. Unreadable values become null; a header with other columns is an error."""
-    reader = spark.read.schema(schema).options(**READ_OPTIONS)
-    whole_files = reader.csv(paths)
-    if input_bytes(whole_files) > HUGE_FILE_BYTES and _should_split(spark, paths):
-        return reader.option("multiLine", False).csv(paths)
-    return whole_files
+def text_schema(names: Iterable[str]) -> StructType:
+    return StructType([StructField(name, TEXT) for name in names])
+
+
+def read_fields(
+    spark: SparkSession, paths: str | list[str], names: Iterable[str], single_line: bool = False
+) -> DataFrame:
+    """Every field as text; a header with other columns is an error.
+
+    A record may span lines, so one task reads each file. ``single_line`` is the sender's promise that none
+    does. It lets many tasks share a large file, and makes them skip blank lines.
+    """
+    return spark.read.schema(text_schema(names)).options(**READ_OPTIONS).option("multiLine", not single_line).csv(paths)
 
 
-def _should_split(spark: SparkSession, paths: str | list[str]) -> bool:
-    """Whether some file is huge and every record is one line, which shows in each line's quotes being paired."""
-    if spark.read.format("binaryFile").load(paths).where(F.col("length") > HUGE_FILE_BYTES).isEmpty():
-        return False
-    if spark.read.text(paths).where(F.regexp_count("value", F.lit('"')) % 2 == 1).isEmpty():
-        return True
-    logger.warning("%s has line breaks inside texts, so one task reads each file; send it in smaller parts", paths)
-    return False
+def parsed_fields(schema: StructType) -> dict[str, Column]:
+    """How to give text fields the other types that a schema declares."""
+    return {field.name: parse_as(field.name, field.dataType) for field in schema if field.dataType != TEXT}
+
+
+def read_csv(spark: SparkSession, paths: str | list[str], schema: StructType, single_line: bool = False) -> DataFrame:
+    """``read_fields`` with declared types. Unreadable values become null."""
+    return read_fields(spark, paths, schema.names, single_line).withColumns(parsed_fields(schema))
 
 
 def read_header(spark: SparkSession, path: str) -> list[str]:
     return spark.read.options(**_DIALECT).csv(path).columns
 
 
-def write_csv(frame: DataFrame, path: str) -> int:
-    """Write to a new path and return the number of rows."""
+def write_csv(frame: DataFrame, path: str, **options: str) -> int:
+    """Write to a new path, with any further options of Spark's writer, and return the number of rows."""
     written = Observation()
-    frame.observe(written, F.count("*").alias("rows")).write.options(**WRITE_OPTIONS).csv(path)
+    frame.observe(written, F.count("*").alias("rows")).write.options(**WRITE_OPTIONS | options).csv(path)
     return written.get["rows"]
 
 
@@ -84,21 +85,36 @@ def tables_in(spark: SparkSession, folder: str) -> list[str]:
     return [table for table in TABLES if file_name(table) in names]
 
 
-def read_csv_folder(
-    spark: SparkSession, folder: str, tables: Mapping[str, Table] = TABLES, required: bool = True
+def read_field_folder(
+    spark: SparkSession,
+    folder: str,
+    tables: Mapping[str, Table] = TABLES,
+    required: bool = True,
+    single_line: Collection[str] = (),
 ) -> dict[str, DataFrame]:
-    """The tables of a folder. A missing file is an error if files are required, and otherwise an empty table."""
-    found = tables_in(spark, folder)
-    if required and (missing := [name for name in tables if name not in found]):
+    """The tables of a folder, as text. A missing file is an error if files are required, and otherwise empty.
+
+    ``single_line`` names the tables whose records are one line each.
+    """
+    found = Folder(spark, folder).names()
+    if required and (missing := [name for name in tables if file_name(name) not in found]):
         raise MissingFilesError(folder, missing)
     return {
-        name: read_csv(spark, f"{folder}/{file_name(name)}", table.schema)
-        if name in found
-        else small_frame(spark, [], table.schema)
+        name: read_fields(spark, f"{folder}/{file_name(name)}", table.columns, name in single_line)
+        if file_name(name) in found
+        else small_frame(spark, [], text_schema(table.columns))
         for name, table in tables.items()
     }
 
 
+def read_csv_folder(
+    spark: SparkSession, folder: str, tables: Mapping[str, Table] = TABLES, required: bool = True
+) -> dict[str, DataFrame]:
+    """``read_field_folder`` with declared types."""
+    texts = read_field_folder(spark, folder, tables, required)
+    return {name: fields.withColumns(parsed_fields(tables[name].schema)) for name, fields in texts.items()}
+
+
 def write_csv_folder(spark: SparkSession, tables: Tables, folder: str) -> dict[str, int]:
     """Write one CSV file per table and return their row counts."""
     return in_parallel(spark, lambda name: write_csv(tables[name], f"{folder}/{file_name(name)}"), tables)

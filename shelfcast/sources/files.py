@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import closing, contextmanager
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
@@ -48,6 +48,15 @@ class Folder:
         """Create an empty file; it is an error if it exists."""
         self._system.create(self._as_path(self / name), False).close()
 
+    def write_text(self, name: str, text: str) -> None:
+        """Create a small file; it is an error if it exists."""
+        with closing(self._system.create(self._as_path(self / name), False)) as stream:
+            stream.write(text.encode())
+
+    def read_text(self, name: str) -> str:
+        with closing(self._system.open(self._as_path(self / name))) as stream:
+            return stream.readAllBytes().decode()
+
     def move_in(self, source: str, name: str) -> None:
         """Move a file or folder of the same file system here, never over something that exists."""
         target = self._as_path(self / name)

@@ -8,6 +8,7 @@ has one writer at a time.
 
 from __future__ import annotations
 
+import json
 import re
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
@@ -15,6 +16,7 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from shelfcast.session import in_parallel, small_frame
 from shelfcast.sources.csv import file_name, write_csv
@@ -22,6 +24,8 @@ from shelfcast.sources.files import Folder
 from shelfcast.sources.schemas import Tables
 
 SEAL = "_SEALED"
+# The files of a partitioned table lack its partition columns, and an empty one has no files at all.
+_SCHEMA = "_SCHEMA"
 _VERSION_NAME = re.compile(r"v(?P<number>\d+)-?(?P<label>.*)")
 
 
@@ -75,10 +79,17 @@ class StoredTable(Output):
         """Store the rows and return them as read back."""
         with self.publish() as version:
             frame.write.mode("append").partitionBy(*partition_by).parquet(version.path)
-        return self.spark.read.schema(frame.schema).parquet(version.path).select(frame.columns)
+            Folder(self.spark, version.path).write_text(_SCHEMA, frame.schema.json())
+        return self._read(version.path, frame.schema)
 
     def read(self) -> DataFrame:
-        return self.spark.read.parquet(self.latest().path)
+        folder = Folder(self.spark, self.latest().path)
+        if not folder.has(_SCHEMA):
+            return self.spark.read.parquet(folder.path)
+        return self._read(folder.path, StructType.fromJson(json.loads(folder.read_text(_SCHEMA))))
+
+    def _read(self, path: str, schema: StructType) -> DataFrame:
+        return self.spark.read.schema(schema).parquet(path).select(schema.names)
 
 
 class CountTable(Output):

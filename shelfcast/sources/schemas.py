@@ -10,7 +10,7 @@ from pyspark.sql import types as T
 
 Tables = Mapping[str, DataFrame]
 
-TEXT, INT, LONG = T.StringType(), T.IntegerType(), T.LongType()
+TEXT, INT, LONG, REAL = T.StringType(), T.IntegerType(), T.LongType(), T.DoubleType()
 TIME, MONEY = T.TimestampNTZType(), T.DecimalType(10, 2)
 
 TRANSLATION = "category_translation"
@@ -154,7 +154,7 @@ TABLES = {
 }
 
 # Cleaning fills product sizes with medians, which keep their fraction until the warehouse stores them.
-_CLEANED_PRODUCT_TYPES = {**TABLES[PRODUCTS].types, **dict.fromkeys(PRODUCT_SIZES, T.DoubleType())}
+_CLEANED_PRODUCT_TYPES = {**TABLES[PRODUCTS].types, **dict.fromkeys(PRODUCT_SIZES, REAL)}
 CLEANED_TABLES = {**TABLES, PRODUCTS: replace(TABLES[PRODUCTS], types=_CLEANED_PRODUCT_TYPES)}
 
 

@@ -1,6 +1,7 @@
 """CSV files, published outputs and the shared folder. The awkward texts are made up for the tests."""
 
 from datetime import datetime
+from decimal import Decimal
 from itertools import product
 from types import SimpleNamespace
 
@@ -8,10 +9,12 @@ import pytest
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 
+from shelfcast.plans.first_export import read_landing
+from shelfcast.plans.imports import IMPORTED_TABLES, import_folder
 from shelfcast.session import small_frame
 from shelfcast.sources.csv import MissingFilesError, read_csv, read_csv_folder, write_csv
 from shelfcast.sources.outputs import CountTable, Output, StoredTable
-from shelfcast.sources.schemas import ORDERS, SELLERS, TABLES
+from shelfcast.sources.schemas import ORDERS, PRODUCTS, SELLERS, TABLES
 from shelfcast.sources.scratch import SHARED_FOLDER_SETTING, shared_folder
 from tests.support import assert_same_rows, configured, rows_of
 
@@ -35,18 +38,47 @@ def test_a_plain_file_is_read_and_its_unreadable_times_become_null(spark, tmp_pa
     assert tables[SELLERS].isEmpty()
 
 
-@pytest.mark.parametrize("last_text, is_split", [("one line", True), ("two\nlines", False)])
-def test_a_huge_file_is_split_unless_records_span_lines(spark, tmp_path, monkeypatch, last_text, is_split):
-    monkeypatch.setattr("shelfcast.sources.csv.HUGE_FILE_BYTES", 1000)
+@pytest.mark.parametrize("last_text, single_line", [("one line", True), ("one line", False), ("two\nlines", False)])
+def test_a_large_file_is_split_only_if_its_records_are_declared_single_lines(spark, tmp_path, last_text, single_line):
     rows = list(enumerate(['say "a, b"', "", None, " x\\"] * 200 + [last_text]))
     frame = small_frame(spark, rows, "number int, text string").coalesce(1)
     write_csv(frame, f"{tmp_path}/texts")
     with configured(spark, {"spark.sql.files.maxPartitionBytes": "2000"}):
-        read = read_csv(spark, f"{tmp_path}/texts", frame.schema)
-        assert (read.rdd.getNumPartitions() > 1) == is_split
+        read = read_csv(spark, f"{tmp_path}/texts", frame.schema, single_line)
+        assert (read.rdd.getNumPartitions() > 1) == single_line
         assert_same_rows(rows_of(read), rows)
 
 
+def test_whole_numbers_may_end_in_a_zero_fraction_and_other_losses_are_counted(spark, tmp_path):
+    for name, table in TABLES.items():
+        (tmp_path / f"{name}.csv").write_text(",".join(table.columns) + "\n")
+    with (tmp_path / "products.csv").open("a") as products:
+        products.write('p1,toys,225.0,-3.00, 7 ,2.5,heavy,"",\np2,toys,1,1,1,3000000000,1,1,.0')
+    landing = read_landing(spark, str(tmp_path))
+    assert rows_of(landing.tables[PRODUCTS])[0] == ("p1", "toys", 225, -3, 7, None, None, None, None)
+    losses = {column: count for _, column, count in landing.unreadable if count}
+    assert losses == {"product_weight_g": 2, "product_length_cm": 1, "product_width_cm": 1}
+    assert landing.rows == {**dict.fromkeys(TABLES, 0), PRODUCTS: 2}
+
+
+def test_an_import_accounts_for_every_value_and_sets_rows_without_a_key_aside(spark, tmp_path):
+    name, rows = "monthly_order_payments", ["a,1.0, nan\\,3.0,1.005", 'a,2.0,"",3x,', 'b,one,"x\n""y""",1,2']
+    lines = [f"{2**60 + number}.0,2018-09-01,{row}" for number, row in enumerate(rows)]
+    (tmp_path / f"{name}.csv").write_text("\n".join([",".join(IMPORTED_TABLES[name].columns), *lines]))
+    account = import_folder(spark, str(tmp_path), f"{tmp_path}/stored", {name: IMPORTED_TABLES[name]})
+    assert {row.column_name: row[2:] for row in account.collect()} == {
+        "line_id": (3, 0, 1, 2, 2**61 + 1, None),
+        "drop_month": (3, 0, 1, 2, None, None),
+        "order_id": (3, 0, 1, 2, None, 2),
+        "payment_sequential": (3, 0, 1, 2, 3, None),
+        "payment_type": (3, 1, 1, 1, None, 5),
+        "payment_installments": (3, 0, 2, 1, 3, None),
+        "payment_value": (3, 1, 1, 1, Decimal("1.01"), None),
+    }
+    (aside,) = spark.read.parquet(f"{Output(spark, tmp_path / 'stored').latest().path}/rejected_{name}").collect()
+    assert aside.payment_type == 'x\n"y"'
+
+
 def test_missing_files_are_named(spark, tmp_path):
     for name in TABLES.keys() - {SELLERS, ORDERS}:
         (tmp_path / f"{name}.csv").touch()
