@@ -5,13 +5,16 @@ from __future__ import annotations
 import inspect
 import logging
 from argparse import ArgumentParser, ArgumentTypeError, Namespace
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Collection, Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from shelfcast.operators.features import FEATURES
 from shelfcast.plans import end_to_end, follow_ups
 from shelfcast.plans.exploration import explore_extract
+from shelfcast.plans.flat_extracts import TIME_COLUMNS, profile_extract
+from shelfcast.plans.imports import IMPORTED_TABLES, import_folder
 from shelfcast.queries.catalogue import QUERIES
 from shelfcast.session import build_session
 from shelfcast.settings import Cuts, ExperimentSettings, Refit, SettingsError, TreeSettings
@@ -36,10 +39,18 @@ def _run(options: Namespace) -> int:
     settings = ExperimentSettings(
         cuts=Cuts(options.train_end, options.val_end),
         refit=Refit(log_scale=options.log_scale),
-        categories=options.category and tuple(options.category),
+        categories=tuple(options.category) or None,
     )
     result = end_to_end.run(
-        _session(options), options.mode, options.input, options.output, settings, options.force_reload, options.since
+        _session(options),
+        options.mode,
+        options.input,
+        options.output,
+        settings,
+        force_reload=options.force_reload,
+        drops_since=options.since,
+        last_month=options.last_month,
+        single_line=options.single_line,
     )
     result.show(vertical=True)
     return 0 if result.first().status == end_to_end.OK else 1
@@ -47,7 +58,7 @@ def _run(options: Namespace) -> int:
 
 def _forecast(options: Namespace) -> None:
     """Forecast the first unobserved month with the models of the last run."""
-    _show(follow_ups.forecast(_session(options), options.output))
+    _show(follow_ups.forecast(_session(options), options.output, options.last_month))
 
 
 def _impact(options: Namespace) -> None:
@@ -60,10 +71,17 @@ def _trees(options: Namespace) -> None:
     settings = TreeSettings(
         n_trees=options.n_trees, train_end=options.train_end, test_start=options.test_start, test_end=options.test_end
     )
-    for result in follow_ups.tree_study(_session(options), options.output, settings):
+    inputs = options.feature or FEATURES
+    for result in follow_ups.tree_study(_session(options), options.output, settings, inputs, options.last_month):
         _show(result)
 
 
+def _tree_forecast(options: Namespace) -> None:
+    """Forecast the first unobserved month with a boosted-tree model of all months."""
+    settings = TreeSettings(n_trees=options.n_trees)
+    _show(follow_ups.tree_forecast(_session(options), options.output, settings, options.last_month))
+
+
 def _watch(options: Namespace) -> None:
     """Add newly arrived files to the running demand and to the profile of unreadable values."""
     for result in follow_ups.watch_drops(_session(options), options.input, options.output):
@@ -75,6 +93,18 @@ def _explore(options: Namespace) -> None:
     _show(explore_extract(_session(options), options.input, f"{options.output}/exploration"))
 
 
+def _profile(options: Namespace) -> None:
+    """Clean and describe a flat CSV extract with any columns."""
+    report_dir, times = f"{options.output}/extract_profile", options.time_column or TIME_COLUMNS
+    _show(profile_extract(_session(options), options.input, report_dir, times))
+
+
+def _import(options: Namespace) -> None:
+    """Import another tool's CSV files into typed tables, and account for every value."""
+    tables = {name: IMPORTED_TABLES[name] for name in options.table or IMPORTED_TABLES}
+    _show(import_folder(_session(options), options.input, f"{options.output}/imported", tables, options.single_line))
+
+
 def _query(options: Namespace) -> None:
     """Run one query on a folder of Parquet tables."""
     result = QUERIES[options.name](_session(options), options.input)
@@ -101,6 +131,10 @@ def _setting(text: str) -> tuple[str, str]:
     return name, value
 
 
+def _last_month(text: str) -> date | str:
+    return text if text == end_to_end.BEFORE_NEWEST else date.fromisoformat(text)
+
+
 def _show(result: DataFrame) -> None:
     result.show(SHOWN_ROWS, truncate=40)
 
@@ -120,9 +154,15 @@ def _parser() -> ArgumentParser:
             own.add_argument(f"--{option}", required=True, help=meaning)
         return own
 
-    def month(own: ArgumentParser, option: str, default: date, meaning: str) -> None:
+    def month(own: ArgumentParser, option: str, default: date | None, meaning: str) -> None:
         own.add_argument(option, type=date.fromisoformat, default=default, help=f"{meaning} (default: %(default)s)")
 
+    def several(own: ArgumentParser, option: str, meaning: str, choices: Collection[str] | None = None) -> None:
+        meaning += "; may be repeated"
+        own.add_argument(option, action="append", default=[], choices=choices, metavar="NAME", help=meaning)
+
+    last_complete = "the last complete month; later ones are left out"
+    single_line = "a table without line breaks inside its records, whose large files many tasks can then share"
     outputs = "the folder that holds the warehouse and all results"
     run = command("run", _run, input="the nine raw CSV files, or in monthly mode the drop folder", output=outputs)
     run.add_argument("--mode", choices=list(end_to_end.RESULT_SCHEMAS), default=end_to_end.INITIAL)
@@ -130,18 +170,27 @@ def _parser() -> ArgumentParser:
     month(run, "--since", date.min, "the first drop to look at")
     month(run, "--train-end", Cuts.train_end, "the last training month")
     month(run, "--val-end", Cuts.val_end, "the last validation month")
-    run.add_argument("--category", action="append", help="model only this category; may be repeated")
+    run.add_argument("--last-month", type=_last_month, help=f"{last_complete}. May be {end_to_end.BEFORE_NEWEST}")
+    several(run, "--category", "model only this category")
+    several(run, "--single-line", single_line, IMPORTED_TABLES)
     run.add_argument("--log-scale", action="store_true", help="fit ARIMA orders to the logarithm of demand")
 
-    command("forecast", _forecast, output=outputs)
+    month(command("forecast", _forecast, output=outputs), "--last-month", None, last_complete)
     command("impact", _impact, output=outputs)
     trees = command("trees", _trees, output=outputs)
-    trees.add_argument("--n-trees", type=int, default=TreeSettings.n_trees)
+    for own in (trees, command("tree-forecast", _tree_forecast, output=outputs)):
+        own.add_argument("--n-trees", type=int, default=TreeSettings.n_trees)
+        month(own, "--last-month", None, last_complete)
+    several(trees, "--feature", "evaluate the model with only this feature", FEATURES)
     month(trees, "--train-end", TreeSettings.train_end, "the last month that the final model learns from")
     month(trees, "--test-start", TreeSettings.test_start, "the first month to predict")
     month(trees, "--test-end", TreeSettings.test_end, "the last month to predict")
     command("watch", _watch, input="the drop folder", output=outputs)
     command("explore", _explore, input="the extract", output=outputs)
+    several(command("profile", _profile, input="the extract", output=outputs), "--time-column", "a column of times")
+    importing = command("import", _import, input="the folder of CSV files", output=outputs)
+    several(importing, "--table", "import only this table", IMPORTED_TABLES)
+    several(importing, "--single-line", single_line, IMPORTED_TABLES)
 
     query = command("query", _query, input="the folder of Parquet tables")
     query.add_argument("name", choices=list(QUERIES), metavar="NAME", help="see the command 'list'")

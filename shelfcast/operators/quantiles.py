@@ -25,7 +25,7 @@ def exact_quantiles(
     passes: int,
     hint: Callable[[DataFrame], DataFrame],
 ) -> DataFrame:
-    """Per group, ``n_values`` and the linearly interpolated quantiles of whole numbers.
+    """Per group, ``n_values`` and the linearly interpolated quantiles of whole numbers or doubles.
 
     ``values`` has the group columns, ``units`` and the number of ``copies``. One pass is Spark's
     ``percentile``, which gathers a group's distinct values in one task and so suits small tables only.
@@ -39,6 +39,9 @@ def exact_quantiles(
         quantiles = [found[position].alias(name) for position, name in enumerate(fractions)]
         return values.groupBy(*group).agg(F.sum("copies").alias("n_values"), *quantiles)
 
+    value = "block"
+    if dict(values.dtypes)["units"] == "double":
+        values, value = _as_ordinals(values), _DOUBLE_OF_BLOCK
     positions = {name: f"(n_values - 1) * {fraction}D" for name, fraction in fractions.items()}
     wanted = [_holds(f"{edge}({position})") for position in positions.values() for edge in ("floor", "ceil")]
     blocks = None
@@ -47,13 +50,26 @@ def exact_quantiles(
         blocks = blocks.where(" OR ".join([*wanted, "n_values = 0"]))
 
     def interpolated(position: str) -> Column:
-        low, high = (f"max(IF({_holds(f'{edge}({position})')}, block, NULL))" for edge in ("floor", "ceil"))
+        low, high = (f"max(IF({_holds(f'{edge}({position})')}, {value}, NULL))" for edge in ("floor", "ceil"))
         return F.expr(f"{low} + ({high} - {low}) * max({position} - floor({position}))")
 
     quantiles = [interpolated(position).alias(name) for name, position in positions.items()]
     return blocks.groupBy(*group).agg(F.max("n_values").alias("n_values"), *quantiles)
 
 
+def _as_ordinals(values: DataFrame) -> DataFrame:
+    """Replace doubles by whole numbers in the same order: their sign, times their bits of exponent and fraction."""
+    guess = "floor(least(log2(greatest(abs(units), pow(2, -1022))), 1023))"
+    exponent = "greatest(guess - int(abs(units) < pow(2, guess)) + int(abs(units) >= pow(2, guess + 1)), -1022)"
+    significand = "bigint(nanvl(abs(units) / pow(2, exponent), 1) * pow(2, 52))"
+    values = values.withColumn("guess", F.expr(guess)).withColumn("exponent", F.expr(exponent))
+    return values.withColumn("units", F.expr(f"bigint(sign(units)) * (shiftleft(exponent + 1022, 52) + {significand})"))
+
+
+_EXPONENT_BITS = "greatest(shiftright(abs(block), 52), 1)"
+_DOUBLE_OF_BLOCK = f"sign(block) * (abs(block) - shiftleft({_EXPONENT_BITS} - 1, 52)) * pow(2, {_EXPONENT_BITS} - 1075)"
+
+
 def _holds(rank: str) -> str:
     """Whether a block holds the value of this rank, counted from 0."""
     return f"(below <= {rank} AND {rank} < below + copies)"

@@ -8,6 +8,7 @@ from pathlib import Path
 import pytest
 
 from shelfcast.cli import main
+from shelfcast.functions.times import shift_month
 from shelfcast.operators.master import master_inputs
 from shelfcast.plans import end_to_end, marts
 from shelfcast.plans.exploration import explore_extract
@@ -25,7 +26,8 @@ ERRORS = ["val_mape_naive", "bt_mape_naive", "val_mape_selected", "bt_mape_selec
 
 @pytest.fixture(scope="module")
 def results(spark, shop):
-    return query_rows(spark, shop, ["full_initial_run", "full_monthly_run", "run_summary_report", "master_eda_report"])
+    runs = ["full_initial_run", "full_monthly_run", "closed_month_forecast_run"]
+    return query_rows(spark, shop, [*runs, "run_summary_report", "master_eda_report"])
 
 
 @pytest.fixture(scope="module")
@@ -59,6 +61,17 @@ def test_the_monthly_run_adds_the_accepted_drops(shop, results):
     assert (run.master_rows, run.last_month) == (before.master_rows + appended[ITEMS], date(2018, 11, 1))
 
 
+def test_the_newest_month_can_be_left_out_of_targets_and_forecasts(shop, results):
+    demand = {row[:2]: row[2] for row in expected(shop, "demand_incremental_refresh")}
+    last_month, open_month = sorted({month for month, _ in demand})[-2:]
+    rows, first_month = results["closed_month_forecast_run"], min(demand)[0]
+    assert {row.category for row in rows} == {category for _, category in demand}
+    for row in rows:
+        assert row[1:4] == (open_month, last_month, shift_month(last_month, 1))
+        assert shift_month(first_month, row.base_months) == last_month
+        assert [row.last_demand, row.open_demand] == [demand.get((month, row.category), 0) for month in row[2:0:-1]]
+
+
 def test_broken_references_fail_the_run_before_anything_is_loaded(spark, broken_shop, tmp_path, capsys):
     assert main(["run", "--input", landing_folder(spark, broken_shop), "--output", str(tmp_path)]) == 1
     assert capsys.readouterr().out.count("NULL") == 12
@@ -91,17 +104,23 @@ def test_from_raw_files_over_a_stop_to_next_month(spark, shop, results, tmp_path
 
     command("forecast")
     assert [row[:2] for row in stored("forecasts/2019-01-01")] == [("toys", date(2019, 1, 1))]
+    command("forecast", "--last-month", "2018-09-01")
+    assert [row[:2] for row in stored("forecasts/2018-10-01")] == [("toys", date(2018, 10, 1))]
     command("impact")
     assert len(report(published("inventory_impact"), "detail")) == results["full_monthly_run"][0].base_rows
-    command("trees", "--n-trees", "8", "--test-end", "2018-03-01")
+    command("trees", "--n-trees", "8", "--test-end", "2018-03-01", "--feature", "lag_1", "--feature", "quarter")
     assert len(report(published("trees/reports"), "metrics")) == 2
-    assert len(load_final_model(spark, f"{tmp_path}/trees/model").features) == 12
+    assert load_final_model(spark, f"{tmp_path}/trees/model").features == ["lag_1", "quarter"]
+    command("tree-forecast", "--n-trees", "2", "--last-month", "2018-08-01")
+    assert len(load_final_model(spark, f"{tmp_path}/trees/forecast_model").features) == 12
+    assert stored("trees/forecasts/2018-09-01")
     command("watch", "--input", drops)
     assert len(stored("streams/demand/demand")) == len(expected(shop, "stream_monthly_demand"))
 
 
 def test_the_master_table_reports_its_repeats_and_nulls(spark, shop, tmp_path):
-    built = marts.build_master(master_inputs(read_tables(spark, shop)), str(tmp_path), partition_by=["purchase_year"])
+    built = marts.build_master(master_inputs(read_tables(spark, shop)), str(tmp_path))
+    assert len(list(tmp_path.glob("*/purchase_year=2017/purchase_month=10/part-*"))) == 1
     columns, rows = run_sql(shop, equivalent_sql("master_table_build"))
     assert_same_rows(rows_of(built.table), rows)
     assert built.report == {

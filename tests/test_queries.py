@@ -82,6 +82,7 @@ def test_the_extract_can_be_limited_to_some_categories(spark, shop):
 ROWS_WITHOUT_DATA = {
     "approx_column_cardinality": 52,
     "master_eda_report": 39,
+    "flat_extract_profile": 60,
     "correlated_feature_filter": 12,
     "tree_feature_importance": 12,
     "feature_selection_run": 12,

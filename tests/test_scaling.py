@@ -9,12 +9,13 @@ from pyspark.sql import functions as F
 from shelfcast.operators import arrivals, master
 from shelfcast.operators.cleaning import clean_translation
 from shelfcast.operators.demand import counted
-from shelfcast.operators.joins import HotKeys
+from shelfcast.operators.joins import HotKeys, narrowed
 from shelfcast.queries.catalogue import QUERIES, equivalent_sql
 from shelfcast.queries.inputs import sold_items
 from shelfcast.session import small_frame
 from shelfcast.sources.parquet import read_drop_table, read_table
-from shelfcast.sources.schemas import ITEMS, ORDERS, PRODUCTS, TABLES, TRANSLATION
+from shelfcast.sources.schemas import ITEMS, ORDERS, PRODUCTS, SELLERS, TABLES, TRANSLATION
+from shelfcast.sources.scratch import stage
 from shelfcast.sources.sizes import SMALL_INPUT_SETTING, input_bytes, is_small, sample_of
 from tests.support import LARGE_TABLE_PLANS, assert_same_rows, configured, physical_plan, rows_of, run_sql
 
@@ -83,6 +84,23 @@ def test_a_small_batch_does_not_shuffle_the_stored_history(spark, shop):
         assert_same_rows(rows_of(new), expected)
 
 
+def test_a_large_batch_shuffles_hardly_any_stored_keys_but_its_own(spark, nothing_is_small):
+    stored = stage(spark.range(200_000).selectExpr("md5(string(id)) AS seller_id"))
+    columns = [f"'' AS {column}" for column in TABLES[SELLERS].columns[1:]]
+    lines = "id AS line_id", "date '2018-09-01' AS drop_month", "md5(string(id)) AS seller_id"
+    batch = stage(spark.range(199_000, 202_000).selectExpr(*lines, *columns))
+    new = arrivals.unseen(batch, stored, TABLES[SELLERS])
+    assert re.search(r"hashpartitioning\(known_seller_id.*\n.*\n.*BroadcastHashJoin.*LeftSemi", physical_plan(new))
+    assert sorted(row.line_id for row in new.collect()) == list(range(200_000, 202_000))
+    assert 1000 <= narrowed(stored, batch, ["seller_id"]).count() < 1010
+
+
+def test_correlations_read_neither_sellers_nor_review_texts(spark, nothing_is_small, shop):
+    with configured(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
+        scans = " ".join(re.findall(r"ReadSchema: (\S+)", physical_plan(QUERIES["correlation_matrix"](spark, shop))))
+    assert "review_score" in scans and "seller" not in scans and "comment" not in scans
+
+
 def test_a_small_batch_finds_the_parent_of_a_repaired_key_in_a_large_table(spark, shop):
     stored = {TRANSLATION: clean_translation(read_table(spark, shop, TRANSLATION))}
     product = (1, date(2018, 9, 1), "new", "not translated", *[None] * 7)
@@ -91,7 +109,8 @@ def test_a_small_batch_finds_the_parent_of_a_repaired_key_in_a_large_table(spark
         PRODUCTS: small_frame(spark, [product], TABLES[PRODUCTS].drop_schema),
     }
     with configured(spark, {SMALL_INPUT_SETTING: str(input_bytes(received[PRODUCTS]))}):
-        (marked,) = arrivals.mark_orphans(PRODUCTS, received, arrivals.clean_drops(received, stored), stored).collect()
+        looked_up = arrivals.look_up_stored(PRODUCTS, received, arrivals.clean_drops(received, stored), stored)
+        (marked,) = arrivals.mark_orphans(PRODUCTS, {PRODUCTS: looked_up}).collect()
     assert (marked.product_category_name, marked.orphan) == ("outros", False)
 
 
