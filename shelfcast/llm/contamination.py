@@ -10,17 +10,21 @@ name slots. The second reading finds copies whose capitals or punctuation were c
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
+from itertools import product, starmap
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfcast.llm.frames import as_text, let, salted_join, workspace
+from shelfcast.llm.frames import as_text, salted_join, workspace
 from shelfcast.operators.joins import bloom_filtered, broadcast_if_small
 from shelfcast.sources.scratch import stage
 
 NUMBER, UNIT, NAME = "<number>", "<unit>", "<name>"
+_READINGS = ("named", "unnamed")
+# Runs of this many tokens hardly ever recur by chance.
+PROBE_TOKENS = 6
 
 # Tokens are words, numbers with their separators, and the signs of units. All else only separates them.
 TOKEN = r"[\p{L}\p{M}]+|[0-9]+(?:[.,][0-9]+){0,8}|[%°$€£¥]"
@@ -83,18 +87,16 @@ def leaking_texts(docs: DataFrame, benchmark: DataFrame, overlap: Overlap = Over
     with workspace(docs.sparkSession) as store:
         items = _with_readings(benchmark.select("item_id", as_text("text").alias("text")).dropna().distinct())
         items = items.withColumn("n_tokens", F.size("values")).where(F.col("n_tokens") >= overlap.shortest_item)
-        width = F.least("n_tokens", F.lit(overlap.window))
-        index = store(_windows(items, [width], "item_id", "n_tokens").withColumnRenamed("position", "item_position"))
+        width, everywhere = F.least("n_tokens", F.lit(overlap.window)), F.sequence(F.lit(0), "n_tokens")
+        index = _windows(items, everywhere, [width], "item_id", "n_tokens")
+        index = store(index.withColumnRenamed("position", "item_position"))
         # There are no more widths than a window has tokens.
-        widths = [F.lit(row[0]) for row in index.select(F.size("values")).distinct().collect() or [[overlap.window]]]
-
-        # First only the hashes of all windows are made, to find the few texts that deserve a closer look.
+        widths = [row[0] for row in index.select(F.size("values")).distinct().collect()] or [overlap.window]
         texts = docs.select(_digest().alias("digest"), as_text("text").alias("text"))
-        hashes = _with_readings(texts).select("digest", F.explode(_each_reading(_window_hashes, widths)).alias("hash"))
-        hits = bloom_filtered(hashes, index, ["hash"]).join(broadcast_if_small(index), "hash", "left_semi")
-        suspects = bloom_filtered(texts, store(hits.select("digest").distinct()), ["digest"]).distinct()
-        windows = store(bloom_filtered(_windows(_with_readings(suspects), widths, "digest"), index, ["key"]))
-        index = index.withColumnRenamed("values", "item_values").drop("hash", "template")
+        places = store(_places_to_look(_with_readings(texts), index, min(widths)))
+        suspects = _with_readings(bloom_filtered(texts, places, ["digest"]).distinct().join(places, "digest"))
+        windows = store(_windows(suspects, F.col("starts"), list(map(F.lit, widths)), "digest"))
+        index = index.withColumnRenamed("values", "item_values").drop("template")
         return stage(_findings(salted_join(windows, index, "key", "digest"), overlap))
 
 
@@ -123,34 +125,43 @@ def _is_slot(word: Column) -> Column:
     return word.startswith("<")
 
 
-def _each_reading(windows_of: Callable[[Column, Column], Column], widths: Sequence[Column]) -> Column:
-    return F.concat(*[windows_of(F.col(reading), width) for reading in ("named", "unnamed") for width in widths])
+def _places_to_look(texts: DataFrame, index: DataFrame, width: int) -> DataFrame:
+    """For each text's ``digest``, the ``starts`` at which a window of at least this width may match; none is missed.
 
+    This is the only step that looks at every token. It hashes short probes at a stride that leaves a whole one in
+    every window, and looks them up among all the probes that the index's windows hold.
+    """
+    length = min(width, PROBE_TOKENS)
+    stride = width - length + 1
 
-def _window_hashes(template: Column, width: Column) -> Column:
-    def slide(hashes: Column) -> Column:
-        firsts = F.slice(hashes, 1, F.greatest(F.size(hashes) - width + 1, F.lit(0)))
-        return F.transform(firsts, lambda _, at: F.xxhash64(F.slice(hashes, at + 1, width)))
+    def probes(template: Column, step: int) -> Column:
+        starts = F.when(F.size(template) >= length, F.sequence(F.lit(0), F.size(template) - length, F.lit(step)))
+        return F.transform(starts, lambda start: F.xxhash64(*[template[start + ahead] for ahead in range(length)]))
 
-    return let(F.transform(template, lambda word: F.xxhash64(word)), slide)
+    known = index.select(F.explode(probes(F.col("template"), 1)).alias("probe")).distinct()
+    readings = texts.select("digest", F.explode(F.array(*[probes(F.col(name), stride) for name in _READINGS])))
+    found = bloom_filtered(readings.select("digest", F.posexplode("col").alias("number", "probe")), known, ["probe"])
+    hits, position = found.join(broadcast_if_small(known), "probe"), F.col("number") * stride
+    starts = hits.select("digest", F.explode(F.sequence(position - stride + 1, position)).alias("start"))
+    return starts.distinct().groupBy("digest").agg(F.collect_list("start").alias("starts"))
 
 
-def _windows(texts: DataFrame, widths: Sequence[Column], *carried: str) -> DataFrame:
-    """A row for each window of either reading: its ``hash``, ``position``, ``template``, ``values`` and join ``key``.
+def _windows(texts: DataFrame, starts: Column, widths: Sequence[Column], *carried: str) -> DataFrame:
+    """A row for each window of either reading: its ``position``, ``template``, ``values`` and hashed ``key``.
 
     A window that is mostly slots would fit any table of numbers or list of names, so its values are part of its key.
     """
 
-    def described(template: Column, width: Column) -> Column:
-        def window(code: Column, at: Column) -> Column:
-            words, values = F.slice(template, at + 1, width), F.slice("values", at + 1, width)
-            return F.struct(code.alias("hash"), at.alias("position"), words.alias("template"), values.alias("values"))
+    def described(template: str, width: Column) -> Column:
+        def window(start: Column) -> Column:
+            words, values = F.slice(template, start + 1, width), F.slice("values", start + 1, width)
+            return F.struct(start.alias("position"), words.alias("template"), values.alias("values"))
 
-        return F.transform(_window_hashes(template, width), window)
+        return F.transform(F.filter(starts, lambda start: start.between(0, F.size(template) - width)), window)
 
     is_vague = 2 * F.size(F.filter("template", _is_slot)) > F.size("template")
-    windows = texts.select(*carried, F.inline(_each_reading(described, widths)))
-    return windows.withColumn("key", F.xxhash64("hash", F.when(is_vague, F.col("values"))))
+    windows = texts.select(*carried, F.inline(F.concat(*starmap(described, product(_READINGS, widths)))))
+    return windows.withColumn("key", F.xxhash64("template", F.when(is_vague, F.col("values"))))
 
 
 def _findings(matches: DataFrame, overlap: Overlap) -> DataFrame:
