@@ -48,8 +48,9 @@ class PieceCodec:
 
         ``round_trips`` says whether the ids decode to the text. They do unless the normaliser loses something: it
         reads ``▁`` as a space, and some models squeeze spaces. All three are null for a null text, and an empty text
-        has no ids. Of equally good encodings, the library's is taken. Every row is encoded on its own, repeated or not,
-        so an empty table stays empty. Columns with the names of the new ones are replaced.
+        has no ids. Of equal merges the leftmost comes first, and of equal paths the one with the longest last piece.
+        Every row is encoded on its own, repeated or not, so an empty table stays empty. Columns with the names of the
+        new ones are replaced.
         """
         encoded = F.arrow_udf(self._encode_batch, "ids array<int>, round_trips boolean")(as_text("text"))
         ids = F.col("token_ids.ids")
