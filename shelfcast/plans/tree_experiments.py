@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from datetime import date
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -14,6 +13,7 @@ from shelfcast.functions.times import shift_month
 from shelfcast.operators import trees
 from shelfcast.operators.features import (
     FEATURES,
+    FIRST_USEFUL_MONTH,
     category_codes,
     category_volumes,
     features_with_next_month,
@@ -78,7 +78,7 @@ def forecast_next_month(
     The forecasts, with their features, replace earlier ones for the same month. Without training rows there are none.
     """
     spark, demand = demand.sparkSession, checkpoint(demand)
-    month = shift_month(demand.agg(F.max("year_month")).first()[0] or date.min, 1)
+    month = shift_month(demand.agg(F.max("year_month")).first()[0] or FIRST_USEFUL_MONTH, 1)
     features = checkpoint(features_with_next_month(demand, month))
     known, coming = features.where(F.col("year_month") < month), features.where(F.col("year_month") == month)
     columns = [CATEGORY, F.col("year_month").alias("forecast_month"), *FEATURES]

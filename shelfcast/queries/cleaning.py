@@ -18,8 +18,8 @@ def clean_raw_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     A single orphan among the cleaned tables stops the whole export, so that no warehouse is built on it.
     The log is returned either way.
     """
-    raw = first_export.read_landing(spark, landing_folder(spark, data_dir))
-    return first_export.clean(spark, raw, scratch_folder(spark, "cleaned")).log
+    landing = first_export.read_landing(spark, landing_folder(spark, data_dir))
+    return first_export.clean(spark, landing.tables, scratch_folder(spark, "cleaned"), landing.rows).log
 
 
 def clean_category_translation(spark: SparkSession, data_dir: str) -> DataFrame:
