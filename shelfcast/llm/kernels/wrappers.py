@@ -11,7 +11,8 @@ from shelfcast.llm.kernels.dom import PROSE, Element
 
 Shape = list
 
-# Only so many children of an element are aligned, which bounds a match. Later ones are told apart by label alone.
+# A page's upper elements are aligned, up to these numbers, which bound a match. The others are told apart by label.
+MAX_ALIGNED_ELEMENTS = 600
 MAX_ALIGNED_CHILDREN = 48
 # A container with more of its text in links is a menu.
 MAX_LINKED_SHARE = 0.6
@@ -19,8 +20,13 @@ MAX_LINKED_SHARE = 0.6
 MIN_ARTICLE_SHARE = 0.75
 
 
-def shape_of(element: Element) -> Shape:
-    return [element.label, [shape_of(child) for child in element.elements()[:MAX_ALIGNED_CHILDREN]]]
+def shape_of(page: Element) -> Shape:
+    reached = [(page, [page.label, []])]
+    for element, (_, children) in reached:
+        for child in element.elements()[: min(MAX_ALIGNED_CHILDREN, MAX_ALIGNED_ELEMENTS - len(reached))]:
+            children.append([child.label, []])
+            reached.append((child, children[-1]))
+    return reached[0][1]
 
 
 def match(first: Shape, second: Shape) -> tuple[int, tuple]:

@@ -24,6 +24,42 @@ PSEUDONYM_KEY_SETTING = "spark.shelfcast.pseudonyms.secret"
 PUBLIC_TRIAL_KEY = "shelfcast trial"
 PIECE_MODEL_FILE = "piece_bpe_32k.model"
 
+# DuckDB SQL that gives the rows of ``near_duplicate_components`` without any filter. The tests compare the two.
+NEAR_DUPLICATE_COMPONENTS_SQL = r"""
+WITH RECURSIVE tokens AS (
+    SELECT doc_id, regexp_extract_all(
+        translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'), '[^\x20\x09-\x0D]+'
+    ) AS words
+    FROM documents
+), placed AS (
+    SELECT doc_id, len(words) AS n_words, unnest(words) AS word, unnest(range(len(words))) AS place FROM tokens
+), shingles AS (
+    SELECT DISTINCT doc_id, string_agg(word, ' ') OVER (
+        PARTITION BY doc_id ORDER BY place ROWS BETWEEN CURRENT ROW AND 4 FOLLOWING
+    ) AS shingle
+    FROM placed
+    QUALIFY place = 0 OR place + 5 <= n_words
+), sizes AS (
+    SELECT doc_id, count(shingle) AS n_shingles FROM documents LEFT JOIN shingles USING (doc_id) GROUP BY doc_id
+), shared AS (
+    SELECT a.doc_id, b.doc_id AS partner, count(*) AS n_shared
+    FROM shingles a JOIN shingles b ON a.shingle = b.shingle AND a.doc_id <> b.doc_id
+    GROUP BY ALL
+), links AS (
+    SELECT shared.doc_id, partner
+    FROM shared JOIN sizes a ON a.doc_id = shared.doc_id JOIN sizes b ON b.doc_id = partner
+    WHERE 100 * n_shared >= 75 * (a.n_shingles + b.n_shingles - n_shared)
+), reachable(doc_id, origin) AS (
+    SELECT doc_id, doc_id FROM sizes
+    UNION
+    SELECT partner, origin FROM reachable JOIN links USING (doc_id) WHERE origin < partner
+)
+SELECT doc_id, n_shingles,
+       (SELECT min(origin) FROM reachable WHERE reachable.doc_id = sizes.doc_id) AS component_id,
+       (SELECT count(*) FROM links WHERE links.doc_id = sizes.doc_id) AS n_links
+FROM sizes
+"""
+
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")

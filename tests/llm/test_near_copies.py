@@ -12,6 +12,7 @@ from shelfcast.llm.jaccard import jaccard_components
 from shelfcast.llm.kernels.arrays import Ragged
 from shelfcast.llm.kernels.overlap import similar_pairs
 from shelfcast.llm.minhash import MinHash, likeness
+from shelfcast.llm.queries import NEAR_DUPLICATE_COMPONENTS_SQL, near_duplicate_components
 from shelfcast.llm.similarity import Similarity
 from shelfcast.session import small_frame
 from tests.llm.support import (
@@ -23,7 +24,7 @@ from tests.llm.support import (
     smallest_reachable,
     with_clashes,
 )
-from tests.support import rows_of
+from tests.support import rows_of, run_sql
 
 CORPUS = corpus_with_copies()
 
@@ -49,6 +50,12 @@ def test_the_join_is_exact_for_other_widths_thresholds_and_numbers_of_orders(spa
     assert sorted(rows_of(found)) == expected_classes(CORPUS, 2, 40)
 
 
+def test_sample_documents_against_plain_sql(spark, data_root):
+    found = near_duplicate_components(spark, f"{data_root}/sf0.1")
+    columns, rows = run_sql(f"{data_root}/sf0.1", NEAR_DUPLICATE_COMPONENTS_SQL)
+    assert found.columns == columns and sorted(rows_of(found)) == sorted(rows)
+
+
 def test_a_pair_is_verified_only_if_it_passes_every_filter():
     rows, sets = np.arange(3), Ragged.of_matrix(np.array([[1, 2, 3]] * 3))
     filters = [Ragged.of_matrix(np.array([[1], [1], [1]])), Ragged.of_matrix(np.array([[2], [3], [2]]))]
