@@ -7,13 +7,14 @@ from dataclasses import dataclass
 from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.feature import HashingTF, Normalizer
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.llm.frames import as_text
+from shelfcast.sources.scratch import scratch_folder
 
 GRAM_LENGTHS = (3, 4, 5)
 ALLOW, BLOCK = "allow", "block"
@@ -71,7 +72,10 @@ class UrlFilter:
             Normalizer(inputCol="hashed", outputCol="features"),
             LogisticRegression(regParam=regularisation, standardization=False, maxIter=40, tol=1e-3),
         ]
-        return cls(Pipeline(stages=stages).fit(rows), share)
+        *features, regression = Pipeline(stages=stages).fit(rows).stages
+        # A fresh model holds its training summary and so the session, which cannot always be sent to tasks.
+        regression.save(path := scratch_folder(rows.sparkSession, "url-model"))
+        return cls(PipelineModel([*features, LogisticRegressionModel.load(path)]), share)
 
     def judge(self, pages: DataFrame, rules: Sequence[Rule] = ()) -> DataFrame:
         """Add ``host``, ``path``, ``rule``, ``verdict`` and ``block_probability`` to rows with a ``url``; no shuffle.

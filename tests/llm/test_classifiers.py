@@ -6,6 +6,7 @@ from collections import Counter
 from statistics import fmean
 
 import pytest
+from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from shelfcast.llm.language import LanguageProfiles
@@ -47,6 +48,8 @@ def test_the_longest_rule_decides_and_otherwise_the_model(spark):
     places = {"{}-casino.invalid/a": 1, "{}.invalid/jackpot": 1}
     places |= {"{}-library.invalid/a": 0, "{}.invalid/news": 0, "{}.invalid": 0}
     examples = [(f"http://{place.format(name)}", places[place]) for place in places for name in nonsense(8, 0).split()]
+    # A session that has made an observation cannot be serialised, so the model must not refer to it.
+    spark.range(1).observe(Observation(), F.count("*")).collect()
     url_filter = UrlFilter.fit(labelled_urls(spark, [*examples, (None, 0), ("http://x", None)]).coalesce(1))
     pages = with_clashes(small_frame(spark, zip([*URLS] * 2), "url string"), "host", "rule", "probability", "page")
     judged = url_filter.judge(pages, RULES)
