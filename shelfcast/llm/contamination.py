@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.llm.frames import as_text, salted_join, workspace
-from shelfcast.operators.joins import bloom_filtered, broadcast_if_small
+from shelfcast.operators.joins import HotKeys, bloom_filtered, broadcast_if_small
 from shelfcast.sources.scratch import stage
 
 NUMBER, UNIT, NAME = "<number>", "<unit>", "<name>"
@@ -66,7 +66,7 @@ def mark_leaks(docs: DataFrame, benchmark: DataFrame, overlap: Overlap = Overlap
     repeated or null ids each get their own row. Other columns are ignored. An empty benchmark finds every row clean.
     """
     rows = docs.select("doc_id", _digest().alias("digest"))
-    marked = rows.join(broadcast_if_small(leaking_texts(docs, benchmark, overlap)), "digest", "left")
+    marked = HotKeys(rows, ["digest"]).join(rows, leaking_texts(docs, benchmark, overlap), "digest", "left")
     return marked.select(
         "doc_id",
         F.col("item_ids").isNotNull().alias("contaminated"),
@@ -78,8 +78,9 @@ def mark_leaks(docs: DataFrame, benchmark: DataFrame, overlap: Overlap = Overlap
 
 def drop_leaks(docs: DataFrame, benchmark: DataFrame, overlap: Overlap = Overlap()) -> DataFrame:
     """The rows of ``docs``, with all their columns, that ``mark_leaks`` finds clean."""
-    leaks = broadcast_if_small(leaking_texts(docs, benchmark, overlap)).select("digest")
-    return docs.join(leaks, _digest() == leaks["digest"], "left_anti")
+    rows = docs.select(_digest().alias("digest"), F.struct("*").alias("row"))
+    clean = HotKeys(rows, ["digest"]).join(rows, leaking_texts(docs, benchmark, overlap), "digest", "left_anti")
+    return clean.select("row.*")
 
 
 def leaking_texts(docs: DataFrame, benchmark: DataFrame, overlap: Overlap = Overlap()) -> DataFrame:

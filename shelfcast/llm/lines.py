@@ -60,7 +60,9 @@ def repeated_lines(docs: DataFrame, threshold: EditThreshold = EditThreshold())
     place = ["doc_id", "text_hash", "position"]
     with workspace(docs.sparkSession) as store:
         texts = texts_by_id(docs).withColumn("text_hash", F.xxhash64("text"))
-        lines = store(_marked_copies(texts.mapInArrow(partial(_describe_lines, threshold), _LINES_SCHEMA)))
+        # Where a line is sent depends on its chunk. Sorting makes a retried task cut the chunks as the lost one did.
+        ordered = texts.sortWithinPartitions("doc_id")
+        lines = store(_marked_copies(ordered.mapInArrow(partial(_describe_lines, threshold), _LINES_SCHEMA)))
         originals = lines.where("NOT is_copy")
         postings = store(shared_keys(originals).join(originals.select("item", "size", *place), "item"))
         suspects = _with_text(postings.select("item", *place).distinct(), bloom_filtered(texts, postings, ["doc_id"]))
@@ -84,9 +86,8 @@ _LINES_SCHEMA = (
 
 
 def _describe_lines(threshold: EditThreshold, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """One row for each line that is not blank. Copies within a chunk of texts are already marked, and have no keys."""
+    """A row for each non-blank line of texts in id order. Copies within a chunk are marked, and have no keys."""
     for chunk in chunked(batches, LARGE_CHUNK_BYTES):
-        chunk = chunk.sort_by("doc_id")
         split = pc.split_pattern(chunk["text"].fill_null(""), "\n")
         lines, n_lines = split.flatten(), pc.list_value_length(split).to_numpy()
         filled = pc.and_(pc.not_equal(lines, ""), pc.invert(pc.utf8_is_space(lines)))

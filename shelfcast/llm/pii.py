@@ -141,7 +141,7 @@ def _with_check_digit(value: Column, payload: Column) -> Column:
 
 
 def _read_north_american(value: Column) -> Column:
-    """Area code and exchange keep a first digit from 2 to 9."""
+    """Area codes and exchanges that are in use, which begin with 2 to 9, stay apart from the others."""
 
     def read(digit: Column, at: Column) -> Column:
         return F.when(at.isin(0, 3), _in_band(digit, 0, 2, 10)).otherwise(ranged(digit, 0, 10))
@@ -218,7 +218,7 @@ FORMATS = (
     ),
     Format(
         "phone",
-        r"(?:\+?1[ .-]?)?(?:\([2-9]\d\d\) ?|[2-9]\d\d[ .-])\d{3}[ .-]\d{4}|\+1 ?[2-9]\d{9}",
+        r"\+1(?:[ .()-]{0,2}\d){10}|(?:1[ .-]?)?(?:\(\d{3}\) ?|[2-9]\d\d[ .-])\d{3}[ .-]\d{4}",
         _read_north_american,
         _write_north_american,
     ),

@@ -4,11 +4,11 @@ import re
 
 import pytest
 
-from shelfcast.llm.contamination import mark_leaks
+from shelfcast.llm.contamination import drop_leaks, mark_leaks
 from shelfcast.llm.queries import benchmark_leaks, read_corpus_table
 from shelfcast.session import small_frame
 from tests.llm.support import documents, nonsense, with_clashes
-from tests.support import LARGE_TABLE_PLANS, configured, grouped
+from tests.support import LARGE_TABLE_PLANS, configured, grouped, physical_plan
 
 TEMPLATE = (
     "{} walks {} {} to the old market and buys {} pears there. {} meets {} at the gate and hands over {} of the {} "
@@ -68,6 +68,13 @@ def test_repeated_rows_without_an_id_are_judged_each(verdicts):
     assert sorted(row.contaminated for row in verdicts[None]) == [False, True, True]
 
 
+def test_a_leak_that_makes_up_a_third_of_the_rows_is_dropped(spark, nothing_is_small):
+    docs = with_clashes(documents(spark, [QUESTION, FILLER, None] * 300))
+    clean = drop_leaks(docs, benchmark(spark, BENCHMARK))
+    assert "_salt" in physical_plan(clean)
+    assert sorted(clean.collect()) == [row for row in docs.collect() if row.text != QUESTION]
+
+
 def test_empty_tables(spark):
     assert mark_leaks(documents(spark, []), benchmark(spark, BENCHMARK)).isEmpty()
     assert mark_leaks(documents(spark, [QUESTION]), benchmark(spark, [])).collect() == [(0, False, [], 0.0, False)]

@@ -39,7 +39,7 @@ def shape(value):
 @pytest.fixture(scope="module")
 def pseudonyms(spark):
     values = [value for notations in VALUES.values() for value in notations] + NOT_PERSONAL
-    values += ["+44 20 7946 0958", "3782 822463 10005"]
+    values += ["+44 20 7946 0958", "+1 (012) 555-0123", "3782 822463 10005"]
     values += [f"1.2.{third}.{last}" for third in (3, 4) for last in range(256)]
     rows = pseudonymise(documents(spark, [f"«{value}», or {value}." for value in values]), KEY).collect()
     return {value: (re.fullmatch(r"«(.*)», or \1\.", row.text)[1], row.pseudonyms) for value, row in zip(values, rows)}
@@ -63,6 +63,7 @@ def test_pseudonyms_are_valid_and_the_same_in_every_notation(pseudonyms):
     assert min(phone[0], phone[3]) >= "2" and address.endswith("@mail.example.com") and 1900 <= day.year < 2100
     assert IPv4Address(found["ip"][0]) and re.fullmatch(r"(?!000|666|9)\d+-(?!00)\d+-(?!0000)\d+", found["ssn"][0])
     assert re.fullmatch(r"\+44 2\d (?!7946 0958)\d{4} \d{4}", pseudonyms["+44 20 7946 0958"][0])
+    assert re.fullmatch(r"\+1 \([01]\d\d\) (?!555-0123)\d{3}-\d{4}", pseudonyms["+1 (012) 555-0123"][0])
 
 
 def test_different_values_stay_different_and_invalid_ones_stay(pseudonyms):
