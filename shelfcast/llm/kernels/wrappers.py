@@ -7,7 +7,7 @@ from __future__ import annotations
 
 from zlib import crc32
 
-from shelfcast.llm.kernels.dom import PROSE, Element
+from shelfcast.llm.kernels.dom import FURNITURE_TAGS, PROSE, Element
 
 Shape = list
 
@@ -84,7 +84,14 @@ def remove_furniture(element: Element, in_article: bool = False) -> None:
 
 def _holds_article(element: Element, in_article: bool) -> bool:
     tags = {below.tag for below in element.descendants()}
-    return "main" in tags or (in_article or "article" in tags or element.tag == "form") and _has_headline(element)
+    if in_article or "article" in tags or element.tag == "form":
+        return "main" in tags or _has_headline(element)
+    return "main" in tags or element.tag not in FURNITURE_TAGS and _is_story(element)
+
+
+def _is_story(element: Element) -> bool:
+    """A headline with more paragraphs than a tagline or a lead."""
+    return _has_headline(element) and sum(block.tag == "p" for block in element.blocks()) > 1
 
 
 def _has_headline(element: Element) -> bool:
@@ -106,7 +113,7 @@ def article_of(element: Element) -> Element:
     if element.tag == "article" or not containers:
         return element
     marked = [child for child in containers if any(below.tag in ("article", "main") for below in child.descendants())]
-    child = _marked_article(element, marked) if marked else _bulk(element, containers)
+    child = _marked_article(element, marked) if marked else _unmarked_article(element, containers)
     return element if child is None else article_of(child)
 
 
@@ -121,11 +128,14 @@ def _marked_article(element: Element, marked: list[Element]) -> Element | None:
     return longest if _length(longest) >= least else None
 
 
-def _bulk(element: Element, containers: list[Element]) -> Element | None:
-    """The child with nearly all the text, unless a headline or prose beside it shows that the article is larger."""
-    longest = max(containers, key=_length)
-    beside = [child for child in element.elements() if child is not longest]
-    has_prose = any(child.tag in PROSE for child in element.children) or element.tag and element.own_blocks()
-    if has_prose or any(map(_has_headline, beside)):
+def _unmarked_article(element: Element, containers: list[Element]) -> Element | None:
+    """The only child that is a story of some length, or else one with nearly all the text and no headline beside it.
+
+    Prose beside the children shows that the article is larger than any of them.
+    """
+    if any(child.tag in PROSE for child in element.children) or element.tag and element.own_blocks():
         return None
-    return longest if _length(longest) >= MIN_ARTICLE_SHARE * _length(element) else None
+    titled, longest = list(filter(_has_headline, containers)), max(containers, key=_length)
+    if len(titled) == 1 and _is_story(titled[0]) and _length(titled[0]) >= (1 - MIN_ARTICLE_SHARE) * _length(element):
+        return titled[0]
+    return longest if titled in ([], [longest]) and _length(longest) >= MIN_ARTICLE_SHARE * _length(element) else None

@@ -38,8 +38,8 @@ class MinHash:
     def near_copies(self, docs: DataFrame) -> DataFrame:
         """One row per ``doc_id``, with ``component_id`` (the smallest id that links lead to) and ``n_links``.
 
-        Two documents link if they share a band and their true Jaccard similarity reaches the threshold, exactly or
-        more. A null or wordless text links with nothing. Texts of any length are used whole. Rows that share an id are
+        Two documents link if they share a band and their true Jaccard similarity is at least the threshold.
+        A null or wordless text links with nothing. Texts of any length are used whole. Rows that share an id are
         one document with the greatest of their texts, rows without an id are left out, and other columns are ignored.
         An empty table gives an empty result.
         """

@@ -1,10 +1,11 @@
 """Leaked benchmark items are found in every disguise, and look-alikes are not. The questions are made up."""
 
 import re
+from itertools import product
 
 import pytest
 
-from shelfcast.llm.contamination import drop_leaks, mark_leaks
+from shelfcast.llm.contamination import Overlap, drop_leaks, mark_leaks
 from shelfcast.llm.queries import benchmark_leaks, read_corpus_table
 from shelfcast.session import small_frame
 from tests.llm.support import documents, nonsense, with_clashes
@@ -68,6 +69,13 @@ def test_repeated_rows_without_an_id_are_judged_each(verdicts):
     assert sorted(row.contaminated for row in verdicts[None]) == [False, True, True]
 
 
+def test_a_single_window_is_found_at_every_position_and_a_shorter_run_at_none(spark):
+    item, places = nonsense(12, "item").split(), list(product(range(5), range(4), range(4), (7, 8)))
+    texts = ["x " * before + " ".join(item[start:][:length]) + " y" * after for start, before, after, length in places]
+    found = mark_leaks(documents(spark, texts), benchmark(spark, [(1, " ".join(item))]), Overlap(min_tokens=1))
+    assert [row.contaminated for row in sorted(found.collect())] == [length == 8 for *_, length in places]
+
+
 def test_a_leak_that_makes_up_a_third_of_the_rows_is_dropped(spark, nothing_is_small):
     docs = with_clashes(documents(spark, [QUESTION, FILLER, None] * 300))
     clean = drop_leaks(docs, benchmark(spark, BENCHMARK))

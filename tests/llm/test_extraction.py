@@ -29,6 +29,10 @@ SINGLE_PAGES = {
         f"<div><a href=/>Home</a> | <a href=/a>About</a></div><div><h1>Title</h1><div>{STORY}</div></div><div>Hi</div>",
         f"Title {STORY}",
     ),
+    "unnamed replies": (
+        f"<div class=sidebar-left><div><h1>Title</h1><p>{STORY}<p>End</div><div><div>Jo<p>{STORY}</div></div></div>",
+        f"Title {STORY} End",
+    ),
     "a form around all": (
         f"<body class=sidebar><form><h1>Title</h1><p>{STORY}<button>Go</button></form>",
         f"Title {STORY}",
