@@ -19,8 +19,8 @@ from shelfcast.llm.kernels.arrays import Ragged, positions_in
 from shelfcast.llm.kernels.factorization import FactorizationMachine, Training
 from shelfcast.llm.kernels.texts import letters, span_hashes, word_spans
 
-# A word's first letters are a term of their own, so that forms of it that were never labelled still count.
-STEM_LETTERS = 4
+# So many of a word's first letters are terms of their own, so that forms of it that were never labelled still count.
+STEM_LENGTHS = (3, 4, 5, 6)
 
 
 @dataclass(frozen=True)
@@ -80,12 +80,16 @@ def _probabilities(terms: np.ndarray, machine: FactorizationMachine, texts: pa.A
 
 
 def _terms(texts: pa.Array) -> Ragged:
-    """The distinct hashes of each text's lower-cased words and their stems."""
+    """The distinct hashes of each text's lower-cased words and their stems. Each different word is stemmed once."""
     codes = letters(texts)
     words, lengths = word_spans(codes.holding(codes.values != 0))
-    whole = span_hashes(codes.values, words.values, lengths)
-    stems = span_hashes(codes.values, words.values, np.minimum(lengths, STEM_LETTERS), seed=1)
-    return Ragged(2 * words.offsets, np.column_stack([whole, stems]).ravel()).counted()[0]
+    whole, first, numbers = np.unique(
+        span_hashes(codes.values, words.values, lengths), return_index=True, return_inverse=True
+    )
+    starts, lengths = words.values[first], lengths[first]
+    stems = [span_hashes(codes.values, starts, np.minimum(lengths, length), seed=1) for length in STEM_LENGTHS]
+    by_word, (used, _) = np.column_stack([whole, *stems]), words.holding(numbers).counted()
+    return Ragged(by_word.shape[1] * used.offsets, by_word[used.values].ravel()).counted()[0]
 
 
 def _draw(labels: DataFrame, per_class: int) -> DataFrame:

@@ -117,6 +117,14 @@ def test_pairs_of_terms_are_learned_that_no_sum_of_weights_can_tell(spark):
     assert [row.predicted for row in model.score(docs).collect()[500:]] == [toxic for _, toxic in examples[500:]]
 
 
+def test_a_new_form_of_an_insult_is_told_from_a_harmless_word_that_begins_alike(spark):
+    stems = ["blargo", "blargi"] * 60
+    docs = documents(spark, [stem + nonsense(7, seed) for seed, stem in enumerate(stems)])
+    toxic = [int(stem == "blargo") for stem in stems]
+    model = ToxicityModel.fit(docs, labels(spark, enumerate(toxic[:100])))
+    assert [row.predicted for row in model.score(docs).collect()[100:]] == toxic[100:]
+
+
 def test_toxicity_of_odd_rows(spark):
     texts = [nonsense(9, seed) + " nincompoop" * (seed % 3 == 0) for seed in range(90)]
     known = [*((seed, int(seed % 3 == 0)) for seed in range(90)), (0, 0), (1, None), (None, 1), (999, 1), (90, 0)]
