@@ -17,8 +17,8 @@ from shelfcast.session import shuffle_partitions
 from shelfcast.sources.scratch import stage
 from shelfcast.sources.sizes import input_bytes, is_small, sample_of
 
-# A hot key holds at least this share of a table's rows.
-MIN_HOT_SHARE = 0.001
+# A hot key holds at least this share of a table's rows. That bounds their list, and a sample still shows them.
+MIN_HOT_SHARE = 0.0001
 # A hot key is cut into this many pieces for each shuffle partition that it would fill.
 SALTS_PER_PARTITION = 32
 

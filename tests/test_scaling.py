@@ -50,6 +50,13 @@ def test_hot_and_null_keys_are_spread_over_all_tasks(skewed):
     assert largest_task(hot.join(rows, lookup, "key", "left")) < 1.5 * N_ROWS / 8
 
 
+def test_among_very_many_partitions_a_rare_key_is_hot(spark, nothing_is_small):
+    rows = spark.range(100_000).selectExpr("id", "string(if(id % 2000 = 0, 0, id)) AS key")
+    with configured(spark, {"spark.sql.shuffle.partitions": "20000"}):
+        hot = HotKeys(rows, ["key"], ["id"])
+    assert hot.shares == {"key": {"0": pytest.approx(1 / 2000)}}
+
+
 def test_exact_copies_are_spread_too(skewed):
     rows, lookup = skewed
     copies = rows.drop("id")
