@@ -31,6 +31,7 @@ CASES = {
     "with an insertion": (QUESTION.replace("at the gate", "at the big green gate"), [1], False),
     "a long part": (" ".join(QUESTION.split()[:15]), [1], False),
     "at the end of a long text": (f"{nonsense(50_000, 'long')} {QUESTION}", [1], False),
+    "all through a long text": (f"{QUESTION} " * 500, [1], False),
     "twice with different values": (QUESTION + TEMPLATE.format("Li", 1, "m", 9, "Li", "Anna", 2, 9, "Li"), [1], True),
     "short items": (f"{FILLER} {SHORT}? {NUMBERS}", [2, 3, 4], False),
     "inconsistent slots": (TEMPLATE.format("Cy", 4, "miles", 20, "Di", "Di", 6, 30, "Ed"), [], False),
