@@ -3,107 +3,178 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
+from itertools import accumulate
 
 import numpy as np
 
-from shelfcast.llm.kernels.arrays import Ragged, mix, offsets_of, stable_order
-from shelfcast.llm.kernels.texts import span_hashes
+from shelfcast.llm.kernels.arrays import GOLDEN_RATIO, Ragged, changes, mix, offsets_of, ranges, slices
 
-# Pairs that are already too far apart are dropped after this many more characters.
-STRIPE = 32
+# Where the length classes begin, in units of ``chars_per_edit``. Each spans about a quarter of its lengths.
+CLASS_FLOORS = np.array(list(accumulate(range(100), lambda floor, _: floor + floor // 4 + 1, initial=0)))
+# Verification follows about this many diagonals at a time.
+DIAGONALS_AT_ONCE = 1 << 17
+# A sketch has a bit for each run of this many characters. One edit breaks no more runs than that.
+GRAM = 4
+
+_N_BITS = np.unpackbits(np.arange(1 << 16, dtype=np.uint16).view(np.uint8)).reshape(-1, 16).sum(axis=1, dtype=np.uint8)
 
 
 @dataclass(frozen=True)
 class EditThreshold:
-    """Two lines match within one edit per ``chars_per_edit`` characters of the shorter, and ``max_edits`` at most."""
+    """Two lines match within one edit per ``chars_per_edit`` characters of the shorter, and ``max_edits`` if given."""
 
-    max_edits: int = 3
+    max_edits: int | None = None
     chars_per_edit: int = 16
 
     def __post_init__(self) -> None:
-        if not 0 <= self.max_edits <= 31 or self.chars_per_edit < max(self.max_edits, 2):
-            raise ValueError("max_edits must be from 0 to 31, and chars_per_edit at least 2 and at least max_edits")
+        if (self.max_edits or 0) < 0 or self.chars_per_edit < 2:
+            raise ValueError("max_edits must not be negative, and chars_per_edit must be at least 2")
 
     def edits(self, lengths: np.ndarray) -> np.ndarray:
-        return np.minimum(lengths // self.chars_per_edit, self.max_edits)
+        edits = lengths // self.chars_per_edit
+        return edits if self.max_edits is None else np.minimum(edits, self.max_edits)
 
+    def floors(self) -> np.ndarray:
+        """The least length in each class."""
+        return CLASS_FLOORS * self.chars_per_edit
 
-def segment_keys(lines: Ragged, threshold: EditThreshold) -> tuple[Ragged, np.ndarray]:
-    """The keys that each line looks up, and which of them are its own segments, under which it is indexed.
+    def classes(self, lengths: np.ndarray) -> np.ndarray:
+        return np.searchsorted(self.floors(), lengths, side="right") - 1
 
-    A line that allows ``k`` edits is cut into ``k + 1`` segments, of which a matching line must hold one unchanged.
-    Lines of one length class are cut at the same places, and the last segment takes what remains. A key names the
-    class, the segment's number and its characters. A line looks for partners that are not longer than itself, and
-    tries segment ``i`` only at the shifts that ``i`` edits before it and ``k - i`` edits after it can explain.
-    """
-    width, lengths = threshold.chars_per_edit, lines.sizes
-    found = [np.empty((5, 0), np.int64)]
-    for classes_down in (0, 1):
-        floors = (lengths // width - classes_down) * width
-        allowed, least_gaps = threshold.edits(floors), np.maximum(lengths - floors - width + 1, 0)
-        for edits in range(1, threshold.max_edits + 1):
-            group = np.flatnonzero((allowed == edits) & (least_gaps <= edits))
-            least_gap, most_gap = least_gaps[group], np.minimum(lengths[group] - floors[group], edits)
-            for segment in range(edits + 1):
-                after = edits - segment
-                for shift in range(-min(segment, after), segment + 1):
-                    rows = group[(least_gap - after <= shift) & (shift <= most_gap + after)]
-                    step = floors[rows] // (edits + 1)
-                    start = segment * step + shift
-                    size = step if after else lengths[rows] - start
-                    name, is_own = 32 * floors[rows] + segment, np.full(len(rows), classes_down == shift == 0)
-                    found.append(np.stack([rows, lines.starts[rows] + start, size, name, is_own]))
-    spans = np.concatenate(found, axis=1)
-    rows, starts, sizes, names, is_own = spans[:, stable_order(spans[0])]
-    keys = mix(span_hashes(_narrow(lines.values), starts, sizes) + names)
-    return Ragged(offsets_of(np.bincount(rows, minlength=len(lines))), keys), is_own.astype(bool)
-
-
-def _narrow(codes: np.ndarray) -> np.ndarray:
-    """One byte for each character. That is quicker to hash, and a confusion only adds a pair to verify."""
-    return (codes ^ (codes >> 8)).astype(np.uint8)
 
+def segment_keys(
+    lines: Ragged, threshold: EditThreshold, among: slice = slice(0, len(CLASS_FLOORS))
+) -> tuple[Ragged, np.ndarray]:
+    """The keys that each line looks up ``among`` some length classes, and which of them are its own segments.
 
-def within_threshold(lines: Ragged, longer: np.ndarray, shorter: np.ndarray, threshold: EditThreshold) -> np.ndarray:
-    """Whether the Levenshtein distance of each pair of lines is within the threshold.
+    A line that allows ``k`` edits is indexed under ``k + 1`` segments, of which a matching line must hold one
+    unchanged. Lines of one class are cut at the same places. A line looks for partners that are not longer than
+    itself, and tries segment ``i`` only at the shifts that ``i`` edits before it and ``k - i`` after it can explain.
 
-    The diagonals that so few edits can reach are the bits of one integer per pair, which slides down the distance
-    matrix a column at a time (Hyyrö, "A Bit-Vector Algorithm for Computing Levenshtein and Damerau Edit Distances",
-    2003). The distance grows by one in each column where the diagonal of the last cell does.
+    A key names the class, a zone of neighbouring segments, and the characters. Zones widen as the shifts do, and a
+    place is tried once for a whole zone, so the keys grow with a line's length and not with its square.
     """
-    reach = threshold.max_edits
-    word = np.min_scalar_type(1 << 2 * reach).type
-    gaps = lines.sizes[longer] - lines.sizes[shorter]
-    spare = threshold.edits(lines.sizes[shorter]) - gaps
-    active = np.flatnonzero(spare >= 0)
-    falls = np.full(len(active), (1 << reach) - 1, word)
-    rises, column = ~falls, 0
-    while len(active):
-        free = _band_matches(lines, longer[active], shorter[active], column, reach, word)
-        for step, matches in enumerate(free):
-            level = (((matches & rises) + rises) ^ rises) | matches | falls
-            right_rises, right_falls, below = falls | ~(level | rises), level & rises, level >> word(1)
-            rises, falls, free[step] = right_falls | ~(below | right_rises), below & right_rises, level
-        remaining = lines.sizes[shorter[active]] - column
-        costs = ~(free >> (reach + gaps[active]).astype(word)) & word(1)
-        spare[active] -= np.count_nonzero(costs & (np.arange(STRIPE)[:, None] < remaining), axis=0)
-        going = (spare[active] >= 0) & (remaining > STRIPE)
-        active, rises, falls, column = active[going], rises[going], falls[going], column + STRIPE
-    return spare >= 0
-
-
-def _band_matches(
-    lines: Ragged, longer: np.ndarray, shorter: np.ndarray, column: int, reach: int, word: type
+    lengths, floors = lines.sizes, threshold.floors()
+    own_class = threshold.classes(lengths)
+    lowest = np.maximum(threshold.classes(lengths - threshold.edits(lengths)), max(among.start, 1))
+    n_classes = np.maximum(np.minimum(own_class + 1, among.stop) - lowest, 0) * (threshold.edits(lengths) > 0)
+    rows, classes = np.repeat(np.arange(len(lines)), n_classes), ranges(lowest, n_classes)
+    longest = np.minimum(lengths[rows], floors[classes + 1] - 1)
+    edits, fewest = threshold.edits(longest), threshold.edits(floors[classes])
+    visits = rows, classes, edits, floors[classes] // (fewest + 1), fewest // 4 + 1, lengths[rows] - longest
+    segment = ranges(0, edits + 1)
+    rows, classes, edits, step, zone, least_gap = np.repeat(visits, edits + 1, axis=1)
+
+    after, most_gap = edits - segment, np.minimum(lengths[rows] - floors[classes], edits)
+    place, names = segment * step, mix(classes << 32 | segment // zone)
+    first = place + np.maximum(-segment, least_gap - after)
+    last = np.minimum(place + np.minimum(segment, most_gap + after), lengths[rows] - step)
+    first = np.where(changes(rows, names), first, np.maximum(first, np.roll(last, 1) + 1))
+    counts = np.maximum(last - first + 1, 0) * (least_gap <= edits)
+    offsets = offsets_of(counts)
+    is_own = np.zeros(offsets[-1], bool)
+    is_own[(offsets[:-1] + place - first)[classes == own_class[rows]]] = True
+    keys = _sliding_hashes(lines.values, lines.starts[rows] + first, counts, step, names)
+    return Ragged(offsets[np.searchsorted(rows, np.arange(len(lines) + 1))], keys), is_own
+
+
+def _sliding_hashes(
+    codes: np.ndarray, starts: np.ndarray, counts: np.ndarray, sizes: np.ndarray, names: np.ndarray
 ) -> np.ndarray:
-    """For a stripe of the shorter lines' characters, the bits of the nearby equal characters in the longer lines.
+    """From each start, the hashes of so many spans of a size, each a character further on, together with a name.
+
+    They take one byte for each of a span's first and last eight characters. A confusion only adds a pair to verify.
+    """
+    narrow = np.append((codes ^ (codes >> 8)).astype(np.uint8), np.zeros(8, np.uint8))
+    words, places = np.ndarray(len(codes) + 1, "<u8", narrow, strides=(1,)), ranges(starts, counts)
+    unused = np.repeat((64 - 8 * np.minimum(sizes, 8)).astype(np.uint8), counts)
+    heads = words[places] << unused
+    tails = words[places + np.repeat(np.maximum(sizes - 8, 0), counts)] << unused
+    return mix(mix(heads) + (tails * GOLDEN_RATIO).view(np.int64) + np.repeat(names, counts))
+
+
+def sketches_of(lines: Ragged) -> Ragged:
+    """The hashed set of each line's runs of characters, in 64-bit words whose number is a power of two."""
+    offsets = offsets_of(1 << np.frexp(3 * lines.sizes // 128)[1].astype(np.int64))
+    grams = np.zeros(len(lines.values), np.uint64)
+    for ahead in range(GRAM):
+        grams += np.roll(lines.values, -ahead)
+        grams *= GOLDEN_RATIO
+    held = lines.holding((grams >> np.uint64(32)).view(np.int64)).heads(lines.sizes - GRAM + 1)
+    starts, masks = np.repeat((64 * offsets[:-1], 64 * np.diff(offsets) - 1), held.sizes, axis=1)
+    bits = np.zeros(64 * offsets[-1], bool)
+    bits[starts + (held.values & masks)] = True
+    return Ragged(offsets, np.packbits(bits).view(np.uint64))
+
+
+def may_match_in_group(sketches: Ragged, lengths: Ragged, threshold: EditThreshold) -> np.ndarray:
+    """For groups of lines, given as rows of ``lengths``, whether the sketches leave each line a partner in its group.
+
+    They rule a pair out only if one has more bits that the other lacks than the allowed edits can explain.
+    """
+    widths = np.repeat(np.minimum.reduceat(sketches.sizes, lengths.starts), lengths.sizes)
+    n_before, has_partner = ranges(0, lengths.sizes), np.zeros(len(sketches), bool)
+    for width in np.unique(widths):
+        rows = np.flatnonzero(widths == width)
+        taken, allowed = sketches.take(rows), GRAM * threshold.edits(lengths.values[rows])
+        folded = np.bitwise_or.reduceat(taken.values.reshape(-1, width), taken.starts // width)
+        n_bits, counts = _count_bits(folded), n_before[rows]
+        # Comparing neighbours first settles most of a group of near copies.
+        for n_tried in (np.minimum(counts, 1), counts):
+            for part in slices(n_tried * width, DIAGONALS_AT_ONCE):
+                members = np.arange(part.start, part.stop)
+                one, other = np.repeat(members, n_tried[part]), ranges(members - n_tried[part], n_tried[part])
+                is_open = ~(has_partner[rows[one]] & has_partner[rows[other]])
+                one, other = one[is_open], other[is_open]
+                lacking = np.maximum(n_bits[one], n_bits[other]) - _count_bits(folded[one] & folded[other])
+                fits = lacking <= np.minimum(allowed[one], allowed[other])
+                has_partner[rows[one[fits]]] = has_partner[rows[other[fits]]] = True
+    return has_partner
+
+
+def _count_bits(words: np.ndarray) -> np.ndarray:
+    return _N_BITS.take(words.view(np.uint16)).sum(axis=1, dtype=np.int64)
+
+
+def within_threshold(lines: Ragged, longer: np.ndarray, shorter: np.ndarray, threshold: EditThreshold) -> np.ndarray:
+    """Whether the Levenshtein distance of each pair of lines is within the threshold.
 
-    Characters past the end of a line may be anything, since no cell of the distance matrix depends on later ones.
+    For one number of edits after the other, it finds how far they lead along each diagonal of the distance matrix
+    (Ukkonen, "Algorithms for Approximate String Matching", 1985). So a close pair is cheap, however much it allows.
     """
-    places = np.arange(column - reach, column + STRIPE + reach)[:, None]
-    down = lines.values.take(lines.starts[longer] + places, mode="clip")
-    down[places[:, 0] < 0] = np.iinfo(down.dtype).max
-    across = lines.values.take(lines.starts[shorter] + places[reach : reach + STRIPE], mode="clip")
-    matches = np.zeros(across.shape, word)
-    for bit in range(2 * reach + 1):
-        matches |= (down[bit : bit + STRIPE] == across) * word(1 << bit)
-    return matches
+    allowed, gaps = threshold.edits(lines.sizes[shorter]), lines.sizes[longer] - lines.sizes[shorter]
+    is_close, possible = np.zeros(len(gaps), bool), np.flatnonzero(gaps <= allowed)
+    for part in slices(2 * allowed[possible] + 1, DIAGONALS_AT_ONCE):
+        pairs, edits = possible[part], 0
+        reached = np.zeros((len(pairs), 1), np.int64)
+        while len(pairs):
+            diagonals, gap = np.arange(-edits, edits + 1), gaps[pairs, None]
+            size, spare = lines.sizes[shorter[pairs], None], allowed[pairs, None] - edits
+            ends = size + np.minimum(gap - diagonals, 0)
+            reached = np.minimum(reached, ends)
+            ours, theirs = lines.starts[shorter[pairs], None], lines.starts[longer[pairs], None] + diagonals
+            room = (ends - reached) * (np.abs(gap - diagonals) <= spare)
+            runs = _equal_runs(lines.values, (ours + reached).ravel(), (theirs + reached).ravel(), room.ravel())
+            reached += runs.reshape(reached.shape)
+            is_close[pairs] = ((diagonals == gap) & (reached == size)).any(axis=1)
+            going = ~is_close[pairs] & (spare[:, 0] > 0)
+            wider = np.full((going.sum(), len(diagonals) + 4), -1)
+            wider[:, 2:-2] = reached[going]
+            reached = np.maximum(wider[:, :-2], np.maximum(wider[:, 1:-1], wider[:, 2:]) + 1)
+            pairs, edits = pairs[going], edits + 1
+    return is_close
+
+
+def _equal_runs(codes: np.ndarray, ours: np.ndarray, theirs: np.ndarray, room: np.ndarray) -> np.ndarray:
+    """How many characters are equal from each two places on, as far as there is room."""
+    runs = ((room > 0) & (codes.take(ours, mode="clip") == codes.take(theirs, mode="clip"))).astype(np.int64)
+    going, width = np.flatnonzero(runs), 2
+    while len(going):
+        ahead = runs[going, None] + np.arange(width)
+        one, other = (codes.take(places[going, None] + ahead, mode="clip") for places in (ours, theirs))
+        equal = (one == other) & (ahead < room[going, None])
+        is_unbroken = equal.all(axis=1)
+        runs[going] += np.where(is_unbroken, width, equal.argmin(axis=1))
+        going = going[is_unbroken]
+        width = min(4 * width, 8 * DIAGONALS_AT_ONCE // (len(going) + 1) + 1)
+    return runs

@@ -1,13 +1,14 @@
-"""Removing lines that repeat an earlier line of the corpus, exactly or within a few edits.
+"""Removing lines that repeat an earlier line of the corpus, exactly or within edits in proportion to their length.
 
 Equal lines are found by a 128-bit digest. The different ones are cut into segments and look each other up by keys
-(see ``kernels.edits``). Only the few that share a key are fetched as text, meet in cells and are verified there.
+(see ``kernels.edits``). Most share a segment only by chance, which small sketches of them show. The others meet as
+text in cells and are verified there.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
-from functools import partial
+from functools import partial, reduce
 from hashlib import blake2b
 
 import numpy as np
@@ -17,16 +18,25 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfcast.llm.cells import Cells, assign_cells, map_cells
-from shelfcast.llm.frames import as_text, attach, let, texts_by_id, workspace
-from shelfcast.llm.kernels.arrays import Ragged, changes, mix, ranges, slices
-from shelfcast.llm.kernels.edits import EditThreshold, segment_keys, within_threshold
-from shelfcast.llm.kernels.texts import LARGE_CHUNK_BYTES, chunked, code_points
-from shelfcast.llm.packets import shared_keys
+from shelfcast.llm.frames import Store, as_text, attach, let, text_function, texts_by_id, workspace
+from shelfcast.llm.kernels.arrays import Ragged, changes, mix, positions_in, ranges, run_offsets, slices
+from shelfcast.llm.kernels.edits import EditThreshold, may_match_in_group, segment_keys, sketches_of, within_threshold
+from shelfcast.llm.kernels.texts import CHUNK_BYTES, LARGE_CHUNK_BYTES, chunked, code_points
+from shelfcast.llm.packets import Packets, buckets_for
 from shelfcast.operators.joins import bloom_filtered
 from shelfcast.sources.scratch import stage
 
 # A task verifies about this many pairs at a time.
 PAIRS_AT_ONCE = 1 << 15
+# Keys take many times the room of their lines. So they are shuffled in about so many waves, of no fewer characters.
+N_WAVES = 12
+MIN_WAVE_CHARS = 1 << 24
+# A key with more holders in one chunk counts as shared at once, so that they do not all crowd into its bucket.
+MAX_ROUTED_HOLDERS = 16
+# More holders of a key are too many to compare their sketches in one task. They all go on to the cells.
+MAX_SKETCHED_HOLDERS = 2048
+
+SEGMENTS = Packets(key=np.int64, item=np.int64, is_own=np.bool_, is_shared=np.bool_)
 
 
 def drop_repeated_lines(docs: DataFrame, threshold: EditThreshold = EditThreshold()) -> DataFrame:
@@ -62,11 +72,13 @@ def repeated_lines(docs: DataFrame, threshold: EditThreshold = EditThreshold())
         texts = texts_by_id(docs).withColumn("text_hash", F.xxhash64("text"))
         # Where a line is sent depends on its chunk. Sorting makes a retried task cut the chunks as the lost one did.
         ordered = texts.sortWithinPartitions("doc_id")
-        lines = store(_marked_copies(ordered.mapInArrow(partial(_describe_lines, threshold), _LINES_SCHEMA)))
-        originals = lines.where("NOT is_copy")
-        postings = store(shared_keys(originals).join(originals.select("item", "size", *place), "item"))
-        suspects = _with_text(postings.select("item", *place).distinct(), bloom_filtered(texts, postings, ["doc_id"]))
-        members = assign_cells(postings.select("key", "item", "size"), store).join(suspects, "item")
+        lines = _marked_copies(ordered.mapInArrow(_describe_lines, _LINES_SCHEMA))
+        lines = store(lines.sortWithinPartitions("is_copy", "size"))
+        originals = lines.where("NOT is_copy").drop("is_copy")
+        shared = _shared_segments(originals, threshold, store)
+        suspects = bloom_filtered(originals, shared, ["item"])
+        postings = store(shared.join(suspects.select("item", "size"), "item"))
+        members = assign_cells(postings, store).join(suspects, "item")
         near = map_cells(members, partial(_later_matches, threshold), "doc_id bigint, text_hash bigint, position int")
         exact = lines.where("is_copy").select(*place, F.lit(True).alias("is_exact"))
         return stage(exact.unionByName(near.distinct().withColumn("is_exact", F.lit(False))))
@@ -81,12 +93,12 @@ def _without(text: Column, positions: Column) -> Column:
 
 
 _LINES_SCHEMA = (
-    "doc_id bigint, text_hash bigint, position int, size bigint, digest binary, is_copy boolean, keys binary"
+    "doc_id bigint, text_hash bigint, position int, size bigint, digest binary, is_copy boolean, text string"
 )
 
 
-def _describe_lines(threshold: EditThreshold, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """A row for each non-blank line of texts in id order. Copies within a chunk are marked, and have no keys."""
+def _describe_lines(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """A row for each non-blank line of texts in id order. Copies within a chunk are marked, and have no text."""
     for chunk in chunked(batches, LARGE_CHUNK_BYTES):
         split = pc.split_pattern(chunk["text"].fill_null(""), "\n")
         lines, n_lines = split.flatten(), pc.list_value_length(split).to_numpy()
@@ -95,17 +107,15 @@ def _describe_lines(threshold: EditThreshold, batches: Iterable[pa.RecordBatch])
         digests = [blake2b(line, digest_size=16).digest() for line in lines.cast(pa.binary()).to_pylist()]
         digests = pa.array(digests, pa.binary())
         is_copy = ~changes(np.maximum.accumulate(digests.dictionary_encode().indices.to_numpy()))
-        codes = code_points(lines)
-        keys, _ = segment_keys(codes, threshold)
         yield pa.record_batch(
             {
                 "doc_id": docs["doc_id"],
                 "text_hash": docs["text_hash"],
                 "position": pa.array(ranges(0, n_lines), pa.int32()).filter(filled),
-                "size": codes.sizes,
+                "size": pc.utf8_length(lines).cast(pa.int64()),
                 "digest": digests,
                 "is_copy": is_copy,
-                "keys": keys.where(np.repeat(~is_copy, keys.sizes)).to_binaries(),
+                "text": pc.if_else(is_copy, None, lines),
             }
         )
 
@@ -115,47 +125,129 @@ def _marked_copies(lines: DataFrame) -> DataFrame:
     apart = F.when(F.col("is_copy"), F.col("doc_id"))
     rank = F.row_number().over(Window.partitionBy("digest", apart).orderBy("doc_id", "position"))
     marked = lines.withColumn("is_copy", F.col("is_copy") | (rank > 1)).drop("digest")
-    keys = F.when(~F.col("is_copy"), F.col("keys"))
-    return marked.withColumns({"keys": keys, "item": F.monotonically_increasing_id()})
+    text = F.when(~F.col("is_copy"), F.col("text"))
+    return marked.withColumns({"text": text, "item": F.monotonically_increasing_id()})
+
+
+def _shared_segments(lines: DataFrame, threshold: EditThreshold, store: Store) -> DataFrame:
+    """Rows of ``key`` and ``item`` in which any two matching lines have a key in common.
+
+    A wave takes some length classes. Its shuffle files are freed before the next begins.
+    """
+    floors, width = threshold.floors(), threshold.chars_per_edit
+    totals = lines.groupBy((F.col("size") - F.col("size") % width).alias("size")).agg(F.sum("size").alias("chars"))
+    sizes, chars = (column.to_numpy() for column in totals.toArrow().columns)
+    by_class = np.bincount(threshold.classes(sizes), chars, minlength=1).astype(np.int64)
+    sketch, found = text_function(lambda texts: sketches_of(code_points(texts)).to_binaries(), "binary"), []
+    for wave in slices(by_class, max(by_class.sum() // N_WAVES, MIN_WAVE_CHARS)):
+        least, most = int(floors[wave.start]), int(floors[wave.stop] + threshold.edits(floors[wave.stop]))
+        n_buckets = buckets_for(int(chars[(sizes >= least) & (sizes <= most)].sum()))
+        holders = lines.where(F.col("size").between(least, most)).select("item", "size", "text")
+        packets = holders.mapInArrow(partial(_post_keys, threshold, wave, n_buckets), SEGMENTS.schema)
+        groups = packets.groupBy("bucket").applyInArrow(_sift_keys, "key bigint, item bigint, is_crowd boolean")
+        groups = store(groups.distinct())
+        sketches = holders.select("item", "size", sketch("text").alias("sketch"))
+        members = groups.where("NOT is_crowd").selectExpr("item", "key AS low", "key AS high", "false AS opposite")
+        members = members.join(sketches.hint("shuffle_hash"), "item")
+        likely = map_cells(members, partial(_likely_members, threshold), "key bigint, item bigint")
+        found += [store(likely), groups.where("is_crowd").select("key", "item")]
+    return reduce(DataFrame.union, found)
+
+
+def _post_keys(
+    threshold: EditThreshold, wave: slice, n_buckets: int, batches: Iterable[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    for chunk in chunked(batches):
+        held, is_own = segment_keys(code_points(chunk["text"]), threshold, wave)
+        keys, items = held.values, np.repeat(chunk["item"].to_numpy(), held.sizes)
+        slots = _slots(keys, len(keys))
+        is_shared = (np.bincount(slots) > MAX_ROUTED_HOLDERS)[slots]
+        crowd = np.flatnonzero(is_shared)
+        # One of a crowd takes its key to the bucket, as if it were its segment. The others go anywhere.
+        envoys = crowd[np.unique(keys[crowd], return_index=True)[1]]
+        routes = keys.copy()
+        routes[crowd] = mix(items[crowd])
+        routes[envoys], is_own[envoys] = keys[envoys], True
+        yield SEGMENTS.pack((routes >> 32) % n_buckets, keys, items, is_own, is_shared)
+
+
+def _sift_keys(packets: pa.Table) -> pa.Table:
+    """The holders of each segment that has several. Unless they are a crowd, the first of them becomes their key.
+
+    That unites the many groups that near copies form, one for each of their segments.
+    """
+    keys, items, is_own, is_shared = SEGMENTS.unpack(packets)
+    hits, segments = _look_up(keys[is_own | is_shared], keys)
+    hits = hits[np.argsort(segments)]
+    keys, holders = keys[hits], Ragged(run_offsets(changes(keys[hits])), items[hits])
+    first, last = (extreme.reduceat(holders.values, holders.starts) for extreme in (np.minimum, np.maximum))
+    is_crowd = np.logical_or.reduceat(is_shared[hits], holders.starts) | (holders.sizes > MAX_SKETCHED_HOLDERS)
+    names, group = np.where(is_crowd, keys[holders.starts], first), holders.owners()
+    found = pa.table({"key": names[group], "item": holders.values, "is_crowd": is_crowd[group]})
+    return found.filter((is_crowd | (first < last))[group])
 
 
-def _with_text(places: DataFrame, texts: DataFrame) -> DataFrame:
-    """Add the ``line`` that stands at each place. A text is split once for all its places."""
-    wanted = places.groupBy("doc_id").agg(F.collect_list(F.struct("item", "position")).alias("wanted"))
+def _likely_members(threshold: EditThreshold, groups: Cells) -> pa.RecordBatch:
+    sketches, lengths = Ragged.of_bytes(groups.rows["sketch"], np.uint64), Ragged(groups.offsets, groups["size"])
+    members = pa.record_batch({"key": groups["low"], "item": groups["item"]})
+    return members.filter(may_match_in_group(sketches, lengths, threshold))
 
-    def picked(lines: Column) -> Column:
-        return F.transform("wanted", lambda place: place.withField("line", F.get(lines, place["position"])))
 
-    found = texts.join(wanted.hint("shuffle_hash"), "doc_id")
-    return found.select("doc_id", "text_hash", F.inline(let(F.split("text", "\n"), picked)))
+def _slots(keys: np.ndarray, n_slots: int) -> np.ndarray:
+    """The places of keys in a table of that many slots, or up to twice as many."""
+    return keys & ((1 << n_slots.bit_length()) - 1)
+
+
+def _look_up(known: np.ndarray, probes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Which probes are known, and their ranks among the distinct known keys. A table rules most out before a search."""
+    is_taken = np.zeros(32 * len(known) + 1, bool)
+    is_taken[_slots(known, 16 * len(known))] = True
+    likely = np.flatnonzero(is_taken[_slots(probes, 16 * len(known))])
+    ordered = np.sort(known)
+    ranks = positions_in(ordered[changes(ordered)], probes[likely])
+    return likely[ranks >= 0], ranks[ranks >= 0]
 
 
 def _later_matches(threshold: EditThreshold, cells: Cells) -> pa.RecordBatch:
-    """The places of the lines that match an earlier line in their cell. One such match settles a line."""
-    lines = code_points(cells.rows["line"])
-    age = np.argsort(np.lexsort((cells["position"], cells["doc_id"])))
-    is_repeat = np.zeros(len(lines), bool)
-    for longer, shorter in _candidate_pairs(lines, cells, threshold):
-        later = np.where(age[longer] > age[shorter], longer, shorter)
-        gaps = lines.sizes[longer] - lines.sizes[shorter]
-        # Lines of equal length find each other, so one direction is enough.
-        wanted = ((gaps > 0) | (gaps == 0) & (longer > shorter)) & (gaps <= threshold.max_edits) & ~is_repeat[later]
-        wanted = np.flatnonzero(wanted)
-        wanted = wanted[np.unique(longer[wanted] * len(lines) + shorter[wanted], return_index=True)[1]]
-        is_repeat[later[wanted[within_threshold(lines, longer[wanted], shorter[wanted], threshold)]]] = True
+    """The places of the lines that match an earlier line in their cell. A few cells are taken at a time."""
+    sizes = Ragged(cells.offsets, cells["size"]).sums()
+    parts = (cells.rows[cells.offsets[part.start] : cells.offsets[part.stop]] for part in slices(sizes, CHUNK_BYTES))
+    is_repeat = np.concatenate([_repeats(threshold, Cells(rows)) for rows in parts])
     return cells.rows.select(["doc_id", "text_hash", "position"]).filter(is_repeat)
 
 
-def _candidate_pairs(lines: Ragged, cells: Cells, threshold: EditThreshold) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Pairs of a line and one across its cell, a segment of which it holds; a bounded number at a time."""
+def _repeats(threshold: EditThreshold, cells: Cells) -> np.ndarray:
+    """One match settles a line. So it tries the earliest partner under each key, and ever more only while it must."""
+    lines = code_points(cells.rows["text"])
+    seekers, first, n_left, partners = _earlier_partners(lines, cells, threshold)
+    is_repeat, n_tried = np.zeros(len(lines), bool), 1
+    while (going := (n_left > 0) & ~is_repeat[seekers]).any():
+        seekers, first, n_left = seekers[going], first[going], n_left[going]
+        counts = np.minimum(n_left, n_tried)
+        for part in slices(counts, PAIRS_AT_ONCE):
+            pairs = np.repeat(seekers[part], counts[part]) * len(lines) + partners[ranges(first[part], counts[part])]
+            later, earlier = np.divmod(np.unique(pairs[~is_repeat[pairs // len(lines)]]), len(lines))
+            longer, shorter = np.where(lines.sizes[later] > lines.sizes[earlier], (later, earlier), (earlier, later))
+            is_repeat[later[within_threshold(lines, longer, shorter, threshold)]] = True
+        first, n_left, n_tried = first + counts, n_left - counts, 8 * n_tried
+    return is_repeat
+
+
+def _earlier_partners(lines: Ragged, cells: Cells, threshold: EditThreshold) -> tuple[np.ndarray, ...]:
+    """For each key of a line, the earlier lines across its cell that have the key too, as their segment or as its.
+
+    Returns the lines in order, once for each key; where their partners begin; how many they are; and all partners.
+    """
     keys, is_own = segment_keys(lines, threshold)
-    holders = keys.owners()
+    holders, age = keys.owners(), np.argsort(np.lexsort((cells["position"], cells["doc_id"])))
     own_side = 2 * np.repeat(cells.offsets[:-1], np.diff(cells.offsets)) + cells["opposite"]
     other_side = own_side ^ (cells["low"] != cells["high"])
-    index, probes = (keys.values + mix(own_side)[holders])[is_own], keys.values + mix(other_side)[holders]
-    order = np.argsort(index)
-    index, indexed = index[order], holders[is_own][order]
-    first = np.searchsorted(index, probes)
-    n_found = np.searchsorted(index, probes, side="right") - first
-    for part in slices(n_found, PAIRS_AT_ONCE):
-        yield np.repeat(holders[part], n_found[part]), indexed[ranges(first[part], n_found[part])]
+    index = keys.values[is_own] + mix(own_side)[holders[is_own]]
+    hits, segments = _look_up(index, keys.values + mix(other_side)[holders])
+    # The owners of a segment are on an even list, and the lines that look it up on the next one.
+    lists = np.concatenate([2 * np.unique(index, return_inverse=True)[1], 2 * segments + 1])
+    members = np.concatenate([holders[is_own], holders[hits]])
+    entries, sought = lists * len(lines) + age[members], (lists ^ 1) * len(lines)
+    listed, by_line = np.argsort(entries), np.argsort(members, kind="stable")
+    first, stop = np.searchsorted(entries[listed], (sought, sought + age[members]))[:, by_line]
+    return members[by_line], first, stop - first, members[listed]

@@ -99,7 +99,7 @@ def near_duplicate_components(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def documents_without_repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document without the lines that came earlier in the corpus, exactly or within three edits."""
+    """Every document without the lines that came earlier in the corpus, within one edit per 16 characters."""
     return drop_repeated_lines(read_documents(spark, data_dir)).select("doc_id", "text", "n_exact", "n_near")
 
 

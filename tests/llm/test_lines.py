@@ -7,7 +7,8 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from shelfcast.llm.kernels.edits import EditThreshold, segment_keys, within_threshold
+from shelfcast.llm.kernels.arrays import Ragged
+from shelfcast.llm.kernels.edits import EditThreshold, may_match_in_group, segment_keys, sketches_of, within_threshold
 from shelfcast.llm.kernels.texts import code_points
 from shelfcast.llm.lines import drop_repeated_lines
 from tests.llm.support import documents, edit_distance, nonsense, with_clashes
@@ -22,24 +23,68 @@ def with_typos(line, count, pick):
 
 
 def matches(one, other, threshold=EditThreshold()):
-    allowed = min(min(len(one), len(other)) // threshold.chars_per_edit, threshold.max_edits)
+    allowed = min(len(one), len(other)) // threshold.chars_per_edit
+    allowed = allowed if threshold.max_edits is None else min(allowed, threshold.max_edits)
     return abs(len(one) - len(other)) <= allowed and edit_distance(one, other) <= allowed
 
 
-@pytest.mark.parametrize("threshold", [EditThreshold(), EditThreshold(1, 2), EditThreshold(5, 5), EditThreshold(0)])
+def assert_exact_join(texts, threshold):
+    texts = sorted(sorted(texts), key=len)
+    lines, pairs = code_points(pa.array(texts)), list(combinations(range(len(texts)), 2))
+    expected = [matches(texts[shorter], texts[longer], threshold) for shorter, longer in pairs]
+    shorter, longer = np.array(pairs, int).reshape(-1, 2).T
+    assert within_threshold(lines, longer, shorter, threshold).tolist() == expected
+    keys, is_own = segment_keys(lines, threshold)
+    probes, segments = keys.to_lists().to_pylist(), keys.where(is_own).to_lists().to_pylist()
+    assert all(set(segments[one]) & set(probes[other]) for (one, other), close in zip(pairs, expected) if close)
+    close = np.column_stack([shorter, longer])[np.array(expected, bool)]
+    sketches, lengths = sketches_of(lines).take(close.ravel()), Ragged.of_matrix(lines.sizes[close])
+    assert may_match_in_group(sketches, lengths, threshold).all()
+
+
+@pytest.mark.parametrize("threshold", [EditThreshold(3), EditThreshold(1, 2), EditThreshold(5, 5), EditThreshold(0)])
 def test_segments_lose_no_match_and_verification_is_exact(threshold):
     pick = random.Random(0)
     for length in range(1, 72):
         original = "".join(pick.choices("ab😀", k=length))
-        texts = sorted({with_typos(original, pick.randint(0, threshold.max_edits + 1), pick) for _ in range(7)})
-        texts.sort(key=len)
-        lines, pairs = code_points(pa.array(texts)), list(combinations(range(len(texts)), 2))
-        expected = [matches(texts[shorter], texts[longer], threshold) for shorter, longer in pairs]
-        shorter, longer = np.array(pairs, int).reshape(-1, 2).T
-        assert within_threshold(lines, longer, shorter, threshold).tolist() == expected
-        keys, is_own = segment_keys(lines, threshold)
-        probes, segments = keys.to_lists().to_pylist(), keys.where(is_own).to_lists().to_pylist()
-        assert all(set(segments[one]) & set(probes[other]) for (one, other), close in zip(pairs, expected) if close)
+        texts = {with_typos(original, pick.randint(0, threshold.max_edits + 1), pick) for _ in range(7)}
+        assert_exact_join(texts, threshold)
+
+
+@pytest.mark.parametrize("width, lengths", [(16, range(15, 300, 16)), (2, range(1, 60)), (5, range(1, 130, 3))])
+def test_the_join_is_exact_as_the_edits_grow_with_the_length(width, lengths):
+    pick = random.Random(0)
+    for length in lengths:
+        original = "".join(pick.choices("abcdefg😀", k=length))
+        texts = {with_typos(original, pick.randint(0, 3 * length // (2 * width) + 1), pick) for _ in range(4)}
+        assert_exact_join({original, *texts}, EditThreshold(chars_per_edit=width))
+
+
+@pytest.mark.parametrize("replacement", ["", "#", "{}#"])
+def test_the_one_segment_that_all_allowed_edits_spare_is_found(replacement):
+    threshold = EditThreshold()
+    for length in range(320, 1500, 37):
+        original, n_edits = nonsense(400, length)[:length], length // 16 if replacement else length // 17
+        for spared in (0, n_edits // 2, n_edits):
+            edited = {15 * segment + 7 for segment in range(n_edits + 1) if segment != spared}
+            copy = "".join(replacement.format(char) if at in edited else char for at, char in enumerate(original))
+            lines = code_points(pa.array(sorted([original, copy], key=len)))
+            keys, is_own = segment_keys(lines, threshold)
+            assert set(keys.where(is_own).take([0]).values) & set(keys.take([1]).values)
+            assert within_threshold(lines, np.array([1]), np.array([0]), threshold).all()
+            assert may_match_in_group(sketches_of(lines), Ragged.of_matrix(lines.sizes[None]), threshold).all()
+
+
+def test_long_lines_allow_one_edit_per_16_characters(spark, monkeypatch):
+    # The lines and the damage done to them are made up for this test.
+    monkeypatch.setattr("shelfcast.llm.lines.MIN_WAVE_CHARS", 1, raising=False)
+    words = nonsense(80, "paragraph").split()
+    texts = [" ".join(words), " ".join("other" if at in (9, 40, 70) else word for at, word in enumerate(words))]
+    for length in (64, 111, 495, 5000):
+        line, allowed = nonsense(1000, length)[:length], length // 16
+        texts += [line, "#" * allowed + line, "%" * (allowed + 1) + line[allowed + 1 :]]
+    found = drop_repeated_lines(documents(spark, texts)).orderBy("doc_id")
+    assert [row.n_near for row in found.collect()] == [0, 1, *[0, 1, 0] * 4]
 
 
 def test_a_line_goes_if_any_earlier_line_matches_it(spark, as_if_huge):
@@ -64,11 +109,12 @@ def test_odd_rows(spark):
     rows = [(1, long), (2, long[:-9] + "X" + long[-9:]), (3, long[:-9] + other[:9])]
     rows += [(4, None), (5, ""), (6, "\n \n \n")]
     rows += [(7, "b\nb\nc"), (7, "b\nb\nc"), (7, "a\na"), (None, "c"), (8, "c\nd\r\nd")]
+    rows += [(9, other[:16_000]), (10, other[:14_999] + "X" * 1001)]
     docs = with_clashes(documents(spark, rows), "n_near", "text_hash")
     found = drop_repeated_lines(docs)
     assert found.columns == [*docs.columns, "n_exact"]
-    expected = [(1, long, 0, 0), (2, "", 0, 1), *[(*row, 0, 0) for row in rows[2:6]], *[(7, "b\nc", 1, 0)] * 2]
-    expected += [(7, "a\na", 0, 0), (None, "c", 0, 0), (8, "d\r\nd", 1, 0)]
+    expected = [(1, long, 0, 0), (2, "", 0, 1), (3, "", 0, 1), *[(*row, 0, 0) for row in rows[3:6] + rows[-2:]]]
+    expected += [*[(7, "b\nc", 1, 0)] * 2, (7, "a\na", 0, 0), (None, "c", 0, 0), (8, "d\r\nd", 1, 0)]
     assert_same_rows(rows_of(found.select("doc_id", "text", "n_exact", "n_near")), expected)
 
 
