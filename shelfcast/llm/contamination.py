@@ -148,10 +148,7 @@ def _places_to_look(texts: DataFrame, index: DataFrame, width: int) -> DataFrame
 
 
 def _windows(texts: DataFrame, starts: Column, widths: Sequence[Column], *carried: str) -> DataFrame:
-    """A row for each window of either reading: its ``position``, ``template``, ``values`` and hashed ``key``.
-
-    A window that is mostly slots would fit any table of numbers or list of names, so its values are part of its key.
-    """
+    """A row for each window of either reading: its ``position``, ``template``, ``values`` and hashed ``key``."""
 
     def described(template: str, width: Column) -> Column:
         def window(start: Column) -> Column:
@@ -160,14 +157,25 @@ def _windows(texts: DataFrame, starts: Column, widths: Sequence[Column], *carrie
 
         return F.transform(F.filter(starts, lambda start: start.between(0, F.size(template) - width)), window)
 
-    is_vague = 2 * F.size(F.filter("template", _is_slot)) > F.size("template")
     windows = texts.select(*carried, F.inline(F.concat(*starmap(described, product(_READINGS, widths)))))
-    return windows.withColumn("key", F.xxhash64("template", F.when(is_vague, F.col("values"))))
+    return windows.withColumn("key", F.xxhash64("template"))
 
 
 def _findings(matches: DataFrame, overlap: Overlap) -> DataFrame:
-    """From matching windows to occurrences, from those to leaked items, and from those to one row per text."""
+    """From matching windows to occurrences, from those to leaked items, and from those to one row per text.
+
+    A window that is mostly slots would fit any table of numbers or list of names. So with other values, it counts only
+    in a consistent occurrence that has half a window of literal words in all. Failing that, the *firm* windows, which
+    need no such support, are judged on their own.
+    """
     is_verbatim = F.col("values") == F.col("item_values")
+    is_firm = is_verbatim | (2 * F.size(F.filter("template", _is_slot)) <= F.size("template"))
+
+    def is_consistent(slots: str) -> Column:
+        return _conflicts(F.col(slots)) <= overlap.max_conflicts * F.size(slots)
+
+    def has_changes(slots: str) -> Column:
+        return F.exists(slots, lambda slot: slot["theirs"] != slot["ours"])
 
     def aligned(word: Column, at: Column) -> Column:
         theirs, ours = F.col("item_values")[at].alias("theirs"), F.col("values")[at].alias("ours")
@@ -175,16 +183,23 @@ def _findings(matches: DataFrame, overlap: Overlap) -> DataFrame:
 
     item = ["digest", "item_id", "n_tokens"]
     offset = (F.col("position") - F.col("item_position")).alias("offset")
-    tokens = matches.select(*item, offset, is_verbatim.alias("is_verbatim"), F.inline(F.transform("template", aligned)))
+    matches = matches.withColumns({"is_verbatim": is_verbatim, "is_firm": is_firm})
+    tokens = matches.select(*item, offset, "is_verbatim", "is_firm", F.inline(F.transform("template", aligned)))
+    filling = F.when(_is_slot(F.col("word")), F.struct("place", "word", "theirs", "ours"))
     # No set below has more entries than the item has tokens.
     occurrences = tokens.groupBy(*item, "offset").agg(
         F.collect_set("place").alias("places"),
         F.collect_set(F.when(F.col("is_verbatim"), F.col("place"))).alias("verbatim_places"),
-        F.collect_set(F.when(_is_slot(F.col("word")), F.struct("place", "word", "theirs", "ours"))).alias("slots"),
+        F.collect_set(F.when(F.col("is_firm"), F.col("place"))).alias("firm_places"),
+        F.collect_set(F.when(~_is_slot(F.col("word")), F.col("place"))).alias("literal_places"),
+        F.collect_set(filling).alias("slots"),
+        F.collect_set(F.when(F.col("is_firm"), filling)).alias("firm_slots"),
     )
-    is_consistent = _conflicts(F.col("slots")) <= overlap.max_conflicts * F.size("slots")
-    is_changed = is_consistent & F.exists("slots", lambda slot: slot["theirs"] != slot["ours"])
-    counted = F.when(is_consistent, F.col("places")).otherwise(F.col("verbatim_places"))
+    has_words = 2 * F.size("literal_places") >= F.least("n_tokens", F.lit(overlap.window))
+    all_count, firm_count = has_words & is_consistent("slots"), is_consistent("firm_slots")
+    is_changed = F.when(all_count, has_changes("slots")).otherwise(firm_count & has_changes("firm_slots"))
+    counted = F.when(all_count, F.col("places")).when(firm_count, F.col("firm_places"))
+    counted = counted.otherwise(F.col("verbatim_places"))
     covered = occurrences.select(*item, is_changed.alias("is_changed"), counted.alias("places"))
     covered = covered.withColumn("place", F.explode("places")).groupBy(*item)
     covered = covered.agg(F.size(F.collect_set("place")).alias("n_covered"), F.max("is_changed").alias("is_changed"))

@@ -77,6 +77,21 @@ def test_a_single_window_is_found_at_every_position_and_a_shorter_run_at_none(sp
     assert [row.contaminated for row in sorted(found.collect())] == [length == 8 for *_, length in places]
 
 
+def test_windows_that_are_mostly_slots_count_among_literal_words_if_consistent(spark):
+    prices = "{} buys {} kg for ${} and {} buys {} kg for ${}. Who pays more per kg?"
+    tally = "if {} writes down all of the scores that {} got in the last games they are {}"
+    items = [(1, prices.format("Tom", 3, 12, "Ann", 5, 20)), (2, NUMBERS), (3, tally.format("Jo", "Jo", "7 " * 10))]
+    cases = {
+        prices.format("Bob", 4, 16, "Eve", 7, 21): ([1], 1, True),
+        "Bob buys 4 g for €16 and Bob buys 7 lb for £21. Who pays more per kg?": ([], 0, False),
+        "Continue 1 2 3 5 7 11 13 17 19 23 29 31 37": ([], 0, False),
+        tally.format("Al", "Al", "9 " * 10): ([3], 1, True),
+        tally.format("Al", "Al", "9 9 9 9 1 2 3 4 5 6"): ([3], 21 / 27, True),
+    }
+    rows = sorted(mark_leaks(documents(spark, cases), benchmark(spark, items)).collect())
+    assert [(row.item_ids, row.coverage, row.reparameterised) for row in rows] == list(cases.values())
+
+
 def test_a_leak_that_makes_up_a_third_of_the_rows_is_dropped(spark, nothing_is_small):
     docs = with_clashes(documents(spark, [QUESTION, FILLER, None] * 300))
     clean = drop_leaks(docs, benchmark(spark, BENCHMARK))
