@@ -21,11 +21,14 @@ from pyspark.sql import functions as F
 
 from shelfcast.llm.frames import as_text, workspace
 from shelfcast.llm.kernels.dom import Element, parse
-from shelfcast.llm.kernels.wrappers import article_of, assign_slots, merged, remove_furniture, shape_of
+from shelfcast.llm.kernels.wrappers import article_of, assign_slots, is_aligned, merged, remove_furniture, shape_of
 from shelfcast.llm.urls import host_of
 from shelfcast.operators.joins import HotKeys
 from shelfcast.sources.scratch import stage
 
+_CONTENTS_SCHEMA = "host string, contents array<struct<content: bigint, decides: boolean>>"
+_CONTENTS_TYPE = pa.list_(pa.struct({"content": pa.int64(), "decides": pa.bool_()}))
+
 
 def extract_main_text(pages: DataFrame, n_seed_pages: int = 8, constant_share: float = 0.6) -> DataFrame:
     """For every row of ``pages``, its ``page_id`` and ``url``, the main ``text`` of its ``html``, and ``n_chars``.
@@ -34,6 +37,7 @@ def extract_main_text(pages: DataFrame, n_seed_pages: int = 8, constant_share: f
     ``n_seed_pages`` pages per host, drawn by hash, give the wrapper its shape. A slot's text is template if at least
     two of the host's different pages hold it there, and at least ``constant_share`` of them. So copies of a page do not
     make its article a template, and a page without a host, or alone on it, is judged by its markup only.
+    A text that is left unaligned on some page, as far down a long one, is also counted by its path of labels on all.
 
     Null or empty HTML gives an empty text, and pages of any length are read whole. Of equally likely regions, the first
     wins. Repeated rows and null ids each get their row, other columns are ignored, and an empty table stays empty.
@@ -44,7 +48,7 @@ def extract_main_text(pages: DataFrame, n_seed_pages: int = 8, constant_share: f
     with workspace(pages.sparkSession) as store:
         wrappers = store(_induce_wrappers(hosted, n_seed_pages))
         aligned = hosts.join(hosted, wrappers, "host").select("host", "html", "wrapper")
-        contents = store(aligned.mapInArrow(_slot_contents, "host string, contents array<bigint>").distinct())
+        contents = store(aligned.mapInArrow(_slot_contents, _CONTENTS_SCHEMA).distinct())
         sites = stage(wrappers.join(_constants(contents, constant_share), "host"))
     rows = hosts.join(pages, sites, "host", "left")
     text = F.arrow_udf(_main_texts, "string")("html", "wrapper", "constants")
@@ -69,8 +73,9 @@ def _induce_wrappers(pages: DataFrame, n_seed_pages: int) -> DataFrame:
 def _constants(contents: DataFrame, share: float) -> DataFrame:
     """For each host that has some, the ``constants``. They number at most the slots of its mean page over ``share``."""
     totals = contents.groupBy("host").agg(F.count("*").alias("n_pages"))
-    counts = contents.select("host", F.explode("contents").alias("content")).groupBy("host", "content").count()
-    frequent = HotKeys(contents, ["host"], ["content"]).join(counts.where("count > 1"), totals, "host")
+    counts = contents.select("host", F.inline("contents")).groupBy("host", "content")
+    counts = counts.agg(F.count("*").alias("count"), F.max("decides").alias("decides"))
+    frequent = HotKeys(contents, ["host"], ["content"]).join(counts.where("count > 1 AND decides"), totals, "host")
     frequent = frequent.where(F.col("count") >= share * F.col("n_pages"))
     return frequent.groupBy("host").agg(F.collect_list("content").alias("constants"))
 
@@ -86,22 +91,35 @@ def _content_tree(html: str) -> Element:
     return page
 
 
-def _contents_by_slot(page: Element, wrapper: str) -> Iterator[tuple[Element, int]]:
-    """Each element with text of its own, and a hash of that text together with the element's slot."""
+def _contents_by_slot(page: Element, wrapper: str) -> Iterator[tuple[Element, int, bool]]:
+    """Each element with text of its own, twice: with a hash of that text in its slot, and on its path of labels.
+
+    The flag says whether the count of that hash decides. For a path it does only if the wrapper has no slot to go by.
+    """
     assign_slots(page, json.loads(wrapper))
-    for element in page.descendants():
+    reached = [(page, 0)]
+    for element, path in reached:
+        reached += [(child, _hash(f"{path} {child.label}")) for child in element.elements()]
         if blocks := element.own_blocks():
-            content = "\n".join([element.slot, *(block.text for block in blocks)])
-            yield element, int.from_bytes(blake2b(content.encode(), digest_size=8).digest(), "big", signed=True)
+            text = _hash("\n".join(block.text for block in blocks))
+            yield element, _hash(f"slot {element.slot} {text}"), True
+            yield element, _hash(f"path {path} {text}"), not is_aligned(element)
+
+
+def _hash(text: str) -> int:
+    return int.from_bytes(blake2b(text.encode(), digest_size=8).digest(), "big", signed=True)
 
 
 def _slot_contents(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        contents = [
-            sorted({content for _, content in _contents_by_slot(_content_tree(html), wrapper)})
-            for html, wrapper in _rows(batch["html"], batch["wrapper"])
-        ]
-        yield pa.record_batch({"host": batch["host"], "contents": pa.array(contents, pa.list_(pa.int64()))})
+        contents = [_page_contents(html, wrapper) for html, wrapper in _rows(batch["html"], batch["wrapper"])]
+        yield pa.record_batch({"host": batch["host"], "contents": pa.array(contents, _CONTENTS_TYPE)})
+
+
+def _page_contents(html: str, wrapper: str) -> list[tuple[int, bool]]:
+    """Each hash once and in order. It decides if it does so for any element."""
+    found = sorted((content, decides) for _, content, decides in _contents_by_slot(_content_tree(html), wrapper))
+    return list(dict(found).items())
 
 
 def _main_texts(pages: pa.Array, wrappers: pa.Array, constants: pa.Array) -> pa.Array:
@@ -111,7 +129,7 @@ def _main_texts(pages: pa.Array, wrappers: pa.Array, constants: pa.Array) -> pa.
 def _main_text(html: str, wrapper: str | None, constants: list[int] | None) -> str:
     page = _content_tree(html)
     if template := set(constants or ()):
-        for element, content in _contents_by_slot(page, wrapper):
+        for element, content, _ in _contents_by_slot(page, wrapper):
             # Pages that differ in a detail, such as a date, may well share their article.
             if content in template and element.tag != "article":
                 element.children = element.elements()

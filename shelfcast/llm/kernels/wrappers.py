@@ -70,6 +70,11 @@ def assign_slots(page: Element, wrapper: Shape, matching: tuple | None = None) -
         assign_slots(child, ["", []] if row is None else wrapper[1][row], below)
 
 
+def is_aligned(element: Element) -> bool:
+    """Whether ``assign_slots`` named the element after a node of the wrapper."""
+    return "/x" not in element.slot
+
+
 def remove_furniture(element: Element, in_article: bool = False) -> None:
     """Remove menus and what the markup marks as furniture, unless the article or its headline is in there."""
     in_article |= element.tag == "article"

@@ -88,6 +88,19 @@ def test_what_a_host_s_pages_have_in_common_is_template(texts):
     assert [texts[100 + number] for number in range(30)] == [[site_page(number)[1]] for number in range(30)]
 
 
+def test_template_is_found_whether_or_not_a_page_is_too_long_to_align_it(spark):
+    rows, expected = [], {}
+    for host, (n_sections, n_parts) in enumerate([(60, 1), (30, 30)]):
+        for number in range(10 * host, 10 * host + 10):
+            sections = range(n_sections if number % 2 else 2)
+            words = [[f"w{number}-{section}-{part}" for part in range(n_parts)] for section in sections]
+            body = "".join(f"<section><div>{'</div><div>'.join(parts)}</div></section>" for parts in words)
+            page = f"<article>{body}<div class=end><div>Please tell your friends</div></div></article>"
+            rows.append((number, f"http://{host}.test/{number}", page))
+            expected[number] = " ".join(map(" ".join, words))
+    assert {row.page_id: row.text for row in extract_main_text(pages(spark, rows)).collect()} == expected
+
+
 def test_copies_and_pages_without_a_host_make_no_template(texts):
     assert texts[200] == [STORY] * 4 and texts[None] == ["Same here", "Same there"]
 
