@@ -34,33 +34,36 @@ class FactorizationMachine:
     factors: np.ndarray
 
     @classmethod
-    def fit(cls, present: np.ndarray, labels: np.ndarray, training: Training) -> FactorizationMachine:
-        """Minimise the penalised log loss over examples that are rows of 0 and 1, with true or false labels.
+    def fit(cls, present: Ragged, n_features: int, labels: np.ndarray, training: Training) -> FactorizationMachine:
+        """Minimise the penalised log loss over rows of distinct feature numbers, with true or false labels.
 
         A feature enters scaled by its log odds ratio (Wang and Manning, "Baselines and Bigrams", 2012). That makes
-        rare, telling terms cheap to use, and chance patterns among common ones costly.
+        rare, telling terms cheap to use, and chance patterns among common ones costly. Its factors are also scaled by
+        the root of its frequency, or else the countless pairs of rare terms would learn the examples by heart.
         """
         random, n_positive, n_negative = np.random.default_rng(training.seed), labels.sum(), (~labels).sum()
-        bias = np.log([[(n_positive + 0.5) / (n_negative + 1.0)]])
-        weights = np.zeros((present.shape[1], 1), np.float32)
-        factors = random.normal(0, 0.02, (present.shape[1], training.n_factors)).astype(np.float32)
-        if not present.size:
-            return cls(bias.item(), weights[:, 0], factors)
-        scales = np.abs(_log_odds(present[labels], present) - _log_odds(present[~labels], present))
+        bias = np.log([(n_positive + 0.5) / (n_negative + 1.0)])
+        weights = np.zeros(n_features, np.float32)
+        factors = random.normal(0, 0.02, (n_features, training.n_factors)).astype(np.float32).T.copy()
+        if not n_features:
+            return cls(bias.item(), weights, factors.T)
+        scales = np.abs(_log_odds(present, labels, n_features) - _log_odds(present, ~labels, n_features))
         scales = np.maximum(scales, MIN_SCALE).astype(np.float32)
+        damping = np.sqrt(np.bincount(present.values, minlength=n_features) / len(labels)).astype(np.float32)
         lasso, ridge = training.weight_lasso / len(labels), training.factor_ridge / len(labels) ** 0.5
         optimisers = [_Adam(bias), _Adam(weights, lasso), _Adam(factors)]
         for step in range(training.steps):
             rows = random.integers(len(labels), size=BATCH_ROWS)
-            batch = present[rows] * scales
-            pooled, own = batch @ factors, scales[:, None] * factors
-            pairs = (np.square(pooled) - batch @ (own * factors)).sum(axis=1, keepdims=True) / 2
-            errors = ((_sigmoid(bias + batch @ weights + pairs) - labels[rows, None]) / BATCH_ROWS).astype(np.float32)
-            by_weight = batch.T @ errors
-            by_factor = batch.T @ (errors * pooled) - by_weight * own + ridge * factors
+            batch, own = present.take(rows), scales * damping * factors
+            features, singles = batch.values.astype(np.intp), scales * weights - np.square(own).sum(axis=0) / 2
+            alone, *pooled = (batch.holding(column.take(features)).sums() for column in (singles, *own))
+            errors = (_sigmoid(bias + alone + np.square(pooled).sum(axis=0) / 2) - labels[rows]) / BATCH_ROWS
+            shares = (np.repeat(share, batch.sizes) for share in (errors, *(errors * pooled)))
+            totals = scales * np.array([np.bincount(features, share, n_features) for share in shares], np.float32)
+            by_weight, by_factor = totals[0], damping * (totals[1:] - totals[0] * own) + ridge * factors
             for optimiser, gradient in zip(optimisers, (errors.sum(keepdims=True), by_weight, by_factor)):
                 optimiser.descend(gradient, training.learning_rate * (1 - step / training.steps))
-        return cls(bias.item(), scales * weights[:, 0], scales[:, None] * factors)
+        return cls(bias.item(), scales * weights, (scales * damping * factors).T.copy())
 
     def probabilities(self, features: Ragged) -> np.ndarray:
         """For rows of distinct feature numbers. Squaring a sum gives all pairs in linear time."""
@@ -82,13 +85,15 @@ class _Adam:
         self.square += (np.square(gradient) - self.square) / min(self.steps, 200)
         rates = rate / (np.sqrt(self.square) + 1e-6)
         moved = self.parameters - rates * self.mean
-        self.parameters[:] = np.sign(moved) * np.maximum(np.abs(moved) - rates * self.lasso, 0)
+        if self.lasso:
+            moved = np.sign(moved) * np.maximum(np.abs(moved) - rates * self.lasso, 0)
+        self.parameters[:] = moved
 
 
-def _log_odds(group: np.ndarray, everyone: np.ndarray) -> np.ndarray:
+def _log_odds(present: Ragged, in_group: np.ndarray, n_features: int) -> np.ndarray:
     """Of each feature in a group of examples, smoothed by the group's share of one example with it and one without."""
-    count, prior = group.sum(axis=0), len(group) / len(everyone)
-    return np.log((count + prior) / (len(group) - count + prior))
+    count = np.bincount(present.values[np.repeat(in_group, present.sizes)], minlength=n_features)
+    return np.log((count + in_group.mean()) / (in_group.sum() - count + in_group.mean()))
 
 
 def _sigmoid(log_odds: np.ndarray) -> np.ndarray:

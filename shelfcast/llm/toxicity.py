@@ -14,18 +14,20 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfcast.llm.frames import as_text, text_function, texts_by_id, workspace
+from shelfcast.llm.frames import as_text, text_function, texts_by_id
 from shelfcast.llm.kernels.arrays import Ragged, positions_in
 from shelfcast.llm.kernels.factorization import FactorizationMachine, Training
 from shelfcast.llm.kernels.texts import letters, span_hashes, word_spans
 
 # So many of a word's first letters are terms of their own, so that forms of it that were never labelled still count.
 STEM_LENGTHS = (3, 4, 5, 6)
+# Every term is hashed into one of these. That bounds the model, whatever the size of the vocabulary.
+N_BUCKETS = 1 << 22
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """``terms`` holds the sorted hashes of the machine's features."""
+    """``terms`` holds the sorted buckets that are the machine's features."""
 
     terms: np.ndarray
     machine: FactorizationMachine
@@ -36,28 +38,25 @@ class ToxicityModel:
         docs: DataFrame,
         labels: DataFrame,
         max_examples_per_class: int = 10_000,
-        max_terms: int = 1024,
         training: Training = Training(),
     ) -> ToxicityModel:
         """Learn from the whole texts that ``labels`` (``doc_id``, ``toxic``) marks as 1 or 0.
 
-        Of each class, at most ``max_examples_per_class`` documents are drawn by a hash of their ids. Spark counts
-        their terms and picks at most ``max_terms``; only one bit per example and term is collected for the fit.
+        Of each class, at most ``max_examples_per_class`` documents are drawn by a hash of their ids. Spark hashes
+        their terms into buckets, which are collected as sparse rows. Every bucket that two examples hold is a feature.
         Null labels, and labels without a document, are ignored. Of conflicting labels, toxic wins. Equal texts count
         once. Without examples of both classes, all texts get one score, which is below one half unless all are toxic.
         """
-        with workspace(docs.sparkSession) as store:
-            texts = texts_by_id(docs).join(F.broadcast(_draw(labels, max_examples_per_class)), "doc_id")
-            hashed = text_function(lambda texts: _terms(texts).to_lists(), "array<bigint>")
-            texts = texts.groupBy("text").agg(F.max("toxic").alias("toxic"))
-            examples = store(texts.select("toxic", hashed("text").alias("terms")))
-            terms = _choose_terms(examples, max_terms)
-            flags = F.arrow_udf(lambda lists: _flags(terms, lists), "binary")("terms")
-            rows = examples.select("toxic", flags.alias("flags")).toArrow()
-        rows = rows.sort_by([("toxic", "ascending"), ("flags", "ascending")])
-        packed = Ragged.of_bytes(rows["flags"].combine_chunks()).values.reshape(len(rows), len(terms) // 8 + 1)
-        present = np.unpackbits(packed, axis=1, count=len(terms))
-        return cls(terms, FactorizationMachine.fit(present, rows["toxic"].to_numpy(), training))
+        texts = texts_by_id(docs).join(F.broadcast(_draw(labels, max_examples_per_class)), "doc_id")
+        texts = texts.groupBy("text").agg(F.max("toxic").alias("toxic"))
+        hashed = text_function(lambda texts: _terms(texts).to_binaries(), "binary")
+        rows = texts.select("toxic", hashed("text").alias("terms")).toArrow()
+        rows = rows.sort_by([("toxic", "ascending"), ("terms", "ascending")])
+        examples, toxic = Ragged.of_bytes(rows["terms"].combine_chunks(), np.int32), rows["toxic"].to_numpy()
+        is_feature = (np.bincount(examples.values) > 1) & toxic.any() & ~toxic.all()
+        present, terms = examples.where(is_feature[examples.values]), np.flatnonzero(is_feature).astype(np.int32)
+        present = present.holding(np.cumsum(is_feature, dtype=np.int32)[present.values] - 1)
+        return cls(terms, FactorizationMachine.fit(present, len(terms), toxic, training))
 
     def probability(self, column: str) -> Column:
         """How likely a whole text is toxic, from 0 to 1. A null or empty text is one without any known term."""
@@ -80,7 +79,7 @@ def _probabilities(terms: np.ndarray, machine: FactorizationMachine, texts: pa.A
 
 
 def _terms(texts: pa.Array) -> Ragged:
-    """The distinct hashes of each text's lower-cased words and their stems. Each different word is stemmed once."""
+    """The distinct buckets of each text's lower-cased words and their stems. Each different word is stemmed once."""
     codes = letters(texts)
     words, lengths = word_spans(codes.holding(codes.values != 0))
     whole, first, numbers = np.unique(
@@ -89,6 +88,7 @@ def _terms(texts: pa.Array) -> Ragged:
     starts, lengths = words.values[first], lengths[first]
     stems = [span_hashes(codes.values, starts, np.minimum(lengths, length), seed=1) for length in STEM_LENGTHS]
     by_word, (used, _) = np.column_stack([whole, *stems]), words.holding(numbers).counted()
+    by_word = (by_word % N_BUCKETS).astype(np.int32)
     return Ragged(by_word.shape[1] * used.offsets, by_word[used.values].ravel()).counted()[0]
 
 
@@ -98,35 +98,3 @@ def _draw(labels: DataFrame, per_class: int) -> DataFrame:
     toxic, clean = (known.where(F.col("toxic") == value) for value in (True, False))
     order = [F.xxhash64("doc_id"), "doc_id"]
     return toxic.orderBy(order).limit(per_class).union(clean.orderBy(order).limit(per_class))
-
-
-def _choose_terms(examples: DataFrame, max_terms: int) -> np.ndarray:
-    """The terms that say most about the label, and the most frequent ones, which may say something only in pairs."""
-    n_toxic, n_clean = examples.agg(F.count_if("toxic"), F.count_if(~F.col("toxic"))).first()
-    if not n_toxic or not n_clean:
-        return np.empty(0, np.int64)
-    counts = examples.select("toxic", F.explode("terms").alias("term")).groupBy("term")
-    counts = counts.agg(F.count_if("toxic").alias("in_toxic"), F.count_if(~F.col("toxic")).alias("in_clean"))
-    in_toxic, in_clean = F.col("in_toxic"), F.col("in_clean")
-    counts = counts.where(in_toxic + in_clean > 1)
-    remaining_entropy = _entropy(in_toxic, in_clean) + _entropy(n_toxic - in_toxic, n_clean - in_clean)
-    frequent = counts.orderBy((in_toxic + in_clean).desc(), "term").limit(max_terms // 4)
-    telling = counts.orderBy(remaining_entropy, "term").limit(max_terms - max_terms // 4)
-    return np.unique(telling.union(frequent).toArrow()["term"].to_numpy())
-
-
-def _entropy(first: Column, second: Column) -> Column:
-    """The total entropy of so many labels of either kind."""
-
-    def weighted_log(count: Column) -> Column:
-        return count * F.log(F.greatest(count, F.lit(1)))
-
-    return weighted_log(first + second) - weighted_log(first) - weighted_log(second)
-
-
-def _flags(terms: np.ndarray, lists: pa.Array) -> pa.Array:
-    """One bit for each chosen term, and a last one for all others."""
-    hashed = Ragged.of_lists(lists)
-    present = np.zeros((len(hashed), len(terms) + 1), bool)
-    present[hashed.owners(), positions_in(terms, hashed.values)] = True
-    return pa.array(map(bytes, np.packbits(present, axis=1)), pa.binary())

@@ -4,6 +4,7 @@ import random
 import re
 from collections import Counter
 from statistics import fmean
+from string import ascii_lowercase
 
 import pytest
 from pyspark.sql import Observation
@@ -125,6 +126,18 @@ def test_a_new_form_of_an_insult_is_told_from_a_harmless_word_that_begins_alike(
     assert [row.predicted for row in model.score(docs).collect()[100:]] == toxic[100:]
 
 
+def test_every_insult_of_a_large_vocabulary_gets_a_weight(spark):
+    # Both vocabularies are made up for this test.
+    pick = random.Random(0)
+    harmless, insults = (["".join(pick.choices(ascii_lowercase, k=8)) for _ in range(1200)] for _ in range(2))
+    examples = [(word + mark, int(at >= 1200)) for at, word in enumerate(harmless + insults) for mark in ".!?"]
+    docs = documents(spark, [text for text, _ in examples])
+    model = ToxicityModel.fit(docs, labels(spark, enumerate(toxic for _, toxic in examples)))
+    rows = model.score(documents(spark, ["", *harmless, *insults])).collect()
+    assert [row.predicted for row in rows[1:]] == [0] * 1200 + [1] * 1200
+    assert all(row.score > rows[0].score for row in rows[-1200:])
+
+
 def test_toxicity_of_odd_rows(spark):
     texts = [nonsense(9, seed) + " nincompoop" * (seed % 3 == 0) for seed in range(90)]
     known = [*((seed, int(seed % 3 == 0)) for seed in range(90)), (0, 0), (1, None), (None, 1), (999, 1), (90, 0)]
