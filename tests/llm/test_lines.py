@@ -7,8 +7,16 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from shelfcast.llm.cells import map_cells
 from shelfcast.llm.kernels.arrays import Ragged
-from shelfcast.llm.kernels.edits import EditThreshold, may_match_in_group, segment_keys, sketches_of, within_threshold
+from shelfcast.llm.kernels.edits import (
+    EditThreshold,
+    keep_enough_pieces,
+    may_match_in_group,
+    segment_keys,
+    sketches_of,
+    within_threshold,
+)
 from shelfcast.llm.kernels.texts import code_points
 from shelfcast.llm.lines import drop_repeated_lines
 from tests.llm.support import documents, edit_distance, nonsense, with_clashes
@@ -40,6 +48,7 @@ def assert_exact_join(texts, threshold):
     close = np.column_stack([shorter, longer])[np.array(expected, bool)]
     sketches, lengths = sketches_of(lines).take(close.ravel()), Ragged.of_matrix(lines.sizes[close])
     assert may_match_in_group(sketches, lengths, threshold).all()
+    assert keep_enough_pieces(lines, close.ravel(), close[:, ::-1].ravel(), threshold).all()
 
 
 @pytest.mark.parametrize("threshold", [EditThreshold(3), EditThreshold(1, 2), EditThreshold(5, 5), EditThreshold(0)])
@@ -104,6 +113,20 @@ def test_a_line_goes_if_any_earlier_line_matches_it(spark, as_if_huge):
     assert_same_rows(rows_of(drop_repeated_lines(documents(spark, texts).repartition(5))), expected)
 
 
+def test_the_lines_of_a_large_group_of_near_copies_travel_a_few_times_each(spark, as_if_huge, monkeypatch):
+    sent = []
+
+    def counting(members, kernel, schema, **options):
+        sent.append(members.count() if "text" in members.columns else 0)
+        return map_cells(members, kernel, schema, **options)
+
+    monkeypatch.setattr("shelfcast.llm.lines.map_cells", counting)
+    texts = [f"{nonsense(20, 'group')} {number:03}" for number in range(300)]
+    found = drop_repeated_lines(documents(spark, texts)).orderBy("doc_id")
+    assert [row.n_near for row in found.collect()] == [0] + [1] * 299
+    assert sum(sent) < 4 * len(texts)
+
+
 def test_odd_rows(spark):
     long, other = nonsense(20_000, "long"), nonsense(20_000, "other")
     rows = [(1, long), (2, long[:-9] + "X" + long[-9:]), (3, long[:-9] + other[:9])]
