@@ -26,3 +26,16 @@ def test_a_large_extract_keeps_different_rows_of_equal_hash_and_is_exported_comp
     exported = read_fields(spark, f"{Reports(spark, f'{tmp_path}/reports').latest().path}/cleaned_extract.csv", "ab")
     assert_same_rows(rows_of(exported), [("x", None), (None, "x"), ("y", "z")])
     assert {part.parent.name for part in tmp_path.rglob("*.gz")} == {"cleaned_extract.csv"}
+
+
+def test_a_large_master_extract_gives_the_report_of_a_small_one(spark, shop, tmp_path, monkeypatch):
+    monkeypatch.setattr(exploration, "exploration_tables", lambda rows: {})
+    write_csv(QUERIES["master_join"](spark, shop), f"{tmp_path}/extract.csv")
+    small = exploration.explore_extract(spark, f"{tmp_path}/extract.csv", f"{tmp_path}/reports")
+    with as_if_large(spark):
+        large = exploration.explore_extract(spark, f"{tmp_path}/extract.csv", f"{tmp_path}/reports")
+    assert rows_of(large) == rows_of(small) and large.first().duplicates_removed > 0
+    versions = Reports(spark, f"{tmp_path}/reports").versions()
+    plain, packed = (read_csv(spark, f"{version.path}/cleaned_extract.csv", MASTER.schema) for version in versions)
+    assert all(path.endswith(".gz") for path in packed.inputFiles())
+    assert_same_rows(rows_of(packed), rows_of(plain))
