@@ -39,3 +39,18 @@ def test_a_large_master_extract_gives_the_report_of_a_small_one(spark, shop, tmp
     plain, packed = (read_csv(spark, f"{version.path}/cleaned_extract.csv", MASTER.schema) for version in versions)
     assert all(path.endswith(".gz") for path in packed.inputFiles())
     assert_same_rows(rows_of(packed), rows_of(plain))
+
+
+def test_the_wide_rows_of_a_large_master_table_are_not_shuffled(spark, shop, tmp_path, monkeypatch):
+    plans, replace = [], StoredTable.replace
+
+    def noting_the_plan(table, frame, partition_by):
+        plans.append(physical_plan(frame))
+        return replace(table, frame, partition_by)
+
+    monkeypatch.setattr(StoredTable, "replace", noting_the_plan)
+    tables = master_inputs(read_tables(spark, shop))
+    with as_if_large(spark):
+        built = marts.build_master(tables, str(tmp_path))
+    assert "REBALANCE" not in plans[0] and list(tmp_path.glob("*/purchase_year=2017/purchase_month=10/part-*"))
+    assert_same_rows(rows_of(built.table), run_sql(shop, equivalent_sql("master_table_build"))[1])
