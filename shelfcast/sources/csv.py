@@ -122,5 +122,9 @@ def read_csv_folder(
 
 
 def write_csv_folder(spark: SparkSession, tables: Tables, folder: str) -> dict[str, int]:
-    """Write one CSV file per table and return their row counts."""
-    return in_parallel(spark, lambda name: write_csv(tables[name], f"{folder}/{file_name(name)}"), tables)
+    """Write one CSV file per table, the large ones compressed, and return their row counts."""
+
+    def write(name: str) -> int:
+        return write_csv(tables[name], f"{folder}/{file_name(name)}", **compression_for(tables[name]))
+
+    return in_parallel(spark, write, tables)

@@ -54,3 +54,12 @@ def test_the_wide_rows_of_a_large_master_table_are_not_shuffled(spark, shop, tmp
         built = marts.build_master(tables, str(tmp_path))
     assert "REBALANCE" not in plans[0] and list(tmp_path.glob("*/purchase_year=2017/purchase_month=10/part-*"))
     assert_same_rows(rows_of(built.table), run_sql(shop, equivalent_sql("master_table_build"))[1])
+
+
+def test_large_tables_are_exported_compressed_and_read_back_whole(spark, shop, tmp_path):
+    tables = read_tables(spark, shop, REVIEWS)
+    with as_if_large(spark):
+        write_csv_folder(spark, tables, str(tmp_path))
+    again = read_csv_folder(spark, str(tmp_path), required=False)[REVIEWS]
+    assert all(path.endswith(".csv.gz") for path in again.inputFiles())
+    assert_same_rows(rows_of(again), rows_of(tables[REVIEWS]))
