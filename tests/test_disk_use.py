@@ -63,3 +63,11 @@ def test_large_tables_are_exported_compressed_and_read_back_whole(spark, shop, t
     again = read_csv_folder(spark, str(tmp_path), required=False)[REVIEWS]
     assert all(path.endswith(".csv.gz") for path in again.inputFiles())
     assert_same_rows(rows_of(again), rows_of(tables[REVIEWS]))
+
+
+def test_a_parsed_landing_folder_is_stored_densely(spark, shop, tmp_path):
+    tables = read_tables(spark, shop)
+    write_csv_folder(spark, tables, str(tmp_path))
+    orders = first_export.read_landing(spark, str(tmp_path)).tables[ORDERS]
+    assert all(path.endswith(".zstd.parquet") for path in orders.inputFiles())
+    assert_same_rows(rows_of(orders), rows_of(tables[ORDERS]))
