@@ -71,3 +71,12 @@ def test_a_parsed_landing_folder_is_stored_densely(spark, shop, tmp_path):
     orders = first_export.read_landing(spark, str(tmp_path)).tables[ORDERS]
     assert all(path.endswith(".zstd.parquet") for path in orders.inputFiles())
     assert_same_rows(rows_of(orders), rows_of(tables[ORDERS]))
+
+
+def test_large_drops_are_delivered_compressed_and_read_back_whole(spark, shop, tmp_path):
+    sent, drops = read_drop_tables(spark, shop, ORDERS), DropFolder(spark, str(tmp_path))
+    with as_if_large(spark):
+        drops.deliver(sent)
+    received = drops.read(drops.contents())[ORDERS]
+    assert all(path.endswith(".csv.gz") for path in received.inputFiles())
+    assert_same_rows(rows_of(received.select(sent[ORDERS].columns)), rows_of(sent[ORDERS]))
