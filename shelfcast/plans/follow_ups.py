@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from shelfcast.operators.demand import base_demand, master_demand, newest_month
+from shelfcast.operators.demand import base_demand, master_demand
 from shelfcast.operators.features import FEATURES, feature_table
 from shelfcast.operators.series import MonthlySeries, name_series
 from shelfcast.operators.trees import overall_metrics
@@ -42,14 +42,15 @@ def closed_month_forecast(spark: SparkSession, output_dir: str) -> DataFrame:
     master, base, registry = (
         StoredTable(spark, f"{output_dir}/{name}").read() for name in (MASTER_TABLE, MONTHLY_BASE, REGISTRY)
     )
-    open_month = F.lit(newest_month(master)).cast("date")
-    so_far = name_series(master_demand(master)).where(F.col("year_month") == open_month)
+    open_month = marts.newest_stored_month(master)
+    left_out = marts.purchased_in(master, open_month.year, open_month.month) if open_month else master.limit(0)
+    so_far = name_series(master_demand(left_out))
     months = name_series(base).groupBy("category").agg(F.count("*").alias("base_months"))
     scores = registry.select("category", "naive_model", "naive_score", "selection_score")
     rows = forecast(spark, output_dir).join(scores, "category").join(months, "category")
     rows = rows.join(so_far, "category", "left").withColumns(
         {
-            "open_month": open_month,
+            "open_month": F.lit(open_month).cast("date"),
             "last_month": F.add_months("forecast_month", -1),
             "open_demand": F.coalesce("demand", F.lit(0)),
         }
