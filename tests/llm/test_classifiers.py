@@ -2,6 +2,7 @@
 
 import random
 import re
+import tracemalloc
 from collections import Counter
 from statistics import fmean
 from string import ascii_lowercase
@@ -10,6 +11,7 @@ import pytest
 from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
+from shelfcast.llm.kernels.factorization import Training
 from shelfcast.llm.language import LanguageProfiles
 from shelfcast.llm.queries import document_languages, read_corpus_table, toxicity_scores
 from shelfcast.llm.toxicity import ToxicityModel
@@ -138,6 +140,22 @@ def test_every_insult_of_a_large_vocabulary_gets_a_weight(spark):
     assert all(row.score > rows[0].score for row in rows[-1200:])
 
 
+def test_more_examples_need_no_more_of_the_fitting_process_s_memory(spark):
+    # The vocabulary and the labels are made up for this test.
+    pick = random.Random(0)
+    words = ["".join(pick.choices(ascii_lowercase, k=8)) for _ in range(2000)]
+    docs, peaks = documents(spark, [" ".join(pick.sample(words, 250)) for _ in range(4000)]), []
+    for n_examples in (400, 4000):
+        known = labels(spark, [(doc_id, doc_id % 2) for doc_id in range(n_examples)])
+        tracemalloc.start()
+        try:
+            ToxicityModel.fit(docs, known, training=Training(steps=2))
+            peaks.append(tracemalloc.get_traced_memory()[1])
+        finally:
+            tracemalloc.stop()
+    assert peaks[1] < 1.15 * peaks[0]
+
+
 def test_toxicity_of_odd_rows(spark):
     texts = [nonsense(9, seed) + " nincompoop" * (seed % 3 == 0) for seed in range(90)]
     known = [*((seed, int(seed % 3 == 0)) for seed in range(90)), (0, 0), (1, None), (None, 1), (999, 1), (90, 0)]
