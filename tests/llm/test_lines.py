@@ -127,6 +127,22 @@ def test_the_lines_of_a_large_group_of_near_copies_travel_a_few_times_each(spark
     assert sum(sent) < 4 * len(texts)
 
 
+def test_near_copies_send_their_sketches_about_once_however_many_segments_they_share(spark, as_if_huge, monkeypatch):
+    sent = []
+
+    def counting(members, kernel, schema, **options):
+        sent.append(members.count() if "sketch" in members.columns else 0)
+        return map_cells(members, kernel, schema, **options)
+
+    monkeypatch.setattr("shelfcast.llm.lines.map_cells", counting)
+    # The line and the damage done to it are made up for this test.
+    line = nonsense(120, "family")[:520]
+    texts = [f"{line[:place]}#{line[place + 1 :]}" for place in range(0, 520, 13)]
+    found = drop_repeated_lines(documents(spark, texts)).orderBy("doc_id")
+    assert [row.n_near for row in found.collect()] == [0] + [1] * 39
+    assert sum(sent) < 2 * len(texts)
+
+
 def test_odd_rows(spark):
     long, other = nonsense(20_000, "long"), nonsense(20_000, "other")
     rows = [(1, long), (2, long[:-9] + "X" + long[-9:]), (3, long[:-9] + other[:9])]
