@@ -103,6 +103,19 @@ def test_a_month_without_earlier_rows_is_skipped_and_any_estimator_will_do(featu
     assert {row.year_month for row in predictions} == {date(2018, 4, 1)}
 
 
+def test_walking_forward_computes_each_feature_row_once(spark, features, table):
+    computed = spark.sparkContext.accumulator(0)
+
+    @F.udf("bigint")
+    def counting(value):
+        computed.add(1)
+        return value
+
+    rows = features.withColumn("lag_1", counting("lag_1"))
+    assert trees.walk_forward(rows, replace(FEW_TREES, n_trees=1)).collect()
+    assert computed.value == len(table)
+
+
 def test_metrics_by_category(results):
     scores = []
     for category, rows in grouped(results["tree_walk_forward_experiment"], "product_category_name").items():
