@@ -143,6 +143,22 @@ def test_near_copies_send_their_sketches_about_once_however_many_segments_they_s
     assert sum(sent) < 2 * len(texts)
 
 
+def test_lines_that_share_only_a_stock_phrase_form_no_group(spark, as_if_huge, monkeypatch):
+    sent = []
+
+    def counting(members, kernel, schema, **options):
+        sent.append(members.count())
+        return map_cells(members, kernel, schema, **options)
+
+    monkeypatch.setattr("shelfcast.llm.lines.map_cells", counting)
+    # The lines, their common phrase and the one typo are made up for this test.
+    phrase, lines = "as has been said so very many times before now", [nonsense(90, seed)[:400] for seed in range(300)]
+    texts = [f"{line[: 100 + at % 16]}{phrase}{line[100 + at % 16 :]}" for at, line in enumerate(lines)]
+    found = drop_repeated_lines(documents(spark, [*texts, f"#{texts[7]}"])).orderBy("doc_id")
+    assert [row.n_near for row in found.collect()] == [0] * 300 + [1]
+    assert sum(sent) < 10
+
+
 def test_odd_rows(spark):
     long, other = nonsense(20_000, "long"), nonsense(20_000, "other")
     rows = [(1, long), (2, long[:-9] + "X" + long[-9:]), (3, long[:-9] + other[:9])]

@@ -52,6 +52,46 @@ def test_one_spared_segment_is_enough(replacement, offset):
         assert is_found(*sorted([original, copy], key=len))
 
 
+def shares_more_than_the_spare_segments(shorter, longer, threshold):
+    lines = code_points(pa.array([shorter, longer]))
+    zones, owners = zones_of(threshold.classes(len(shorter)), threshold, 3, with_spare=True), set()
+    for zone in zones:
+        strips = byte_matrix(lines, zone.columns.stop)[:, zone.columns]
+        _, entries = zone.entries(strips[:1], threshold.edits(lines.sizes[:1]))
+        if len(entries):
+            index = SegmentIndex(entries, np.array(zone.segments)[: len(entries)])
+            owners |= set(zone.look_up(strips[1:], np.array([-1]), index)[1])
+    return len(owners) > zones[0].spare > 0
+
+
+@pytest.mark.parametrize("threshold", [EditThreshold(), EditThreshold(9), EditThreshold(None, 10)])
+@pytest.mark.parametrize("replacements", [["#"], ["{}#"], ["", "{}#"], ["{}#", ""]])
+def test_a_match_holds_more_segments_than_a_line_can_spare(threshold, replacements):
+    # The lines and the damage done to them are made up for this test.
+    pick = random.Random(0)
+    for length in range(96, 900, 29):
+        original, n_edits = nonsense(250, length)[:length], int(threshold.edits(length))
+        zone = zones_of(threshold.classes(length), threshold, 3, with_spare=True)[0]
+        segments = range(n_edits + 1 + zone.spare)
+        for damaged in (segments[:n_edits], segments[-n_edits:], sorted(pick.sample(segments, n_edits))):
+            places = [segment * zone.step + pick.randrange(zone.step) for segment in damaged]
+            edited = dict(zip(places, np.repeat(replacements, n_edits // len(replacements)).tolist()))
+            copy = "".join(edited.get(at, "{}").format(char) for at, char in enumerate(original))
+            assert shares_more_than_the_spare_segments(original, copy, threshold)
+
+
+def test_a_match_is_found_through_a_stock_phrase_if_edits_leave_nothing_else(spark):
+    # The lines and the damage done to them are made up for this test.
+    threshold, phrase = EditThreshold(), nonsense(30, "phrase")[:84]
+    zone = zones_of(threshold.classes(368), threshold, 3, with_spare=True)[0]
+    assert (zone.spare + 1) * zone.step == len(phrase)
+    texts = [phrase + nonsense(90, seed)[: 368 - len(phrase)] for seed in range(30)]
+    damaged = range(len(phrase) + 3, len(phrase) + 23 * zone.step, zone.step)
+    copies = ["".join("#" if at in damaged else char for at, char in enumerate(texts[number])) for number in (0, 9)]
+    found = drop_repeated_lines(documents(spark, texts + copies))
+    assert [row.n_near for row in found.orderBy("doc_id").collect()] == [0] * 30 + [1] * 2
+
+
 def test_a_common_phrase_of_one_segment_links_nothing():
     assert not is_found(*(f"as a matter of fact{filler * 300}" for filler in "xy"))
 
