@@ -7,7 +7,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from shelfcast.llm.cells import map_cells
+from shelfcast.llm.cells import Cells, map_cells
 from shelfcast.llm.kernels.arrays import Ragged
 from shelfcast.llm.kernels.edits import (
     EditThreshold,
@@ -18,7 +18,7 @@ from shelfcast.llm.kernels.edits import (
     within_threshold,
 )
 from shelfcast.llm.kernels.texts import code_points
-from shelfcast.llm.lines import drop_repeated_lines
+from shelfcast.llm.lines import _later_matches, drop_repeated_lines
 from tests.llm.support import documents, edit_distance, nonsense, with_clashes
 from tests.support import assert_same_rows, rows_of
 
@@ -159,6 +159,22 @@ def test_lines_that_share_only_a_stock_phrase_form_no_group(spark, as_if_huge, m
     assert sum(sent) < 10
 
 
+@pytest.mark.parametrize("cell_sizes, needs_keys", [([9, 2, 20], False), ([70, 3], True)])
+def test_only_large_cells_need_keys_to_find_their_matches(cell_sizes, needs_keys, monkeypatch):
+    keyed = []
+    monkeypatch.setattr("shelfcast.llm.lines.segment_keys", lambda *args: keyed.append(1) or segment_keys(*args))
+    # The lines and their typos are made up for this test.
+    pick, cells = random.Random(0), np.repeat(np.arange(len(cell_sizes)), cell_sizes)
+    texts = [with_typos(nonsense(9, int(cell)), pick.randint(1, 6), pick) for cell in cells]
+    rows = dict.fromkeys(["item", "doc_id", "text_hash", "position"], np.arange(len(cells)))
+    rows |= dict.fromkeys(["opposite", "is_settled"], np.zeros(len(cells), bool))
+    rows |= {"low": cells, "high": cells, "text": texts, "size": [len(text) for text in texts]}
+    pairs = [(one, later) for one, later in combinations(range(len(cells)), 2) if cells[one] == cells[later]]
+    expected = sorted({later for one, later in pairs if matches(texts[one], texts[later])})
+    assert _later_matches(EditThreshold(), Cells(pa.record_batch(rows)))["item"].to_pylist() == expected
+    assert expected and bool(keyed) == needs_keys
+
+
 def test_odd_rows(spark):
     long, other = nonsense(20_000, "long"), nonsense(20_000, "other")
     rows = [(1, long), (2, long[:-9] + "X" + long[-9:]), (3, long[:-9] + other[:9])]
