@@ -17,7 +17,7 @@ from shelfcast.llm.kernels.edits import (
     sketches_of,
     within_threshold,
 )
-from shelfcast.llm.kernels.texts import code_points
+from shelfcast.llm.kernels.texts import character_bytes, code_points
 from shelfcast.llm.lines import _later_matches, drop_repeated_lines
 from tests.llm.support import documents, edit_distance, nonsense, with_clashes
 from tests.support import assert_same_rows, rows_of
@@ -175,6 +175,56 @@ def test_only_large_cells_need_keys_to_find_their_matches(cell_sizes, needs_keys
     assert expected and bool(keyed) == needs_keys
 
 
+def chants(count):
+    """Made-up lines of one length that repeat a common word, and then one of their own."""
+    return ["again " * 60 + (f"{one}{other} " * 120) for one, other in combinations("bcdefhjklmopqrst", 2)][:count]
+
+
+def test_lines_that_repeat_a_common_word_do_not_travel_as_text(spark, monkeypatch):
+    sent = []
+
+    def counting(members, kernel, schema, **options):
+        sent.append(members.count() if "text" in members.columns else 0)
+        return map_cells(members, kernel, schema, **options)
+
+    monkeypatch.setattr("shelfcast.llm.lines.map_cells", counting)
+    texts = chants(100)
+    found = drop_repeated_lines(documents(spark, [*texts, f"#{texts[7]}"])).orderBy("doc_id")
+    assert [row.n_near for row in found.collect()] == [0] * 100 + [1]
+    assert sum(sent) < 10
+
+
+@pytest.mark.parametrize("copied", [[], [7]])
+def test_a_large_cell_of_unlike_lines_needs_no_keys(copied, monkeypatch):
+    monkeypatch.setattr("shelfcast.llm.lines.segment_keys", lambda *_: pytest.fail("keys were computed"))
+    texts = chants(100) + [f"#{chants(100)[number]}" for number in copied]
+    rows = dict.fromkeys(["item", "doc_id", "text_hash", "position"], np.arange(len(texts)))
+    rows |= dict.fromkeys(["opposite", "is_settled"], np.zeros(len(texts), bool))
+    rows |= dict.fromkeys(["low", "high"], [0] * len(texts)) | {"text": texts, "size": list(map(len, texts))}
+    assert _later_matches(EditThreshold(), Cells(pa.record_batch(rows)))["item"].to_pylist() == [100] * len(copied)
+
+
+def test_a_short_line_does_not_blur_the_sketches_of_its_group():
+    # The lines are made up for this test. The long ones have the same characters in another order.
+    long = nonsense(600, "long")[:2800]
+    lines = code_points(pa.array([long, long[:40], long[::-1]]))
+    assert not may_match_in_group(sketches_of(lines), Ragged.of_matrix(lines.sizes[None]), EditThreshold()).any()
+
+
+@pytest.mark.parametrize("threshold", [EditThreshold(), EditThreshold(3), EditThreshold(None, 2)])
+def test_sketches_keep_every_match_in_groups_of_mixed_lengths(threshold):
+    # The lines and their typos are made up for this test.
+    pick, groups = random.Random(0), []
+    for length in range(2, 190, 3):
+        originals = ["".join(pick.choices("abcdé語😀 ", k=size)) for size in (length, length // 3 + 1)]
+        groups.append([with_typos(line, pick.randint(0, threshold.edits(len(line))), pick) for line in originals * 2])
+    lines = character_bytes(pa.array(sum(groups, [])))
+    kept = may_match_in_group(sketches_of(lines), Ragged.of_matrix(lines.sizes.reshape(-1, 4)), threshold)
+    for group, is_kept in zip(groups, kept.reshape(-1, 4)):
+        for one, other in combinations(range(4), 2):
+            assert is_kept[[one, other]].all() or not matches(group[one], group[other], threshold)
+
+
 def test_odd_rows(spark):
     long, other = nonsense(20_000, "long"), nonsense(20_000, "other")
     rows = [(1, long), (2, long[:-9] + "X" + long[-9:]), (3, long[:-9] + other[:9])]

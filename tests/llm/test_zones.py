@@ -7,6 +7,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from shelfcast.llm.kernels.arrays import KeyTable, mix
 from shelfcast.llm.kernels.edits import EditThreshold
 from shelfcast.llm.kernels.texts import code_points
 from shelfcast.llm.kernels.zones import SegmentIndex, byte_matrix, shards_of_entries, shards_of_strips, zones_of
@@ -96,6 +97,16 @@ def test_a_common_phrase_of_one_segment_links_nothing():
     assert not is_found(*(f"as a matter of fact{filler * 300}" for filler in "xy"))
 
 
+@pytest.mark.parametrize("n_keys", [0, 1, 5000])
+def test_a_key_table_finds_exactly_its_keys(n_keys):
+    keys, sought = mix(np.random.default_rng(0).integers(4000, size=n_keys)), mix(np.arange(8000))
+    table = KeyTable(keys)
+    hits, positions = table.find(sought)
+    assert sorted(sought[hits]) == sorted(set(keys)) and (keys[positions] == sought[hits]).all()
+    assert sorted([*positions, *table.repeats]) == list(range(n_keys))
+    assert (keys[table.repeats] == keys[table.standing_in]).all() and set(table.standing_in) <= set(positions)
+
+
 def test_an_index_in_many_shards_finds_the_same_lines(spark, monkeypatch):
     monkeypatch.setattr("shelfcast.llm.lines.SEGMENTS_PER_SHARD", 3)
     originals = [nonsense(12, seed) for seed in range(20)]
