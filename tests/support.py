@@ -85,6 +85,18 @@ def physical_plan(frame):
     return frame._jdf.queryExecution().executedPlan().toString()
 
 
+def counting_reads(frame):
+    """The same rows, and an accumulator of how many of them have been read."""
+    n_read = frame.sparkSession.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            n_read.add(len(batch))
+            yield batch
+
+    return frame.mapInArrow(count, frame.schema), n_read
+
+
 @contextmanager
 def configured(spark, settings):
     before = {name: spark.conf.get(name, None) for name in settings}
