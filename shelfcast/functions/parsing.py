@@ -15,8 +15,9 @@ def parse_as(column: str, kind: DataType) -> Column:
     """A text column in any form that Spark can cast. Whole numbers may also be written like ``225.0``."""
     name, sql_type = f"`{column.replace('`', '``')}`", kind.simpleString()
     if isinstance(kind, IntegralType):
-        whole = f"IF({name} RLIKE '[0-9][.]0* *$', regexp_replace({name}, '[.]0* *$', ''), NULL)"
-        return F.expr(f"coalesce(try_cast({name} AS {sql_type}), try_cast({whole} AS {sql_type}))")
+        # The zero fraction goes before the cast, because each cast that fails costs Spark an exception.
+        whole = f"IF(contains({name}, '.'), regexp_replace({name}, '(?<=[0-9])[.]0* *$', ''), {name})"
+        return F.expr(f"try_cast({whole} AS {sql_type})")
     return F.col(name) if isinstance(kind, StringType) else F.expr(f"try_cast({name} AS {sql_type})")
 
 

@@ -9,14 +9,15 @@ import pytest
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 
+from shelfcast.functions.parsing import parse_as
 from shelfcast.plans.first_export import read_landing
 from shelfcast.plans.imports import IMPORTED_TABLES, import_folder
 from shelfcast.session import small_frame
 from shelfcast.sources.csv import MissingFilesError, read_csv, read_csv_folder, write_csv
 from shelfcast.sources.outputs import CountTable, Output, StoredTable
-from shelfcast.sources.schemas import ORDERS, PRODUCTS, SELLERS, TABLES
+from shelfcast.sources.schemas import INT, ORDERS, PRODUCTS, SELLERS, TABLES
 from shelfcast.sources.scratch import SHARED_FOLDER_SETTING, shared_folder
-from tests.support import assert_same_rows, configured, rows_of
+from tests.support import assert_same_rows, configured, physical_plan, rows_of
 
 
 def test_any_text_and_time_survives_csv(spark, tmp_path):
@@ -61,6 +62,20 @@ def test_whole_numbers_may_end_in_a_zero_fraction_and_other_losses_are_counted(s
     assert landing.rows == {**dict.fromkeys(TABLES, 0), PRODUCTS: 2}
 
 
+def test_a_whole_number_is_cast_only_once(spark):
+    numbers = spark.range(3).selectExpr("concat(id, '.0') AS text").select(parse_as("text", INT).alias("number"))
+    assert physical_plan(numbers).count("try_cast") == 1
+    assert rows_of(numbers) == [(0,), (1,), (2,)]
+
+
+def test_only_a_zero_fraction_after_a_digit_is_dropped(spark):
+    readable = {"7": 7, "7.": 7, " +07.00 ": 7, "7.0\n": 7, "-0.0": 0, "100.0": 100, "-2147483648.0": -(2**31)}
+    unreadable = [None, "", ".", ".0", "-.0", "7 .0", "7. 0", "7.0\t", "7.01", "7.0.0", "7..0", "7e0", "2147483648.0"]
+    expected = readable | dict.fromkeys(unreadable)
+    texts = small_frame(spark, zip(expected), "text string")
+    assert dict(texts.select("text", parse_as("text", INT)).collect()) == expected
+
+
 def test_an_import_accounts_for_every_value_and_sets_rows_without_a_key_aside(spark, tmp_path):
     name, rows = "monthly_order_payments", ["a,1.0, nan\\,3.0,1.005", 'a,2.0,"",3x,', 'b,one,"x\n""y""",1,2']
     lines = [f"{2**60 + number}.0,2018-09-01,{row}" for number, row in enumerate(rows)]
